@@ -1,22 +1,17 @@
 """Career profiles, and the similar careers and player types that follow from them."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.learning.clustering import fit_kmeans
 from courtside.operators.neighbours import nearest_neighbours
 from courtside.operators.seasons import season_lines
-from courtside.session import materialize, materialize_measured
+from courtside.session import materialize_measured
 
 PROFILE_STATS = ["pts", "reb", "ast", "stl", "blk"]
 FULL_SEASON_GAMES = 82
 
-_PROFILES_PER_TASK = 50_000
-_MOST_TASKS = 20_000
-
 
 def career_profiles(seasons: DataFrame, min_games: int = FULL_SEASON_GAMES) -> DataFrame:
     """Per established player: ``gp`` and five career rates, each standardised over these players."""
@@ -43,15 +38,11 @@ def archetypes(profiles: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Group the players into ``k`` types by k-means on their profiles."""
     features = array_to_vector(F.array(*PROFILE_STATS)).alias("features")
     distinct, measured = materialize_measured(
-        profiles.groupBy(*PROFILE_STATS).agg(F.count("*").alias("players"), F.min("player_id").alias("first_id")),
+        profiles.groupBy(*PROFILE_STATS).agg(F.count("*").alias("weight"), F.min("player_id").alias("id")),
         rows=F.count("*"),
     )
     if not measured["rows"]:
         return profiles.select("player_id", "gp", F.lit(0).alias("archetype"))
-
-    # The starting centres are drawn by position, so the layout is made to depend on the data alone.
-    tasks = min(math.ceil(measured["rows"] / _PROFILES_PER_TASK), _MOST_TASKS)
-    training = materialize(distinct.repartition(tasks, "first_id").sortWithinPartitions("first_id"))
-    kmeans = KMeans(k=k, seed=seed, initSteps=5, maxIter=40, tol=0.005, weightCol="players", predictionCol="archetype")
-    model = kmeans.fit(training.select(features, "players"))
-    return model.transform(profiles.select("player_id", "gp", features)).drop("features")
+    model = fit_kmeans(distinct.select("id", features, "weight"), measured["rows"], k, seed)
+    typed = model.transform(profiles.select("player_id", "gp", features))
+    return typed.select("player_id", "gp", F.col("prediction").alias("archetype"))

@@ -1,15 +1,97 @@
 """Discovering the subjects of the news."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import math
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.text import as_phrase
+from courtside.learning.clustering import fit_kmeans
 from courtside.operators.news import TEXT_FIELDS
 from courtside.session import materialize_measured
 
+_LANGUAGES = ("english", "spanish", "german", "french")
+_TERM = r"\p{L}{3,}"
+
+# A subject's terms occur in a share of the articles within these bounds, often enough in lower case.
+_RAREST, _COMMONEST = 0.002, 0.4
+_LOWER_CASE_SHARE = 0.1
+
+_SAME_SUBJECT_COSINE = 0.5
+_LABEL_TERMS = 4
+
+
+def tag_topics(archive: DataFrame, most_topics: int = 16, vocabulary: int = 5000) -> DataFrame:
+    """Tag every article with a ``topic``, numbered from the largest, and a ``label`` of its telling words.
+
+    Articles are clustered by their TF-IDF vectors into ``most_topics`` groups, and groups that turn out to
+    be alike are joined, so the data decides the number of topics. An article without any subject term,
+    such as a withdrawn one, gets nulls.
+    """
+    spellings = F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", *TEXT_FIELDS), F.lit(_TERM), 0))
+    articles, measured = materialize_measured(
+        archive.select("article_id", spellings.alias("spellings")), total=F.count("*")
+    )
+    weights = subject_terms(articles, measured["total"], vocabulary)
+    if not weights:
+        return articles.selectExpr("article_id", "int(NULL) AS topic", "string(NULL) AS label")
+
+    vectors = _tf_idf(articles, weights)
+    training = vectors.where("has_terms").selectExpr("article_id AS id", "features", "1 AS weight")
+    model = fit_kmeans(training, measured["total"], most_topics)
+    subjects = _subjects(np.array(model.clusterCenters()), model.summary.clusterSizes, list(weights))
+
+    topic, label = (F.when(F.col("has_terms"), F.lit(list(part))[F.col("prediction")]) for part in zip(*subjects))
+    return model.transform(vectors).select("article_id", topic.alias("topic"), label.alias("label"))
+
+
+def subject_terms(articles: DataFrame, total: int, size: int) -> dict[str, float]:
+    """The ``size`` commonest words that can tell subjects apart, with their inverse document frequency.
+
+    Words that are nearly always capitalised are left out, so that topics don't form around players or clubs.
+    """
+    term, uses = F.lower("spelling"), F.col("count")
+    stop_words = " ".join(" ".join(StopWordsRemover.loadDefaultStopWords(language)) for language in _LANGUAGES)
+    terms = (
+        articles.select(F.explode("spellings").alias("spelling"))
+        .groupBy("spelling")
+        .count()
+        .groupBy(term.alias("term"))
+        .agg(F.sum(uses).alias("count"), F.sum(F.when(term == F.col("spelling"), uses)).alias("lower_case"))
+        .where(uses.between(max(2, _RAREST * total), _COMMONEST * total))
+        .where(F.col("lower_case") >= _LOWER_CASE_SHARE * uses)
+        .where(~F.array_contains(F.split(F.lit(stop_words), " "), F.col("term")))
+    )
+    commonest = terms.orderBy(uses.desc(), "term").limit(size).collect()
+    return {row["term"]: math.log(total / row["count"]) for row in commonest}
+
+
+def _tf_idf(articles: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Per article: its ``features`` at unit length, and whether it ``has_terms`` at all."""
+    terms = articles.select("article_id", F.split(F.lower(F.array_join("spellings", " ")), " ").alias("terms"))
+    steps = [
+        CountVectorizerModel.from_vocabulary(list(weights), "terms", "present", binary=True),
+        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    has_terms = (F.size(F.unwrap_udt("present")["values"]) > 0).alias("has_terms")
+    return PipelineModel(steps).transform(terms).select("article_id", "features", has_terms)
+
+
+def _subjects(centres: np.ndarray, sizes: list[int], terms: list[str]) -> list[tuple[int, str]]:
+    """The topic number and label of each cluster, after joining the clusters whose centres are alike."""
+    sizes = np.array(sizes[: len(centres)])
+    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    group = np.arange(len(centres))
+    for first, second in np.argwhere(directions @ directions.T >= _SAME_SUBJECT_COSINE):
+        group[group == group[second]] = group[first]
 
-def tag_topics(archive: DataFrame, topics: int = 10) -> DataFrame:
-    return archive.select("article_id")
+    subjects = {}
+    for number, joined in enumerate(sorted(np.unique(group), key=lambda joined: -sizes[group == joined].sum())):
+        centre = sizes[group == joined] @ centres[group == joined]
+        telling = [terms[index] for index in np.argsort(-centre.round(6), kind="stable") if centre[index] > 0]
+        subjects[joined] = number, ", ".join(telling[:_LABEL_TERMS])
+    return [subjects[joined] for joined in group]

@@ -146,8 +146,10 @@ def csv_records(lines: str) -> str:
         FROM (SELECT *, [if(f IN ('', 'NULL', 'null'), NULL, f) FOR f IN fields] AS cells FROM {lines}))"""
 
 
+# DuckDB's parser forgives a comma before a closing bracket, which JSON does not allow.
 JSON_UPLOADS = r"""(
     SELECT file_id, feed, CASE
+        WHEN regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}]') THEN NULL
         WHEN regexp_matches(body, '^\s*\[') THEN json_extract(if(json_valid(body), body, NULL), '$[*]')::VARCHAR[]
         WHEN len([line FOR line IN lines IF NOT json_valid(line)]) = 0 THEN lines END AS items
     FROM (
