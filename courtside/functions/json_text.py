@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from courtside.functions.numbers import cast_number
+from courtside.functions.once import let
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,8 +19,7 @@ def parse_complete(text: Column, schema: str) -> Column:
     envelope = F.concat(F.lit('{"value":'), text, F.lit('\n,"complete":true}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
     parsed = F.from_json(envelope, f"value {schema}, complete boolean, corrupt string", options)
-    # Passing the result through a lambda makes sure that the text is parsed once.
-    return F.transform(F.array(parsed), lambda it: F.when(it.complete & it.corrupt.isNull(), it.value))[0]
+    return let(parsed, lambda it: F.when(it.complete & it.corrupt.isNull(), it.value))
 
 
 def json_path_cast(rows: DataFrame, column: str, schema: StructType) -> DataFrame:

@@ -1,28 +1,29 @@
 """Whole numbers from text or fractions, as the raw tables store them."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A cast to this type rounds halves away from zero, where a direct cast to bigint would truncate.
-_WHOLE = "decimal(20,0)"
 
+def whole_number(text: Column) -> Column:
+    """The number in ``text`` rounded to a bigint, halves away from zero; null if there is none or it's too big."""
+    # The way through a decimal rounds where a direct cast would refuse, but it is the slower one.
+    direct = F.when(~text.contains("."), text.try_cast("bigint"))
+    return F.coalesce(direct, text.try_cast("decimal(20,0)").try_cast("bigint"))
 
-def whole_number(value: Column) -> Column:
-    """``value`` rounded to a bigint, or null if it is no number or doesn't fit."""
-    return value.try_cast(_WHOLE).try_cast("bigint")
 
+def cast_number(rows: DataFrame, columns: Sequence[str], null_tokens: Sequence[str] = ()) -> DataFrame:
+    """Round ``columns`` to bigint. Nulls and ``null_tokens`` give null; any other non-number fails the job."""
+    if not columns:
+        return rows
 
-def cast_number(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Round ``columns`` to bigint. Nulls stay null; any other value that is no number fails the job."""
+    def strict(text: Column, index: Column) -> Column:
+        complaint = F.format_string("Not a number in column %s: %s", F.lit(list(columns))[index], text)
+        given = text.isNotNull() & ~text.isin(*null_tokens)
+        return F.when(given, F.coalesce(whole_number(text), F.raise_error(complaint)))
 
-    def strict(name: str) -> Column:
-        return F.expr(
-            f"""CASE WHEN `{name}` IS NOT NULL THEN coalesce(
-                    try_cast(try_cast(`{name}` AS {_WHOLE}) AS bigint),
-                    raise_error(concat('Not a number in column {name}: ', `{name}`)))
-                END"""
-        )
-
-    return rows.withColumns({name: strict(name) for name in columns})
+    # One rule over an array, since a copy per column makes a generated method too long for the JIT compiler.
+    texts = F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})")
+    numbers = {name: F.expr(f"get(_numbers, {index})") for index, name in enumerate(columns)}
+    return rows.withColumn("_numbers", F.transform(texts, strict)).withColumns(numbers).drop("_numbers")

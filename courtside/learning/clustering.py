@@ -1,22 +1,45 @@
 """Repeatable k-means."""
 
 import math
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtside.session import materialize
+from courtside.session import materialize, materialize_measured
 
-_ROWS_PER_TASK = 5_000
-_MOST_TASKS = 20_000
+# The number of tasks grows with the square root of the number of points, from one task for this many.
+_POINTS_FOR_ONE_TASK = 5_000
 
 
-def fit_kmeans(points: DataFrame, count: int, k: int, seed: int = 0) -> KMeansModel:
-    """Fit ``k`` centres to ``count`` points that have a unique ``id``, ``features`` and a ``weight``.
+@dataclass(frozen=True)
+class Clusters:
+    """Fitted centres, one per row. There is no model if there was nothing to tell apart."""
 
-    MLlib draws its starting centres by position in the partitions. The points are first laid out in a way
-    that depends on them alone, so the same input gives the same centres on any cluster.
+    centres: np.ndarray
+    model: KMeansModel | None
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add ``cluster``, the number of the centre nearest to each point's ``features``."""
+        return self.model.transform(points) if self.model else points.withColumn("cluster", F.lit(0))
+
+
+def fit_clusters(points: DataFrame, key: str, k: int, seed: int = 0) -> Clusters:
+    """Fit ``k`` centres to the ``features`` of points with a unique ``key``, or one per point if there are fewer.
+
+    MLlib draws its starting centres by position in the partitions. The distinct points are first laid out
+    in a way that depends on them alone, so the same input gives the same centres on any cluster.
     """
-    tasks = min(math.ceil(math.sqrt(count / _ROWS_PER_TASK)), _MOST_TASKS)
-    laid_out = materialize(points.repartition(tasks, "id").sortWithinPartitions("id"))
-    return KMeans(k=k, seed=seed, initSteps=5, maxIter=30, tol=0.01, weightCol="weight").fit(laid_out)
+    distinct, measured = materialize_measured(
+        points.groupBy("features").agg(F.count("*").alias("weight"), F.min(key).alias(key)), rows=F.count("*")
+    )
+    if measured["rows"] <= 1:
+        return Clusters(np.array([point.features.toArray() for point in distinct.collect()]), None)
+
+    tasks = math.ceil(math.sqrt(measured["rows"] / _POINTS_FOR_ONE_TASK))
+    kmeans = KMeans(seed=seed, initSteps=5, maxIter=30, tol=0.01, weightCol="weight", predictionCol="cluster")
+    laid_out = materialize(distinct.repartition(tasks, key).sortWithinPartitions(key))
+    model = kmeans.setK(min(k, measured["rows"])).fit(laid_out)
+    return Clusters(np.array(model.clusterCenters()), model)

@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.learning.clustering import fit_kmeans
+from courtside.learning.clustering import fit_clusters
 from courtside.operators.neighbours import nearest_neighbours
 from courtside.operators.seasons import season_lines
 from courtside.session import materialize_measured
@@ -36,13 +36,6 @@ def similar_careers(profiles: DataFrame, k: int = 5) -> DataFrame:
 
 def archetypes(profiles: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Group the players into ``k`` types by k-means on their profiles."""
-    features = array_to_vector(F.array(*PROFILE_STATS)).alias("features")
-    distinct, measured = materialize_measured(
-        profiles.groupBy(*PROFILE_STATS).agg(F.count("*").alias("weight"), F.min("player_id").alias("id")),
-        rows=F.count("*"),
-    )
-    if not measured["rows"]:
-        return profiles.select("player_id", "gp", F.lit(0).alias("archetype"))
-    model = fit_kmeans(distinct.select("id", features, "weight"), measured["rows"], k, seed)
-    typed = model.transform(profiles.select("player_id", "gp", features))
-    return typed.select("player_id", "gp", F.col("prediction").alias("archetype"))
+    points = profiles.select("player_id", "gp", array_to_vector(F.array(*PROFILE_STATS)).alias("features"))
+    typed = fit_clusters(points, "player_id", k, seed).assign(points)
+    return typed.select("player_id", "gp", F.col("cluster").alias("archetype"))

@@ -1,22 +1,21 @@
 """Discovering the subjects of the news."""
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.learning.clustering import fit_kmeans
+from courtside.learning.clustering import fit_clusters
 from courtside.operators.news import TEXT_FIELDS
-from courtside.session import materialize_measured
+from courtside.session import materialize, materialize_measured
 
 _LANGUAGES = ("english", "spanish", "german", "french")
-_TERM = r"\p{L}{3,}"
 
-# A subject's terms occur in a share of the articles within these bounds, often enough in lower case.
+# A subject term occurs in a share of the articles within these bounds, and often enough in lower case.
 _RAREST, _COMMONEST = 0.002, 0.4
 _LOWER_CASE_SHARE = 0.1
 
@@ -24,74 +23,99 @@ _SAME_SUBJECT_COSINE = 0.5
 _LABEL_TERMS = 4
 
 
+class Term(NamedTuple):
+    """A word, with the number of articles and of headlines that use it."""
+
+    word: str
+    articles: int
+    headlines: int
+
+
 def tag_topics(archive: DataFrame, most_topics: int = 16, vocabulary: int = 5000) -> DataFrame:
-    """Tag every article with a ``topic``, numbered from the largest, and a ``label`` of its telling words.
+    """Tag every article with a ``topic``, numbered from the largest, and a ``label`` of its headline words.
 
     Articles are clustered by their TF-IDF vectors into ``most_topics`` groups, and groups that turn out to
     be alike are joined, so the data decides the number of topics. An article without any subject term,
     such as a withdrawn one, gets nulls.
     """
-    spellings = F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", *TEXT_FIELDS), F.lit(_TERM), 0))
+    whole_text = F.concat_ws(" ", *TEXT_FIELDS)
     articles, measured = materialize_measured(
-        archive.select("article_id", spellings.alias("spellings")), total=F.count("*")
+        archive.select("article_id", _spellings(whole_text).alias("text"), _spellings("title").alias("title")),
+        total=F.count("*"),
     )
-    weights = subject_terms(articles, measured["total"], vocabulary)
-    if not weights:
+    terms = _subject_terms(articles, measured["total"], vocabulary)
+    if not terms:
         return articles.selectExpr("article_id", "int(NULL) AS topic", "string(NULL) AS label")
 
-    vectors = _tf_idf(articles, weights)
-    training = vectors.where("has_terms").selectExpr("article_id AS id", "features", "1 AS weight")
-    model = fit_kmeans(training, measured["total"], most_topics)
-    subjects = _subjects(np.array(model.clusterCenters()), model.summary.clusterSizes, list(weights))
+    vectors = materialize(_tf_idf(articles, terms, measured["total"]))
+    clusters = fit_clusters(vectors.where("has_terms"), "article_id", most_topics)
+    cluster = F.col("cluster")
+    tagged, measured = materialize_measured(
+        clusters.assign(vectors).select("article_id", F.when(F.col("has_terms"), cluster).alias("cluster")),
+        sizes=F.array(*(F.count_if(cluster == number) for number in range(len(clusters.centres)))),
+    )
+    subjects = _subjects(clusters.centres, np.array(measured["sizes"]), terms)
+    topic, label = (F.get(F.lit(list(values)), cluster) for values in zip(*subjects))
+    return tagged.select("article_id", topic.alias("topic"), label.alias("label"))
 
-    topic, label = (F.when(F.col("has_terms"), F.lit(list(part))[F.col("prediction")]) for part in zip(*subjects))
-    return model.transform(vectors).select("article_id", topic.alias("topic"), label.alias("label"))
 
+def _spellings(text: Column | str) -> Column:
+    """The distinct words of three letters or more, as they are written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
 
-def subject_terms(articles: DataFrame, total: int, size: int) -> dict[str, float]:
-    """The ``size`` commonest words that can tell subjects apart, with their inverse document frequency.
+
+def _subject_terms(articles: DataFrame, total: int, size: int) -> list[Term]:
+    """The ``size`` commonest words that can tell subjects apart.
 
     Words that are nearly always capitalised are left out, so that topics don't form around players or clubs.
     """
-    term, uses = F.lower("spelling"), F.col("count")
+
+    def uses(field: str, name: str) -> DataFrame:
+        return articles.select(F.explode(field).alias("spelling")).groupBy("spelling").agg(F.count("*").alias(name))
+
+    word = F.lower("spelling")
     stop_words = " ".join(" ".join(StopWordsRemover.loadDefaultStopWords(language)) for language in _LANGUAGES)
-    terms = (
-        articles.select(F.explode("spellings").alias("spelling"))
-        .groupBy("spelling")
-        .count()
-        .groupBy(term.alias("term"))
-        .agg(F.sum(uses).alias("count"), F.sum(F.when(term == F.col("spelling"), uses)).alias("lower_case"))
-        .where(uses.between(max(2, _RAREST * total), _COMMONEST * total))
-        .where(F.col("lower_case") >= _LOWER_CASE_SHARE * uses)
-        .where(~F.array_contains(F.split(F.lit(stop_words), " "), F.col("term")))
+    words = (
+        uses("text", "articles")
+        .unionByName(uses("title", "headlines"), allowMissingColumns=True)
+        .groupBy(word.alias("word"))
+        .agg(
+            F.sum("articles").alias("articles"),
+            F.zeroifnull(F.sum("headlines")).alias("headlines"),
+            F.sum(F.when(word == F.col("spelling"), F.col("articles"))).alias("lower_case"),
+        )
+        .where(F.col("articles").between(max(2, _RAREST * total), _COMMONEST * total))
+        .where(F.col("lower_case") >= _LOWER_CASE_SHARE * F.col("articles"))
+        .where(~F.array_contains(F.split(F.lit(stop_words), " "), F.col("word")))
     )
-    commonest = terms.orderBy(uses.desc(), "term").limit(size).collect()
-    return {row["term"]: math.log(total / row["count"]) for row in commonest}
+    commonest = words.orderBy(F.desc("articles"), "word").select(*Term._fields).limit(size)
+    return [Term(*row) for row in commonest.collect()]
 
 
-def _tf_idf(articles: DataFrame, weights: dict[str, float]) -> DataFrame:
+def _tf_idf(articles: DataFrame, terms: list[Term], total: int) -> DataFrame:
     """Per article: its ``features`` at unit length, and whether it ``has_terms`` at all."""
-    terms = articles.select("article_id", F.split(F.lower(F.array_join("spellings", " ")), " ").alias("terms"))
+    rarity = Vectors.dense([np.log(total / term.articles) for term in terms])
     steps = [
-        CountVectorizerModel.from_vocabulary(list(weights), "terms", "present", binary=True),
-        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
+        CountVectorizerModel.from_vocabulary([term.word for term in terms], "words", "present", binary=True),
+        ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
+    words = articles.withColumn("words", F.split(F.lower(F.array_join("text", " ")), " "))
     has_terms = (F.size(F.unwrap_udt("present")["values"]) > 0).alias("has_terms")
-    return PipelineModel(steps).transform(terms).select("article_id", "features", has_terms)
+    return PipelineModel(steps).transform(words).select("article_id", "features", has_terms)
 
 
-def _subjects(centres: np.ndarray, sizes: list[int], terms: list[str]) -> list[tuple[int, str]]:
+def _subjects(centres: np.ndarray, sizes: np.ndarray, terms: list[Term]) -> list[tuple[int, str]]:
     """The topic number and label of each cluster, after joining the clusters whose centres are alike."""
-    sizes = np.array(sizes[: len(centres)])
     directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
     group = np.arange(len(centres))
     for first, second in np.argwhere(directions @ directions.T >= _SAME_SUBJECT_COSINE):
         group[group == group[second]] = group[first]
 
+    headline_share = np.array([(term.headlines + 1) / (term.articles + 1) for term in terms])
     subjects = {}
-    for number, joined in enumerate(sorted(np.unique(group), key=lambda joined: -sizes[group == joined].sum())):
-        centre = sizes[group == joined] @ centres[group == joined]
-        telling = [terms[index] for index in np.argsort(-centre.round(6), kind="stable") if centre[index] > 0]
-        subjects[joined] = number, ", ".join(telling[:_LABEL_TERMS])
+    for number, joined in enumerate(sorted(np.unique(group), key=lambda it: -sizes[group == it].sum())):
+        weights = sizes[group == joined] @ centres[group == joined] * headline_share
+        telling = np.argsort(-weights.round(6), kind="stable")[:_LABEL_TERMS]
+        subjects[joined] = number, ", ".join(terms[index].word for index in telling if weights[index] > 0)
     return [subjects[joined] for joined in group]

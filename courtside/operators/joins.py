@@ -38,8 +38,8 @@ def total_bytes(rows: DataFrame) -> Column:
 
 
 def broadcast_within_limit(side: DataFrame, size: int) -> DataFrame:
-    """Mark a join side of ``size`` bytes for broadcast if that fits the session's limit."""
-    return F.broadcast(side) if size <= _broadcast_limit(side.sparkSession) else side
+    """Mark a join side of ``size`` bytes for broadcast if that fits the session's limit, else for a shuffle."""
+    return side.hint("broadcast" if size <= _broadcast_limit(side.sparkSession) else "merge")
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:

@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH = {"int", "bigint", "double", "date", "timestamp_ntz"}
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ("fetched_at",)) -> DataFrame:
     """For each value of ``keys``, the row that is greatest in ``by``, whole and with its nulls.
 
     This is an aggregate rather than a window, so a key with very many rows shrinks before the shuffle.
     """
-    values = [name for name in rows.columns if name not in keys]
+    values = {name: data_type for name, data_type in rows.dtypes if name not in keys}
     grouped = rows.groupBy(*keys)
-    if len(by) == 1:
-        # One aggregate per column lets Spark prune the unused ones and hash-aggregate the numeric ones.
+    if len(by) == 1 and set(values.values()) <= _FIXED_WIDTH:
+        # Fixed-width columns, taken one by one, are aggregated in a hash table and need no sort.
         newest = grouped.agg(*(F.expr(f"max_by(`{name}`, `{by[0]}`) AS `{name}`") for name in values))
     else:
-        newest = grouped.agg(F.max_by(F.struct(*values), F.struct(*by)).alias("_row")).select(*keys, "_row.*")
+        order = by[0] if len(by) == 1 else F.struct(*by)
+        newest = grouped.agg(F.max_by(F.struct(*values), order).alias("_row")).select(*keys, "_row.*")
     return newest.select(*rows.columns)

@@ -31,7 +31,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: list[str], k: int, cel
     find_radius, find_within = _cell_searches(axes, k + 1)
 
     coordinates = ", ".join(f"{axis} double" for axis in axes)
-    probes = _by_cell(placed).applyInArrow(find_radius, f"{coordinates}, radius double")
+    probes = _by_cell(placed).applyInArrow(find_radius, f"{coordinates}, radius double, cell bigint")
     matches = _by_cell(_route(probes, axes, cuts)).cogroup(_by_cell(placed)).applyInArrow(
         find_within, f"{coordinates}, distance double, neighbour bigint"
     )
@@ -72,7 +72,7 @@ def _place_in_cells(points: DataFrame, axes: list[str], cell_points: int) -> tup
 
 def _route(probes: DataFrame, axes: list[str], cuts: list[DataFrame]) -> DataFrame:
     """Each probe once for every ``cell`` that comes within its ``radius``."""
-    routed = probes.withColumns({"cell": F.lit(0).cast("bigint"), "gap": F.lit(0.0)})
+    routed = probes.withColumn("gap", F.lit(0.0))
     for axis, table in zip(axes, cuts):
         slab, value = F.col("slab"), F.col(axis)
         outside = F.greatest(F.get("cuts", slab - 1) - value, value - F.get("cuts", slab)) - 2 * _JITTER
@@ -103,7 +103,8 @@ def _cell_searches(axes: list[str], wanted: int):
     def find_radius(members: pa.Table) -> pa.Table:
         probes = members.filter(members["copy"].to_numpy() == 1).select(axes)
         radii = [radius for _, _, radius in distances(probes, members)]
-        return probes.append_column("radius", pa.chunked_array(radii, pa.float64()))
+        whole_space = pa.repeat(0, len(probes))
+        return probes.append_column("radius", pa.chunked_array(radii, pa.float64())).append_column("cell", whole_space)
 
     def find_within(probes: pa.Table, members: pa.Table) -> pa.Table:
         schema = pa.schema([*((axis, pa.float64()) for axis in [*axes, "distance"]), ("neighbour", pa.int64())])

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 from courtside.functions.dates import season_name, utc_time
 from courtside.functions.json_text import STRICT_JSON
 from courtside.functions.numbers import cast_number
-from courtside.functions.text import null_tokens
+from courtside.functions.text import NULL_TOKENS, null_tokens
 from courtside.schemas import INPUT_TABLES
 from courtside.settings import FIRST_YEAR, LAST_YEAR
 from courtside.sources.folders import Folder
@@ -41,7 +41,7 @@ def _replacing_writer(rows: DataFrame, path: str, by: str | None) -> DataFrameWr
         writer = rows.hint("rebalance", by).write.partitionBy(by)
         return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     folder = Folder(rows.sparkSession, path)
-    if not folder.find("{_SUCCESS,_temporary}") and folder.find("*"):
+    if not any(folder.find("{_SUCCESS,_temporary,part-00000-*}")) and any(folder.find("*")):
         raise FileExistsError(f"{path} holds files that are not earlier output, so it won't be replaced.")
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
@@ -97,8 +97,8 @@ def load_csv_positional(reader: Reader, path: str, schema: StructType) -> DataFr
     """Load CSV by position, skipping each file's header. A wrong width or a bad number fails the load."""
     # With column pruning on, a query that reads few columns wouldn't notice a line of the wrong width.
     strict = reader.schema(_as_text(schema, schema.names)).options(**_CSV_DIALECT, columnPruning="false")
-    fields = null_tokens(strict.csv(path, mode="FAILFAST", multiLine=True), schema.names)
-    return cast_number(fields, _columns_of(schema, LongType()))
+    fields = null_tokens(strict.csv(path, mode="FAILFAST", multiLine=True), _columns_of(schema, StringType()))
+    return cast_number(fields, _columns_of(schema, LongType()), NULL_TOKENS)
 
 
 def load_parquet_by_name(reader: Reader, path: str, schema: StructType) -> DataFrame:

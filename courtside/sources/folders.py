@@ -1,5 +1,10 @@
 """Folders on any file system that Spark can reach, and numbered versions of a folder's content."""
 
+import json
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 _COMMITTED = "_COMMITTED"
@@ -9,8 +14,7 @@ class Folder:
     """A folder's listing and its small marker files. Data files are read and written by Spark itself."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._new_path(path)).toString()
 
@@ -21,14 +25,10 @@ class Folder:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._files.exists(self._at(name))
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted relative paths that match a glob ``pattern``."""
-        matches = self._files.globStatus(self._at(pattern)) or []
-        return sorted(match.getPath().toString().removeprefix(f"{self.path}/") for match in matches)
-
-    def make(self, name: str) -> None:
-        """Create the subfolder ``name`` unless it exists."""
-        self._files.mkdirs(self._at(name))
+    def find(self, pattern: str) -> Iterator[str]:
+        """The relative paths that match a glob ``pattern``, the greatest first."""
+        for match in reversed(self._files.globStatus(self._at(pattern)) or []):
+            yield match.getPath().toString().removeprefix(f"{self.path}/")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -46,8 +46,16 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._at(name)):
-            raise OSError(f"Could not create {self.path}/{name}")
+        if self.exists(name) or not self._files.rename(draft, self._at(name)):
+            raise OSError(f"Could not create {self.path}/{name}; is another job writing here?")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The state of a versioned folder: the path of each of its parts, and what its writer noted."""
+
+    parts: dict[str, str]
+    note: Any
 
 
 class Versions:
@@ -60,35 +68,37 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def _committed(self) -> list[str]:
-        return [marker.split("/")[0] for marker in self.folder.find(f"v*/{_COMMITTED}")]
-
-    def _committed_parts(self) -> list[str]:
-        committed = set(self._committed())
-        return [part for part in self.folder.find("v*/[!_.]*") if part.split("/")[0] in committed]
-
-    def begin(self) -> str:
-        """The name of the next version, to write parts under."""
-        taken = [int(name[1:]) for name in self.folder.find("v[0-9]*")]
-        return f"v{max(taken, default=0) + 1:09d}"
+    def _newest_record(self) -> dict | None:
+        for version in self.folder.find("v[0-9]*"):
+            if self.folder.exists(f"{version}/{_COMMITTED}"):
+                return json.loads(self.folder.read_text(f"{version}/{_COMMITTED}"))
+        return None
 
     def path(self, name: str) -> str:
         """The full path of a version, or of one of its parts."""
         return f"{self.folder.path}/{name}"
 
-    def commit(self, version: str, note: str = "") -> None:
-        """Make all parts of ``version`` current at once, and keep ``note`` with it."""
-        self.folder.write_text(f"{version}/{_COMMITTED}", note)
+    def current(self) -> Commit | None:
+        """The newest committed state, or None if there is none."""
+        record = self._newest_record()
+        if record is None:
+            return None
+        parts = {part: self.path(f"{version}/{part}") for part, version in record["parts"].items()}
+        return Commit(parts, record["note"])
 
-    def note(self) -> str | None:
-        """The note of the newest committed version, or None if there is none."""
-        committed = self._committed()
-        return self.folder.read_text(f"{committed[-1]}/{_COMMITTED}") if committed else None
+    def begin(self) -> str:
+        """The name of the next version, to write parts under as subfolders."""
+        return f"v{int(next(self.folder.find('v[0-9]*'), 'v0')[1:]) + 1:09d}"
 
-    def current(self) -> dict[str, str]:
-        """Each part's name with its path in the newest committed version that has it."""
-        return {part.split("/")[1]: self.path(part) for part in self._committed_parts()}
+    def commit(self, version: str, note: Any = None, replacing: Collection[str] = ()) -> None:
+        """Make all parts of ``version`` current at once. Those of ``replacing`` that it lacks are dropped."""
+        earlier = (self._newest_record() or {}).get("parts", {})
+        parts = {part: holder for part, holder in earlier.items() if part not in replacing}
+        parts |= {found.split("/")[1]: version for found in self.folder.find(f"{version}/[!_.]*")}
+        self.folder.write_text(f"{version}/{_COMMITTED}", json.dumps({"parts": parts, "note": note}))
 
     def superseded(self) -> list[str]:
-        """The paths of parts that newer versions have replaced, for a retention job to expire."""
-        return sorted({self.path(part) for part in self._committed_parts()} - set(self.current().values()))
+        """The paths of parts that were replaced or never committed, for a retention job to expire."""
+        current = self.current()
+        written = {self.path(part) for part in self.folder.find("v[0-9]*/[!_.]*")}
+        return sorted(written - set(current.parts.values() if current else ()))

@@ -1,6 +1,5 @@
 """A Parquet table with one row per key, changed by merging."""
 
-import json
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,22 +58,22 @@ class KeyedTable:
         self.spark = spark
         self.keys = list(keys)
         self.versions = Versions(spark, path)
-        self._section = F.concat(F.lit("s"), F.regexp_replace(section.cast("string"), r"[^\w-]", "_"))
+        self._section = F.concat_ws("", F.lit("s"), F.regexp_replace(section.cast("string"), r"[^\w-]", "_"))
         self._section_by_key = section_by_key
 
     def exists(self) -> bool:
         """Whether anything was merged yet."""
-        return self.versions.note() is not None
+        return self.versions.current() is not None
 
     def read(self, sections: Collection[str] | None = None) -> DataFrame:
         """The current rows, with the batch that created and the batch that last changed each."""
-        note = self.versions.note()
-        if note is None:
+        current = self.versions.current()
+        if current is None:
             raise FileNotFoundError(f"Nothing has been merged into {self.versions.folder.path} yet.")
-        schema = StructType.fromJson(json.loads(note))
+        schema = StructType.fromJson(current.note)
         paths = [
             path
-            for folder, path in self.versions.current().items()
+            for folder, path in current.parts.items()
             if sections is None or folder.removeprefix("section=") in sections
         ]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
@@ -108,10 +107,8 @@ class KeyedTable:
         remaining = merged if keep is None else merged.where(keep)
         sectioned = remaining.withColumn("section", F.col(SECTION)).hint("rebalance", "section")
         sectioned.write.partitionBy("section").parquet(self.versions.path(version))
-        if keep is not None:
-            for section in touched:
-                self.versions.folder.make(f"{version}/section={section}")
-        self.versions.commit(version, merged.schema.toNullable().json())
+        replaced = {f"section={section}" for section in touched}
+        self.versions.commit(version, merged.schema.toNullable().jsonValue(), replaced)
 
     def _sections_holding(self, offered: DataFrame) -> set[str]:
         if self._section_by_key:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.json_text import parse_complete
+from courtside.functions.once import with_column_once
 
 RECORD_SEPARATOR = "\x1e"
 
@@ -24,7 +25,7 @@ class Service:
         """Add ``readable`` and the list ``entries``. The ``payload`` text stays only where unreadable."""
         answer = F.col("_answer")
         return (
-            payloads.withColumn("_answer", parse_complete(F.col("payload"), self.schema))
+            with_column_once(payloads, "_answer", parse_complete(F.col("payload"), self.schema))
             .withColumns(
                 {
                     "payload": F.when(answer.isNull(), F.col("payload")),

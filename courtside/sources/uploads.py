@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructType
 
 from courtside.functions.json_text import parse_complete
 from courtside.functions.numbers import whole_number
+from courtside.functions.once import let, with_column_once
 from courtside.functions.text import csv_fields, null_if_token, text_lines
 from courtside.schemas import PLAYER_STATS, RAW_TABLES
 from courtside.sources.inputs import use_all_cores
@@ -33,17 +34,16 @@ def _split_columns(schema: StructType) -> tuple[list[str], list[str]]:
 def _record(texts: Column, numerals: Column, pattern: str, right_width: Column) -> Column:
     """One record as ``struct<texts, numbers, fault>``, where ``fault`` is null if it can be loaded."""
 
+    def judge(given: Column, numbers: Column) -> Column:
+        refused = F.size(F.array_compact(numbers)) < F.size(F.array_compact(given))
+        fault = F.when(~right_width, "wrong_width").when(refused, "bad_number")
+        return F.struct(texts.alias("texts"), numbers.alias("numbers"), fault.alias("fault"))
+
     def convert(given: Column) -> Column:
         numbers = F.transform(given, lambda text: F.when(text.rlike(pattern), whole_number(text)))
-        return F.struct(F.size(F.array_compact(given)).alias("expected"), numbers.alias("numbers"))
-
-    def judge(converted: Column) -> Column:
-        refused = F.size(F.array_compact(converted.numbers)) < converted.expected
-        fault = F.when(~right_width, "wrong_width").when(refused, "bad_number")
-        return F.struct(texts.alias("texts"), converted.numbers.alias("numbers"), fault.alias("fault"))
+        return let(numbers, lambda converted: judge(given, converted))
 
-    # The one-element array hands each step's result to the next without computing it again.
-    return F.transform(F.transform(F.array(numerals), convert), judge)[0]
+    return let(numerals, convert)
 
 
 def _stats_record(fields: Column, right_width: Column) -> Column:
@@ -90,7 +90,7 @@ def _json_records(body: Column, feed: str) -> Column:
         well_formed = F.forall(items, F.isnotnull) & (is_array | (F.size(items) == F.size(lines)))
         return F.when(well_formed, F.transform(items, record))
 
-    return F.transform(F.array(parse_complete(as_array, f"array<struct<{', '.join(fields)}>>")), records)[0]
+    return let(parse_complete(as_array, f"array<struct<{', '.join(fields)}>>"), records)
 
 
 def check_uploads(uploads: DataFrame, feeds: tuple[str, ...] = UPLOAD_FEEDS) -> DataFrame:
@@ -106,8 +106,7 @@ def check_uploads(uploads: DataFrame, feeds: tuple[str, ...] = UPLOAD_FEEDS) ->
         for feed in feeds
     )
     wanted = use_all_cores(uploads.where(F.col("feed").isin(*feeds)))
-    # A generator keeps later filters from being pushed below the parsing, which would repeat it.
-    parsed = wanted.select("*", F.explode(F.array(F.coalesce(*by_feed))).alias("parsed"))
+    parsed = with_column_once(wanted, "parsed", F.coalesce(*by_feed))
 
     faults = F.col("parsed.fault")
     status = (

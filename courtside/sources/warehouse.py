@@ -1,6 +1,5 @@
 """The warehouse: a namespace of raw tables and a namespace of models, both in Spark's catalog."""
 
-import json
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -111,12 +110,13 @@ class Warehouse:
 
     def loaded_batches(self, feed: str) -> dict[str, Any]:
         """The stored record of a feed's loads: each batch with a note on what it was loaded from."""
-        return json.loads(self._load_log(feed).note() or "{}")
+        record = self._load_log(feed).current()
+        return record.note if record else {}
 
     def record_batches(self, feed: str, batches: Mapping[str, Any]) -> None:
         """Add finished loads to the record."""
         log = self._load_log(feed)
-        log.commit(log.begin(), json.dumps({**self.loaded_batches(feed), **batches}, sort_keys=True))
+        log.commit(log.begin(), {**self.loaded_batches(feed), **batches})
 
     def _load_log(self, feed: str) -> Versions:
         return Versions(self.spark, f"{self.root}/load_log/{feed}")
@@ -146,8 +146,8 @@ class Warehouse:
         published = self.model_versions.current()
         if published:
             self.staging_views()
-        for name, path in published.items():
-            self._point_model_at(name, path, self.spark.read.parquet(path))
+            for name, path in published.parts.items():
+                self._point_model_at(name, path, self.spark.read.parquet(path))
 
     def _point_model_at(self, model: str, path: str, rows: DataFrame) -> None:
         name = f"{self.model_namespace}.{model}"

@@ -33,7 +33,7 @@ def drain(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer.foreachBatch(handle_named).trigger(availableNow=True).start().awaitTermination()
-    if not progress.find("commits/[0-9]*"):
+    if not any(progress.find("commits/[0-9]*")):
         # Nothing has ever arrived. An empty batch creates the job's tables all the same.
         handle(empty_table(stream.sparkSession, stream.schema), "stream-start")
 

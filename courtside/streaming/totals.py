@@ -122,4 +122,4 @@ def live_career_leaders(seasons: DataFrame, folder: str, scope: Scope = DEFAULT_
     history = filter_history(seasons, scope.first_year, scope.last_year, scope.season_type)
     lines = history.where(F.isnotnull("player_id")).select("player_id", "season", "gp", "pts", "fetched_at")
     drain(lines, f"{folder}/checkpoint", update)
-    return spark.read.parquet(published.current()["leaders"])
+    return spark.read.parquet(published.current().parts["leaders"])

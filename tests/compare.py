@@ -1,7 +1,9 @@
 """Comparing a query's result with DuckDB's: names, types and rows, in any order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert actual.dtypes == columns, f"got {actual.dtypes}, expected {columns}"
         assert_rows(actual, expected.fetchall())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run ``rows`` and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().split("== Initial Plan ==")[0]
