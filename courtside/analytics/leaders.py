@@ -93,16 +93,17 @@ def category_leaders(seasons: DataFrame, stats: Sequence[str] = COUNTERS, k: int
     # Deal each season's players into heaps. The k-th best of the heaps' maxima is a value that k players
     # reach, so nothing below it can make the list, and nearly everything is dropped before any sorting.
     heap = F.pmod(F.hash("player_id"), 4 * k)
-    maxima = lines.groupBy("season", heap).agg(*(F.max(stat).alias(stat) for stat in stats))
     floors = (
-        maxima.unpivot("season", list(stats), "stat", "best")
-        .groupBy(*board)
-        .agg(F.get(F.sort_array(F.collect_list("best"), asc=False), k - 1).alias("floor"))
+        lines.groupBy("season", heap)
+        .agg(*(F.expr(f"max({stat}) AS {stat}") for stat in stats))
+        .groupBy("season")
+        .agg(*(F.expr(f"get(sort_array(collect_list({stat}), false), {k - 1}) AS {stat}_floor") for stat in stats))
     )
     contenders = (
-        lines.unpivot(["season", "player_id", "player"], list(stats), "stat", "stat_value")
-        .join(F.broadcast(floors), board)
-        .where(F.col("stat_value") >= F.coalesce("floor", "stat_value"))
+        lines.join(F.broadcast(floors), "season")
+        .where(" OR ".join(f"{stat} >= coalesce({stat}_floor, {stat})" for stat in stats))
+        .unpivot(["season", "player_id", "player"], list(stats), "stat", "stat_value")
+        .where(F.isnotnull("stat_value"))
     )
     rank = F.rank().over(Window.partitionBy(*board).orderBy(F.desc("stat_value")))
     return top_k_per_group(contenders, board, leader_order("stat_value"), k).select(

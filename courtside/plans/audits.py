@@ -30,7 +30,7 @@ SEASON_RULES = {
 def audit_seasons(seasons: DataFrame, folder: str) -> DataFrame:
     """Check every line against :data:`SEASON_RULES`, and return the failures per season and rule.
 
-    One pass writes each line to ``<folder>/outcome=passed`` or, with its ``faults``, to
+    One pass writes each line to ``<folder>/outcome=passed`` or, with its comma-separated ``faults``, to
     ``<folder>/outcome=quarantined``. The counts are taken from those files.
     """
     key = ["player_id", "season", "season_type"]
@@ -38,16 +38,23 @@ def audit_seasons(seasons: DataFrame, folder: str) -> DataFrame:
     found = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in SEASON_RULES.items())
     checked = (
         seasons.join(broadcast_if_small(repeated), key, "left")
-        .selectExpr(*seasons.columns, f"array_compact(array({found})) AS faults")
-        .withColumn("outcome", F.when(F.size("faults") == 0, "passed").otherwise("quarantined"))
+        .selectExpr(*seasons.columns, f"concat_ws(',', {found}) AS faults")
+        .withColumn("outcome", F.when(F.col("faults") == "", "passed").otherwise("quarantined"))
     )
     write_split(checked, folder, "outcome")
 
-    failures = (F.count_if(F.array_contains("faults", rule)).alias(rule) for rule in SEASON_RULES)
     written = seasons.sparkSession.read.schema(checked.schema).parquet(folder)
-    per_season = written.groupBy("season").agg(F.count("*").alias("rows_checked"), *failures)
-    per_rule = per_season.unpivot(["season", "rows_checked"], list(SEASON_RULES), "rule_name", "rows_failed")
-    return per_rule.select("season", "rule_name", "rows_checked", "rows_failed")
+    fails = F.array_contains(F.split("faults", ","), F.col("rule_name"))
+    return (
+        written.groupBy("season", "faults")
+        .count()
+        .withColumn("rule_name", F.explode(F.lit(list(SEASON_RULES))))
+        .groupBy("season", "rule_name")
+        .agg(
+            F.sum("count").alias("rows_checked"),
+            F.sum(F.when(fails, F.col("count")).otherwise(0)).alias("rows_failed"),
+        )
+    )
 
 
 def career_inflation(history: DataFrame, k: int = CAREER_LIST_LENGTH) -> DataFrame:

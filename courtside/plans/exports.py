@@ -20,4 +20,4 @@ def export_season_ratios(seasons: DataFrame, path: str) -> DataFrame:
     )
     ordered = with_position(lines, line_order(lines)).select("position", *lines.drop("fetched_at").columns)
     write_json_records(ordered, path)
-    return seasons.sparkSession.read.schema(ordered.schema).json(path, mode="FAILFAST")
+    return ordered

@@ -5,26 +5,27 @@ replaces the one before, since appending them would count each season once per d
 """
 
 from collections.abc import Callable, Collection
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from courtside.functions.numbers import cast_number
-from courtside.functions.text import null_tokens
+from courtside.functions.dates import season_name
+from courtside.functions.text import NULL_TOKENS
 from courtside.operators.games import flatten_games
 from courtside.operators.news import clean_news
 from courtside.operators.seasons import filter_history, filter_season, project_stats, top_season_players
 from courtside.plans.models import career_leaders_etl, season_leaders_etl
-from courtside.schemas import RATIOS, raw_schema
+from courtside.schemas import COUNTERS, INPUT_TABLES, raw_schema
 from courtside.session import cached, run_together
 from courtside.settings import DEFAULT_SCOPE, Scope, Variant
 from courtside.sources.batches import BATCH, write_batch
 from courtside.sources.inputs import use_all_cores
 from courtside.sources.landing import land, read_landed
 from courtside.sources.payloads import NEWS_SERVICE, SCOREBOARD_SERVICE, Service, entries, unreadable
-from courtside.sources.warehouse import Warehouse
+from courtside.sources.warehouse import SNAPSHOT, Warehouse, sql_text
 
 
 def missing_batches(payloads: DataFrame, warehouse: Warehouse, feed: str) -> dict[date, int]:
@@ -56,7 +57,7 @@ def _load_batches(
     spark, folder, schema = warehouse.spark, f"{landing}/{feed}", raw_schema(feed)
     batches = {day.isoformat(): count for day, count in missing.items()}
     is_due = F.col("run_date").isin(*batches)
-    with cached(service.parse(use_all_cores(offered.where(is_due)))) as answers:
+    with cached(service.parse(use_all_cores(offered.where(is_due), "run_date"))) as answers:
         flat = flatten(entries(answers).select("run_date", "entry"))
         land(flat.select(*schema.names, "run_date"), feed, folder, by="run_date")
 
@@ -99,7 +100,7 @@ def extract_snapshot(feed: str, seasons: DataFrame, variant: Variant, scope: Sco
         history = filter_history(seasons, scope.first_year, scope.last_year, scope.season_type)
         if variant == Variant.ETL:
             return career_leaders_etl(history, scope.career_list_length)
-        return project_stats(history)
+        return use_all_cores(project_stats(history))
     season = filter_season(seasons, scope.season, scope.season_type)
     if variant == Variant.ETL:
         return season_leaders_etl(season, scope.season_list_length)
@@ -120,8 +121,31 @@ def load_snapshot(
     load_landed_snapshot(feed, warehouse, landing)
 
 
-def copy_snapshot(feed: str, seasons: DataFrame, warehouse: Warehouse, scope: Scope = DEFAULT_SCOPE) -> None:
-    """Store the same rows as :func:`load_snapshot` without the detour through files, if nobody needs them."""
-    rows = extract_snapshot(feed, seasons, warehouse.variant, scope)
-    whole = cast_number(rows, RATIOS) if warehouse.variant == Variant.ETL else rows
-    warehouse.replace_snapshot(null_tokens(whole) if feed == "player_stats" else whole, feed)
+def refresh_snapshot(
+    feed: str, seasons: DataFrame, warehouse: Warehouse, landing: str, scope: Scope = DEFAULT_SCOPE
+) -> None:
+    """Run :func:`load_snapshot`, unless the scope is the same and nothing was fetched since the last time."""
+    rows, fetched_until = seasons.agg(F.count("*"), F.max("fetched_at").cast("string")).first()
+    source = {"rows": rows, "fetched_until": fetched_until, **asdict(scope)}
+    if warehouse.loaded_batches(feed).get(SNAPSHOT) != source:
+        load_snapshot(feed, seasons, warehouse, landing, scope)
+        warehouse.record_batches(feed, {SNAPSHOT: source})
+
+
+def link_history(seasons_path: str, warehouse: Warehouse, scope: Scope = DEFAULT_SCOPE) -> None:
+    """Make an ELT warehouse's raw ``player_stats`` a view of a Parquet table of leaderboards.
+
+    The view has the rows that :func:`load_snapshot` would store. Where the leaderboards are on Spark's
+    storage already and nobody needs the CSV files, this spares writing all past seasons twice.
+    """
+    tokens = ", ".join(map(sql_text, NULL_TOKENS))
+    first, last = season_name(scope.first_year), season_name(scope.last_year)
+    source = warehouse.link_table("player_seasons", INPUT_TABLES["player_seasons"].toDDL(), seasons_path)
+    warehouse.spark.sql(
+        f"""CREATE OR REPLACE VIEW {warehouse.raw_namespace}.player_stats AS
+            SELECT string(player_id) AS player_id,
+                if(player IN ({tokens}), NULL, player) AS player, if(team IN ({tokens}), NULL, team) AS team,
+                {", ".join(COUNTERS)}, '{SNAPSHOT}' AS {BATCH}
+            FROM {source}
+            WHERE season_type = {sql_text(scope.season_type)} AND season BETWEEN '{first}' AND '{last}'"""
+    )

@@ -85,23 +85,36 @@ def _transform(table: str, staged: DataFrame, variant: Variant, career_list_leng
 def build_models(
     warehouse: Warehouse,
     tables: Sequence[str] = tuple(RAW_TABLES),
+    *,
     career_list_length: int = CAREER_LIST_LENGTH,
+    only_stale: bool = False,
 ) -> list[str]:
     """Rebuild the views and model tables over the raw ``tables``, and return their names.
 
     Each raw table gets ``staging_<table>`` and ``transformed_<table>``; with both stats tables the ELT
     variant also gets the analysis model. The tables are published together, after all are written.
+    With ``only_stale``, a model is left alone if nothing was loaded into its raw tables since it was built.
     """
     warehouse.staging_views(tables)
+    names = [f"{layer}_{table}" for layer in ("staging", "transformed") for table in tables]
+    revisions = {table: warehouse.revision(table) for table in tables}
+
     with warehouse.model_build() as build:
 
+        def model(name: str, rows: DataFrame, *raw_tables: str) -> DataFrame:
+            source = f"{' '.join(revisions[table] for table in raw_tables)}, top {career_list_length}"
+            if only_stale and build.is_current(name, source):
+                return warehouse.scan_table(name)
+            return build.materialize_table(rows, name, source)
+
         def transformed(table: str) -> DataFrame:
             staged = warehouse.scan_table(f"staging_{table}")
-            model = _transform(table, staged, warehouse.variant, career_list_length)
-            return build.materialize_table(model, f"transformed_{table}")
+            rows = _transform(table, staged, warehouse.variant, career_list_length)
+            return model(f"transformed_{table}", rows, table)
 
         built = dict(zip(tables, run_together(warehouse.spark, *(partial(transformed, t) for t in tables))))
         if warehouse.variant == Variant.ELT and set(STATS_TABLES) <= set(tables):
             leaders = current_all_time_leaders(built["player_stats"], built["top_100"])
-            build.materialize_table(leaders, ANALYSIS_MODEL)
-    return [*(f"staging_{table}" for table in tables), *sorted(build.tables)]
+            model(ANALYSIS_MODEL, leaders, *STATS_TABLES)
+            names.append(ANALYSIS_MODEL)
+    return names

@@ -1,7 +1,6 @@
 """The batch jobs as one call each: run on a data folder, in a fresh work folder, and return what is stored."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from courtside.schemas import COUNTERS, RATIOS, RAW_TABLES, STATS_TABLES
 from courtside.session import run_together, work_folder
 from courtside.settings import CURRENT_SEASON, Variant
 from courtside.sources.batches import BATCH
-from courtside.sources.inputs import read_input
+from courtside.sources.inputs import input_path, read_input
 from courtside.sources.keyed import merge_action
 from courtside.sources.landing import list_landing_files
 from courtside.sources.warehouse import RECORD_NO, SOURCE_ID, Warehouse
@@ -78,10 +77,13 @@ def _loaded_stats(spark: SparkSession, data_dir: str, variant: Variant, feed: st
 
 
 def _modelled_stats(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """A warehouse with the models of the stats ``tables``, built without landing any files."""
     warehouse = Warehouse.fresh(spark)
-    warehouse.create_raw_tables(tables)
-    seasons = read_input(spark, data_dir, "player_seasons")
-    run_together(spark, *(partial(feeds.copy_snapshot, table, seasons, warehouse) for table in tables))
+    warehouse.create_raw_tables(["top_100"])
+    feeds.link_history(input_path(data_dir, "player_seasons"), warehouse)
+    if "top_100" in tables:
+        seasons = read_input(spark, data_dir, "player_seasons")
+        warehouse.replace_snapshot(feeds.extract_snapshot("top_100", seasons, Variant.ELT), "top_100")
     models.build_models(warehouse, tables)
     return warehouse
 

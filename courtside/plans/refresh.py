@@ -3,20 +3,20 @@
 import logging
 import time
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans.feeds import load_news, load_scores, load_snapshot
+from courtside.plans.feeds import load_news, load_scores, refresh_snapshot
 from courtside.plans.models import build_models
 from courtside.schemas import RAW_TABLES
 from courtside.session import run_together
 from courtside.settings import DEFAULT_SCOPE, Scope
 from courtside.sources.inputs import read_input
-from courtside.sources.warehouse import SNAPSHOT, Warehouse
+from courtside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -66,32 +66,26 @@ def daily_refresh(
     The warehouse's variant decides between ELT and ETL. Without ``catch_up`` only the last date is run,
     and without ``models`` the job stops after loading. A failed step is tried ``retries`` more times;
     if a load still fails, the others finish, no model is rebuilt and the error is raised. Running the job
-    again resumes it: the warehouse's record says which loads are done.
+    again resumes it, because it does only what the warehouse's record shows to be missing or stale.
     """
     days = sorted(feeds.run_dates() if run_dates is None else run_dates)
     due = days if catch_up else days[-1:]
-    run_date = days[-1] if days else None
-    warehouse.create_raw_tables()
-
-    def load_stats(feed: str) -> None:
-        source = {"run_date": str(run_date), "rows": feeds.seasons.count(), **asdict(scope)}
-        if warehouse.loaded_batches(feed).get(SNAPSHOT) != source:
-            load_snapshot(feed, feeds.seasons, warehouse, landing, scope)
-            warehouse.record_batches(feed, {SNAPSHOT: source})
+    warehouse.attach()
 
     loads = {
         "scores": partial(load_scores, feeds.scoreboards, warehouse, landing, due),
         "news": partial(load_news, feeds.news, warehouse, landing, due),
-        "player_stats": partial(load_stats, "player_stats"),
-        "top_100": partial(load_stats, "top_100"),
+        "player_stats": partial(refresh_snapshot, "player_stats", feeds.seasons, warehouse, landing, scope),
+        "top_100": partial(refresh_snapshot, "top_100", feeds.seasons, warehouse, landing, scope),
     }
     attempt = partial(_with_retries, retries=retries, delay=retry_delay)
     run_together(warehouse.spark, *(partial(attempt, name, load) for name, load in loads.items()))
 
     tables = list(RAW_TABLES)
     if models:
-        tables += attempt("models", partial(build_models, warehouse, career_list_length=scope.career_list_length))
-    return Refresh(run_date, tables)
+        build = partial(build_models, warehouse, career_list_length=scope.career_list_length, only_stale=True)
+        tables += attempt("models", build)
+    return Refresh(days[-1] if days else None, tables)
 
 
 def backfill(

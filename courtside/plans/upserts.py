@@ -13,27 +13,26 @@ from courtside.operators.joins import broadcast_if_small
 from courtside.operators.latest import latest_per_key
 from courtside.operators.news import project_articles
 from courtside.schemas import COUNTERS, SCORES
-from courtside.session import cached, materialize, run_together
+from courtside.session import cached, run_together
 from courtside.sources.batches import write_batch
 from courtside.sources.folders import Folder
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import KeyedTable, incoming, is_newer, month_of, stored
+from courtside.sources.keyed import KeyedTable, greater, incoming, is_newer, lesser, month_of, stored, summed
 from courtside.sources.payloads import ENTRY_ORDER, NEWS_SERVICE, SCOREBOARD_SERVICE, entries, unreadable
 
 
-def _count_sightings(sightings: DataFrame, keys: list[str], path: str) -> DataFrame:
-    """Add distinct ``sightings`` (a key and a fetch) to the log at ``path``; ``count`` each key's in all.
+def _count_sightings(rows: DataFrame, keys: list[str], fetch: str, path: str) -> DataFrame:
+    """Log which values of ``fetch`` showed each key in ``rows``; return each key's ``count`` of them so far.
 
-    A log rather than a list in the key's row, since one key may be seen any number of times.
+    A log beside the table rather than a list in the key's row, since a key may be seen any number of times.
     """
-    spark = sightings.sparkSession
-    known = sightings
-    if Folder(spark, path).exists():
-        seen_now = broadcast_if_small(sightings.select(*keys).distinct())
-        earlier = spark.read.schema(sightings.schema).parquet(path).join(seen_now, keys, "left_semi")
-        known = sightings.unionByName(earlier).distinct()
+    sightings = rows.select(*keys, fetch)
+    has_earlier = Folder(rows.sparkSession, path).exists()
     sightings.write.mode("append").parquet(path)
-    return known.groupBy(*keys).count()
+    logged = rows.sparkSession.read.schema(sightings.schema).parquet(path)
+    if has_earlier:
+        logged = logged.join(broadcast_if_small(sightings.select(*keys).distinct()), keys, "left_semi")
+    return logged.groupBy(*keys).agg(F.count_distinct(fetch).alias("count"))
 
 
 class CurrentGames:
@@ -66,6 +65,8 @@ class CurrentGames:
 class CurrentArticles:
     """One row per url: its newest text, the first and last day it was carried, and by how many fetches."""
 
+    _TEXTS = ("title", "news_source", "content")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         first_week = F.trunc("first_run_date", "week")
@@ -73,38 +74,35 @@ class CurrentArticles:
 
     def merge_answers(self, payloads: DataFrame, batch: str) -> None:
         """Merge news answers, in any order. Unreadable ones are set aside."""
-        newest = F.struct(*ENTRY_ORDER, "title", "news_source", "content")
         with cached(NEWS_SERVICE.parse(use_all_cores(payloads))) as answers:
+            write_batch(unreadable(answers), f"{self.folder}/quarantine/payloads", batch)
             articles = truncate_content(project_articles(entries(answers))).where(F.isnotnull("url"))
-            per_fetch = materialize(articles.groupBy("url", "fetch_id", "run_date").agg(F.max(newest).alias("newest")))
-            _, fetches = run_together(
-                self.table.spark,
-                lambda: write_batch(unreadable(answers), f"{self.folder}/quarantine/payloads", batch),
-                lambda: _count_sightings(per_fetch.select("url", "fetch_id"), ["url"], f"{self.folder}/sightings"),
+            fetches = _count_sightings(articles, ["url"], "fetch_id", f"{self.folder}/sightings")
+            per_url = articles.groupBy("url").agg(
+                F.max(F.struct(*ENTRY_ORDER, *self._TEXTS)).alias("newest"),
+                F.min("run_date").alias("first_run_date"),
+                F.max("run_date").alias("last_run_date"),
+            )
+            combine = {
+                "first_run_date": lesser("first_run_date"),
+                "last_run_date": greater("last_run_date"),
+                "fetches": incoming("fetches"),
+            }
+            offered = per_url.join(fetches.withColumnRenamed("count", "fetches"), "url")
+            self.table.merge(
+                offered.select("url", "newest.*", *combine), batch, when=is_newer(*ENTRY_ORDER), combine=combine
             )
-        per_url = per_fetch.groupBy("url").agg(
-            F.max("newest").alias("newest"),
-            F.min("run_date").alias("first_run_date"),
-            F.max("run_date").alias("last_run_date"),
-        )
-        extremes = {"newest": F.greatest, "first_run_date": F.least, "last_run_date": F.greatest}
-        self.table.merge(
-            per_url.join(fetches.withColumnRenamed("count", "fetches"), "url"),
-            batch,
-            update={name: pick(stored(name), incoming(name)) for name, pick in extremes.items()},
-        )
 
     def read(self) -> DataFrame:
         """The current articles."""
-        texts = ("newest.title", "newest.news_source", "newest.content")
-        return self.table.read().select("url", *texts, "first_run_date", "last_run_date", "fetches")
+        return self.table.read().select("url", *self._TEXTS, "first_run_date", "last_run_date", "fetches")
 
 
 class CurrentSeasonLines:
     """One row per player, season and season type, as fetched last, and how much corrections changed it."""
 
     _KEYS = ["player_id", "season", "season_type"]
-    _VALUES = ("player", "team", *COUNTERS)
+    _VALUES = ("player", "team", *COUNTERS, "fetched_at")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -113,29 +111,25 @@ class CurrentSeasonLines:
     def merge_lines(self, seasons: DataFrame, batch: str) -> None:
         """Merge fetched lines, in any order. Those without a player id are set aside."""
         known = seasons.where(F.isnotnull("player_id"))
-        fetches = materialize(known.select(*self._KEYS, "fetched_at").distinct())
         _, versions = run_together(
             self.table.spark,
             lambda: write_batch(seasons.where(F.isnull("player_id")), f"{self.folder}/quarantine", batch),
-            lambda: _count_sightings(fetches, self._KEYS, f"{self.folder}/sightings"),
+            lambda: _count_sightings(known, self._KEYS, "fetched_at", f"{self.folder}/sightings"),
         )
         per_line = known.groupBy(*self._KEYS).agg(
-            F.max(F.struct("fetched_at", *self._VALUES)).alias("newest"),
-            F.min(F.struct("fetched_at", "pts")).alias("oldest"),
+            F.max_by(F.struct(*self._VALUES), "fetched_at").alias("newest"),
+            F.min(F.struct("fetched_at", "pts")).alias("first_fetch"),
         )
-        extremes = {"newest": F.greatest, "oldest": F.least}
+        combine = {"first_fetch": lesser("first_fetch"), "versions": incoming("versions")}
+        offered = per_line.join(versions.withColumnRenamed("count", "versions"), self._KEYS)
         self.table.merge(
-            per_line.join(versions.withColumnRenamed("count", "versions"), self._KEYS),
-            batch,
-            update={name: pick(stored(name), incoming(name)) for name, pick in extremes.items()},
+            offered.select(*self._KEYS, "newest.*", *combine), batch, when=is_newer("fetched_at"), combine=combine
         )
 
     def read(self) -> DataFrame:
         """The current lines, with their number of ``versions`` and the ``pts_change`` since the first."""
-        values = (f"newest.{name}" for name in (*self._VALUES, "fetched_at"))
-        return self.table.read().selectExpr(
-            *self._KEYS, *values, "versions", "newest.pts - oldest.pts AS pts_change"
-        )
+        change = (F.col("pts") - F.col("first_fetch.pts")).alias("pts_change")
+        return self.table.read().select(*self._KEYS, *self._VALUES, "versions", change)
 
 
 class StoredCareers:
@@ -166,13 +160,12 @@ class StoredCareers:
             .when(new_seasons == F.size(incoming("seasons")), True)
             .otherwise(F.raise_error("Some of these seasons are folded in already; offer only the new ones."))
         )
-        sums = {
-            name: F.expr(f"coalesce(stored.{name} + incoming.{name}, stored.{name}, incoming.{name})")
-            for name in COUNTERS
+        added = {
+            "player": lesser("player"),
+            **{name: F.array_union(stored(name), incoming(name)) for name in ("teams", "seasons")},
+            **{name: summed(name) for name in COUNTERS},
         }
-        lists = {name: F.array_union(stored(name), incoming(name)) for name in ("teams", "seasons")}
-        name = {"player": F.least(stored("player"), incoming("player"))}
-        self.table.merge(totals, batch, when=is_new, update=sums | lists | name)
+        self.table.merge(totals, batch, when=is_new, update=added)
 
     def read(self) -> DataFrame:
         """The careers, with ``team`` as one sorted text and ``ppg``."""

@@ -28,6 +28,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A quoted field may hold a line break, so a CSV file can't be split between tasks and is kept short instead.
+_CSV_FILE_ROWS = 500_000
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,9 +39,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _replacing_writer(rows: DataFrame, path: str, by: str | None) -> DataFrameWriter:
     if by:
-        # Rebalancing gives each folder files of a good size, and splits a folder that has most of the rows.
-        writer = rows.hint("rebalance", by).write.partitionBy(by)
-        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        return rows.write.partitionBy(by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     folder = Folder(rows.sparkSession, path)
     if not any(folder.find("{_SUCCESS,_temporary,part-00000-*}")) and any(folder.find("*")):
         raise FileExistsError(f"{path} holds files that are not earlier output, so it won't be replaced.")
@@ -56,7 +56,7 @@ def write_json_records(rows: DataFrame, path: str, by: str | None = None) -> Non
 
 def write_csv(rows: DataFrame, path: str, by: str | None = None) -> None:
     """Write CSV with a header in place of earlier output; ``by`` is as in :func:`write_json_records`."""
-    _replacing_writer(rows, path, by).options(**_CSV_DIALECT).csv(path)
+    _replacing_writer(rows, path, by).options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_FILE_ROWS).csv(path)
 
 
 def write_parquet(rows: DataFrame, path: str, by: str | None = None) -> None:
@@ -113,7 +113,8 @@ def load_parquet_by_name(reader: Reader, path: str, schema: StructType) -> DataF
 
 def write_season_folders(seasons: DataFrame, path: str) -> None:
     """Store leaderboard rows in one folder per season, replacing the seasons that they cover."""
-    write_parquet(seasons, path, by="season")
+    # Rebalancing gives each folder files of a good size, and splits a season that has most of the rows.
+    write_parquet(seasons.hint("rebalance", "season"), path, by="season")
 
 
 def scan_season_leaders(

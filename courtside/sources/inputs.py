@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.schemas import INPUT_TABLES
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,7 +24,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan over all cores ahead of heavy parsing. Inputs with enough splits are left alone."""
+def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
+    """Spread a small scan over all cores, evenly or ``by`` some columns, ahead of costly work on each row.
+
+    An input with at least one split per core is left alone, so large tables are never shuffled for this.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan

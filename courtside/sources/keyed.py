@@ -1,6 +1,7 @@
 """A Parquet table with one row per key, changed by merging."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,21 @@ def is_newer(*order: str) -> Column:
     return F.struct(*map(incoming, order)) > F.struct(*map(stored, order))
 
 
+def greater(name: str) -> Column:
+    """In a merge: the greater of the stored and the offered value, nulls aside."""
+    return F.greatest(stored(name), incoming(name))
+
+
+def lesser(name: str) -> Column:
+    """In a merge: the lesser of the stored and the offered value, nulls aside."""
+    return F.least(stored(name), incoming(name))
+
+
+def summed(name: str) -> Column:
+    """In a merge: the stored plus the offered value, nulls aside."""
+    return F.expr(f"coalesce(stored.{name} + incoming.{name}, stored.{name}, incoming.{name})")
+
+
 def merge_action(batch: str) -> Column:
     """What merging ``batch`` did to a row of the table: ``inserted``, ``updated`` or ``kept``."""
     inserted, changed = F.col(CREATED_IN) == batch, F.col(CHANGED_IN) == batch
@@ -83,29 +99,34 @@ class KeyedTable:
         rows: DataFrame,
         batch: str,
         *,
-        when: Column | None = None,
+        when: Column | bool = True,
         update: Mapping[str, Column] | None = None,
-        keep: Column | None = None,
+        combine: Mapping[str, Column] | None = None,
+        keep: Column | bool = True,
     ) -> None:
-        """Merge in ``rows``, which have each key at most once.
+        """Merge in ``rows``, which have each key at most once, under the name ``batch``.
 
-        New keys are inserted. A stored row is replaced if ``when`` holds (by default always), the columns
-        in ``update`` taking those expressions instead of the offered values; both may use :func:`stored`
-        and :func:`incoming`. Rows for which ``keep`` is then not true leave the table.
+        New keys are inserted. The other arguments say what becomes of a key that is stored already, in
+        expressions over :func:`stored` and :func:`incoming`:
+
+        - ``when``: whether the offered row replaces the stored one;
+        - ``update``: columns that then take these values instead of the offered ones;
+        - ``combine``: columns that take these values whichever row prevails.
+
+        Merged rows for which ``keep`` is not true leave the table.
         """
-        offered = rows.withColumns({SECTION: self._section, CREATED_IN: F.lit(batch), CHANGED_IN: F.lit(batch)})
+        merged = rows.withColumns({SECTION: self._section, CREATED_IN: F.lit(batch), CHANGED_IN: F.lit(batch)})
         touched: set[str] = set()
-        merged = offered
         if self.exists():
-            offered, measured = materialize_measured(offered, sections=F.collect_set(SECTION))
+            offered, measured = materialize_measured(merged, sections=F.collect_set(SECTION))
             if not measured["sections"]:
                 return
             touched = set(measured["sections"]) | self._sections_holding(offered)
-            merged = self._combine(self.read(touched), offered, F.lit(True) if when is None else when, update)
+            row = _resolved(F.lit(when), update or {}, combine or {})
+            merged = self._paired(self.read(touched), offered).select(row.alias("row")).select("row.*")
 
         version = self.versions.begin()
-        remaining = merged if keep is None else merged.where(keep)
-        sectioned = remaining.withColumn("section", F.col(SECTION)).hint("rebalance", "section")
+        sectioned = merged.where(F.lit(keep)).withColumn("section", F.col(SECTION)).hint("rebalance", "section")
         sectioned.write.partitionBy("section").parquet(self.versions.path(version))
         replaced = {f"section={section}" for section in touched}
         self.versions.commit(version, merged.schema.toNullable().jsonValue(), replaced)
@@ -116,19 +137,21 @@ class KeyedTable:
         matched = self.read().join(broadcast_if_small(offered.select(*self.keys)), self.keys, "left_semi")
         return {section for (section,) in matched.select(SECTION).distinct().collect()}
 
-    def _combine(
-        self, current: DataFrame, offered: DataFrame, when: Column, update: Mapping[str, Column] | None
-    ) -> DataFrame:
-        values = F.struct(*current.columns)
-        pairs = current.select(*self.keys, values.alias("stored")).join(
-            offered.select(*self.keys, values.alias("incoming")), self.keys, "full"
-        )
-        replacement = F.col("incoming")
-        for name, value in {**(update or {}), SECTION: stored(SECTION), CREATED_IN: stored(CREATED_IN)}.items():
-            replacement = replacement.withField(name, value)
-        row = (
-            F.when(F.isnull("stored"), F.col("incoming"))
-            .when(F.isnotnull("incoming") & when, replacement)
-            .otherwise(F.col("stored"))
-        )
-        return pairs.select(row.alias("row")).select("row.*")
+    def _paired(self, current: DataFrame, offered: DataFrame) -> DataFrame:
+        row = F.struct(*current.columns)
+        stored_rows = current.select(*self.keys, row.alias("stored"))
+        return stored_rows.join(offered.select(*self.keys, row.alias("incoming")), self.keys, "full")
+
+
+def _resolved(when: Column, update: Mapping[str, Column], combine: Mapping[str, Column]) -> Column:
+    """The row that results from a stored and an offered one, either of which may be missing."""
+
+    def changed(side: str, values: Mapping[str, Column]) -> Column:
+        return reduce(lambda row, item: row.withField(*item), values.items(), F.col(side))
+
+    stays_put = {name: stored(name) for name in (SECTION, CREATED_IN)}
+    return (
+        F.when(F.isnull("stored") | F.isnull("incoming"), F.coalesce("stored", "incoming"))
+        .when(when, changed("incoming", {**update, **combine, **stays_put}))
+        .otherwise(changed("stored", combine))
+    )

@@ -5,10 +5,11 @@ rejecting a file as a whole therefore takes no shuffle.
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType
 
 from courtside.functions.json_text import parse_complete
 from courtside.functions.numbers import whole_number
@@ -23,21 +24,27 @@ ACCEPTED = ("ok", "empty")
 
 _CSV_NUMBER = r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"
 _JSON_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# Three unquoted texts and 17 integers: the usual line, which needs no field-by-field check.
+_PLAIN_CSV_LINE = r'\A(?:[^",]*+,){2}[^",]*+(?:,-?[0-9]{1,18}+){17}\z'
 
 
-def _split_columns(schema: StructType) -> tuple[list[str], list[str]]:
-    """The names of a table's text columns and of its numeric columns."""
-    numbers = [field.name for field in schema if field.dataType == LongType()]
-    return [name for name in schema.names if name not in numbers], numbers
+def _split_columns(feed: str) -> tuple[list[str], list[str]]:
+    """The names of a raw table's text columns and of its numeric columns."""
+    numbers = [field.name for field in RAW_TABLES[feed] if field.dataType == LongType()]
+    return [name for name in RAW_TABLES[feed].names if name not in numbers], numbers
 
 
-def _record(texts: Column, numerals: Column, pattern: str, right_width: Column) -> Column:
-    """One record as ``struct<texts, numbers, fault>``, where ``fault`` is null if it can be loaded."""
+def _record(texts: Column, numbers: Column, fault: Column | None = None) -> Column:
+    """One parsed record. Its ``fault`` is null if it can be loaded."""
+    return F.struct(texts.alias("texts"), numbers.alias("numbers"), F.lit(fault).cast("string").alias("fault"))
+
+
+def _checked_record(texts: Column, numerals: Column, pattern: str, right_width: Column) -> Column:
+    """A record whose numbers come from ``numerals``, each of which must be null or match ``pattern``."""
 
     def judge(given: Column, numbers: Column) -> Column:
         refused = F.size(F.array_compact(numbers)) < F.size(F.array_compact(given))
-        fault = F.when(~right_width, "wrong_width").when(refused, "bad_number")
-        return F.struct(texts.alias("texts"), numbers.alias("numbers"), fault.alias("fault"))
+        return _record(texts, numbers, F.when(~right_width, "wrong_width").when(refused, "bad_number"))
 
     def convert(given: Column) -> Column:
         numbers = F.transform(given, lambda text: F.when(text.rlike(pattern), whole_number(text)))
@@ -46,15 +53,13 @@ def _record(texts: Column, numerals: Column, pattern: str, right_width: Column)
     return let(numerals, convert)
 
 
-def _stats_record(fields: Column, right_width: Column) -> Column:
+def _stats_record(fields: Column, right_width: Column, is_plain: Column | bool = False) -> Column:
     """A record from CSV fields that are in the order of the ``player_stats`` columns."""
-    texts, numbers = _split_columns(PLAYER_STATS)
-    return _record(
-        F.transform(F.slice(fields, 1, len(texts)), null_if_token),
-        F.transform(F.slice(fields, len(texts) + 1, len(numbers)), null_if_token),
-        _CSV_NUMBER,
-        right_width,
-    )
+    text_count, number_count = map(len, _split_columns("player_stats"))
+    texts = F.transform(F.slice(fields, 1, text_count), null_if_token)
+    numerals = F.slice(fields, text_count + 1, number_count)
+    checked = _checked_record(texts, F.transform(numerals, null_if_token), _CSV_NUMBER, right_width)
+    return F.when(F.lit(is_plain), _record(texts, numerals.cast("array<bigint>"))).otherwise(checked)
 
 
 def _data_lines(body: Column) -> Column:
@@ -62,8 +67,11 @@ def _data_lines(body: Column) -> Column:
 
 
 def _csv_records(body: Column) -> Column:
-    lines = F.transform(_data_lines(body), csv_fields)
-    return F.transform(lines, lambda fields: _stats_record(fields, F.size(fields) == len(PLAYER_STATS)))
+    def record(line: Column) -> Column:
+        width, is_plain = len(PLAYER_STATS), line.rlike(_PLAIN_CSV_LINE)
+        return let(csv_fields(line), lambda fields: _stats_record(fields, F.size(fields) == width, is_plain))
+
+    return F.transform(_data_lines(body), record)
 
 
 def _json_numeral(value: Column) -> Column:
@@ -75,22 +83,27 @@ def _json_numeral(value: Column) -> Column:
 
 def _json_records(body: Column, feed: str) -> Column:
     """The records of a JSON array or of one object per line; null if the body is neither."""
-    texts, numbers = ([field_name(feed, name) for name in names] for names in _split_columns(RAW_TABLES[feed]))
-    fields = [f"{key}: string" for key in texts] + [f"{key}: variant" for key in numbers]
-
+    text_keys, number_keys = ([field_name(feed, name) for name in names] for names in _split_columns(feed))
     is_array = body.rlike(r"\A\s*\[")
     lines = F.filter(text_lines(body), lambda line: line.rlike(r"\S"))
     as_array = F.when(is_array, body).otherwise(F.concat(F.lit("["), F.array_join(lines, ",\n"), F.lit("]")))
 
-    def record(item: Column) -> Column:
-        numerals = F.transform(F.array(*(item[key] for key in numbers)), _json_numeral)
-        return _record(F.array(*(item[key] for key in texts)), numerals, _JSON_NUMBER, F.lit(True))
+    def read_as(number_type: str, make_record: Callable[[Column, Column], Column]) -> Column:
+        def record(item: Column) -> Column:
+            return make_record(*(F.array(*(item[key] for key in keys)) for keys in (text_keys, number_keys)))
+
+        def records(items: Column) -> Column:
+            well_formed = F.forall(items, F.isnotnull) & (is_array | (F.size(items) == F.size(lines)))
+            return F.when(well_formed, F.transform(items, record))
+
+        fields = [f"{key}: string" for key in text_keys] + [f"{key}: {number_type}" for key in number_keys]
+        return let(parse_complete(as_array, f"array<struct<{', '.join(fields)}>>"), records)
 
-    def records(items: Column) -> Column:
-        well_formed = F.forall(items, F.isnotnull) & (is_array | (F.size(items) == F.size(lines)))
-        return F.when(well_formed, F.transform(items, record))
+    def checked(texts: Column, values: Column) -> Column:
+        return _checked_record(texts, F.transform(values, _json_numeral), _JSON_NUMBER, F.lit(True))
 
-    return let(parse_complete(as_array, f"array<struct<{', '.join(fields)}>>"), records)
+    # Most files hold nothing but integers. Only the others are read again and checked value by value.
+    return F.coalesce(read_as("bigint", _record), read_as("variant", checked))
 
 
 def check_uploads(uploads: DataFrame, feeds: tuple[str, ...] = UPLOAD_FEEDS) -> DataFrame:
@@ -128,7 +141,7 @@ def check_uploads(uploads: DataFrame, feeds: tuple[str, ...] = UPLOAD_FEEDS) ->
 
 
 def _typed_columns(feed: str) -> list[str]:
-    texts, numbers = _split_columns(RAW_TABLES[feed])
+    texts, numbers = _split_columns(feed)
     place = {name: f"texts[{index}]" for index, name in enumerate(texts)}
     place |= {name: f"numbers[{index}]" for index, name in enumerate(numbers)}
     return [f"record.{place[name]} AS {name}" for name in RAW_TABLES[feed].names]

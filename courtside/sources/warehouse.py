@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +23,28 @@ RECORD_NO = "_record_no"
 SNAPSHOT = "snapshot"
 
 
-def _quoted(text: str) -> str:
+def sql_text(text: str) -> str:
+    """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class ModelBuild:
-    """Model tables that are written but not yet published."""
+    """Model tables that are being written and are not published yet."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, published: Mapping[str, dict]):
         self.folder = folder
-        self.tables: dict[str, DataFrame] = {}
+        self.written: dict[str, dict] = {}
+        self._published = published
 
-    def materialize_table(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write the model ``name`` and return its stored rows, for the models that read it."""
-        self.tables[name] = save_parquet(rows, f"{self.folder}/{name}")
-        return self.tables[name]
+    def is_current(self, name: str, source: str) -> bool:
+        """Whether the published model ``name`` was built from ``source``."""
+        return name in self._published and self._published[name]["source"] == source
+
+    def materialize_table(self, rows: DataFrame, name: str, source: str | None = None) -> DataFrame:
+        """Write the model ``name``, noting its ``source``; return its rows for the models that read it."""
+        stored = save_parquet(rows, f"{self.folder}/{name}")
+        self.written[name] = {"columns": stored.schema.toDDL(), "source": source}
+        return stored
 
 
 class Warehouse:
@@ -59,7 +66,7 @@ class Warehouse:
         self.model_versions = Versions(spark, f"{self.root}/models")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, variant: Variant = Variant.ELT) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, variant: Variant = Variant.ELT) -> Self:
         """A warehouse of its own in the shared folder, for a run that starts from nothing."""
         root = work_folder(spark, str(variant))
         return cls(spark, root.rsplit("/", 1)[1].replace("-", "_"), root, variant)
@@ -71,7 +78,7 @@ class Warehouse:
     def create_raw_tables(self, tables: Iterable[str] = tuple(RAW_TABLES)) -> None:
         """Create the namespaces and the raw tables that are absent. Stored rows are kept."""
         for namespace, folder in ((self.raw_namespace, "raw"), (self.model_namespace, "models")):
-            location = _quoted(f"{self.root}/{folder}")
+            location = sql_text(f"{self.root}/{folder}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
         for table in tables:
             name = f"{self.raw_namespace}.{table}"
@@ -81,11 +88,26 @@ class Warehouse:
                         {raw_schema(table, self.variant).toDDL()},
                         {SOURCE_ID} bigint, {RECORD_NO} int, {BATCH} string)
                     USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-                    PARTITIONED BY ({BATCH}) LOCATION {_quoted(f"{self.root}/raw/{table}")}"""
+                    PARTITIONED BY ({BATCH}) LOCATION {sql_text(f"{self.root}/raw/{table}")}"""
             )
             if unregistered:
                 self.spark.catalog.recoverPartitions(name)
 
+    def link_table(self, table: str, columns: str, path: str) -> str:
+        """Register Parquet files that lie elsewhere in the raw namespace; return the table's full name."""
+        name = f"{self.raw_namespace}.{table}"
+        self._point_at(name, columns, Folder(self.spark, path).path)
+        return name
+
+    def attach(self) -> None:
+        """Create what is absent, and register everything stored under ``root`` in this session's catalog."""
+        self.create_raw_tables()
+        published = self.model_versions.current()
+        if published:
+            self.staging_views()
+            for name, path in published.parts.items():
+                self._point_at(f"{self.model_namespace}.{name}", published.note[name]["columns"], path)
+
     def scan_table(self, name: str) -> DataFrame:
         """Every row of a raw table, a staging view or a model."""
         namespace = self.raw_namespace if name in RAW_TABLES else self.model_namespace
@@ -103,23 +125,28 @@ class Warehouse:
         ordered.write.insertInto(f"{self.raw_namespace}.{table}", overwrite=True)
         # A streaming batch writes through a session of its own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(f"{self.raw_namespace}.{table}")
+        self.record_batches(table, {})
 
     def replace_snapshot(self, rows: DataFrame, table: str) -> None:
         """Make ``rows`` the table's snapshot, unless they fail to load or are empty."""
         self.load_append(rows, table, SNAPSHOT)
 
-    def loaded_batches(self, feed: str) -> dict[str, Any]:
-        """The stored record of a feed's loads: each batch with a note on what it was loaded from."""
-        record = self._load_log(feed).current()
+    def loaded_batches(self, table: str) -> dict[str, Any]:
+        """The stored record of a raw table's batches, each with a note on what it was loaded from."""
+        record = self._load_log(table).current()
         return record.note if record else {}
 
-    def record_batches(self, feed: str, batches: Mapping[str, Any]) -> None:
-        """Add finished loads to the record."""
-        log = self._load_log(feed)
-        log.commit(log.begin(), {**self.loaded_batches(feed), **batches})
+    def record_batches(self, table: str, batches: Mapping[str, Any]) -> None:
+        """Log that a raw table has changed, adding finished ``batches`` to its record."""
+        log = self._load_log(table)
+        log.commit(log.begin(), {**self.loaded_batches(table), **batches})
 
-    def _load_log(self, feed: str) -> Versions:
-        return Versions(self.spark, f"{self.root}/load_log/{feed}")
+    def revision(self, table: str) -> str:
+        """A mark that changes with every load into a raw table."""
+        return self._load_log(table).begin()
+
+    def _load_log(self, table: str) -> Versions:
+        return Versions(self.spark, f"{self.root}/load_log/{table}")
 
     def staging_views(self, tables: Iterable[str] = tuple(RAW_TABLES)) -> None:
         """Define ``staging_<table>`` for each raw table: its columns and its batch, unchanged."""
@@ -133,28 +160,21 @@ class Warehouse:
     @contextmanager
     def model_build(self) -> Iterator[ModelBuild]:
         """Collect rebuilt model tables, and publish them only if the whole block succeeds."""
-        version = self.model_versions.begin()
-        build = ModelBuild(self.model_versions.path(version))
+        version, current = self.model_versions.begin(), self.model_versions.current()
+        published = current.note if current else {}
+        build = ModelBuild(self.model_versions.path(version), published)
         yield build
-        self.model_versions.commit(version)
-        for name, rows in build.tables.items():
-            self._point_model_at(name, f"{build.folder}/{name}", rows)
-
-    def attach(self) -> None:
-        """Register everything that is stored under ``root`` in this session's catalog."""
-        self.create_raw_tables()
-        published = self.model_versions.current()
-        if published:
-            self.staging_views()
-            for name, path in published.parts.items():
-                self._point_model_at(name, path, self.spark.read.parquet(path))
-
-    def _point_model_at(self, model: str, path: str, rows: DataFrame) -> None:
-        name = f"{self.model_namespace}.{model}"
-        if self.spark.catalog.tableExists(name):
-            if self.spark.table(name).dtypes == rows.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+        self.model_versions.commit(version, {**published, **build.written})
+        for name, model in build.written.items():
+            self._point_at(f"{self.model_namespace}.{name}", model["columns"], f"{build.folder}/{name}")
+
+    def _point_at(self, name: str, columns: str, path: str) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(name):
+            if self.spark.table(name).schema.toDDL() == columns:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
                 return
-            # The table is external, so this forgets its old columns and leaves its files.
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet LOCATION {_quoted(path)}")
+            # Dropping an external table forgets its old columns and leaves its files.
+            if catalog.getTable(name).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_text(path)}")

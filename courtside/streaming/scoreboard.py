@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.operators.games import FINAL, flatten_games
 from courtside.session import cached
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import CHANGED_IN, KeyedTable, incoming, month_of, stored
+from courtside.sources.keyed import CHANGED_IN, KeyedTable, greater, lesser, month_of, stored, summed
 from courtside.sources.payloads import ENTRY_ORDER, SCOREBOARD_SERVICE, entries
 from courtside.streaming.runner import drain, fetch_log
 
@@ -38,9 +38,9 @@ def live_scoreboard(payloads: DataFrame, folder: str) -> DataFrame:
     fetches = fetch_log(spark, f"{folder}/fetch_log")
     board = KeyedTable(spark, f"{folder}/board", ["game_id"], month_of("latest.fetched_at"), section_by_key=False)
     combined = {
-        **{name: F.greatest(stored(name), incoming(name)) for name in ("latest", "home_best_lead", "away_best_lead")},
-        "first_final_at": F.least(stored("first_final_at"), incoming("first_final_at")),
-        "polls": stored("polls") + incoming("polls"),
+        **{name: greater(name) for name in ("latest", "home_best_lead", "away_best_lead")},
+        "first_final_at": lesser("first_final_at"),
+        "polls": summed("polls"),
     }
 
     def update(rows: DataFrame, batch: str) -> None:

@@ -18,7 +18,7 @@ from courtside.operators.seasons import filter_history, leader_order
 from courtside.settings import DEFAULT_SCOPE, Scope
 from courtside.sources.files import write_parquet
 from courtside.sources.folders import Versions
-from courtside.sources.keyed import CHANGED_IN, KeyedTable, incoming, is_newer, month_of, stored
+from courtside.sources.keyed import CHANGED_IN, KeyedTable, is_newer, month_of, stored, summed
 from courtside.streaming.runner import drain
 
 _CAREER_SECTIONS = 8
@@ -54,7 +54,7 @@ class RunningTotals:
             change,
             batch,
             when=stored(CHANGED_IN) != batch,
-            update={name: stored(name) + incoming(name) for name in ("rows", *amounts)},
+            update={name: summed(name) for name in ("rows", *amounts)},
             keep=F.col("rows") > 0,
         )
 

@@ -140,5 +140,5 @@ def test_the_audit_parts_its_input_into_passed_and_quarantined(spark, tmp_path):
     audit_seasons(table(spark, "player_seasons", lines), str(tmp_path))
     assert_rows(
         spark.read.parquet(str(tmp_path)).select("outcome", "player_id", "faults"),
-        [("passed", 1, []), *[("quarantined", 2, ["repeated_key"])] * 2, ("quarantined", None, ["no_id", "point_sum"])],
+        [("passed", 1, ""), *[("quarantined", 2, "repeated_key")] * 2, ("quarantined", None, "no_id,point_sum")],
     )

@@ -1,6 +1,7 @@
 """The warehouse and the daily job: repeats, failures and restarts. The broken inputs are made up."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from courtside.plans.feeds import copy_snapshot, load_landed_snapshot, load_news, load_scores, load_snapshot
+from courtside.plans.feeds import link_history, load_landed_snapshot, load_news, load_scores, load_snapshot
 from courtside.plans.models import ANALYSIS_MODEL, build_models
 from courtside.plans.refresh import Feeds, backfill, daily_refresh
 from courtside.schemas import STATS_TABLES
 from courtside.settings import Scope, Variant
-from courtside.sources.inputs import read_input
+from courtside.sources.inputs import input_path, read_input
 from courtside.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.rows import answer, csv_body, csv_line, game, june, line, news, scoreboard, snapshot, table
@@ -64,16 +65,14 @@ def test_a_snapshot_replaces_the_one_before_unless_it_is_empty(spark, warehouse,
     assert warehouse.scan_table("top_100").select("player_id", "season_rank").collect() == [("2", 1)]
 
 
-@pytest.mark.parametrize("variant", Variant)
-def test_copying_a_snapshot_stores_what_landing_it_would(spark, data_dirs, tmp_path, variant):
+def test_linked_history_has_the_rows_that_landing_it_would_store(spark, warehouse, data_dirs, tmp_path):
+    scope, linked = Scope(first_year=1999, season_type="Playoffs"), Warehouse.fresh(spark)
+    linked.create_raw_tables([])
+    link_history(input_path(data_dirs["awkward"], "player_seasons"), linked, scope)
     seasons = read_input(spark, data_dirs["awkward"], "player_seasons")
-    warehouse = Warehouse.fresh(spark, variant)
-    warehouse.create_raw_tables()
-    for feed in STATS_TABLES:
-        load_snapshot(feed, seasons, warehouse, str(tmp_path))
-        landed = warehouse.scan_table(feed).collect()
-        copy_snapshot(feed, seasons, warehouse)
-        assert_rows(warehouse.scan_table(feed), landed)
+    load_snapshot("player_stats", seasons, warehouse, str(tmp_path), scope)
+    view = linked.scan_table("player_stats")
+    assert_rows(view, warehouse.scan_table("player_stats").select(*view.columns).collect())
 
 
 def test_unreadable_answers_are_set_aside_and_their_day_counts_as_loaded(spark, warehouse, tmp_path):
@@ -159,6 +158,21 @@ def test_a_stopped_run_publishes_nothing_and_resumes_from_stored_state(spark, tm
     assert stored_files(restarted, "scores", *STATS_TABLES) == finished
 
 
+def test_a_run_redoes_only_what_new_input_has_made_stale(spark, warehouse, tmp_path):
+    stats = (*STATS_TABLES, "transformed_player_stats", ANALYSIS_MODEL)
+    daily_refresh(feeds_for(spark, 1), warehouse, str(tmp_path))
+    untouched = stored_files(warehouse, *stats)
+    feeds = feeds_for(spark, 1, 2)
+    daily_refresh(feeds, warehouse, str(tmp_path))
+    assert stored_files(warehouse, *stats) == untouched
+
+    correction = table(spark, "player_seasons", [line(1, pts=1, fetched_at=june(2))])
+    warehouse.load_append(table(spark, "game_snapshots", [snapshot("9", "A", "B")]), "scores", "by-hand")
+    daily_refresh(replace(feeds, seasons=feeds.seasons.union(correction)), warehouse, str(tmp_path))
+    assert warehouse.scan_table(ANALYSIS_MODEL).first().pts == 6
+    assert sizes(warehouse, "transformed_scores", "transformed_news") == [3, 2]
+
+
 def test_the_load_only_variant_takes_the_last_day_and_builds_nothing(spark, tmp_path):
     warehouse = Warehouse.fresh(spark, Variant.ETL)
     for _ in range(2):
