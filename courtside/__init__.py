@@ -1,3 +1 @@
 """Basketball scores, statistics and news on PySpark: feeds, warehouse, reports and streams."""
-
-__version__ = "0.1.0"

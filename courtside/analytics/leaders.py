@@ -99,6 +99,7 @@ def category_leaders(seasons: DataFrame, stats: Sequence[str] = COUNTERS, k: int
         .groupBy("season")
         .agg(*(F.expr(f"get(sort_array(collect_list({stat}), false), {k - 1}) AS {stat}_floor") for stat in stats))
     )
+    # The floors are one row per season.
     contenders = (
         lines.join(F.broadcast(floors), "season")
         .where(" OR ".join(f"{stat} >= coalesce({stat}_floor, {stat})" for stat in stats))

@@ -14,7 +14,7 @@ from courtside.schemas import NEWS
 from courtside.session import materialize
 from courtside.settings import NEWS_KEYWORD, NEWS_LANGUAGE, NEWS_PAGE_LENGTH
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import KeyedTable, month_of
+from courtside.sources.keyed import KeyedTable, period_of
 from courtside.sources.payloads import NEWS_SERVICE, entries
 
 WEEK_DAYS = 7
@@ -92,7 +92,7 @@ def store_url_sketches(payloads: DataFrame, path: str, batch: str) -> DataFrame:
     days = urls.groupBy("run_date").agg(
         F.count("*").alias("entries"), F.hll_sketch_agg(F.xxhash64("url"), _SKETCH_BITS).alias("sketch")
     )
-    sketches = KeyedTable(payloads.sparkSession, path, ["run_date"], month_of("run_date"))
+    sketches = KeyedTable(payloads.sparkSession, path, ["run_date"], period_of("run_date"))
     sketches.merge(days, batch)
     return sketches.read()
 

@@ -143,7 +143,9 @@ LEADERBOARD_RANK_MOVES = f"""
     older AS (
         SELECT versions.*, player_id, place AS old_rank, true AS was_listed
         FROM versions JOIN ranks ON ranks.file_id = previous_file_id),
-    newer AS (SELECT versions.*, player_id, place AS new_rank, true AS is_listed FROM versions JOIN ranks USING (file_id))
+    newer AS (
+        SELECT versions.*, player_id, place AS new_rank, true AS is_listed
+        FROM versions JOIN ranks USING (file_id))
     SELECT file_id, player_id, object_key, previous_file_id, old_rank, new_rank,
         CASE WHEN was_listed IS NULL THEN 'entered' WHEN is_listed IS NULL THEN 'left'
             WHEN old_rank IS NULL OR new_rank IS NULL THEN 'unknown'

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtside.analytics.leaders import current_scorers
 from courtside.catalog import all_queries
@@ -47,6 +47,10 @@ def _scope(args: argparse.Namespace) -> Scope:
     return Scope(**{field.name: getattr(args, field.name) for field in fields(Scope)})
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
+    return stream_input(spark, args.data, table, args.files_per_batch)
+
+
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the namespaces and raw tables that are absent."""
     _warehouse(spark, args)
@@ -101,7 +105,7 @@ def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the uploads or scoreboard answers that arrived since the last run to the raw tables."""
     warehouse, (table, load) = _warehouse(spark, args), _LOADERS[args.source]
-    load(stream_input(spark, args.data, table), warehouse, f"{warehouse.root}/checkpoints/{args.source}")
+    load(_stream(spark, args, table), warehouse, f"{warehouse.root}/checkpoints/{args.source}")
 
 
 def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,13 +117,13 @@ def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date with what arrived since the last run."""
     table, follow = _FOLLOWERS[args.table]
-    follow(stream_input(spark, args.data, table), args.state).show(args.rows)
+    follow(_stream(spark, args, table), args.state).show(args.rows)
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise alerts for the new headlines that name a top scorer."""
     watch_list = current_scorers(read_input(spark, args.data, "player_seasons"))
-    news.leader_alerts(stream_input(spark, args.data, "article_index"), watch_list, args.state).show(args.rows)
+    news.leader_alerts(_stream(spark, args, "article_index"), watch_list, args.state).show(args.rows)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,6 +138,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     data, landing, warehouse, state, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input tables")
+    streamed = argparse.ArgumentParser(add_help=False, parents=[data])
+    streamed.add_argument("--files-per-batch", type=int, help="save progress after this many input files")
     landing.add_argument("--landing", required=True, help="folder where the feeds' files land")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--namespace", default="courtside", help="prefix of its two namespaces")
@@ -165,10 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     dashboards = command("dashboards", _dashboards, warehouse)
     dashboards.add_argument("--output", required=True)
     dashboards.add_argument("--player", action="append", help="a name for the radar; default: the top scorer")
-    command("ingest", _ingest, data, warehouse).add_argument("source", choices=_LOADERS)
+    command("ingest", _ingest, streamed, warehouse).add_argument("source", choices=_LOADERS)
     command("ingest-files", _ingest_files, landing, warehouse).add_argument("feed", choices=RAW_TABLES)
-    command("follow", _follow, data, state, shown).add_argument("table", choices=_FOLLOWERS)
-    command("alerts", _alerts, data, state, shown)
+    command("follow", _follow, streamed, state, shown).add_argument("table", choices=_FOLLOWERS)
+    command("alerts", _alerts, streamed, state, shown)
     query = command("query", _query, data, shown)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--output")

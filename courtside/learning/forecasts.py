@@ -4,7 +4,6 @@ Each is a regularised linear model that MLlib fits on the past alone. Where the
 from, a plain default takes its place, so that every row gets a forecast.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -30,10 +29,6 @@ _FEWEST_EXAMPLES = 20
 _PRIOR_GAMES = 10
 
 
-def _vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-
-
 def next_season_ppg(seasons: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Forecast next season's points per game for everyone who played in the season of ``last_year``.
 

@@ -52,6 +52,14 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return broadcast_within_limit(stored, measured["size"])
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose keys aren't in ``wanted``, but only if that takes no shuffle; else keep them all."""
+    keys, measured = materialize_measured(wanted.distinct(), size=total_bytes(wanted))
+    if measured["size"] > _broadcast_limit(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, taking nulls as equal. The key columns appear once, from ``rows``."""
     renamed = {key: f"_other_{key}" for key in keys}

@@ -19,6 +19,9 @@ from courtside.session import materialize, materialize_measured
 # Points are moved by up to this much when they are placed, so that equal coordinates can be cut apart.
 _JITTER = 1e-9
 
+# The one cell that there is before the first cut.
+_WHOLE_SPACE = 0
+
 
 def nearest_neighbours(points: DataFrame, key: str, axes: list[str], k: int, cell_points: int = 1000) -> DataFrame:
     """For each point its ``k`` nearest others: ``key``, ``position``, ``neighbour`` and Euclidean ``distance``.
@@ -26,26 +29,31 @@ def nearest_neighbours(points: DataFrame, key: str, axes: list[str], k: int, cel
     ``key`` is a unique bigint, and ties in distance go to the lesser one. Axes should be of unit scale.
     """
     # Of points that coincide, only the first k + 1 can be anybody's neighbours.
-    distinct = top_k_per_group(points.select(F.col(key).alias("id"), *axes), axes, ["id"], k + 1, "copy")
-    placed, cuts = _place_in_cells(distinct, axes, cell_points)
-    find_radius, find_within = _cell_searches(axes, k + 1)
+    candidates = top_k_per_group(points.select(F.col(key).alias("id"), *axes), axes, ["id"], k + 1, "copy")
+    candidates, measured = materialize_measured(
+        candidates.withColumn("cell", F.lit(_WHOLE_SPACE).cast("bigint")), rows=F.count("*")
+    )
+    cells = max(1, math.ceil(measured["rows"] / cell_points))
+    placed, cuts = _place_in_cells(candidates, axes, cells)
 
+    find_radius, find_within = _cell_searches(axes, k + 1)
     coordinates = ", ".join(f"{axis} double" for axis in axes)
-    probes = _by_cell(placed).applyInArrow(find_radius, f"{coordinates}, radius double, cell bigint")
-    matches = _by_cell(_route(probes, axes, cuts)).cogroup(_by_cell(placed)).applyInArrow(
-        find_within, f"{coordinates}, distance double, neighbour bigint"
-    )
-    nearest = matches.groupBy(*axes).agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, k + 1).alias("nearest")
+    probes = _by_cell(placed, cells).applyInArrow(find_radius, f"{coordinates}, radius double, cell bigint")
+    visits = _by_cell(_route(probes, axes, cuts), cells).cogroup(_by_cell(placed, cells))
+    nearest = (
+        visits.applyInArrow(find_within, f"{coordinates}, distance double, neighbour bigint")
+        .groupBy(*axes)
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, k + 1).alias("nearest"))
     )
+
     others = F.slice(F.filter("nearest", lambda match: match.neighbour != F.col(key)), 1, k)
     listed = points.join(broadcast_if_small(nearest), axes).select(key, F.posexplode(others))
     return listed.select(key, (F.col("pos") + 1).alias("position"), "col.neighbour", "col.distance")
 
 
-def _by_cell(rows: DataFrame) -> GroupedData:
+def _by_cell(rows: DataFrame, cells: int) -> GroupedData:
     # The searches cost far more than their bytes suggest, so the tasks must not be merged by size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(cells, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return rows.toDF(*rows.columns).repartition(tasks, "cell").groupBy("cell")
 
 
@@ -53,21 +61,21 @@ def _subcell(slab: Column) -> Column:
     return F.col("cell") * (F.size("cuts") + 1) + slab
 
 
-def _place_in_cells(points: DataFrame, axes: list[str], cell_points: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their ``cell``, and for each axis in use the table of every cell's ``cuts``."""
-    placed, measured = materialize_measured(points.withColumn("cell", F.lit(0).cast("bigint")), rows=F.count("*"))
-    cells = max(1.0, measured["rows"] / cell_points)
+def _slab_of(place: Column) -> Column:
+    return F.size(F.filter("cuts", lambda cut: cut < place))
+
+
+def _place_in_cells(points: DataFrame, axes: list[str], cells: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points in about ``cells`` cells, and for each axis that was cut the table of every cell's ``cuts``."""
     depth = min(len(axes), math.ceil(math.log(cells, 3)))
     cuts = []
     for axis in axes[:depth]:
         slabs = math.ceil(cells ** (1 / depth))
         place = F.col(axis) + F.hash("id", F.lit(axis)) * (_JITTER / 2**31)
-        shares = [slab / slabs for slab in range(1, slabs)]
-        quantiles = F.percentile_approx(place, shares, 100 * slabs).alias("cuts")
-        cuts.append(broadcast_if_small(placed.groupBy("cell").agg(quantiles)))
-        slab = F.size(F.filter("cuts", place.__gt__))
-        placed = materialize(placed.join(cuts[-1], "cell").withColumn("cell", _subcell(slab)).drop("cuts"))
-    return placed, cuts
+        quantiles = F.percentile_approx(place, [slab / slabs for slab in range(1, slabs)], 100 * slabs)
+        cuts.append(broadcast_if_small(points.groupBy("cell").agg(quantiles.alias("cuts"))))
+        points = materialize(points.join(cuts[-1], "cell").withColumn("cell", _subcell(_slab_of(place))).drop("cuts"))
+    return points, cuts
 
 
 def _route(probes: DataFrame, axes: list[str], cuts: list[DataFrame]) -> DataFrame:
@@ -103,8 +111,8 @@ def _cell_searches(axes: list[str], wanted: int):
     def find_radius(members: pa.Table) -> pa.Table:
         probes = members.filter(members["copy"].to_numpy() == 1).select(axes)
         radii = [radius for _, _, radius in distances(probes, members)]
-        whole_space = pa.repeat(0, len(probes))
-        return probes.append_column("radius", pa.chunked_array(radii, pa.float64())).append_column("cell", whole_space)
+        with_radius = probes.append_column("radius", pa.chunked_array(radii, pa.float64()))
+        return with_radius.append_column("cell", pa.repeat(_WHOLE_SPACE, len(probes)))
 
     def find_within(probes: pa.Table, members: pa.Table) -> pa.Table:
         schema = pa.schema([*((axis, pa.float64()) for axis in [*axes, "distance"]), ("neighbour", pa.int64())])

@@ -25,7 +25,7 @@ from courtside.sources.batches import BATCH, write_batch
 from courtside.sources.inputs import use_all_cores
 from courtside.sources.landing import land, read_landed
 from courtside.sources.payloads import NEWS_SERVICE, SCOREBOARD_SERVICE, Service, entries, unreadable
-from courtside.sources.warehouse import SNAPSHOT, Warehouse, sql_text
+from courtside.sources.warehouse import SNAPSHOT, SOURCE_ID, Warehouse, sql_text
 
 
 def missing_batches(payloads: DataFrame, warehouse: Warehouse, feed: str) -> dict[date, int]:
@@ -90,6 +90,16 @@ def load_news(
     return _load_batches("news", NEWS_SERVICE, clean_news, payloads, warehouse, landing, run_dates)
 
 
+def load_archive_files(path: str, warehouse: Warehouse, batch: str) -> None:
+    """Append Parquet files of archived articles to the raw news table, whatever layout each of them has.
+
+    Columns bind by name in any case. An ``article_id`` is kept as the row's source.
+    """
+    schema = StructType([INPUT_TABLES["article_index"]["article_id"], *raw_schema("news")])
+    articles = read_landed(warehouse.spark.read, "news", path, schema)
+    warehouse.load_append(articles.withColumnRenamed("article_id", SOURCE_ID), "news", batch)
+
+
 def extract_snapshot(feed: str, seasons: DataFrame, variant: Variant, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The rows of a stats feed.
 

@@ -60,7 +60,7 @@ def table_figures(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     values = ", ".join(f"('{table}', '{_kind(table)}')" for table in tables)
     listed = warehouse.spark.sql(f"VALUES {values} AS listed(table_name, kind)")
     counts = ["row_count", "distinct_keys", "total", "named_rows"]
-    return listed.join(F.broadcast(figures), "table_name", "left").fillna(0, counts)
+    return listed.join(figures, "table_name", "left").fillna(0, counts)
 
 
 def raw_table_columns(warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,6 @@
 """The batch jobs as one call each: run on a data folder, in a fresh work folder, and return what is stored."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions.ratios import recompute_ratios
 from courtside.functions.text import null_tokens
-from courtside.operators.joins import join_null_safe
 from courtside.operators.seasons import filter_history, filter_season, project_stats, top_season_players
 from courtside.plans import audits, feeds, models, uploads
 from courtside.plans.dashboards import chart_points, publish_dashboard
@@ -17,7 +17,7 @@ from courtside.plans.refresh import Feeds, backfill, daily_refresh
 from courtside.plans.upserts import CurrentArticles, CurrentGames, CurrentSeasonLines, StoredCareers
 from courtside.schemas import COUNTERS, RATIOS, RAW_TABLES, STATS_TABLES
 from courtside.session import run_together, work_folder
-from courtside.settings import CURRENT_SEASON, Variant
+from courtside.settings import CURRENT_SEASON, DEFAULT_SCOPE, Scope, Variant
 from courtside.sources.batches import BATCH
 from courtside.sources.inputs import input_path, read_input
 from courtside.sources.keyed import merge_action
@@ -69,70 +69,71 @@ def news_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch_feed_model(spark, read_input(spark, data_dir, "news_payloads"), "news")
 
 
-def _loaded_stats(spark: SparkSession, data_dir: str, variant: Variant, feed: str) -> Warehouse:
+def _loaded_stats(spark: SparkSession, data_dir: str, variant: Variant, feed: str, scope: Scope) -> Warehouse:
     warehouse = Warehouse.fresh(spark, variant)
     warehouse.create_raw_tables([feed])
-    feeds.load_snapshot(feed, read_input(spark, data_dir, "player_seasons"), warehouse, _landing(warehouse))
+    feeds.load_snapshot(feed, read_input(spark, data_dir, "player_seasons"), warehouse, _landing(warehouse), scope)
     return warehouse
 
 
-def _modelled_stats(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+def _modelled_stats(spark: SparkSession, data_dir: str, tables: Sequence[str], scope: Scope) -> Warehouse:
     """A warehouse with the models of the stats ``tables``, built without landing any files."""
     warehouse = Warehouse.fresh(spark)
     warehouse.create_raw_tables(["top_100"])
-    feeds.link_history(input_path(data_dir, "player_seasons"), warehouse)
+    feeds.link_history(input_path(data_dir, "player_seasons"), warehouse, scope)
     if "top_100" in tables:
         seasons = read_input(spark, data_dir, "player_seasons")
-        warehouse.replace_snapshot(feeds.extract_snapshot("top_100", seasons, Variant.ELT), "top_100")
-    models.build_models(warehouse, tables)
+        warehouse.replace_snapshot(feeds.extract_snapshot("top_100", seasons, Variant.ELT, scope), "top_100")
+    models.build_models(warehouse, tables, career_list_length=scope.career_list_length)
     return warehouse
 
 
-def season_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_history_load(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The raw ``player_stats`` table, after the past seasons have been landed as CSV and loaded."""
-    warehouse = _loaded_stats(spark, data_dir, Variant.ELT, "player_stats")
+    warehouse = _loaded_stats(spark, data_dir, Variant.ELT, "player_stats", scope)
     return project_stats(warehouse.scan_table("player_stats"))
 
 
-def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_leaders(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The current season's top 100 scorers with their ratios, after landing, loading and modelling."""
-    warehouse = _loaded_stats(spark, data_dir, Variant.ELT, "top_100")
+    warehouse = _loaded_stats(spark, data_dir, Variant.ELT, "top_100", scope)
     models.build_models(warehouse, ["top_100"])
     return warehouse.scan_table("transformed_top_100")
 
 
-def career_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def career_leaders(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The all-time top 500 scorers with their career totals and ratios, from the stored model."""
-    return _modelled_stats(spark, data_dir, "player_stats").scan_table("transformed_player_stats")
+    return _modelled_stats(spark, data_dir, ["player_stats"], scope).scan_table("transformed_player_stats")
 
 
-def current_all_time_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_all_time_leaders(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Those of this season's top 100 scorers who are among the top 500 careers, with their career numbers."""
-    return _modelled_stats(spark, data_dir, *STATS_TABLES).scan_table(models.ANALYSIS_MODEL)
+    return _modelled_stats(spark, data_dir, STATS_TABLES, scope).scan_table(models.ANALYSIS_MODEL)
 
 
-def rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_report(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Career games, career minutes and current rank of the players on both leader lists."""
-    return models.rank_report(current_all_time_leaders(spark, data_dir))
+    return models.rank_report(current_all_time_leaders(spark, data_dir, scope))
 
 
-def _etl_model(spark: SparkSession, data_dir: str, table: str, ratios: tuple[str, ...]) -> DataFrame:
-    warehouse = _loaded_stats(spark, data_dir, Variant.ETL, table)
+def _beside_stored_ratios(warehouse: Warehouse, table: str, ratios: Sequence[str]) -> DataFrame:
+    """Build an ETL stats model and add the raw table's rounded ``ratios``, which follow from the counters."""
     models.build_models(warehouse, [table])
     as_stored = (f"{ratio} AS stored_{ratio}" for ratio in ratios)
     rounded = warehouse.scan_table(table).selectExpr(f"array({', '.join(COUNTERS)}) AS counters", *as_stored)
     model = warehouse.scan_table(f"transformed_{table}").withColumn("counters", F.array(*COUNTERS))
-    return join_null_safe(model, rounded.distinct(), ["counters"]).drop("counters")
+    return model.join(rounded.distinct(), "counters").drop("counters")
 
 
-def career_leaders_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def career_leaders_etl(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ETL career model, beside two of its ratios as the raw table rounded them."""
-    return _etl_model(spark, data_dir, "player_stats", ("ppg", "fg_percent"))
+    warehouse = _loaded_stats(spark, data_dir, Variant.ETL, "player_stats", scope)
+    return _beside_stored_ratios(warehouse, "player_stats", ("ppg", "fg_percent"))
 
 
-def season_leaders_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_leaders_etl(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ETL season model, beside its ratios as the raw table rounded them."""
-    return _etl_model(spark, data_dir, "top_100", RATIOS)
+    return _beside_stored_ratios(_loaded_stats(spark, data_dir, Variant.ETL, "top_100", scope), "top_100", RATIOS)
 
 
 def _refreshed(spark: SparkSession, data_dir: str, variant: Variant, **options: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from courtside.operators.sequences import SERIAL, look_back
 from courtside.session import cached, materialize, run_together
 from courtside.sources.batches import read_batches, write_batch
 from courtside.sources.files import save_parquet, write_parquet
-from courtside.sources.keyed import KeyedTable, is_newer, month_of
+from courtside.sources.keyed import KeyedTable, is_newer, period_of
 from courtside.sources.landing import publish_files
 from courtside.sources.uploads import (
     ACCEPTED,
@@ -108,7 +108,7 @@ def update_load_history(uploads: DataFrame, path: str, batch: str) -> DataFrame:
     version before, or ``changed``. Bodies are compared by digest, so they are neither shuffled nor stored.
     An upload that turns up late takes its place among the versions that are known.
     """
-    history = KeyedTable(uploads.sparkSession, path, ["file_id"], month_of("landed_at"))
+    history = KeyedTable(uploads.sparkSession, path, ["file_id"], period_of("landed_at"))
     prints = materialize(
         uploads.select(
             "object_key",
@@ -170,7 +170,7 @@ class DeskSnapshots:
         stamps = self._table.read().select("object_key", F.struct(*UPLOAD_ORDER).alias("upload"))
         refused = (
             read_batches(self._table.spark, self.quarantine_path, _LOGGED)
-            .join(stamps, "object_key", "left")
+            .join(broadcast_if_small(stamps), "object_key", "left")
             .where(F.isnull("upload") | (F.struct(*UPLOAD_ORDER) > F.col("upload")))
             .groupBy("object_key")
             .agg(F.count_distinct("file_id").alias("newer_refused"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courtside.functions.text import null_tokens, truncate_content
 from courtside.operators.careers import counter_sums, team_list
 from courtside.operators.games import flatten_games
-from courtside.operators.joins import broadcast_if_small
+from courtside.operators.joins import prefilter
 from courtside.operators.latest import latest_per_key
 from courtside.operators.news import project_articles
 from courtside.schemas import COUNTERS, SCORES
@@ -17,12 +17,12 @@ from courtside.session import cached, run_together
 from courtside.sources.batches import write_batch
 from courtside.sources.folders import Folder
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import KeyedTable, greater, incoming, is_newer, lesser, month_of, stored, summed
+from courtside.sources.keyed import KeyedTable, greater, incoming, is_newer, lesser, period_of, stored, summed
 from courtside.sources.payloads import ENTRY_ORDER, NEWS_SERVICE, SCOREBOARD_SERVICE, entries, unreadable
 
 
 def _count_sightings(rows: DataFrame, keys: list[str], fetch: str, path: str) -> DataFrame:
-    """Log which values of ``fetch`` showed each key in ``rows``; return each key's ``count`` of them so far.
+    """Log which values of ``fetch`` showed each key in ``rows``; return at least those keys with their ``count``.
 
     A log beside the table rather than a list in the key's row, since a key may be seen any number of times.
     """
@@ -31,18 +31,19 @@ def _count_sightings(rows: DataFrame, keys: list[str], fetch: str, path: str) ->
     sightings.write.mode("append").parquet(path)
     logged = rows.sparkSession.read.schema(sightings.schema).parquet(path)
     if has_earlier:
-        logged = logged.join(broadcast_if_small(sightings.select(*keys).distinct()), keys, "left_semi")
+        logged = prefilter(logged, sightings.select(*keys))
     return logged.groupBy(*keys).agg(F.count_distinct(fetch).alias("count"))
 
 
 class CurrentGames:
-    """One row per game, as it was fetched last."""
+    """One row per game, as it was fetched last, in sections by the ``period`` in which it was first stored."""
 
     _COLUMNS = (*SCORES.names, "game_status", "fetched_at")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/rows", ["game_id"], month_of("fetched_at"), section_by_key=False)
+        section = period_of("fetched_at", period)
+        self.table = KeyedTable(spark, f"{folder}/rows", ["game_id"], section, section_by_key=False)
 
     def merge_snapshots(self, snapshots: DataFrame, batch: str) -> None:
         """Merge flat game snapshots."""
@@ -67,10 +68,10 @@ class CurrentArticles:
 
     _TEXTS = ("title", "news_source", "content")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "week"):
         self.folder = folder
-        first_week = F.trunc("first_run_date", "week")
-        self.table = KeyedTable(spark, f"{folder}/rows", ["url"], first_week, section_by_key=False)
+        section = period_of("first_run_date", period)
+        self.table = KeyedTable(spark, f"{folder}/rows", ["url"], section, section_by_key=False)
 
     def merge_answers(self, payloads: DataFrame, batch: str) -> None:
         """Merge news answers, in any order. Unreadable ones are set aside."""

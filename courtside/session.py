@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# These only affect speed: every job gives the same rows in a session that lacks them.
+# These only affect speed and disk use: every job gives the same rows in a session that lacks them.
 _TUNING = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -53,9 +53,10 @@ def merge_action(batch: str) -> Column:
     return F.when(inserted, "inserted").when(changed, "updated").otherwise("kept")
 
 
-def month_of(time: str) -> Column:
-    """A section per calendar month of the column ``time``."""
-    return F.trunc(F.col(time).cast("date"), "month")
+def period_of(time: str, period: str = "month") -> Column:
+    """A section per ``month``, ``week`` or ``day`` of the column ``time``. Larger tables want shorter periods."""
+    day = F.col(time).cast("date")
+    return day if period == "day" else F.trunc(day, period)
 
 
 class KeyedTable:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from courtside.operators.games import flatten_games
 from courtside.plans.uploads import load_uploads
 from courtside.schemas import raw_schema
-from courtside.session import cached, run_together
+from courtside.session import materialize, run_together
 from courtside.sources.batches import write_batch
 from courtside.sources.inputs import use_all_cores
 from courtside.sources.landing import read_landed
@@ -32,14 +32,14 @@ def ingest_scores(payloads: DataFrame, warehouse: Warehouse, checkpoint: str) ->
     fetches = fetch_log(warehouse.spark, f"{warehouse.root}/fetch_log/scores")
 
     def load(rows: DataFrame, batch: str) -> None:
-        with cached(fetches.unseen(SCOREBOARD_SERVICE.parse(use_all_cores(rows)), batch)) as answers:
-            games = flatten_games(entries(answers)).withColumnsRenamed({"fetch_id": SOURCE_ID, "entry_no": RECORD_NO})
-            warehouse.load_append(games, "scores", batch)
-            run_together(
-                warehouse.spark,
-                lambda: write_batch(unreadable(answers), warehouse.quarantine_path("scores_payloads"), batch),
-                lambda: fetches.store(answers.select("fetch_id"), batch),
-            )
+        answers = materialize(fetches.unseen(SCOREBOARD_SERVICE.parse(use_all_cores(rows)), batch))
+        games = flatten_games(entries(answers)).withColumnsRenamed({"fetch_id": SOURCE_ID, "entry_no": RECORD_NO})
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.load_append(games, "scores", batch),
+            lambda: write_batch(unreadable(answers), warehouse.quarantine_path("scores_payloads"), batch),
+            lambda: fetches.store(answers.select("fetch_id"), batch),
+        )
 
     drain(payloads, checkpoint, load)
 

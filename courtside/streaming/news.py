@@ -13,7 +13,7 @@ from courtside.session import cached, materialize
 from courtside.settings import NEWS_KEYWORD, NEWS_LANGUAGE
 from courtside.sources.batches import write_batch
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import KeyedTable, month_of
+from courtside.sources.keyed import KeyedTable, period_of
 from courtside.sources.payloads import NEWS_SERVICE, entries, unreadable
 from courtside.streaming.runner import SeenOnce, drain
 
@@ -48,10 +48,11 @@ def window_counts(
         .fillna(UNKNOWN_SOURCE, ["news_source"])
         .groupBy(F.window("published_at", "2 days", "1 day"), "news_source")
         .agg(F.count("*").alias("articles"), F.max("popularity").alias("top_popularity"))
-        .selectExpr("window.start AS window_start", "news_source", "window.end AS window_end", "articles", "top_popularity")
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .select("window_start", "news_source", "window_end", "articles", "top_popularity")
     )
     table = KeyedTable(
-        archive.sparkSession, f"{folder}/windows", ["window_start", "news_source"], month_of("window_start")
+        archive.sparkSession, f"{folder}/windows", ["window_start", "news_source"], period_of("window_start")
     )
     drain(counts, f"{folder}/checkpoint", table.merge, output_mode="update")
     return table.read().select(*counts.columns)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.games import FINAL, flatten_games
-from courtside.session import cached
+from courtside.session import materialize, run_together
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import CHANGED_IN, KeyedTable, greater, lesser, month_of, stored, summed
+from courtside.sources.keyed import CHANGED_IN, KeyedTable, greater, lesser, period_of, stored, summed
 from courtside.sources.payloads import ENTRY_ORDER, SCOREBOARD_SERVICE, entries
 from courtside.streaming.runner import drain, fetch_log
 
@@ -28,15 +28,16 @@ def summarise_polls(answers: DataFrame) -> DataFrame:
     )
 
 
-def live_scoreboard(payloads: DataFrame, folder: str) -> DataFrame:
+def live_scoreboard(payloads: DataFrame, folder: str, period: str = "month") -> DataFrame:
     """Merge streamed scoreboard answers into the board stored in ``folder``, and return the board.
 
     Polls may come in any order and any number of times: every figure is a maximum, a minimum or a count
-    of fetches not seen before.
+    of fetches not seen before. A batch rewrites only the sections, one per ``period``, that hold its games.
     """
     spark = payloads.sparkSession
     fetches = fetch_log(spark, f"{folder}/fetch_log")
-    board = KeyedTable(spark, f"{folder}/board", ["game_id"], month_of("latest.fetched_at"), section_by_key=False)
+    section = period_of("latest.fetched_at", period)
+    board = KeyedTable(spark, f"{folder}/board", ["game_id"], section, section_by_key=False)
     combined = {
         **{name: greater(name) for name in ("latest", "home_best_lead", "away_best_lead")},
         "first_final_at": lesser("first_final_at"),
@@ -44,9 +45,12 @@ def live_scoreboard(payloads: DataFrame, folder: str) -> DataFrame:
     }
 
     def update(rows: DataFrame, batch: str) -> None:
-        with cached(fetches.unseen(SCOREBOARD_SERVICE.parse(use_all_cores(rows)), batch)) as answers:
-            board.merge(summarise_polls(answers), batch, when=stored(CHANGED_IN) != batch, update=combined)
-            fetches.store(answers.select("fetch_id"), batch)
+        answers = materialize(fetches.unseen(SCOREBOARD_SERVICE.parse(use_all_cores(rows)), batch))
+        run_together(
+            spark,
+            lambda: board.merge(summarise_polls(answers), batch, when=stored(CHANGED_IN) != batch, update=combined),
+            lambda: fetches.store(answers.select("fetch_id"), batch),
+        )
 
     drain(payloads, f"{folder}/checkpoint", update)
     return board.read().select(

@@ -18,7 +18,7 @@ from courtside.operators.seasons import filter_history, leader_order
 from courtside.settings import DEFAULT_SCOPE, Scope
 from courtside.sources.files import write_parquet
 from courtside.sources.folders import Versions
-from courtside.sources.keyed import CHANGED_IN, KeyedTable, is_newer, month_of, stored, summed
+from courtside.sources.keyed import CHANGED_IN, KeyedTable, is_newer, period_of, stored, summed
 from courtside.streaming.runner import drain
 
 _CAREER_SECTIONS = 8
@@ -72,11 +72,14 @@ def _game_contributions(games: DataFrame) -> DataFrame:
     )
 
 
-def live_standings(snapshots: DataFrame, folder: str) -> DataFrame:
-    """Apply streamed game snapshots to the standings stored in ``folder``, and return the standings."""
+def live_standings(snapshots: DataFrame, folder: str, period: str = "month") -> DataFrame:
+    """Apply streamed game snapshots to the standings stored in ``folder``, and return the standings.
+
+    The games behind them are kept in one section per ``period``.
+    """
     spark = snapshots.sparkSession
     running = RunningTotals(
-        latest=KeyedTable(spark, f"{folder}/games", ["game_id"], month_of("game_date"), section_by_key=False),
+        latest=KeyedTable(spark, f"{folder}/games", ["game_id"], period_of("game_date", period), section_by_key=False),
         totals=KeyedTable(spark, f"{folder}/standings", ["season", "team"], F.col("season")),
         contributions=_game_contributions,
     )

@@ -38,7 +38,8 @@ def team_strength_ratings(result: DataFrame, data_dir: str) -> None:
     ratings = {(row.season, row.team): row.rating for row in result.collect()}
     index = {club: place for place, club in enumerate(ratings)}
     system, right = 10 * np.eye(len(index)), np.full(len(index), 1000.0)
-    for season, team, opponent, margin in fetch(data_dir, f"SELECT season, team, opponent, scored - conceded FROM {SIDES}"):
+    games = fetch(data_dir, f"SELECT season, team, opponent, scored - conceded FROM {SIDES}")
+    for season, team, opponent, margin in games:
         own = index[season, team]
         system[own, own] += 1
         system[own, index[season, opponent]] -= 1

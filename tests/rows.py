@@ -48,8 +48,8 @@ def news(fetch_id: int, *articles: dict, **values) -> dict:
 
 
 def article(article_id: int, title: str | None = "Hoops tonight", **values) -> dict:
-    usual = {"url": f"https://news.example/{article_id}", "lang": "en", "published_at": june(21), "indexed_at": june(21)}
-    return {"article_id": article_id, "title": title, **usual, **values}
+    usual = {"lang": "en", "published_at": june(21), "indexed_at": june(21)}
+    return {"article_id": article_id, "title": title, "url": f"https://news.example/{article_id}", **usual, **values}
 
 
 def upload(file_id: int, feed: str, body: str, desk: str = "desk", day: int = 1) -> dict:

@@ -72,7 +72,8 @@ def test_player_types_do_not_depend_on_how_the_input_is_laid_out(spark, data_dir
 def test_every_distinct_profile_gets_a_type_of_its_own_if_there_are_few(spark, distinct):
     lines = [line(player, gp=82, pts=10 ** min(player, distinct - 1)) for player in range(100)]
     types = archetypes(career_profiles(table(spark, "player_seasons", lines)))
-    assert sorted(size for _, size in types.groupBy("archetype").count().collect()) == [1] * (distinct - 1) + [101 - distinct]
+    sizes = sorted(size for _, size in types.groupBy("archetype").count().collect())
+    assert sizes == [1] * (distinct - 1) + [101 - distinct]
 
 
 def test_topics_tell_injuries_trades_drafts_business_and_games_apart(spark, data_dirs):

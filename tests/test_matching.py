@@ -28,7 +28,8 @@ def test_every_overlapping_phrase_is_found(spark, configure, min_words, limit):
         min_words,
     )
     wanted = {phrase for phrase in phrases if phrase and len(phrase.split()) >= min_words}
-    assert_rows(found, [(n, phrase) for n, text in enumerate(texts) for phrase in wanted if f" {phrase} " in f" {text} "])
+    expected = [(n, phrase) for n, text in enumerate(texts) for phrase in wanted if f" {phrase} " in f" {text} "]
+    assert_rows(found, expected)
 
 
 def cloud(shape: str) -> np.ndarray:

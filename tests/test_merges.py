@@ -120,7 +120,8 @@ def test_stored_sketches_combine_with_those_of_later_runs(spark, tmp_path):
     for day, urls in ((1, "ab"), (7, "bc"), (8, "cd"), (8, "cd")):
         payloads = table(spark, "news_payloads", [news(day, *({"url": url} for url in urls), day=day)])
         sketches = store_url_sketches(payloads, str(tmp_path), str(day))
-    assert [row[1:] for row in sorted(distinct_stories(sketches).collect())] == [(2, 2, 2, 2), (2, 2, 3, 3), (2, 2, 3, 4)]
+    counts = [row[1:] for row in sorted(distinct_stories(sketches).collect())]
+    assert counts == [(2, 2, 2, 2), (2, 2, 3, 3), (2, 2, 3, 4)]
 
 
 def test_a_rejected_upload_loads_nothing_and_is_kept_with_its_reason(spark, warehouse):
