@@ -40,11 +40,10 @@ def find_phrases(texts: DataFrame, key: Sequence[str], phrases: DataFrame, min_w
         .groupBy(*key)
         .agg(F.collect_list(F.struct("_start", "_length")).alias("_places"))
     )
-    spelled = F.transform("_places", lambda at: F.array_join(F.slice("_words", at["_start"] + 1, at["_length"]), " "))
     longer = (
         texts.join(broadcast_if_small(open_places), list(key))
         .select(*kept, "_places", words)
-        .select(*kept, F.explode(F.array_distinct(spelled)).alias("phrase"))
+        .select(*kept, F.explode(F.array_distinct(F.transform("_places", _words_at))).alias("phrase"))
         .join(wanted, "phrase", "left_semi")
     )
     settled = found.where(F.col("_length") == min_words).select(*kept, "phrase")
@@ -54,3 +53,9 @@ def find_phrases(texts: DataFrame, key: Sequence[str], phrases: DataFrame, min_w
 def _runs(words: Column, width: int) -> Column:
     count = F.greatest(F.size(words) - width + 1, F.lit(0))
     return F.arrays_zip(*(F.slice(words, start + 1, count) for start in range(width)))
+
+
+def _words_at(place: Column) -> Column:
+    # Word by word, because a slice inside a lambda copies the whole text each time.
+    indexes = F.sequence(place["_start"], place["_start"] + place["_length"] - 1)
+    return F.array_join(F.transform(indexes, lambda index: F.get("_words", index)), " ")

@@ -22,6 +22,8 @@ RECORD_NO = "_record_no"
 
 SNAPSHOT = "snapshot"
 
+_VARIANT_FILE = "variant"
+
 
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal."""
@@ -77,6 +79,10 @@ class Warehouse:
 
     def create_raw_tables(self, tables: Iterable[str] = tuple(RAW_TABLES)) -> None:
         """Create the namespaces and the raw tables that are absent. Stored rows are kept."""
+        if not self._folder.exists(_VARIANT_FILE):
+            self._folder.write_text(_VARIANT_FILE, self.variant)
+        elif (built_as := self._folder.read_text(_VARIANT_FILE)) != self.variant:
+            raise ValueError(f"{self.root} is an {built_as} warehouse, and can't be used as {self.variant}.")
         for namespace, folder in ((self.raw_namespace, "raw"), (self.model_namespace, "models")):
             location = sql_text(f"{self.root}/{folder}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
@@ -164,7 +170,8 @@ class Warehouse:
         published = current.note if current else {}
         build = ModelBuild(self.model_versions.path(version), published)
         yield build
-        self.model_versions.commit(version, {**published, **build.written})
+        if build.written:
+            self.model_versions.commit(version, {**published, **build.written})
         for name, model in build.written.items():
             self._point_at(f"{self.model_namespace}.{name}", model["columns"], f"{build.folder}/{name}")
 

@@ -49,6 +49,11 @@ def test_a_namespace_must_be_a_plain_name(spark, tmp_path):
         Warehouse(spark, "two words", str(tmp_path))
 
 
+def test_a_warehouse_keeps_its_variant(spark, warehouse):
+    with pytest.raises(ValueError, match="is an elt warehouse"):
+        Warehouse(spark, warehouse.namespace, warehouse.root, Variant.ETL).create_raw_tables()
+
+
 @pytest.mark.parametrize("bad", [csv_line() + ",1", csv_line(pts="DNP")])
 def test_a_bad_snapshot_keeps_the_old_rows(spark, warehouse, tmp_path, bad):
     load_snapshot("player_stats", feeds_for(spark).seasons, warehouse, str(tmp_path))
