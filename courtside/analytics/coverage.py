@@ -7,7 +7,7 @@ from courtside.analytics.leaders import current_scorers
 from courtside.functions.dates import season_of
 from courtside.functions.text import as_phrase
 from courtside.operators.games import FINAL, game_results, game_sides, latest_games
-from courtside.operators.joins import broadcast_if_small
+from courtside.operators.joins import broadcast_if_small, prefilter
 from courtside.operators.news import TEXT_FIELDS
 from courtside.operators.phrases import find_phrases
 from courtside.operators.seasons import filter_season, season_lines
@@ -43,15 +43,7 @@ def leader_spotlight(
     """Each of the season's top scorers with their games as a side's best player and their headlines."""
     leaders = materialize(current_scorers(seasons, scope).withColumn("phrase", as_phrase(F.col("player"))))
 
-    best_players = ("home_best_player_name", "away_best_player_name")
-    starred = (
-        latest_games(snapshots, *best_players)
-        .where((F.col("game_status") == FINAL) & (season_of(F.col("game_date")) >= scope.season))
-        .select(F.explode(F.array_distinct(F.array(*best_players))).alias("player"))
-        .join(F.broadcast(leaders.where(F.col("player") != "")), "player", "left_semi")
-        .groupBy("player")
-        .agg(F.count("*").alias("best_player_games"))
-    )
+    starred = _games_as_best_player(snapshots, leaders.where(F.col("player") != ""), scope.season)
     titles = archive.select("article_id", "popularity", F.col("title").alias("text"))
     headlined = (
         find_phrases(titles, ["article_id"], leaders, NAME_WORDS)
@@ -64,24 +56,37 @@ def leader_spotlight(
     return profiles.select("player_id", "position", "player", "pts", *counts, "top_article_id").fillna(0, counts)
 
 
+def _games_as_best_player(snapshots: DataFrame, leaders: DataFrame, season: str) -> DataFrame:
+    """Per name in the short list ``leaders``: the final games, from ``season`` on, that name it as a best player."""
+    names = ("home_best_player_name", "away_best_player_name")
+
+    def appearances(games: DataFrame) -> DataFrame:
+        counted = games.where((F.col("game_status") == FINAL) & (season_of(F.col("game_date")) >= season))
+        named = counted.select("game_id", F.explode(F.array_distinct(F.array(*names))).alias("player"))
+        return named.join(F.broadcast(leaders), "player", "left_semi")
+
+    # Only a game in which some snapshot names a leader needs its latest snapshot worked out.
+    relevant = prefilter(snapshots, appearances(snapshots).select("game_id"))
+    latest = latest_games(relevant, "game_status", "game_date", *names)
+    return appearances(latest).groupBy("player").agg(F.count("*").alias("best_player_games"))
+
+
 def game_coverage(snapshots: DataFrame, archive: DataFrame) -> DataFrame:
     """For each side of a decided game: the headlines that name the club on that day and the next.
 
     Headlines are tallied per club and day first, so games and articles are never paired one by one.
     """
-    sides = materialize(
-        game_sides(game_results(snapshots)).select(
-            "game_id", "side", "team", "won", "game_date", as_phrase(F.col("team")).alias("phrase")
-        )
-    )
+    names = snapshots.select(F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
+    clubs = materialize(names.withColumn("phrase", as_phrase(F.col("team"))))
     titles = archive.where(F.isnotnull("published_at")).select(
         "article_id", "popularity", F.col("published_at").cast("date").alias("day"), F.col("title").alias("text")
     )
     tallies = (
-        find_phrases(titles, ["article_id"], sides, min_words=1)
+        find_phrases(titles, ["article_id"], clubs, min_words=1)
         .withColumn("game_date", F.explode(F.array("day", F.date_sub("day", 1))))
         .groupBy("phrase", "game_date")
         .agg(F.count("*").alias("articles"), F.max(_prominence())["article_id"].alias("top_article_id"))
+        .join(clubs, "phrase")
     )
-    covered = sides.join(broadcast_if_small(tallies), ["phrase", "game_date"])
+    covered = game_sides(game_results(snapshots)).join(broadcast_if_small(tallies), ["team", "game_date"])
     return covered.select("game_id", "side", "team", "won", "articles", "top_article_id")

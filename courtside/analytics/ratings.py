@@ -2,14 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.dates import season_of
 from courtside.operators.games import game_results, game_sides
 from courtside.operators.joins import broadcast_within_limit, total_bytes
-from courtside.session import materialize, materialize_measured, work_folder
-from courtside.sources.files import write_parquet
+from courtside.session import forget_estimates, materialize, materialize_measured, work_folder
 
 # Every club is credited with this many level games against a club of this rating.
 PRIOR_GAMES = 10
@@ -95,13 +94,12 @@ def elo_ratings(snapshots: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
     )
     folder = work_folder(spark, "elo")
-    write_parquet(pairs, folder, by="month_start")
+    pairs.write.partitionBy("month_start").parquet(folder)
     pairs = spark.read.schema(pairs.schema).parquet(folder)
 
-    both_clubs = Window.partitionBy(F.least("team", "opponent"), F.greatest("team", "opponent"))
-    own = F.coalesce("rating", F.lit(ELO_START))
-    behind_by = F.sum(own).over(both_clubs) - 2 * own
-    surplus = (F.col("wins") - F.col("games") / (1 + F.pow(10.0, behind_by / ELO_SCALE))).alias("surplus")
+    own, opposing = (F.coalesce(name, F.lit(ELO_START)) for name in ("rating", "opponent_rating"))
+    expected_wins = F.col("games") / (1 + F.pow(10.0, (opposing - own) / ELO_SCALE))
+    surplus = (F.col("wins") - expected_wins).alias("surplus")
     gain = F.zeroifnull(ELO_MONTHLY_GAIN * F.sum("surplus") / F.sum("games"))
     month_end = [
         F.max("month_start").alias("month_start"),
@@ -112,12 +110,15 @@ def elo_ratings(snapshots: DataFrame) -> DataFrame:
     months = [pairs.select("team", "month_start", "games", F.lit(ELO_START).alias("rating")).limit(0)]
     size = 0
     for (month,) in sorted(pairs.select("month_start").distinct().collect()):
-        ratings = months[-1].select("team", "rating")
+        ratings = forget_estimates(months[-1].select("team", "rating"))
+        lookup = broadcast_within_limit(ratings, size)
         outcomes = (
             pairs.where(F.col("month_start") == month)
-            .join(broadcast_within_limit(ratings, size), "team", "left")
+            .join(lookup, "team", "left")
+            .join(lookup.toDF("opponent", "opponent_rating"), "opponent", "left")
             .select("team", "month_start", "games", surplus)
         )
+        # Idle clubs come through the union with their rating and no games.
         updated = ratings.unionByName(outcomes, allowMissingColumns=True).groupBy("team").agg(*month_end)
         updated, measured = materialize_measured(updated, size=total_bytes(ratings))
         months.append(updated)

@@ -73,23 +73,22 @@ def _subject_terms(articles: DataFrame, total: int, size: int) -> list[Term]:
     def uses(field: str, name: str) -> DataFrame:
         return articles.select(F.explode(field).alias("spelling")).groupBy("spelling").agg(F.count("*").alias(name))
 
-    word = F.lower("spelling")
-    stop_words = " ".join(" ".join(StopWordsRemover.loadDefaultStopWords(language)) for language in _LANGUAGES)
+    lowered = F.lower("spelling")
     words = (
         uses("text", "articles")
         .unionByName(uses("title", "headlines"), allowMissingColumns=True)
-        .groupBy(word.alias("word"))
+        .groupBy(lowered.alias("word"))
         .agg(
             F.sum("articles").alias("articles"),
             F.zeroifnull(F.sum("headlines")).alias("headlines"),
-            F.sum(F.when(word == F.col("spelling"), F.col("articles"))).alias("lower_case"),
+            F.sum(F.when(lowered == F.col("spelling"), F.col("articles"))).alias("lower_case"),
         )
         .where(F.col("articles").between(max(2, _RAREST * total), _COMMONEST * total))
         .where(F.col("lower_case") >= _LOWER_CASE_SHARE * F.col("articles"))
-        .where(~F.array_contains(F.split(F.lit(stop_words), " "), F.col("word")))
     )
-    commonest = words.orderBy(F.desc("articles"), "word").select(*Term._fields).limit(size)
-    return [Term(*row) for row in commonest.collect()]
+    stop_words = {word for language in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)}
+    commonest = words.orderBy(F.desc("articles"), "word").select(*Term._fields).limit(size + len(stop_words))
+    return [Term(*row) for row in commonest.collect() if row.word not in stop_words][:size]
 
 
 def _tf_idf(articles: DataFrame, terms: list[Term], total: int) -> DataFrame:

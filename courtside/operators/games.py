@@ -30,8 +30,8 @@ def flatten_games(games: DataFrame) -> DataFrame:
 
 
 def latest_games(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """The last-fetched snapshot of each identified game: its result columns and ``columns``."""
-    known = snapshots.where(F.isnotnull("game_id")).select("game_id", *RESULT_COLUMNS, *columns, "fetched_at")
+    """One row per identified game: ``columns`` of the snapshot that was fetched last."""
+    known = snapshots.where(F.isnotnull("game_id")).select("game_id", *columns, "fetched_at")
     return latest_per_key(known, ["game_id"])
 
 
@@ -46,7 +46,7 @@ def is_decided() -> Column:
 
 def game_results(snapshots: DataFrame, *columns: str) -> DataFrame:
     """The games that are decided as last fetched, so that an amendment can overturn or void one."""
-    return latest_games(snapshots, *columns).where(is_decided())
+    return latest_games(snapshots, *RESULT_COLUMNS, *columns).where(is_decided())
 
 
 def game_sides(results: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ def tag_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past seasons stacked with the current one, which alone has a rank."""
-    return seasons.union_seasons(_history(spark, data_dir), seasons.season_rank(_current(spark, data_dir)))
+    """The past seasons stacked with the current one."""
+    return seasons.union_seasons(_history(spark, data_dir), _current(spark, data_dir))
 
 
 def project_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Top lists, ranks and positions that never gather a whole table or group in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.joins import broadcast_if_small, join_null_safe
-from courtside.session import materialize_measured
+from courtside.session import materialize_measured, run_together
 
 Order = Sequence[Column | str]
 
@@ -44,11 +45,15 @@ def rank_within(rows: DataFrame, group: Sequence[str], ranks: Mapping[str, str])
     Ties share a rank and leave a gap. Ranks are worked out on the counts of distinct values, of which a
     whole-number statistic has a few thousand however large its group is, and are then joined back.
     """
-    ranked = rows
-    for name, value in ranks.items():
+
+    def rank_table(name: str, value: str) -> DataFrame:
         counts = rows.groupBy(*group, value).count()
-        table = counts.select(*group, value, rank_from_counts(group, value).alias(name))
-        ranked = join_null_safe(ranked, broadcast_if_small(table), [*group, value])
+        return broadcast_if_small(counts.select(*group, value, rank_from_counts(group, value).alias(name)))
+
+    tables = run_together(rows.sparkSession, *(partial(rank_table, *entry) for entry in ranks.items()))
+    ranked = rows
+    for value, table in zip(ranks.values(), tables):
+        ranked = join_null_safe(ranked, table, [*group, value])
     return ranked
 
 

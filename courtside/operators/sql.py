@@ -65,7 +65,7 @@ FILTER_SEASON = f"SELECT * FROM {CURRENT}"
 
 TAG_SEASON = f"SELECT *, {GAME_SEASON} AS season FROM game_snapshots"
 
-UNION_SEASONS = f"SELECT * FROM {HISTORY} UNION ALL BY NAME SELECT *, {_rank('pts')} FROM {CURRENT}"
+UNION_SEASONS = f"SELECT * FROM {HISTORY} UNION ALL SELECT * FROM {CURRENT}"
 
 PROJECT_STATS = f"SELECT player_id::VARCHAR AS player_id, player, team, {COUNTERS} FROM player_seasons"
 

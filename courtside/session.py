@@ -72,6 +72,15 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, json.loads(metrics.apply("measured").json())
 
 
+def forget_estimates(rows: DataFrame) -> DataFrame:
+    """``rows`` without the optimizer's size estimate, for loops that join their state more than once.
+
+    A checkpoint keeps the estimate, and such a loop squares it on every pass until planning stalls.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block writes them to several places. Lost blocks are recomputed."""

@@ -17,7 +17,7 @@ from courtside.functions.numbers import cast_number
 from courtside.functions.text import NULL_TOKENS, null_tokens
 from courtside.schemas import INPUT_TABLES
 from courtside.settings import FIRST_YEAR, LAST_YEAR
-from courtside.sources.folders import Folder
+from courtside.sources.folders import claim_output
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -38,12 +38,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _replacing_writer(rows: DataFrame, path: str, by: str | None) -> DataFrameWriter:
-    if by:
-        return rows.write.partitionBy(by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    folder = Folder(rows.sparkSession, path)
-    if not any(folder.find("{_SUCCESS,_temporary,part-00000-*}")) and any(folder.find("*")):
-        raise FileExistsError(f"{path} holds files that are not earlier output, so it won't be replaced.")
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    claim_output(rows.sparkSession, path)
+    writer = rows.write.mode("overwrite")
+    return writer.partitionBy(by).option("partitionOverwriteMode", "dynamic") if by else writer
 
 
 def write_json_records(rows: DataFrame, path: str, by: str | None = None) -> None:
@@ -66,7 +63,7 @@ def write_parquet(rows: DataFrame, path: str, by: str | None = None) -> None:
 
 def write_split(rows: DataFrame, path: str, by: str) -> None:
     """Write Parquet in place of all earlier output, parted without a shuffle by a column of few values."""
-    _replacing_writer(rows, path, None).option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
+    _replacing_writer(rows, path, by).option("partitionOverwriteMode", "static").parquet(path)
 
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and numbered versions of a folder's content."""
 
 import json
+import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -40,7 +41,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
-        draft = self._at(f"{name}.draft")
+        draft = self._new_path(self._at(name).getParent(), f".{uuid.uuid4().hex}.partial")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -50,6 +51,20 @@ class Folder:
             raise OSError(f"Could not create {self.path}/{name}; is another job writing here?")
 
 
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as an output of this library, which it may replace. Fails if others have files there.
+
+    The mark is a hidden file beside the folder, so it outlasts a write that fails halfway.
+    """
+    folder = Folder(spark, path)
+    above, _, name = folder.path.rpartition("/")
+    parent, mark = Folder(spark, f"{above}/"), f".{name}.courtside"
+    if not parent.exists(mark):
+        if any(folder.find("*")):
+            raise FileExistsError(f"{path} holds files that are not earlier output, so it won't be replaced.")
+        parent.write_text(mark, "")
+
+
 @dataclass(frozen=True)
 class Commit:
     """The state of a versioned folder: the path of each of its parts, and what its writer noted."""

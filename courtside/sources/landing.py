@@ -22,7 +22,7 @@ _FORMATS = {
 # Stats files name their fields in upper case, and these two differently from the tables.
 _STATS_FIELDS = {"mins": "MIN", "season_rank": "RANK"}
 
-_BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]*\.(crc|partial))\z|(\A|/)_temporary/"
+_BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]*\.(crc|partial|courtside))\z|(\A|/)_temporary/"
 
 
 def field_name(feed: str, column: str) -> str:

@@ -12,7 +12,6 @@ from courtside.schemas import RAW_TABLES, raw_schema
 from courtside.session import work_folder
 from courtside.settings import Variant
 from courtside.sources.batches import BATCH
-from courtside.sources.files import save_parquet
 from courtside.sources.folders import Folder, Versions
 
 # Bookkeeping columns of the raw tables, beside the batch: the upload or fetch that a row came from,
@@ -44,7 +43,9 @@ class ModelBuild:
 
     def materialize_table(self, rows: DataFrame, name: str, source: str | None = None) -> DataFrame:
         """Write the model ``name``, noting its ``source``; return its rows for the models that read it."""
-        stored = save_parquet(rows, f"{self.folder}/{name}")
+        path = f"{self.folder}/{name}"
+        rows.write.parquet(path)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
         self.written[name] = {"columns": stored.schema.toDDL(), "source": source}
         return stored
 

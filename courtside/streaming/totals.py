@@ -16,7 +16,6 @@ from courtside.operators.latest import latest_per_key
 from courtside.operators.ranking import top_k
 from courtside.operators.seasons import filter_history, leader_order
 from courtside.settings import DEFAULT_SCOPE, Scope
-from courtside.sources.files import write_parquet
 from courtside.sources.folders import Versions
 from courtside.sources.keyed import CHANGED_IN, KeyedTable, is_newer, period_of, stored, summed
 from courtside.streaming.runner import drain
@@ -119,7 +118,7 @@ def live_career_leaders(seasons: DataFrame, folder: str, scope: Scope = DEFAULT_
             "player_id", "position", "seasons", "gp", "pts", F.try_divide("pts", "gp").alias("ppg")
         )
         version = published.begin()
-        write_parquet(leaders, published.path(f"{version}/leaders"))
+        leaders.write.parquet(published.path(f"{version}/leaders"))
         published.commit(version)
 
     history = filter_history(seasons, scope.first_year, scope.last_year, scope.season_type)

@@ -39,9 +39,10 @@ def test_any_text_survives_the_trip_through_a_file(spark, tmp_path, write, load)
 def test_a_writer_replaces_earlier_output_but_nobody_elses_files(spark, tmp_path):
     files.write_parquet(spark.range(5), str(tmp_path / "out"))
     assert files.save_parquet(spark.range(2), str(tmp_path / "out")).count() == 2
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
     with pytest.raises(FileExistsError):
-        files.write_parquet(spark.range(1), str(tmp_path))
-    assert (tmp_path / "out" / "_SUCCESS").exists()
+        files.write_parquet(spark.range(1), str(tmp_path / "theirs"))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 3
 
 
 def test_csv_binds_by_position_with_null_tokens_and_rounding(spark, tmp_path):

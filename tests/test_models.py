@@ -88,6 +88,6 @@ def test_the_radar_closes_its_loop_on_a_names_best_row(history):
 
 def test_a_dashboard_stores_its_board_and_a_dataset_per_chart(spark, current, tmp_path):
     publish_dashboard(models.season_leaders_etl(current), "season", str(tmp_path), ["Player 2", "Player 99"])
-    sizes = {folder.name: spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()}
+    sizes = {folder.name: spark.read.parquet(str(folder)).count() for folder in tmp_path.glob("*/")}
     assert sizes == {"board": 3, "histogram": 2, "bars": 3, "scatter": 3, "bubble": 3, "radar": 12}
     assert len(spark.read.parquet(str(tmp_path / "board")).columns) == 10
