@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.text import null_if_token, null_tokens
 from courtside.operators.careers import top_careers
-from courtside.operators.joins import broadcast_if_small, broadcast_within_limit, total_bytes
+from courtside.operators.joins import broadcast_if_small, broadcast_within_limit, join_back, total_bytes
 from courtside.operators.ranking import rank_from_counts
 from courtside.operators.seasons import season_lines
 from courtside.session import materialize, materialize_measured
@@ -69,12 +69,13 @@ def scoring_shares(seasons: DataFrame) -> DataFrame:
     places = totals.select(
         *squad,
         "pts",
+        "count",
         F.sum(F.col("pts") * F.col("count")).over(whole_squad).alias("team_pts"),
         rank_from_counts(squad, "pts").alias("squad_rank"),
         F.first("first_id").over(whole_squad).cast("bigint").alias("top_scorer_id"),
     )
     share = F.try_divide("pts", "team_pts").alias("pts_share")
-    return lines.join(broadcast_if_small(places), [*squad, "pts"]).select(
+    return join_back(lines, places, [*squad, "pts"]).select(
         "player_id", *squad, "pts", "team_pts", share, "squad_rank", "top_scorer_id"
     )
 

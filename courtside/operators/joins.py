@@ -11,6 +11,9 @@ from courtside.session import materialize_measured
 
 _FIELD_BYTES = 8
 
+# A key is hot if this many keys of its size would fill a task.
+_HOT_KEYS_PER_TASK = 4
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -65,3 +68,27 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a ``summary`` of theirs, which has one row per key and that key's ``count`` of rows.
+
+    A small summary is broadcast. With a large one, the counts show which keys would overload a task: the
+    rows of those keys are salted over all tasks, and their summary row is copied to each. Nulls are equal.
+    """
+    spark, count = rows.sparkSession, F.col("count")
+    summary, measured = materialize_measured(
+        summary, size=total_bytes(summary.drop("count")), total=F.sum(count), most=F.max(count)
+    )
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = (measured["total"] or 0) / (_HOT_KEYS_PER_TASK * tasks)
+    if measured["size"] <= _broadcast_limit(spark) or (measured["most"] or 0) <= fair_share:
+        return join_null_safe(rows, broadcast_within_limit(summary.drop("count"), measured["size"]), keys, how)
+
+    is_hot = count > fair_share
+    # By the choice of the share, there are at most _HOT_KEYS_PER_TASK hot keys for each task.
+    hot_keys = F.broadcast(summary.where(is_hot).select(*keys, F.lit(tasks).alias("_salt")))
+    salt = F.zeroifnull(F.spark_partition_id() % F.col("_salt"))
+    salted = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", salt)
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    return join_null_safe(salted, copies.drop("count").hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,13 +1,12 @@
 """Top lists, ranks and positions that never gather a whole table or group in one task."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import broadcast_if_small, join_null_safe
-from courtside.session import materialize_measured, run_together
+from courtside.operators.joins import join_back
+from courtside.session import materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -29,14 +28,14 @@ def top_k_per_group(
     return numbered.where(F.col(name) <= k)
 
 
-def rank_from_counts(group: Sequence[str], value: str, count: str = "count") -> Column:
-    """On a table of counts per group and value: 1 plus the group's rows with a higher value."""
+def rank_from_counts(group: Sequence[str], value: str) -> Column:
+    """On a table with a ``count`` per group and value: 1 plus the group's rows with a higher value."""
     higher = (
         Window.partitionBy(*group)
         .orderBy(F.desc_nulls_last(value))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return F.coalesce(F.sum(count).over(higher), F.lit(0)) + 1
+    return F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
 
 
 def rank_within(rows: DataFrame, group: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
@@ -45,15 +44,10 @@ def rank_within(rows: DataFrame, group: Sequence[str], ranks: Mapping[str, str])
     Ties share a rank and leave a gap. Ranks are worked out on the counts of distinct values, of which a
     whole-number statistic has a few thousand however large its group is, and are then joined back.
     """
-
-    def rank_table(name: str, value: str) -> DataFrame:
-        counts = rows.groupBy(*group, value).count()
-        return broadcast_if_small(counts.select(*group, value, rank_from_counts(group, value).alias(name)))
-
-    tables = run_together(rows.sparkSession, *(partial(rank_table, *entry) for entry in ranks.items()))
     ranked = rows
-    for value, table in zip(ranks.values(), tables):
-        ranked = join_null_safe(ranked, table, [*group, value])
+    for name, value in ranks.items():
+        table = rows.groupBy(*group, value).count().withColumn(name, rank_from_counts(group, value))
+        ranked = join_back(ranked, table, [*group, value])
     return ranked
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import broadcast_if_small
+from courtside.operators.joins import join_back
 from courtside.operators.ranking import with_position
 from courtside.operators.seasons import leader_order
 from courtside.schemas import COUNTERS
@@ -23,7 +23,7 @@ SEASON_RULES = {
     "made_over_attempted": "fgm > fga OR fg3m > fg3a OR ftm > fta",
     "rebound_sum": "reb != oreb::decimal(20) + dreb",
     "point_sum": "pts != fgm::decimal(20) + fgm + fg3m + ftm",
-    "repeated_key": "repeated",
+    "repeated_key": "repeated AND player_id IS NOT NULL",
 }
 
 
@@ -34,10 +34,10 @@ def audit_seasons(seasons: DataFrame, folder: str) -> DataFrame:
     ``<folder>/outcome=quarantined``. The counts are taken from those files.
     """
     key = ["player_id", "season", "season_type"]
-    repeated = seasons.groupBy(*key).agg((F.count("*") > 1).alias("repeated")).where("repeated")
+    repeated = seasons.groupBy(*key).count().where(F.col("count") > 1).withColumn("repeated", F.lit(True))
     found = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in SEASON_RULES.items())
     checked = (
-        seasons.join(broadcast_if_small(repeated), key, "left")
+        join_back(seasons, repeated, key, "left")
         .selectExpr(*seasons.columns, f"concat_ws(',', {found}) AS faults")
         .withColumn("outcome", F.when(F.col("faults") == "", "passed").otherwise("quarantined"))
     )

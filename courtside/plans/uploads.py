@@ -19,6 +19,7 @@ from courtside.sources.uploads import (
     accepted_rows,
     check_uploads,
     stats_lines_by_header,
+    typed_records,
 )
 from courtside.sources.warehouse import RECORD_NO, SOURCE_ID, Warehouse
 
@@ -148,29 +149,26 @@ class DeskSnapshots:
         """Replace the snapshots for which ``uploads`` have a newer usable file, and quarantine the unusable."""
         with cached(check_uploads(uploads, ("player_stats",))) as checked:
             write_batch(_set_aside(checked.where(F.col("status") != "ok")), self.quarantine_path, batch)
-            usable = checked.where(F.col("status") == "ok").select(*_IDENTITY, "status", "parsed")
+            usable = checked.where(F.col("status") == "ok").select("object_key", *UPLOAD_ORDER, "parsed")
             newest = latest_per_key(usable, ["object_key"], UPLOAD_ORDER)
-            self._table.merge(newest, batch, when=is_newer(*UPLOAD_ORDER))
+            snapshots = newest.withColumn("rows", typed_records("player_stats")).drop("parsed")
+            self._table.merge(snapshots, batch, when=is_newer(*UPLOAD_ORDER))
 
     def rows(self) -> DataFrame:
         """The stored ``player_stats`` rows, with the upload that they came from."""
-        return accepted_rows(self._table.read(), "player_stats", "object_key", "landed_at")
+        return self._table.read().select("object_key", *UPLOAD_ORDER, F.inline("rows"))
 
     def status(self) -> DataFrame:
         """Per object: the upload in use, its rows and points, and how many later ones were refused."""
-        in_use = (
-            self.rows()
-            .groupBy("object_key")
-            .agg(
-                F.max(F.struct(*UPLOAD_ORDER)).alias("upload"),
-                F.count("*").alias("row_count"),
-                F.sum("pts").alias("total_pts"),
-            )
+        in_use = self._table.read().select(
+            "object_key",
+            F.struct(*UPLOAD_ORDER).alias("upload"),
+            F.size("rows.pts").cast("bigint").alias("row_count"),
+            F.expr("aggregate(rows.pts, 0L, (total, pts) -> total + zeroifnull(pts))").alias("total_pts"),
         )
-        stamps = self._table.read().select("object_key", F.struct(*UPLOAD_ORDER).alias("upload"))
         refused = (
             read_batches(self._table.spark, self.quarantine_path, _LOGGED)
-            .join(broadcast_if_small(stamps), "object_key", "left")
+            .join(broadcast_if_small(in_use.select("object_key", "upload")), "object_key", "left")
             .where(F.isnull("upload") | (F.struct(*UPLOAD_ORDER) > F.col("upload")))
             .groupBy("object_key")
             .agg(F.count_distinct("file_id").alias("newer_refused"))

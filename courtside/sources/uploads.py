@@ -147,6 +147,11 @@ def _typed_columns(feed: str) -> list[str]:
     return [f"record.{place[name]} AS {name}" for name in RAW_TABLES[feed].names]
 
 
+def typed_records(feed: str) -> Column:
+    """The records of an ``ok`` upload of ``feed``, as an array of the raw table's rows."""
+    return F.expr(f"transform(parsed, record -> struct({', '.join(_typed_columns(feed))}))")
+
+
 def accepted_rows(checked: DataFrame, feed: str, *keep: str) -> DataFrame:
     """The typed records of the ``ok`` uploads of ``feed``, after ``file_id``, ``keep`` and ``record_no``."""
     usable = checked.where((F.col("feed") == feed) & (F.col("status") == "ok"))

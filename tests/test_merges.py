@@ -100,6 +100,17 @@ def test_desk_snapshots_end_alike_in_any_split(spark, data_dirs, tmp_path):
     assert_matches_sql(snapshots.status(), sql.STATS_SNAPSHOT_REPLACE, data_dirs["awkward"])
 
 
+def test_a_refused_upload_leaves_a_desks_snapshot_and_a_usable_one_replaces_only_its_own(spark, tmp_path):
+    snapshots = DeskSnapshots(spark, str(tmp_path), sections=1)
+    first = [upload(n, "player_stats", csv_body(csv_line(pts=n)), desk) for n, desk in enumerate("abc")]
+    # The upload of desk "a" is deliberately faulty, made up for the test.
+    changes = [(3, "a", "x"), (4, "b", 9)]
+    later = [upload(n, "player_stats", csv_body(csv_line(pts=pts)), desk, day=2) for n, desk, pts in changes]
+    for batch, uploads in (("first", first), ("later", later)):
+        snapshots.apply(table(spark, "landed_files", uploads), batch)
+    assert_rows(snapshots.rows().select("file_id", "pts"), [(0, 0), (4, 9), (2, 2)])
+
+
 def test_the_load_history_ends_alike_in_any_split(spark, data_dirs, tmp_path):
     for uploads, batch in overlapping_batches(spark, "landed_files"):
         history = update_load_history(uploads, str(tmp_path), batch)

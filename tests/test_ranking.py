@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import broadcast_if_small
+from courtside.operators.joins import broadcast_if_small, join_back
 from courtside.operators.latest import latest_per_key
 from courtside.operators.ranking import rank_within, top_k_per_group, with_position
 from courtside.operators.sequences import SERIAL, look_back
@@ -76,7 +76,16 @@ def test_a_join_side_is_broadcast_only_if_its_bytes_fit(spark, skewed, configure
     assert ("Broadcast" in final_plan(skewed.join(broadcast_if_small(side), "club", "left"))) == is_broadcast
 
 
-def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, as_if_large, configure):
+def test_a_hot_key_is_salted_when_its_summary_is_too_large_to_broadcast(spark, as_if_large):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, NULL, id % 500) AS pts")
+    summary = rows.where("pts IS NULL OR pts > 9").groupBy("pts").count().withColumn("copies", F.col("count"))
+    joined = join_back(rows, summary, ["pts"], "left")
+    copies = F.when(F.expr("pts IS NULL OR pts > 9"), F.count("*").over(Window.partitionBy("pts")))
+    assert_rows(joined, rows.withColumn("copies", copies).collect())
+    assert largest_share(joined) < 0.35
+
+
+def test_adaptive_execution_can_split_a_hot_key_when_the_other_side_is_large(spark, as_if_large, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -85,4 +94,4 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
         }
     )
     rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 100) AS pts")
-    assert "skew=true" in final_plan(rank_within(rows, [], {"place": "pts"}))
+    assert "skew=true" in final_plan(rows.join(broadcast_if_small(rows.groupBy("pts").count()), "pts"))
