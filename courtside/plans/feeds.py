@@ -4,6 +4,7 @@ Scores and news arrive in daily batches that are appended. The two stats feeds a
 replaces the one before, since appending them would count each season once per day.
 """
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import asdict
 from datetime import date
@@ -27,6 +28,8 @@ from courtside.sources.landing import land, read_landed
 from courtside.sources.payloads import NEWS_SERVICE, SCOREBOARD_SERVICE, Service, entries, unreadable
 from courtside.sources.warehouse import SNAPSHOT, SOURCE_ID, Warehouse, sql_text
 
+log = logging.getLogger(__name__)
+
 
 def missing_batches(payloads: DataFrame, warehouse: Warehouse, feed: str) -> dict[date, int]:
     """The run dates still to load, each with its number of payloads.
@@ -57,7 +60,9 @@ def _load_batches(
     spark, folder, schema = warehouse.spark, f"{landing}/{feed}", raw_schema(feed)
     batches = {day.isoformat(): count for day, count in missing.items()}
     is_due = F.col("run_date").isin(*batches)
-    with cached(service.parse(use_all_cores(offered.where(is_due), "run_date"))) as answers:
+    # With more days than cores, keeping each day together makes for few files and still uses every core.
+    together = ["run_date"] if len(batches) > spark.sparkContext.defaultParallelism else []
+    with cached(service.parse(use_all_cores(offered.where(is_due), *together))) as answers:
         flat = flatten(entries(answers).select("run_date", "entry"))
         land(flat.select(*schema.names, "run_date"), feed, folder, by="run_date")
 
@@ -118,9 +123,15 @@ def extract_snapshot(feed: str, seasons: DataFrame, variant: Variant, scope: Sco
 
 
 def load_landed_snapshot(feed: str, warehouse: Warehouse, landing: str) -> None:
-    """Validate a landed stats snapshot and swap it in. One bad line fails the load and keeps the old rows."""
-    schema = raw_schema(feed, warehouse.variant)
-    warehouse.replace_snapshot(read_landed(warehouse.spark.read, feed, f"{landing}/{feed}", schema), feed)
+    """Swap in a landed stats snapshot if it is valid: it has rows, and every one of them loads.
+
+    Widths and numbers are checked while the rows are written aside, so one bad line keeps the old snapshot.
+    """
+    snapshot = read_landed(warehouse.spark.read, feed, f"{landing}/{feed}", raw_schema(feed, warehouse.variant))
+    if warehouse.has_snapshot(feed) and snapshot.isEmpty():
+        log.warning("The landed %s snapshot is empty, so the stored one is kept.", feed)
+    else:
+        warehouse.replace_snapshot(snapshot, feed)
 
 
 def load_snapshot(

@@ -134,6 +134,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.raw_namespace}.{table}")
         self.record_batches(table, {})
 
+    def has_snapshot(self, table: str) -> bool:
+        """Whether a raw table holds a snapshot."""
+        return self._folder.exists(f"raw/{table}/{BATCH}={SNAPSHOT}")
+
     def replace_snapshot(self, rows: DataFrame, table: str) -> None:
         """Make ``rows`` the table's snapshot, unless they fail to load or are empty."""
         self.load_append(rows, table, SNAPSHOT)

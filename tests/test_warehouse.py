@@ -63,11 +63,12 @@ def test_a_bad_snapshot_keeps_the_old_rows(spark, warehouse, tmp_path, bad):
     assert_rows(warehouse.scan_table("player_stats").select("player_id", "pts"), [("1", 5), ("2", 9)])
 
 
-def test_a_snapshot_replaces_the_one_before_unless_it_is_empty(spark, warehouse, tmp_path):
+def test_a_snapshot_replaces_the_one_before_unless_it_is_empty(spark, warehouse, tmp_path, caplog):
     seasons = feeds_for(spark).seasons
     for scope in (Scope(), Scope(season="2022-23", season_list_length=1), Scope(season_type="Playoffs")):
         load_snapshot("top_100", seasons, warehouse, str(tmp_path), scope)
     assert warehouse.scan_table("top_100").select("player_id", "season_rank").collect() == [("2", 1)]
+    assert "top_100 snapshot is empty" in caplog.text
 
 
 def test_linked_history_has_the_rows_that_landing_it_would_store(spark, warehouse, data_dirs, tmp_path):
