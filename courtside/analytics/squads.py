@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.text import null_if_token, null_tokens
 from courtside.operators.careers import top_careers
-from courtside.operators.joins import broadcast_if_small, broadcast_within_limit, join_back, total_bytes
+from courtside.operators.joins import broadcast_within_limit, join_back, selective_join, total_bytes
 from courtside.operators.ranking import rank_from_counts
 from courtside.operators.seasons import season_lines
 from courtside.session import materialize, materialize_measured
@@ -99,9 +99,9 @@ def teammate_separation(seasons: DataFrame) -> DataFrame:
     waiting = players.where(F.col("player_id") != origin_id)
     levels = [frontier.select("player_id", F.lit(0).alias("separation"))]
     for links in count(1):
-        squads = broadcast_if_small(frontier.select(F.explode("squads").alias("squad")).distinct())
+        squads = frontier.select(F.explode("squads").alias("squad")).distinct()
         memberships = waiting.select("player_id", F.explode("squads").alias("squad"))
-        teammates = memberships.join(squads, "squad", "left_semi").select("player_id").distinct()
+        teammates = selective_join(memberships, squads, ["squad"], "left_semi").select("player_id").distinct()
         teammates, measured = materialize_measured(teammates, size=total_bytes(teammates))
         if not measured["size"]:
             break

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from courtside.session import materialize_measured
 
@@ -14,6 +14,9 @@ _FIELD_BYTES = 8
 # A key is hot if this many keys of its size would fill a task.
 _HOT_KEYS_PER_TASK = 4
 
+# A Bloom filter of this many 64-bit words passes about one stray row in a hundred at four million keys.
+_FILTER_WORDS = 2**20
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -22,7 +25,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
         content = F.lit(sum(_size_in_bytes(value[field.name], field.dataType) for field in data_type))
@@ -56,11 +59,29 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose keys aren't in ``wanted``, but only if that takes no shuffle; else keep them all."""
-    keys, measured = materialize_measured(wanted.distinct(), size=total_bytes(wanted))
+    """Without shuffling ``rows``, drop most of those whose key isn't a row of ``wanted``, and none of the others.
+
+    The keys are folded into a Bloom filter, whose size is bounded however many of them there are.
+    """
+    # Equal values hash alike only if they are of one type.
+    keys = (f"try_cast(`{key}` AS {data_type})" for key, data_type in rows.select(*wanted.columns).dtypes)
+    code = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({code}, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (40, 46, 52)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_possible = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), is_possible, "left_semi")
+
+
+def selective_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or semi join in which most of ``rows`` find no partner, and so needn't be shuffled.
+
+    ``other`` is broadcast if it is small. Otherwise ``rows`` pass a :func:`prefilter` before their shuffle.
+    """
+    other, measured = materialize_measured(other, size=total_bytes(other))
     if measured["size"] > _broadcast_limit(rows.sparkSession):
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        rows = prefilter(rows, other.select(*keys))
+    return rows.join(broadcast_within_limit(other, measured["size"]), list(keys), how)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -54,6 +54,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: list[str], k: int, cel
 def _by_cell(rows: DataFrame, cells: int) -> GroupedData:
     # The searches cost far more than their bytes suggest, so the tasks must not be merged by size.
     tasks = min(cells, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Renaming gives the columns new identities, without which the two sides of a cogroup are ambiguous.
     return rows.toDF(*rows.columns).repartition(tasks, "cell").groupBy("cell")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.text import as_phrase
-from courtside.operators.joins import broadcast_if_small
+from courtside.operators.joins import selective_join
 from courtside.session import materialize
 
 
@@ -33,7 +33,7 @@ def find_phrases(texts: DataFrame, key: Sequence[str], phrases: DataFrame, min_w
         .select(*kept, F.posexplode(_runs(F.col("_words"), min_words)).alias("_start", "_run"))
         .select(*kept, "_start", F.concat_ws(" ", "_run.*").alias("phrase"))
     )
-    found = materialize(runs.join(broadcast_if_small(openings), "phrase"))
+    found = materialize(selective_join(runs, openings, ["phrase"]))
 
     open_places = (
         found.where(F.col("_length") > min_words)
@@ -41,7 +41,7 @@ def find_phrases(texts: DataFrame, key: Sequence[str], phrases: DataFrame, min_w
         .agg(F.collect_list(F.struct("_start", "_length")).alias("_places"))
     )
     longer = (
-        texts.join(broadcast_if_small(open_places), list(key))
+        selective_join(texts, open_places, key)
         .select(*kept, "_places", words)
         .select(*kept, F.explode(F.array_distinct(F.transform("_places", _words_at))).alias("phrase"))
         .join(wanted, "phrase", "left_semi")

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import broadcast_if_small
+from courtside.operators.joins import broadcast_if_small, selective_join
 from courtside.operators.latest import latest_per_key
 from courtside.operators.sequences import SERIAL, look_back
 from courtside.session import cached, materialize, run_together
@@ -30,6 +30,10 @@ _VERDICT = ("status", "records", "bad_records", "first_bad")
 _LOGGED = "file_id bigint, feed string, object_key string, landed_at timestamp_ntz, status string"
 
 
+def _log_path(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/upload_log"
+
+
 def _set_aside(checked: DataFrame) -> DataFrame:
     return checked.select(*_IDENTITY, F.col("status").alias("reason"), "first_bad", "body")
 
@@ -46,16 +50,19 @@ def load_uploads(
 
     A file loads whole or not at all. Every verdict goes to the warehouse's upload log.
     """
-    with cached(check_uploads(uploads, feeds)) as checked:
-        rejected = checked.where(~F.col("status").isin(*ACCEPTED))
-        write_batch(_set_aside(rejected), warehouse.quarantine_path("uploads"), batch)
-
-        def append(feed: str) -> None:
-            rows = accepted_rows(checked, feed).withColumnsRenamed({"file_id": SOURCE_ID, "record_no": RECORD_NO})
-            warehouse.load_append(rows, feed, batch)
-
-        log = partial(write_batch, checked.select(*_IDENTITY, *_VERDICT), f"{warehouse.root}/upload_log", batch)
-        run_together(warehouse.spark, log, *(partial(append, feed) for feed in feeds))
+    checked = materialize(check_uploads(uploads, feeds))
+    rejected = _set_aside(checked.where(~F.col("status").isin(*ACCEPTED)))
+
+    def append(feed: str) -> None:
+        rows = accepted_rows(checked, feed).withColumnsRenamed({"file_id": SOURCE_ID, "record_no": RECORD_NO})
+        warehouse.load_append(rows, feed, batch)
+
+    run_together(
+        warehouse.spark,
+        partial(write_batch, rejected, warehouse.quarantine_path("uploads"), batch),
+        partial(write_batch, checked.select(*_IDENTITY, *_VERDICT), _log_path(warehouse), batch),
+        *(partial(append, feed) for feed in feeds),
+    )
 
 
 def daily_upload_figures(warehouse: Warehouse) -> DataFrame:
@@ -72,7 +79,7 @@ def daily_upload_figures(warehouse: Warehouse) -> DataFrame:
     )
     accepted = F.col("status").isin(*ACCEPTED)
     return (
-        read_batches(warehouse.spark, f"{warehouse.root}/upload_log", _LOGGED)
+        read_batches(warehouse.spark, _log_path(warehouse), _LOGGED)
         .join(per_file, "file_id", "left")
         .groupBy("feed", F.col("landed_at").cast("date").alias("landed_on"))
         .agg(
@@ -99,7 +106,7 @@ def combine_stats_uploads(uploads: DataFrame, folder: str) -> DataFrame:
 def publish_newest_uploads(uploads: DataFrame, landing: str) -> None:
     """Write each object's newest upload to its path under ``landing``, valid or not."""
     newest = latest_per_key(uploads.select("object_key", *UPLOAD_ORDER), ["object_key"], UPLOAD_ORDER)
-    publish_files(uploads.join(broadcast_if_small(newest.select("file_id")), "file_id", "left_semi"), landing)
+    publish_files(selective_join(uploads, newest.select("file_id"), ["file_id"], "left_semi"), landing)
 
 
 def update_load_history(uploads: DataFrame, path: str, batch: str) -> DataFrame:
@@ -119,8 +126,7 @@ def update_load_history(uploads: DataFrame, path: str, batch: str) -> DataFrame:
         )
     )
     if history.exists():
-        objects = broadcast_if_small(prints.select("object_key").distinct())
-        known = history.read().join(objects, "object_key", "left_semi")
+        known = selective_join(history.read(), prints.select("object_key").distinct(), ["object_key"], "left_semi")
         prints = prints.unionByName(known.select(*prints.columns)).distinct()
 
     def compare(window: WindowSpec) -> dict[str, Column]:
@@ -147,12 +153,16 @@ class DeskSnapshots:
 
     def apply(self, uploads: DataFrame, batch: str) -> None:
         """Replace the snapshots for which ``uploads`` have a newer usable file, and quarantine the unusable."""
-        with cached(check_uploads(uploads, ("player_stats",))) as checked:
-            write_batch(_set_aside(checked.where(F.col("status") != "ok")), self.quarantine_path, batch)
-            usable = checked.where(F.col("status") == "ok").select("object_key", *UPLOAD_ORDER, "parsed")
-            newest = latest_per_key(usable, ["object_key"], UPLOAD_ORDER)
-            snapshots = newest.withColumn("rows", typed_records("player_stats")).drop("parsed")
-            self._table.merge(snapshots, batch, when=is_newer(*UPLOAD_ORDER))
+        checked = materialize(check_uploads(uploads, ("player_stats",)))
+        is_usable = F.col("status") == "ok"
+        usable = checked.where(is_usable).select("object_key", *UPLOAD_ORDER, "parsed")
+        newest = latest_per_key(usable, ["object_key"], UPLOAD_ORDER)
+        snapshots = newest.withColumn("rows", typed_records("player_stats")).drop("parsed")
+        run_together(
+            uploads.sparkSession,
+            partial(write_batch, _set_aside(checked.where(~is_usable)), self.quarantine_path, batch),
+            partial(self._table.merge, snapshots, batch, when=is_newer(*UPLOAD_ORDER)),
+        )
 
     def rows(self) -> DataFrame:
         """The stored ``player_stats`` rows, with the upload that they came from."""

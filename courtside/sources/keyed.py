@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtside.operators.joins import broadcast_if_small
+from courtside.operators.joins import selective_join
 from courtside.session import materialize_measured
 from courtside.sources.files import empty_table
 from courtside.sources.folders import Versions
@@ -135,7 +135,7 @@ class KeyedTable:
     def _sections_holding(self, offered: DataFrame) -> set[str]:
         if self._section_by_key:
             return set()
-        matched = self.read().join(broadcast_if_small(offered.select(*self.keys)), self.keys, "left_semi")
+        matched = selective_join(self.read(), offered.select(*self.keys), self.keys, "left_semi")
         return {section for (section,) in matched.select(SECTION).distinct().collect()}
 
     def _paired(self, current: DataFrame, offered: DataFrame) -> DataFrame:

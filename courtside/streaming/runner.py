@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtside.operators.joins import broadcast_if_small
+from courtside.operators.joins import broadcast_if_small, prefilter
 from courtside.session import materialize_measured
 from courtside.sources.batches import BATCH, read_batches, write_batch
 from courtside.sources.files import empty_table
@@ -58,12 +58,10 @@ class SeenOnce:
         if not Folder(self.spark, self.path).exists():
             return distinct
         zoned, measured = materialize_measured(distinct.withColumn(_ZONE, self._zone), zones=F.collect_set(_ZONE))
-        seen = (
-            read_batches(self.spark, self.path, zoned.select(*self.keys, _ZONE).schema)
-            .where((F.col(BATCH) != batch) & F.col(_ZONE).isin(*measured["zones"]))
-            .join(broadcast_if_small(zoned.select(*self.keys)), self.keys, "left_semi")
-        )
-        return zoned.join(broadcast_if_small(seen.select(*self.keys)), self.keys, "left_anti").select(*rows.columns)
+        earlier = read_batches(self.spark, self.path, zoned.select(*self.keys, _ZONE).schema)
+        nearby = earlier.where((F.col(BATCH) != batch) & F.col(_ZONE).isin(*measured["zones"])).select(*self.keys)
+        seen = prefilter(nearby, zoned.select(*self.keys))
+        return zoned.join(broadcast_if_small(seen), self.keys, "left_anti").select(*rows.columns)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         """Store the :meth:`unseen` rows of ``batch``. Doing so again replaces them."""

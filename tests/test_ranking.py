@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import broadcast_if_small, join_back
+from courtside.operators.joins import broadcast_if_small, join_back, prefilter, selective_join
 from courtside.operators.latest import latest_per_key
 from courtside.operators.ranking import rank_within, top_k_per_group, with_position
 from courtside.operators.sequences import SERIAL, look_back
@@ -76,6 +76,20 @@ def test_a_join_side_is_broadcast_only_if_its_bytes_fit(spark, skewed, configure
     assert ("Broadcast" in final_plan(skewed.join(broadcast_if_small(side), "club", "left"))) == is_broadcast
 
 
+def test_a_prefilter_keeps_every_wanted_row_and_few_others_without_a_shuffle_of_them(spark):
+    rows = spark.range(200_000).selectExpr("id", "string(id % 7) AS club")
+    passed = prefilter(rows, rows.where("id % 4 = 0").selectExpr("club", "int(id) AS id"))
+    assert passed.where("id % 4 = 0").count() == 50_000 and passed.count() < 50_100
+    assert "BroadcastHashJoin" in final_plan(passed.limit(1))
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_a_selective_join_equals_a_plain_one(skewed, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    other = skewed.where("club < 9 OR club IS NULL").groupBy("club").count()
+    assert_rows(selective_join(skewed, other, ["club"]), skewed.join(other, "club").collect())
+
+
 def test_a_hot_key_is_salted_when_its_summary_is_too_large_to_broadcast(spark, as_if_large):
     rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, NULL, id % 500) AS pts")
     summary = rows.where("pts IS NULL OR pts > 9").groupBy("pts").count().withColumn("copies", F.col("count"))
