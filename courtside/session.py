@@ -62,6 +62,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, which suits wide rows and readers of only some columns."""
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate whole-table ``aggregates`` (to JSON values) in the same pass."""
     observed = rows.observe("measured", *(aggregate.alias(name) for name, aggregate in aggregates.items()))

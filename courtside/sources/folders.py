@@ -51,6 +51,11 @@ class Folder:
             raise OSError(f"Could not create {self.path}/{name}; is another job writing here?")
 
 
+def arrow_location(spark: SparkSession, path: str) -> str:
+    """``path`` as Arrow's file systems spell it, for use inside tasks."""
+    return Folder(spark, path).path.removeprefix("file:").replace("s3a://", "s3://", 1)
+
+
 def claim_output(spark: SparkSession, path: str) -> None:
     """Mark ``path`` as an output of this library, which it may replace. Fails if others have files there.
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from courtside.schemas import STATS_TABLES
 from courtside.sources import files
-from courtside.sources.folders import Folder
+from courtside.sources.folders import arrow_location
 
 _FORMATS = {
     "scores": (files.write_json_records, files.load_json_typed),
@@ -43,18 +43,13 @@ def read_landed(reader: files.Reader, feed: str, path: str, schema: StructType)
     return load(reader, path, landed).select(*landed.names).toDF(*schema.names)
 
 
-def _arrow_location(spark: SparkSession, path: str) -> str:
-    """``path`` as Arrow's file systems spell it, for use inside tasks."""
-    return Folder(spark, path).path.removeprefix("file:").replace("s3a://", "s3://", 1)
-
-
 def publish_files(objects: DataFrame, landing: str) -> None:
     """Write each row's ``body`` to the relative path ``object_key`` under ``landing``, from the executors.
 
     A file is written beside its place and then moved there, so a retried task does no harm and nobody
     reads half a file. A key that would leave the landing folder fails the job.
     """
-    location = _arrow_location(objects.sparkSession, landing)
+    location = arrow_location(objects.sparkSession, landing)
 
     def write(batches):
         store, root = fs.FileSystem.from_uri(location)
@@ -79,7 +74,7 @@ def list_landing_files(spark: SparkSession, landing: str) -> DataFrame:
 
     Empty files are listed, which Spark's own file sources skip. The top folders are shared out to tasks.
     """
-    location = _arrow_location(spark, landing)
+    location = arrow_location(spark, landing)
     entry = pa.struct(
         {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
     )

@@ -9,18 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from courtside.schemas import INPUT_TABLES
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -62,7 +62,7 @@ def warehouse(spark):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: two sizes of the league's sample tables, the awkward tables and empty ones."""
+    """Data folders by name: three sizes of the sample tables, the awkward tables and empty ones."""
     samples, built = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("data")
     for name, rows in awkward.TABLES.items():
         deliver(built / "empty", name, [])
@@ -71,6 +71,7 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     return {
         "small": str(samples / "sf0.001"),
         "medium": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
         "awkward": str(built / "awkward"),
         "empty": str(built / "empty"),
     }
