@@ -13,13 +13,23 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_complete(text: Column, schema: str) -> Column:
     """Parse ``text`` as the SQL type ``schema``, or give null unless all of it is valid JSON of that shape.
 
-    ``from_json`` alone ignores what trails a value and salvages parts of a broken one. Here the text is
-    parsed inside an envelope whose last key is reached, without an error, only after one whole value.
+    ``from_json`` alone ignores what trails a value and salvages parts of a broken one. Here the text is the
+    only element of a list, in an object with exactly two keys that come from the text's own hash. A text that
+    adds an element or a key is noticed, and one that closes the envelope early can't know the keys.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit('\n,"complete":true}'))
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
-    parsed = F.from_json(envelope, f"value {schema}, complete boolean, corrupt string", options)
-    return let(parsed, lambda it: F.when(it.complete & it.corrupt.isNull(), it.value))
+
+    def parse(mark: Column) -> Column:
+        envelope = F.concat(*map(F.lit, ('{"sealed":{"', mark, '":[', text, '\n],"/', mark, '":null}}')))
+        options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
+
+        def content(parsed: Column) -> Column:
+            values = F.get(F.map_values(parsed["sealed"]), 0)
+            is_intact = F.map_keys(parsed["sealed"]) == F.array(mark, F.concat(F.lit("/"), mark))
+            return F.when(parsed["corrupt"].isNull() & is_intact & (F.size(values) == 1), values[0])
+
+        return let(F.from_json(envelope, f"sealed map<string, array<{schema}>>, corrupt string", options), content)
+
+    return let(F.md5(text), parse)
 
 
 def json_path_cast(rows: DataFrame, column: str, schema: StructType) -> DataFrame:

@@ -86,18 +86,16 @@ def _json_records(body: Column, feed: str) -> Column:
     text_keys, number_keys = ([field_name(feed, name) for name in names] for names in _split_columns(feed))
     is_array = body.rlike(r"\A\s*\[")
     lines = F.filter(text_lines(body), lambda line: line.rlike(r"\S"))
-    as_array = F.when(is_array, body).otherwise(F.concat(F.lit("["), F.array_join(lines, ",\n"), F.lit("]")))
 
     def read_as(number_type: str, make_record: Callable[[Column, Column], Column]) -> Column:
         def record(item: Column) -> Column:
             return make_record(*(F.array(*(item[key] for key in keys)) for keys in (text_keys, number_keys)))
 
-        def records(items: Column) -> Column:
-            well_formed = F.forall(items, F.isnotnull) & (is_array | (F.size(items) == F.size(lines)))
-            return F.when(well_formed, F.transform(items, record))
-
         fields = [f"{key}: string" for key in text_keys] + [f"{key}: {number_type}" for key in number_keys]
-        return let(parse_complete(as_array, f"array<struct<{', '.join(fields)}>>"), records)
+        shape = f"struct<{', '.join(fields)}>"
+        by_line = F.transform(lines, lambda line: parse_complete(line, shape))
+        parsed = F.when(is_array, parse_complete(body, f"array<{shape}>")).otherwise(by_line)
+        return let(parsed, lambda items: F.when(F.forall(items, F.isnotnull), F.transform(items, record)))
 
     def checked(texts: Column, values: Column) -> Column:
         return _checked_record(texts, F.transform(values, _json_numeral), _JSON_NUMBER, F.lit(True))
@@ -147,11 +145,6 @@ def _typed_columns(feed: str) -> list[str]:
     return [f"record.{place[name]} AS {name}" for name in RAW_TABLES[feed].names]
 
 
-def typed_records(feed: str) -> Column:
-    """The records of an ``ok`` upload of ``feed``, as an array of the raw table's rows."""
-    return F.expr(f"transform(parsed, record -> struct({', '.join(_typed_columns(feed))}))")
-
-
 def accepted_rows(checked: DataFrame, feed: str, *keep: str) -> DataFrame:
     """The typed records of the ``ok`` uploads of ``feed``, after ``file_id``, ``keep`` and ``record_no``."""
     usable = checked.where((F.col("feed") == feed) & (F.col("status") == "ok"))

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import json
+import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -121,10 +123,35 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_only_whole_valid_json_is_parsed(spark):
     broken = ['{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1', '{"a": 1}}', "{'a': 1}", '{"b": NaN, "a": 1}', "", None]
+    broken += ['{"a": 1},"x":1', '{"a": 1},"complete":true}<html>', '{"a": 1},{"a": 1}', '{"a": 1}],"x":[{"a": 1}']
+    broken += ['{"a": 1}]},"sealed":{"x":[{"a": 1}', '{"a": 1}],"x":null}}']
     parsed = applied(spark, lambda text: parse_complete(text, "struct<a: int>"), [' {"a":\n1} ', *broken])
     assert parsed == [(1,), *[None] * len(broken)]
 
 
+def test_mutated_json_is_valid_exactly_when_a_strict_parser_says_so(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=refuse), dict)
+        except ValueError:
+            return False
+
+    draw, texts = random.Random(1), []
+    insertions = [*'{}[]",:\\ \n\t\x0b\x00/0-.eE+x\ufeff', "", "", "null", "NaN", ',"x":1', "]}", "\\u12", "/**/"]
+    for _ in range(5000):
+        text = r'{"k": [1, -2.5e3, {"m": "q\"\u00e9"}, true], "n": {"o": null}}'
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randint(0, len(text))
+            text = text[:at] + draw.choice(insertions) + text[at + draw.randint(0, 2) :]
+        texts.append(text)
+    accepted = applied(spark, lambda text: parse_complete(text, "struct<absent: int>").isNotNull(), texts)
+    assert [text for text, is_accepted in zip(texts, accepted) if is_accepted != is_object(text)] == []
+    assert 200 < sum(accepted) < 4000
+
+
 def test_json_fields_are_picked_by_exact_key_and_cast(spark):
     records = spark.createDataFrame([(7, '{"ID": 2544, "PTS": "26.5", "gp": 3}')], "file_id int, record string")
     picked = json_path_cast(records, "record", StructType.fromDDL("ID string, PTS bigint, GP bigint"))
