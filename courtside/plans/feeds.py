@@ -5,94 +5,48 @@ replaces the one before, since appending them would count each season once per d
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from courtside.functions.dates import season_name
 from courtside.functions.text import NULL_TOKENS
 from courtside.operators.games import flatten_games
 from courtside.operators.news import clean_news
 from courtside.operators.seasons import filter_history, filter_season, project_stats, top_season_players
+from courtside.plans.deliveries import BatchFeed
 from courtside.plans.models import career_leaders_etl, season_leaders_etl
 from courtside.schemas import COUNTERS, INPUT_TABLES, raw_schema
-from courtside.session import cached, run_together
 from courtside.settings import DEFAULT_SCOPE, Scope, Variant
-from courtside.sources.batches import BATCH, write_batch
+from courtside.sources.batches import BATCH
 from courtside.sources.inputs import use_all_cores
 from courtside.sources.landing import land, read_landed
-from courtside.sources.payloads import NEWS_SERVICE, SCOREBOARD_SERVICE, Service, entries, unreadable
+from courtside.sources.payloads import NEWS_SERVICE, SCOREBOARD_SERVICE
 from courtside.sources.warehouse import SNAPSHOT, SOURCE_ID, Warehouse, sql_text
 
 log = logging.getLogger(__name__)
 
 
-def missing_batches(payloads: DataFrame, warehouse: Warehouse, feed: str) -> dict[date, int]:
-    """The run dates still to load, each with its number of payloads.
-
-    A date is missing if the warehouse has no record of it, or if payloads for it arrived after its load.
-    """
-    loaded = warehouse.loaded_batches(feed)
-    per_day = payloads.groupBy("run_date").count().collect()
-    return {day: count for day, count in sorted(per_day) if count > loaded.get(day.isoformat(), 0)}
-
-
-def _load_batches(
-    feed: str,
-    service: Service,
-    flatten: Callable[[DataFrame], DataFrame],
-    payloads: DataFrame,
-    warehouse: Warehouse,
-    landing: str,
-    run_dates: Collection[date] | None,
-) -> list[date]:
-    offered = payloads.select("fetch_id", "run_date", "fetched_at", "payload")
-    if run_dates is not None:
-        offered = offered.where(F.col("run_date").isin(*run_dates))
-    missing = missing_batches(offered, warehouse, feed)
-    if not missing:
-        return []
-
-    spark, folder, schema = warehouse.spark, f"{landing}/{feed}", raw_schema(feed)
-    batches = {day.isoformat(): count for day, count in missing.items()}
-    is_due = F.col("run_date").isin(*batches)
-    # With more days than cores, keeping each day together makes for few files and still uses every core.
-    together = ["run_date"] if len(batches) > spark.sparkContext.defaultParallelism else []
-    with cached(service.parse(use_all_cores(offered.where(is_due), *together))) as answers:
-        flat = flatten(entries(answers).select("run_date", "entry"))
-        land(flat.select(*schema.names, "run_date"), feed, folder, by="run_date")
-
-        with_day = StructType([*schema, StructField("run_date", StringType())])
-        landed = read_landed(spark.read, feed, folder, with_day).where(is_due)
-        set_aside = unreadable(answers).withColumn(BATCH, F.col("run_date"))
-        run_together(
-            spark,
-            lambda: warehouse.load_append(landed.withColumnRenamed("run_date", BATCH), feed),
-            lambda: write_batch(set_aside, warehouse.quarantine_path(f"{feed}_payloads")),
-        )
-    warehouse.record_batches(feed, batches)
-    return list(missing)
-
-
 def load_scores(
     payloads: DataFrame, warehouse: Warehouse, landing: str, run_dates: Collection[date] | None = None
 ) -> list[date]:
-    """Flatten, land as JSON and load the missing batches of scoreboard answers; return their dates.
+    """Flatten, land as JSON and load the scoreboard answers that aren't loaded yet; return their dates.
 
-    All missing days go through in one pass. ``run_dates`` restricts the days that are considered.
+    All days go through in one pass. ``run_dates`` restricts the days that are considered.
     """
-    return _load_batches("scores", SCOREBOARD_SERVICE, flatten_games, payloads, warehouse, landing, run_dates)
+    return BatchFeed("scores", SCOREBOARD_SERVICE, flatten_games).load(payloads, warehouse, landing, run_dates)
 
 
 def load_news(
     payloads: DataFrame, warehouse: Warehouse, landing: str, run_dates: Collection[date] | None = None
 ) -> list[date]:
-    """Clean, land as Parquet and load the missing batches of news answers, like :func:`load_scores`."""
-    return _load_batches("news", NEWS_SERVICE, clean_news, payloads, warehouse, landing, run_dates)
+    """Clean, land as Parquet and load news answers like :func:`load_scores`, each article once per run date."""
+    feed = BatchFeed("news", NEWS_SERVICE, clean_news, distinct_per_day=True)
+    return feed.load(payloads, warehouse, landing, run_dates)
 
 
 def load_archive_files(path: str, warehouse: Warehouse, batch: str) -> None:
@@ -105,21 +59,26 @@ def load_archive_files(path: str, warehouse: Warehouse, batch: str) -> None:
     warehouse.load_append(articles.withColumnRenamed("article_id", SOURCE_ID), "news", batch)
 
 
+def _source_rows(feed: str, seasons: DataFrame, scope: Scope) -> DataFrame:
+    if feed == "player_stats":
+        return filter_history(seasons, scope.first_year, scope.last_year, scope.season_type)
+    return filter_season(seasons, scope.season, scope.season_type)
+
+
 def extract_snapshot(feed: str, seasons: DataFrame, variant: Variant, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The rows of a stats feed.
 
     ``player_stats`` is every row of the past seasons and ``top_100`` the current season's best scorers.
     The ETL variant rolls the former up into the best careers, and adds ratios to both.
     """
+    lines = _source_rows(feed, seasons, scope)
     if feed == "player_stats":
-        history = filter_history(seasons, scope.first_year, scope.last_year, scope.season_type)
         if variant == Variant.ETL:
-            return career_leaders_etl(history, scope.career_list_length)
-        return use_all_cores(project_stats(history))
-    season = filter_season(seasons, scope.season, scope.season_type)
+            return career_leaders_etl(lines, scope.career_list_length)
+        return use_all_cores(project_stats(lines))
     if variant == Variant.ETL:
-        return season_leaders_etl(season, scope.season_list_length)
-    return project_stats(top_season_players(season, scope.season_list_length), feed)
+        return season_leaders_etl(lines, scope.season_list_length)
+    return project_stats(top_season_players(lines, scope.season_list_length), feed)
 
 
 def load_landed_snapshot(feed: str, warehouse: Warehouse, landing: str) -> None:
@@ -145,9 +104,12 @@ def load_snapshot(
 def refresh_snapshot(
     feed: str, seasons: DataFrame, warehouse: Warehouse, landing: str, scope: Scope = DEFAULT_SCOPE
 ) -> None:
-    """Run :func:`load_snapshot`, unless the scope is the same and nothing was fetched since the last time."""
-    rows, fetched_until = seasons.agg(F.count("*"), F.max("fetched_at").cast("string")).first()
-    source = {"rows": rows, "fetched_until": fetched_until, **asdict(scope)}
+    """Run :func:`load_snapshot`, unless the scope and every row that the feed reads are as they were last time."""
+    lines = _source_rows(feed, seasons, scope)
+    # The hash skips nulls, so it is told where they are. A sum doesn't depend on the order of the rows.
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in lines.columns)
+    digest = lines.selectExpr(f"string(sum(xxhash64({values})::decimal(20)))").first()[0]
+    source = {"digest": digest, **asdict(scope)}
     if warehouse.loaded_batches(feed).get(SNAPSHOT) != source:
         load_snapshot(feed, seasons, warehouse, landing, scope)
         warehouse.record_batches(feed, {SNAPSHOT: source})

@@ -93,7 +93,8 @@ def build_models(
 
     Each raw table gets ``staging_<table>`` and ``transformed_<table>``; with both stats tables the ELT
     variant also gets the analysis model. The tables are published together, after all are written.
-    With ``only_stale``, a model is left alone if nothing was loaded into its raw tables since it was built.
+    With ``only_stale``, a stats model is left alone if nothing was loaded into its raw tables since it was built,
+    and the scores and news models are written only for the batches that are new or were loaded again.
     """
     warehouse.staging_views(tables)
     names = [f"{layer}_{table}" for layer in ("staging", "transformed") for table in tables]
@@ -107,10 +108,16 @@ def build_models(
                 return warehouse.scan_table(name)
             return build.materialize_table(rows, name, source)
 
-        def transformed(table: str) -> DataFrame:
+        def transformed(table: str) -> DataFrame | None:
             staged = warehouse.scan_table(f"staging_{table}")
             rows = _transform(table, staged, warehouse.variant, career_list_length)
-            return model(f"transformed_{table}", rows, table)
+            name = f"transformed_{table}"
+            if table in STATS_TABLES:
+                return model(name, rows, table)
+            marks = warehouse.batch_marks(table)
+            if not (only_stale and build.is_current(name, marks)):
+                build.materialize_batches(rows, name, marks, only_stale)
+            return None
 
         built = dict(zip(tables, run_together(warehouse.spark, *(partial(transformed, t) for t in tables))))
         if warehouse.variant == Variant.ELT and set(STATS_TABLES) <= set(tables):

@@ -96,9 +96,9 @@ def backfill(
     *,
     models: bool = True,
 ) -> dict[str, list[date]]:
-    """Load the scores and news batches that the warehouse lacks, and rebuild those two models.
+    """Load the scores and news answers that the warehouse lacks, and bring those two models up to date.
 
-    Returns the dates loaded for each feed. Days that were loaded before are neither read nor written.
+    Returns the dates loaded for each feed. Stored batches stay as they are: late answers get a batch of their own.
     """
     tables = ("scores", "news")
     warehouse.create_raw_tables(tables)
@@ -108,7 +108,7 @@ def backfill(
         partial(load_news, feeds.news, warehouse, landing, run_dates),
     )
     if models:
-        build_models(warehouse, tables)
+        build_models(warehouse, tables, only_stale=True)
     return dict(zip(tables, loaded))
 
 

@@ -31,6 +31,10 @@ class Folder:
         for match in reversed(self._files.globStatus(self._at(pattern)) or []):
             yield match.getPath().toString().removeprefix(f"{self.path}/")
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))
@@ -81,6 +85,8 @@ class Commit:
 class Versions:
     """A folder that changes by adding numbered versions, each holding only the parts that it replaces.
 
+    A part is a subfolder of a version or, where that is divided into batches, each batch's folder.
+
     A version counts once it is committed, so a failed write changes nothing that a reader sees, and a
     reader keeps its files while a newer version is written. One writer at a time is assumed.
     """
@@ -94,6 +100,11 @@ class Versions:
                 return json.loads(self.folder.read_text(f"{version}/{_COMMITTED}"))
         return None
 
+    def _written(self, versions: str) -> set[str]:
+        batches = set(self.folder.find(f"{versions}/[!_.]*/_batch=*"))
+        divided = {batch.rpartition("/")[0] for batch in batches}
+        return batches | (set(self.folder.find(f"{versions}/[!_.]*")) - divided)
+
     def path(self, name: str) -> str:
         """The full path of a version, or of one of its parts."""
         return f"{self.folder.path}/{name}"
@@ -114,11 +125,11 @@ class Versions:
         """Make all parts of ``version`` current at once. Those of ``replacing`` that it lacks are dropped."""
         earlier = (self._newest_record() or {}).get("parts", {})
         parts = {part: holder for part, holder in earlier.items() if part not in replacing}
-        parts |= {found.split("/")[1]: version for found in self.folder.find(f"{version}/[!_.]*")}
+        parts |= {found.partition("/")[2]: version for found in sorted(self._written(version))}
         self.folder.write_text(f"{version}/{_COMMITTED}", json.dumps({"parts": parts, "note": note}))
 
     def superseded(self) -> list[str]:
         """The paths of parts that were replaced or never committed, for a retention job to expire."""
         current = self.current()
-        written = {self.path(part) for part in self.folder.find("v[0-9]*/[!_.]*")}
+        written = {self.path(part) for part in self._written("v[0-9]*")}
         return sorted(written - set(current.parts.values() if current else ()))

@@ -27,7 +27,9 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
     """Spread a small scan over all cores, evenly or ``by`` some columns, ahead of costly work on each row.
 
-    An input with at least one split per core is left alone, so large tables are never shuffled for this.
+    An input with at least one split per core is shuffled only to bring the values of ``by`` together.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores, *by)
+    return scan.hint("rebalance", *by) if by else scan

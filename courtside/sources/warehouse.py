@@ -1,9 +1,11 @@
 """The warehouse: a namespace of raw tables and a namespace of models, both in Spark's catalog."""
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +31,17 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _batch_in(folder: str) -> str:
+    return unquote(folder.rpartition(f"{BATCH}=")[2])
+
+
 class ModelBuild:
     """Model tables that are being written and are not published yet."""
 
     def __init__(self, folder: str, published: Mapping[str, dict]):
         self.folder = folder
         self.written: dict[str, dict] = {}
+        self.kept: set[str] = set()
         self._published = published
 
     def is_current(self, name: str, source: str) -> bool:
@@ -49,6 +56,19 @@ class ModelBuild:
         self.written[name] = {"columns": stored.schema.toDDL(), "source": source}
         return stored
 
+    def materialize_batches(self, rows: DataFrame, name: str, sources: dict[str, str], only_stale: bool) -> None:
+        """Write a model in which each batch follows from one raw batch. ``sources`` marks each by its folder.
+
+        With ``only_stale``, the published batches whose mark is unchanged are neither read nor written.
+        """
+        before = self._published[name]["source"] if only_stale and name in self._published else {}
+        unchanged = {folder for folder, mark in sources.items() if before.get(folder) == mark}
+        self.kept |= {f"{name}/{folder}" for folder in unchanged}
+        if unchanged:
+            rows = rows.where(F.col(BATCH).isin(*map(_batch_in, sources.keys() - unchanged)))
+        rows.write.partitionBy(BATCH).parquet(f"{self.folder}/{name}")
+        self.written[name] = {"columns": rows.schema.toNullable().toDDL(), "source": sources}
+
 
 class Warehouse:
     """The namespaces ``<namespace>_raw`` and ``<namespace>_models``, with their files under ``root``.
@@ -78,6 +98,10 @@ class Warehouse:
         """Where the input of kind ``name`` is set aside when it can't be loaded."""
         return f"{self.root}/quarantine/{name}"
 
+    def new_log_path(self, name: str) -> str:
+        """A folder of its own for what one run notes about its input of kind ``name``."""
+        return f"{self.root}/logs/{name}/{uuid.uuid4().hex[:12]}"
+
     def create_raw_tables(self, tables: Iterable[str] = tuple(RAW_TABLES)) -> None:
         """Create the namespaces and the raw tables that are absent. Stored rows are kept."""
         if not self._folder.exists(_VARIANT_FILE):
@@ -112,8 +136,7 @@ class Warehouse:
         published = self.model_versions.current()
         if published:
             self.staging_views()
-            for name, path in published.parts.items():
-                self._point_at(f"{self.model_namespace}.{name}", published.note[name]["columns"], path)
+            self._register_models(published.note)
 
     def scan_table(self, name: str) -> DataFrame:
         """Every row of a raw table, a staging view or a model."""
@@ -156,6 +179,12 @@ class Warehouse:
         """A mark that changes with every load into a raw table."""
         return self._load_log(table).begin()
 
+    def batch_marks(self, table: str) -> dict[str, str]:
+        """For the folder of each batch of a raw table, a file name, which changes whenever the batch is written."""
+        folders = self._folder.find(f"raw/{table}/{BATCH}=*")
+        marks = {folder.rpartition("/")[2]: next(self._folder.find(f"{folder}/part-*"), "") for folder in folders}
+        return {folder: file.rpartition("/")[2] for folder, file in marks.items()}
+
     def _load_log(self, table: str) -> Versions:
         return Versions(self.spark, f"{self.root}/load_log/{table}")
 
@@ -176,17 +205,35 @@ class Warehouse:
         build = ModelBuild(self.model_versions.path(version), published)
         yield build
         if build.written:
-            self.model_versions.commit(version, {**published, **build.written})
-        for name, model in build.written.items():
-            self._point_at(f"{self.model_namespace}.{name}", model["columns"], f"{build.folder}/{name}")
+            rebuilt = {part for part in (current.parts if current else ()) if part.partition("/")[0] in build.written}
+            self.model_versions.commit(version, {**published, **build.written}, rebuilt - build.kept)
+            self._register_models(build.written)
+
+    def _register_models(self, names: Iterable[str]) -> None:
+        published = self.model_versions.current()
+        for name in names:
+            table, columns = f"{self.model_namespace}.{name}", published.note[name]["columns"]
+            if name in published.parts:
+                self._point_at(table, columns, published.parts[name])
+            else:
+                folders = [path for part, path in published.parts.items() if part.startswith(f"{name}/")]
+                self._point_at_batches(table, columns, folders)
 
     def _point_at(self, name: str, columns: str, path: str) -> None:
         catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if self.spark.table(name).schema.toDDL() == columns:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
-                return
-            # Dropping an external table forgets its old columns and leaves its files.
-            if catalog.getTable(name).tableType == "EXTERNAL":
-                self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_text(path)}")
+        if catalog.tableExists(name) and BATCH not in columns and self.spark.table(name).schema.toDDL() == columns:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
+        else:
+            self._redefine(name, f"({columns}) USING parquet LOCATION {sql_text(path)}")
+
+    def _point_at_batches(self, name: str, columns: str, folders: list[str]) -> None:
+        location = sql_text(folders[-1].rpartition("/")[0])
+        self._redefine(name, f"({columns}) USING parquet PARTITIONED BY ({BATCH}) LOCATION {location}")
+        parts = (f"PARTITION ({BATCH} = {sql_text(_batch_in(path))}) LOCATION {sql_text(path)}" for path in folders)
+        self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
+
+    def _redefine(self, name: str, definition: str) -> None:
+        # Dropping an external table forgets its columns and batches, and leaves its files.
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} {definition}")

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from courtside.plans.deliveries import run_date_of_batch
 from courtside.plans.feeds import link_history, load_landed_snapshot, load_news, load_scores, load_snapshot
 from courtside.plans.models import ANALYSIS_MODEL, build_models
 from courtside.plans.refresh import Feeds, backfill, daily_refresh
@@ -90,13 +91,68 @@ def test_unreadable_answers_are_set_aside_and_their_day_counts_as_loaded(spark,
     assert_rows(set_aside.select("payload", "reason"), [(None, "no_payload"), ("<html>", "invalid_json")])
 
 
-def test_an_answer_that_arrives_late_reloads_its_day_and_no_other(spark, warehouse, tmp_path):
+def test_an_answer_that_arrives_late_adds_to_its_day_and_no_other(spark, warehouse, tmp_path):
     answers = [scoreboard(1, game("a")), scoreboard(2, game("b"), day=2), scoreboard(3, game("c"), fetched_at=june(9))]
     load_scores(table(spark, "scoreboard_payloads", answers[:2]), warehouse, str(tmp_path))
     assert load_scores(table(spark, "scoreboard_payloads", answers), warehouse, str(tmp_path)) == [june(1).date()]
     assert_rows(warehouse.scan_table("scores").select("game_id"), ["a", "b", "c"])
 
 
+def test_deliveries_for_one_day_add_up_whatever_the_source_still_holds(spark, warehouse, tmp_path):
+    def deliver(games: str) -> str:
+        payloads = table(spark, "scoreboard_payloads", [scoreboard(ord(name), game(name)) for name in games])
+        load_scores(payloads, warehouse, str(tmp_path))
+        return "".join(sorted(row.game_id for row in warehouse.scan_table("scores").collect()))
+
+    assert [deliver(games) for games in ("a", "b", "cdd", "cdd", "aab")] == ["a", "ab", "abcdd", "abcdd", "aabcdd"]
+    assert warehouse.scan_table("scores").select(run_date_of_batch()).distinct().collect() == [(june(1).date(),)]
+
+
+def test_news_stays_distinct_within_a_day_across_deliveries(spark, warehouse, tmp_path):
+    first, respelled = ({"url": "u", "publishedAt": f"2024-06-01T00:00:00{zone}"} for zone in ("", "Z"))
+    for answers in ([news(1, first)], [news(2, first, respelled, {"url": "v"}), news(3, first, day=2)]):
+        load_news(table(spark, "news_payloads", answers), warehouse, str(tmp_path))
+    stored = warehouse.scan_table("news").select(F.day(run_date_of_batch()), "url")
+    assert_rows(stored, [(1, "u"), (1, "u"), (1, "v"), (2, "u")])
+
+
+@pytest.mark.parametrize("stop", ["during the write", "after the write"])
+def test_a_load_that_stopped_is_finished_from_its_landed_files(spark, warehouse, tmp_path, monkeypatch, stop):
+    def load_and_fail(rows, table_name):
+        failure = F.when(F.col("game_id") == "002", F.raise_error("power cut")).otherwise(F.col("game_id"))
+        doomed = rows.withColumn("game_id", failure) if stop == "during the write" else rows
+        Warehouse.load_append(warehouse, doomed, table_name)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises((*JOB_FAILURE, OSError), match="power cut"):
+        patch.setattr(warehouse, "load_append", load_and_fail)
+        load_scores(feeds_for(spark, 1, 2).scoreboards, warehouse, str(tmp_path))
+    load_scores(feeds_for(spark, 2, 3).scoreboards, warehouse, str(tmp_path))
+    assert_rows(warehouse.scan_table("scores").select("game_id"), [("001",), ("002",), ("003",)])
+
+
+def test_a_corrected_line_reaches_the_models_and_reloads_only_its_own_snapshot(spark, warehouse, tmp_path):
+    def refresh(career_points: int) -> set[str]:
+        lines = table(spark, "player_seasons", [line(1, pts=career_points), line(1, "2023-24", pts=7)])
+        daily_refresh(replace(feeds_for(spark), seasons=lines), warehouse, str(tmp_path))
+        return stored_files(warehouse, "top_100")
+
+    assert refresh(10) == refresh(99)
+    assert warehouse.scan_table(ANALYSIS_MODEL).first().pts == 99
+
+
+def test_a_model_is_written_only_for_new_and_reloaded_batches(spark, warehouse):
+    def load(batch: str, game_id: str) -> set[str]:
+        warehouse.load_append(table(spark, "game_snapshots", [snapshot(game_id, "A", "B")]), "scores", batch)
+        build_models(warehouse, ["scores"], only_stale=True)
+        return stored_files(warehouse, "transformed_scores")
+
+    first, second, third = load("day: 1", "1"), load("day: 2", "2"), load("day: 1", "3")
+    assert first < second and len(second) == len(third) == 2 and second & third == second - first
+    assert_rows(warehouse.scan_table("transformed_scores"), warehouse.scan_table("staging_scores").collect())
+    assert len(warehouse.model_versions.superseded()) == 1
+
+
 def test_backfill_loads_the_gaps_and_leaves_loaded_days_alone(spark, warehouse, tmp_path):
     backfill(feeds_for(spark, 1, 3), warehouse, str(tmp_path))
     before = stored_files(warehouse, "scores", "news")
