@@ -14,7 +14,7 @@ from courtside.schemas import NEWS
 from courtside.session import materialize
 from courtside.settings import NEWS_KEYWORD, NEWS_LANGUAGE, NEWS_PAGE_LENGTH
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import KeyedTable, period_of
+from courtside.sources.keyed import KeyedTable
 from courtside.sources.payloads import NEWS_SERVICE, entries
 
 WEEK_DAYS = 7
@@ -85,16 +85,17 @@ def outlet_days(archive: DataFrame) -> DataFrame:
 def store_url_sketches(payloads: DataFrame, path: str, batch: str) -> DataFrame:
     """Store a small sketch of the urls of each run date in ``payloads``, and return all stored days.
 
-    ``payloads`` must hold whole days: a day that is sketched again replaces its earlier sketch.
+    Late payloads add to their day, whose sketches are combined. Storing a ``batch`` again replaces its share.
     """
     urls = entries(NEWS_SERVICE.parse(use_all_cores(payloads))).select("run_date", "entry.url").dropna()
     # Sketches skip empty text, so they are given each url's hash.
     days = urls.groupBy("run_date").agg(
         F.count("*").alias("entries"), F.hll_sketch_agg(F.xxhash64("url"), _SKETCH_BITS).alias("sketch")
     )
-    sketches = KeyedTable(payloads.sparkSession, path, ["run_date"], period_of("run_date"))
-    sketches.merge(days, batch)
-    return sketches.read()
+    sketches = KeyedTable(payloads.sparkSession, path, ["run_date", "batch"])
+    sketches.merge(days.withColumn("batch", F.lit(batch)), batch)
+    shares = sketches.read().groupBy("run_date")
+    return shares.agg(F.sum("entries").alias("entries"), F.hll_union_agg("sketch").alias("sketch"))
 
 
 def distinct_stories(sketches: DataFrame) -> DataFrame:

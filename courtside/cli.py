@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.analytics.leaders import current_scorers
 from courtside.catalog import all_queries
+from courtside.plans.changed_files import load_changed_files, run_report
 from courtside.plans.dashboards import publish_dashboard
 from courtside.plans.inspection import table_figures
 from courtside.plans.models import build_models
@@ -114,6 +115,13 @@ def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.incremental_ingest(args.landing, args.feed, warehouse, f"{warehouse.root}/checkpoints/{args.feed}")
 
 
+def _load_changed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the landed files that were overwritten with new content since the last run."""
+    warehouse = _warehouse(spark, args)
+    run_no = load_changed_files(args.landing, warehouse)
+    run_report(warehouse).where(f"run_no = {run_no}").groupBy("feed", "action").count().show()
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date with what arrived since the last run."""
     table, follow = _FOLLOWERS[args.table]
@@ -173,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     dashboards.add_argument("--player", action="append", help="a name for the radar; default: the top scorer")
     command("ingest", _ingest, streamed, warehouse).add_argument("source", choices=_LOADERS)
     command("ingest-files", _ingest_files, landing, warehouse).add_argument("feed", choices=RAW_TABLES)
+    command("load-changed", _load_changed, landing, warehouse)
     command("follow", _follow, streamed, state, shown).add_argument("table", choices=_FOLLOWERS)
     command("alerts", _alerts, streamed, state, shown)
     query = command("query", _query, data, shown)

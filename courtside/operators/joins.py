@@ -43,9 +43,14 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.zeroifnull(F.sum(F.lit(sum(sizes))))
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes are within the session's limit for a broadcast."""
+    return size <= _broadcast_limit(spark)
+
+
 def broadcast_within_limit(side: DataFrame, size: int) -> DataFrame:
     """Mark a join side of ``size`` bytes for broadcast if that fits the session's limit, else for a shuffle."""
-    return side.hint("broadcast" if size <= _broadcast_limit(side.sparkSession) else "merge")
+    return side.hint("broadcast" if fits_broadcast(side.sparkSession, size) else "merge")
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def selective_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     ``other`` is broadcast if it is small. Otherwise ``rows`` pass a :func:`prefilter` before their shuffle.
     """
     other, measured = materialize_measured(other, size=total_bytes(other))
-    if measured["size"] > _broadcast_limit(rows.sparkSession):
+    if not fits_broadcast(rows.sparkSession, measured["size"]):
         rows = prefilter(rows, other.select(*keys))
     return rows.join(broadcast_within_limit(other, measured["size"]), list(keys), how)
 
@@ -103,7 +108,7 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fair_share = (measured["total"] or 0) / (_HOT_KEYS_PER_TASK * tasks)
-    if measured["size"] <= _broadcast_limit(spark) or (measured["most"] or 0) <= fair_share:
+    if fits_broadcast(spark, measured["size"]) or (measured["most"] or 0) <= fair_share:
         return join_null_safe(rows, broadcast_within_limit(summary.drop("count"), measured["size"]), keys, how)
 
     is_hot = count > fair_share
@@ -113,3 +118,20 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     salted = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", salt)
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
     return join_null_safe(salted, copies.drop("count").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(rows: DataFrame, other: DataFrame, key: str, pairs_per_task: int = 1_000_000) -> DataFrame:
+    """An inner join in which one ``key`` may be common on both sides, which are each read twice.
+
+    Adaptive execution splits a join by the size of its input, but here it is the output that grows. A key's
+    ``rows`` are dealt over as many salts as its pairs need, and its rows of ``other`` are copied to each.
+    """
+    ours, theirs = (side.groupBy(key).agg(F.count("*").alias(name)) for side, name in ((rows, "a"), (other, "b")))
+    needed = F.least("a", F.ceil(F.col("a") / pairs_per_task * F.col("b"))).alias("_salts")
+    common = broadcast_if_small(ours.join(theirs, key).select(key, needed).where(F.col("_salts") > 1))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(common, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = other.join(common, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = dealt.drop("_salts").repartition(tasks, key, "_salt")
+    return spread.join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")

@@ -11,6 +11,7 @@ from courtside.functions.text import null_tokens
 from courtside.operators.seasons import filter_history, filter_season, project_stats, top_season_players
 from courtside.plans import audits, feeds, models, uploads
 from courtside.plans.dashboards import chart_points, publish_dashboard
+from courtside.plans.deliveries import run_date_of_batch
 from courtside.plans.exports import export_season_ratios
 from courtside.plans.inspection import newest_rows, raw_table_columns, table_figures
 from courtside.plans.refresh import Feeds, backfill, daily_refresh
@@ -21,7 +22,7 @@ from courtside.settings import CURRENT_SEASON, DEFAULT_SCOPE, Scope, Variant
 from courtside.sources.batches import BATCH
 from courtside.sources.inputs import input_path, read_input
 from courtside.sources.keyed import merge_action
-from courtside.sources.landing import list_landing_files
+from courtside.sources.landing import DRAFTS, list_landing_files
 from courtside.sources.warehouse import RECORD_NO, SOURCE_ID, Warehouse
 
 _FIGURES = ("table_name", "kind", "row_count", "distinct_keys", "total")
@@ -56,7 +57,7 @@ def _batch_feed_model(spark: SparkSession, payloads: DataFrame, feed: str) -> Da
     load(payloads, warehouse, _landing(warehouse))
     models.build_models(warehouse, [feed])
     model = warehouse.scan_table(f"transformed_{feed}")
-    return model.select(F.col(BATCH).cast("date").alias("run_date"), *RAW_TABLES[feed].names)
+    return model.select(run_date_of_batch().alias("run_date"), *RAW_TABLES[feed].names)
 
 
 def scores_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def catch_up_backfill(
 
     def batches(feed: str) -> DataFrame:
         recorded = F.lit(list(warehouse.loaded_batches(feed))).cast("array<string>")
-        run_date = F.col(BATCH).cast("date")
+        run_date = run_date_of_batch()
         return (
             spark.range(1)
             .select(F.explode(recorded).alias(BATCH))
@@ -273,7 +274,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each object's newest upload to a landing folder, and list that folder."""
     landing = work_folder(spark, "landing")
     uploads.publish_newest_uploads(read_input(spark, data_dir, "landed_files"), landing)
-    return list_landing_files(spark, landing)
+    return list_landing_files(spark, landing, hidden=DRAFTS)
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +286,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_snapshot_replace(spark: SparkSession, data_dir: str, split: date = date(2024, 6, 12)) -> DataFrame:
     """Store the season uploads landed before ``split``, apply the others, and say what each desk ends with."""
     landed = read_input(spark, data_dir, "landed_files")
-    snapshots = uploads.DeskSnapshots(spark, work_folder(spark, "snapshots"))
+    snapshots = uploads.DeskSnapshots(Warehouse.fresh(spark))
     snapshots.apply(landed.where(_before("landed_at", split)), "earlier")
     snapshots.apply(landed.where(~_before("landed_at", split)), "later")
     return snapshots.status()
@@ -336,7 +337,7 @@ def career_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_ratios_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every season line with its ratios, most points first, and read the export back."""
+    """Export every season line with its ratios, most points first, and return the exported rows."""
     return export_season_ratios(read_input(spark, data_dir, "player_seasons"), work_folder(spark, "export"))
 
 

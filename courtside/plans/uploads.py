@@ -1,5 +1,6 @@
 """Jobs on the desks' uploads: validate, load, publish, keep a history, and keep snapshots current."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
@@ -9,18 +10,11 @@ from courtside.operators.joins import broadcast_if_small, selective_join
 from courtside.operators.latest import latest_per_key
 from courtside.operators.sequences import SERIAL, look_back
 from courtside.session import cached, materialize, run_together
-from courtside.sources.batches import read_batches, write_batch
+from courtside.sources.batches import BATCH, read_batches, write_batch
 from courtside.sources.files import save_parquet, write_parquet
-from courtside.sources.keyed import KeyedTable, is_newer, period_of
+from courtside.sources.keyed import KeyedTable, is_newer
 from courtside.sources.landing import publish_files
-from courtside.sources.uploads import (
-    ACCEPTED,
-    UPLOAD_FEEDS,
-    accepted_rows,
-    check_uploads,
-    stats_lines_by_header,
-    typed_records,
-)
+from courtside.sources.uploads import ACCEPTED, UPLOAD_FEEDS, accepted_rows, check_uploads, stats_lines_by_header
 from courtside.sources.warehouse import RECORD_NO, SOURCE_ID, Warehouse
 
 UPLOAD_ORDER = ("landed_at", "file_id")
@@ -38,6 +32,10 @@ def _set_aside(checked: DataFrame) -> DataFrame:
     return checked.select(*_IDENTITY, F.col("status").alias("reason"), "first_bad", "body")
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({"file_id": SOURCE_ID, "record_no": RECORD_NO})
+
+
 def validate_uploads(uploads: DataFrame, report_path: str) -> DataFrame:
     """Store and return a report of which uploads would fail, why and at which record. Nothing is loaded."""
     return save_parquet(check_uploads(uploads).select("file_id", "feed", "object_key", *_VERDICT), report_path)
@@ -54,8 +52,7 @@ def load_uploads(
     rejected = _set_aside(checked.where(~F.col("status").isin(*ACCEPTED)))
 
     def append(feed: str) -> None:
-        rows = accepted_rows(checked, feed).withColumnsRenamed({"file_id": SOURCE_ID, "record_no": RECORD_NO})
-        warehouse.load_append(rows, feed, batch)
+        warehouse.load_append(_with_origin(accepted_rows(checked, feed)), feed, batch)
 
     run_together(
         warehouse.spark,
@@ -65,29 +62,30 @@ def load_uploads(
     )
 
 
-def daily_upload_figures(warehouse: Warehouse) -> DataFrame:
-    """Per feed and landing day: the files accepted and rejected, and the rows and points stored from them."""
-
+def _stored_per_file(warehouse: Warehouse, feeds: Sequence[str]) -> DataFrame:
     def amounts(feed: str) -> DataFrame:
         amount = "home_score" if feed == "scores" else "pts"
         return warehouse.scan_table(feed).select(F.col(SOURCE_ID).alias("file_id"), F.col(amount).alias("amount"))
 
-    per_file = (
-        reduce(DataFrame.union, map(amounts, UPLOAD_FEEDS))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
-    )
-    accepted = F.col("status").isin(*ACCEPTED)
-    return (
-        read_batches(warehouse.spark, _log_path(warehouse), _LOGGED)
-        .join(per_file, "file_id", "left")
-        .groupBy("feed", F.col("landed_at").cast("date").alias("landed_on"))
-        .agg(
-            F.count_if(accepted).alias("files_accepted"),
-            F.count_if(~accepted).alias("files_rejected"),
-            F.zeroifnull(F.sum("row_count")).alias("row_count"),
-            F.zeroifnull(F.sum("total")).alias("total"),
-        )
+    per_file = reduce(DataFrame.union, map(amounts, feeds)).groupBy("file_id")
+    return per_file.agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
+
+
+def upload_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Every logged upload, whether it was ``accepted``, and the ``row_count`` and ``total`` points stored from it."""
+    logged = read_batches(warehouse.spark, _log_path(warehouse), _LOGGED)
+    outcomes = logged.join(_stored_per_file(warehouse, UPLOAD_FEEDS), "file_id", "left")
+    return outcomes.withColumn("accepted", F.col("status").isin(*ACCEPTED)).fillna(0, ["row_count", "total"])
+
+
+def daily_upload_figures(warehouse: Warehouse) -> DataFrame:
+    """Per feed and landing day: the files accepted and rejected, and the rows and points stored from them."""
+    days = upload_outcomes(warehouse).groupBy("feed", F.col("landed_at").cast("date").alias("landed_on"))
+    return days.agg(
+        F.count_if("accepted").alias("files_accepted"),
+        F.count_if(~F.col("accepted")).alias("files_rejected"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("total").alias("total"),
     )
 
 
@@ -116,7 +114,7 @@ def update_load_history(uploads: DataFrame, path: str, batch: str) -> DataFrame:
     version before, or ``changed``. Bodies are compared by digest, so they are neither shuffled nor stored.
     An upload that turns up late takes its place among the versions that are known.
     """
-    history = KeyedTable(uploads.sparkSession, path, ["file_id"], period_of("landed_at"))
+    history = KeyedTable(uploads.sparkSession, path, ["file_id"])
     prints = materialize(
         uploads.select(
             "object_key",
@@ -145,44 +143,48 @@ def update_load_history(uploads: DataFrame, path: str, batch: str) -> DataFrame:
 
 
 class DeskSnapshots:
-    """Each desk's current season snapshot: the typed rows of its newest valid, non-empty upload."""
+    """Keeps in a warehouse's raw ``player_stats`` the rows of each desk's newest valid, non-empty upload.
+
+    Each object has a batch of its own there, so applying uploads rewrites only the snapshots that they replace.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, sections: int = 16):
-        self._table = KeyedTable(spark, f"{folder}/rows", ["object_key"], F.pmod(F.hash("object_key"), sections))
-        self.quarantine_path = f"{folder}/quarantine"
+    def __init__(self, warehouse: Warehouse):
+        warehouse.create_raw_tables(["player_stats"])
+        self._warehouse = warehouse
+        self._in_use = KeyedTable(warehouse.spark, f"{warehouse.root}/desk_uploads", ["object_key"])
+        self.quarantine_path = warehouse.quarantine_path("desk_uploads")
 
     def apply(self, uploads: DataFrame, batch: str) -> None:
-        """Replace the snapshots for which ``uploads`` have a newer usable file, and quarantine the unusable."""
+        """Replace the snapshots for which ``uploads`` have a newer usable file, and quarantine the unusable.
+
+        If this fails halfway, applying the same uploads again finishes it.
+        """
         checked = materialize(check_uploads(uploads, ("player_stats",)))
         is_usable = F.col("status") == "ok"
-        usable = checked.where(is_usable).select("object_key", *UPLOAD_ORDER, "parsed")
-        newest = latest_per_key(usable, ["object_key"], UPLOAD_ORDER)
-        snapshots = newest.withColumn("rows", typed_records("player_stats")).drop("parsed")
-        run_together(
-            uploads.sparkSession,
-            partial(write_batch, _set_aside(checked.where(~is_usable)), self.quarantine_path, batch),
-            partial(self._table.merge, snapshots, batch, when=is_newer(*UPLOAD_ORDER)),
-        )
 
-    def rows(self) -> DataFrame:
-        """The stored ``player_stats`` rows, with the upload that they came from."""
-        return self._table.read().select("object_key", *UPLOAD_ORDER, F.inline("rows"))
+        def replace() -> None:
+            usable = checked.where(is_usable).select("object_key", *UPLOAD_ORDER)
+            newest = latest_per_key(usable, ["object_key"], UPLOAD_ORDER)
+            in_use = self._in_use.merge(newest, batch, when=is_newer(*UPLOAD_ORDER))
+            chosen = selective_join(checked, in_use.select("file_id"), ["file_id"], "left_semi")
+            rows = _with_origin(accepted_rows(chosen, "player_stats", "object_key"))
+            own_batch = F.concat(F.lit("desk-"), F.md5("object_key"))
+            self._warehouse.load_append(rows.withColumn(BATCH, own_batch), "player_stats")
+
+        set_aside = partial(write_batch, _set_aside(checked.where(~is_usable)), self.quarantine_path, batch)
+        run_together(uploads.sparkSession, replace, set_aside)
 
     def status(self) -> DataFrame:
-        """Per object: the upload in use, its rows and points, and how many later ones were refused."""
-        in_use = self._table.read().select(
-            "object_key",
-            F.struct(*UPLOAD_ORDER).alias("upload"),
-            F.size("rows.pts").cast("bigint").alias("row_count"),
-            F.expr("aggregate(rows.pts, 0L, (total, pts) -> total + zeroifnull(pts))").alias("total_pts"),
-        )
+        """Per object: the upload in use, its stored rows and points, and how many later ones were refused."""
+        in_use = self._in_use.read().select("object_key", "file_id", F.struct(*UPLOAD_ORDER).alias("upload"))
         refused = (
-            read_batches(self._table.spark, self.quarantine_path, _LOGGED)
-            .join(broadcast_if_small(in_use.select("object_key", "upload")), "object_key", "left")
+            read_batches(self._warehouse.spark, self.quarantine_path, _LOGGED)
+            .join(broadcast_if_small(in_use.drop("file_id")), "object_key", "left")
             .where(F.isnull("upload") | (F.struct(*UPLOAD_ORDER) > F.col("upload")))
             .groupBy("object_key")
             .agg(F.count_distinct("file_id").alias("newer_refused"))
         )
+        stored = _stored_per_file(self._warehouse, ["player_stats"]).withColumnRenamed("total", "total_pts")
         counts = ["row_count", "total_pts", "newer_refused"]
-        objects = in_use.join(refused, "object_key", "full")
-        return objects.select("object_key", "upload.file_id", *counts).fillna(0, counts)
+        objects = in_use.join(stored, "file_id", "left").join(refused, "object_key", "full")
+        return objects.select("object_key", "file_id", *counts).fillna(0, counts)

@@ -9,41 +9,40 @@ from pyspark.sql import functions as F
 from courtside.functions.text import null_tokens, truncate_content
 from courtside.operators.careers import counter_sums, team_list
 from courtside.operators.games import flatten_games
-from courtside.operators.joins import prefilter
 from courtside.operators.latest import latest_per_key
 from courtside.operators.news import project_articles
 from courtside.schemas import COUNTERS, SCORES
-from courtside.session import cached, run_together
+from courtside.session import cached, materialize, run_together
 from courtside.sources.batches import write_batch
-from courtside.sources.folders import Folder
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import KeyedTable, greater, incoming, is_newer, lesser, period_of, stored, summed
+from courtside.sources.keyed import KeyedTable, among, greater, incoming, is_newer, lesser, stored, summed
 from courtside.sources.payloads import ENTRY_ORDER, NEWS_SERVICE, SCOREBOARD_SERVICE, entries, unreadable
 
+_SIGHTINGS = "sightings"
 
-def _count_sightings(rows: DataFrame, keys: list[str], fetch: str, path: str) -> DataFrame:
-    """Log which values of ``fetch`` showed each key in ``rows``; return at least those keys with their ``count``.
 
-    A log beside the table rather than a list in the key's row, since a key may be seen any number of times.
+def _marked_as_new(rows: DataFrame, table: KeyedTable, fetch: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """``rows``, one per key and ``fetch``, with whether that pair ``is_new`` to ``table``, and the pairs to log.
+
+    A key may be seen any number of times, so its sightings are kept in a log and not in its row. Each is logged
+    once, in the same commit as the count it raises, and a batch reads only those in its own range of fetches.
     """
-    sightings = rows.select(*keys, fetch)
-    has_earlier = Folder(rows.sparkSession, path).exists()
-    sightings.write.mode("append").parquet(path)
-    logged = rows.sparkSession.read.schema(sightings.schema).parquet(path)
-    if has_earlier:
-        logged = prefilter(logged, sightings.select(*keys))
-    return logged.groupBy(*keys).agg(F.count_distinct(fetch).alias("count"))
+    rows, pair = materialize(rows), [*table.keys, fetch]
+    seen = table.log(_SIGHTINGS, rows.select(*pair).schema).withColumn("is_new", F.lit(False))
+    if table.exists():
+        seen = seen.where(among(rows.select(fetch)))
+    marked = rows.join(seen, pair, "left").fillna(True, ["is_new"])
+    return marked, {_SIGHTINGS: marked.where("is_new").select(*pair).sortWithinPartitions(fetch)}
 
 
 class CurrentGames:
-    """One row per game, as it was fetched last, in sections by the ``period`` in which it was first stored."""
+    """One row per game, as it was fetched last."""
 
     _COLUMNS = (*SCORES.names, "game_status", "fetched_at")
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        section = period_of("fetched_at", period)
-        self.table = KeyedTable(spark, f"{folder}/rows", ["game_id"], section, section_by_key=False)
+        self.table = KeyedTable(spark, f"{folder}/rows", ["game_id"])
 
     def merge_snapshots(self, snapshots: DataFrame, batch: str) -> None:
         """Merge flat game snapshots."""
@@ -68,31 +67,31 @@ class CurrentArticles:
 
     _TEXTS = ("title", "news_source", "content")
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "week"):
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        section = period_of("first_run_date", period)
-        self.table = KeyedTable(spark, f"{folder}/rows", ["url"], section, section_by_key=False)
+        self.table = KeyedTable(spark, f"{folder}/rows", ["url"])
 
     def merge_answers(self, payloads: DataFrame, batch: str) -> None:
         """Merge news answers, in any order. Unreadable ones are set aside."""
         with cached(NEWS_SERVICE.parse(use_all_cores(payloads))) as answers:
             write_batch(unreadable(answers), f"{self.folder}/quarantine/payloads", batch)
             articles = truncate_content(project_articles(entries(answers))).where(F.isnotnull("url"))
-            fetches = _count_sightings(articles, ["url"], "fetch_id", f"{self.folder}/sightings")
-            per_url = articles.groupBy("url").agg(
-                F.max(F.struct(*ENTRY_ORDER, *self._TEXTS)).alias("newest"),
-                F.min("run_date").alias("first_run_date"),
-                F.max("run_date").alias("last_run_date"),
-            )
-            combine = {
-                "first_run_date": lesser("first_run_date"),
-                "last_run_date": greater("last_run_date"),
-                "fetches": incoming("fetches"),
-            }
-            offered = per_url.join(fetches.withColumnRenamed("count", "fetches"), "url")
-            self.table.merge(
-                offered.select("url", "newest.*", *combine), batch, when=is_newer(*ENTRY_ORDER), combine=combine
-            )
+            narrow = articles.select("url", "run_date", *ENTRY_ORDER, *self._TEXTS)
+            per_fetch = latest_per_key(narrow, ["url", "fetch_id"], ["entry_no"])
+            sightings, logs = _marked_as_new(per_fetch, self.table, "fetch_id")
+        per_url = sightings.groupBy("url").agg(
+            F.max(F.struct(*ENTRY_ORDER, *self._TEXTS)).alias("newest"),
+            F.min("run_date").alias("first_run_date"),
+            F.max("run_date").alias("last_run_date"),
+            F.count_if("is_new").alias("fetches"),
+        )
+        combine = {
+            "first_run_date": lesser("first_run_date"),
+            "last_run_date": greater("last_run_date"),
+            "fetches": summed("fetches"),
+        }
+        offered = per_url.select("url", "newest.*", *combine)
+        self.table.merge(offered, batch, when=is_newer(*ENTRY_ORDER), combine=combine, logs=logs)
 
     def read(self) -> DataFrame:
         """The current articles."""
@@ -107,25 +106,25 @@ class CurrentSeasonLines:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/rows", self._KEYS, F.col("season"))
+        self.table = KeyedTable(spark, f"{folder}/rows", ["season", "season_type", "player_id"])
 
     def merge_lines(self, seasons: DataFrame, batch: str) -> None:
         """Merge fetched lines, in any order. Those without a player id are set aside."""
-        known = seasons.where(F.isnotnull("player_id"))
-        _, versions = run_together(
+        # Rows of one key and fetch are copies of each other.
+        fetched = seasons.where(F.isnotnull("player_id")).select(*self._KEYS, *self._VALUES).distinct()
+        _, (sightings, logs) = run_together(
             self.table.spark,
             lambda: write_batch(seasons.where(F.isnull("player_id")), f"{self.folder}/quarantine", batch),
-            lambda: _count_sightings(known, self._KEYS, "fetched_at", f"{self.folder}/sightings"),
+            lambda: _marked_as_new(fetched, self.table, "fetched_at"),
         )
-        per_line = known.groupBy(*self._KEYS).agg(
+        per_line = sightings.groupBy(*self._KEYS).agg(
             F.max_by(F.struct(*self._VALUES), "fetched_at").alias("newest"),
             F.min(F.struct("fetched_at", "pts")).alias("first_fetch"),
+            F.count_if("is_new").alias("versions"),
         )
-        combine = {"first_fetch": lesser("first_fetch"), "versions": incoming("versions")}
-        offered = per_line.join(versions.withColumnRenamed("count", "versions"), self._KEYS)
-        self.table.merge(
-            offered.select(*self._KEYS, "newest.*", *combine), batch, when=is_newer("fetched_at"), combine=combine
-        )
+        combine = {"first_fetch": lesser("first_fetch"), "versions": summed("versions")}
+        offered = per_line.select(*self._KEYS, "newest.*", *combine)
+        self.table.merge(offered, batch, when=is_newer("fetched_at"), combine=combine, logs=logs)
 
     def read(self) -> DataFrame:
         """The current lines, with their number of ``versions`` and the ``pts_change`` since the first."""
@@ -137,8 +136,7 @@ class StoredCareers:
     """Career totals that finished seasons are folded into, without reading the earlier ones again."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        # Players whose careers ended long ago lie in sections that no later season touches.
-        self.table = KeyedTable(spark, folder, ["player_id"], F.array_max("seasons"), section_by_key=False)
+        self.table = KeyedTable(spark, folder, ["player_id"])
 
     def fold_in(self, seasons: DataFrame, batch: str) -> None:
         """Add the rows of whole seasons. Seasons that a career already has are not added twice.

@@ -1,21 +1,25 @@
 """A Parquet table with one row per key, changed by merging."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtside.operators.joins import selective_join
+from courtside.operators.joins import broadcast_within_limit, fits_broadcast, prefilter, total_bytes
+from courtside.operators.latest import latest_per_key
 from courtside.session import materialize_measured
 from courtside.sources.files import empty_table
-from courtside.sources.folders import Versions
+from courtside.sources.folders import Folder, Versions
 
-SECTION = "_section"
 CREATED_IN = "_created_in"
 CHANGED_IN = "_changed_in"
 
+_VERSION, _LIVE = "_version", "_live"
+_MOST_RUNS = 8
+_LISTED_KEYS = 1000
+
 
 def stored(name: str) -> Column:
     """In a merge: a column of the row that the table has."""
@@ -53,46 +57,49 @@ def merge_action(batch: str) -> Column:
     return F.when(inserted, "inserted").when(changed, "updated").otherwise("kept")
 
 
-def period_of(time: str, period: str = "month") -> Column:
-    """A section per ``month``, ``week`` or ``day`` of the column ``time``. Larger tables want shorter periods."""
-    day = F.col(time).cast("date")
-    return day if period == "day" else F.trunc(day, period)
-
-
 class KeyedTable:
-    """One row per non-null key, stored in sections. A merge reads and rewrites only the sections it touches.
+    """One row per non-null key, stored as a few runs of rows sorted by key, of which the newest prevails.
 
-    ``section`` places a new row, which then stays there. It should take a bounded number of values and
-    put keys together that change together, such as those of a season or a month. If it depends on more
-    than the key, pass ``section_by_key=False``, and merges will find the sections by scanning the keys.
+    A merge looks up only the offered keys, with filters that let Parquet skip the pages of other keys, and
+    writes only their rows, as a new run. So put first among ``keys`` a column in which batches are narrow, such
+    as a season. When the runs get many, the newest ones of similar size are rewritten as one.
 
-    The rewritten sections are committed together as a new version: a failed merge leaves the table as it was.
+    Each merge is committed as one version: a failed merge leaves the table as it was.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], section: Column, section_by_key: bool = True
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.keys = list(keys)
         self.versions = Versions(spark, path)
-        self._section = F.concat_ws("", F.lit("s"), F.regexp_replace(section.cast("string"), r"[^\w-]", "_"))
-        self._section_by_key = section_by_key
 
     def exists(self) -> bool:
         """Whether anything was merged yet."""
         return self.versions.current() is not None
 
-    def read(self, sections: Collection[str] | None = None) -> DataFrame:
-        """The current rows, with the batch that created and the batch that last changed each."""
+    def _parts(self, kind: str) -> list[str]:
         current = self.versions.current()
-        if current is None:
+        return sorted(path for part, path in current.parts.items() if part.startswith(f"{kind}-")) if current else []
+
+    def _scan(self, runs: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self.versions.current().note)).parquet(*runs)
+
+    def read(self) -> DataFrame:
+        """The current rows, with the batch that created and the batch that last changed each."""
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been merged into {self.versions.folder.path} yet.")
-        schema = StructType.fromJson(current.note)
-        paths = [
-            path
-            for folder, path in current.parts.items()
-            if sections is None or folder.removeprefix("section=") in sections
-        ]
+        return _live(self._newest(self._parts("rows")))
+
+    def _newest(self, runs: Sequence[str]) -> DataFrame:
+        oldest = self._scan(runs[:1])
+        if len(runs) == 1:
+            return oldest
+        later = self._scan(runs[1:])
+        unchanged = oldest.join(later.select(*self.keys), self.keys, "left_anti").select(*oldest.columns)
+        return unchanged.union(later if len(runs) == 2 else latest_per_key(later, self.keys, [_VERSION]))
+
+    def log(self, name: str, schema: StructType) -> DataFrame:
+        """All rows that committed merges have added to the log ``name``."""
+        paths = self._parts(name)
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def merge(
@@ -104,8 +111,9 @@ class KeyedTable:
         update: Mapping[str, Column] | None = None,
         combine: Mapping[str, Column] | None = None,
         keep: Column | bool = True,
-    ) -> None:
-        """Merge in ``rows``, which have each key at most once, under the name ``batch``.
+        logs: Mapping[str, DataFrame] | None = None,
+    ) -> DataFrame:
+        """Merge in ``rows``, which have each key at most once, under the name ``batch``; return their keys' new rows.
 
         New keys are inserted. The other arguments say what becomes of a key that is stored already, in
         expressions over :func:`stored` and :func:`incoming`:
@@ -114,45 +122,81 @@ class KeyedTable:
         - ``update``: columns that then take these values instead of the offered ones;
         - ``combine``: columns that take these values whichever row prevails.
 
-        Merged rows for which ``keep`` is not true leave the table.
+        Merged rows for which ``keep`` is not true leave the table. The rows of ``logs`` are added to the logs of
+        those names in the same commit.
         """
-        merged = rows.withColumns({SECTION: self._section, CREATED_IN: F.lit(batch), CHANGED_IN: F.lit(batch)})
-        touched: set[str] = set()
+        merged = rows.withColumns({CREATED_IN: F.lit(batch), CHANGED_IN: F.lit(batch)})
         if self.exists():
-            offered, measured = materialize_measured(merged, sections=F.collect_set(SECTION))
-            if not measured["sections"]:
-                return
-            touched = set(measured["sections"]) | self._sections_holding(offered)
+            offered, measured = materialize_measured(
+                merged, rows=F.count("*"), size=total_bytes(merged.select(*self.keys))
+            )
+            if not measured["rows"]:
+                return offered
+            self._compact()
             row = _resolved(F.lit(when), update or {}, combine or {})
-            merged = self._paired(self.read(touched), offered).select(row.alias("row")).select("row.*")
+            merged = self._paired(self._look_up(offered, **measured), offered).select(row.alias("row")).select("row.*")
 
         version = self.versions.begin()
-        sectioned = merged.where(F.lit(keep)).withColumn("section", F.col(SECTION)).hint("rebalance", "section")
-        sectioned.write.partitionBy("section").parquet(self.versions.path(version))
-        replaced = {f"section={section}" for section in touched}
-        self.versions.commit(version, merged.schema.toNullable().jsonValue(), replaced)
-
-    def _sections_holding(self, offered: DataFrame) -> set[str]:
-        if self._section_by_key:
-            return set()
-        matched = selective_join(self.read(), offered.select(*self.keys), self.keys, "left_semi")
-        return {section for (section,) in matched.select(SECTION).distinct().collect()}
+        run = merged.withColumns({_VERSION: F.lit(version), _LIVE: F.lit(keep).eqNullSafe(True)})
+        for name, part in {"rows": run.sortWithinPartitions(*self.keys), **(logs or {})}.items():
+            part.write.parquet(self.versions.path(f"{version}/{name}-{version}"))
+        self.versions.commit(version, run.schema.toNullable().jsonValue())
+        return _live(self._scan(self._parts("rows")[-1:]))
+
+    def _look_up(self, offered: DataFrame, rows: int, size: int) -> DataFrame:
+        """The stored rows of the ``offered`` keys, which are ``rows`` in number and take ``size`` bytes."""
+        wanted = offered.select(*self.keys)
+        nearby = self._scan(self._parts("rows")).where(among(wanted, listed=rows <= _LISTED_KEYS))
+        if not fits_broadcast(self.spark, size):
+            nearby = prefilter(nearby, wanted)
+        versions = nearby.join(broadcast_within_limit(wanted, size), self.keys, "left_semi")
+        return _live(latest_per_key(versions, self.keys, [_VERSION])).select(*offered.columns)
 
     def _paired(self, current: DataFrame, offered: DataFrame) -> DataFrame:
         row = F.struct(*current.columns)
         stored_rows = current.select(*self.keys, row.alias("stored"))
-        return stored_rows.join(offered.select(*self.keys, row.alias("incoming")), self.keys, "full")
+        return offered.select(*self.keys, row.alias("incoming")).join(stored_rows, self.keys, "left")
+
+    def _compact(self) -> None:
+        runs = self._parts("rows")
+        if len(runs) < _MOST_RUNS:
+            return
+        sizes, first = [Folder(self.spark, run).size() for run in runs], len(runs) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows, version = self._newest(runs[first:]), self.versions.begin()
+        # A removed key must be remembered for as long as an older run may have it.
+        rows = rows if first else rows.where(_LIVE)
+        path = self.versions.path(f"{version}/rows-{version}")
+        rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(path)
+        self.versions.commit(version, self.versions.current().note, [run.rpartition("/")[2] for run in runs[first:]])
+
+
+def among(values: DataFrame, listed: bool = False) -> Column:
+    """A filter that Parquet can apply and that all rows of ``values`` pass: each column's range, or its values."""
+    summaries = (F.collect_set(name) if listed else F.array(F.min(name), F.max(name)) for name in values.columns)
+    found = values.agg(*(summary.cast("array<string>") for summary in summaries)).first()
+    tests = []
+    for (name, data_type), texts in zip(values.dtypes, found):
+        # As hexadecimal literals, keys need no quoting and are safe from Spark's ${...} substitution.
+        typed = ["NULL" if text is None else f"string(X'{text.encode().hex()}')::{data_type}" for text in texts]
+        within = f"`{name}` >= {typed[0]} AND `{name}` <= {typed[-1]}"
+        tests.append(f"`{name}` IN ({', '.join(typed)})" if listed else within)
+    return F.expr(" AND ".join(tests))
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(_LIVE).drop(_VERSION, _LIVE)
 
 
 def _resolved(when: Column, update: Mapping[str, Column], combine: Mapping[str, Column]) -> Column:
-    """The row that results from a stored and an offered one, either of which may be missing."""
+    """The row that results from an offered one and the stored one, if there is any."""
 
     def changed(side: str, values: Mapping[str, Column]) -> Column:
         return reduce(lambda row, item: row.withField(*item), values.items(), F.col(side))
 
-    stays_put = {name: stored(name) for name in (SECTION, CREATED_IN)}
     return (
-        F.when(F.isnull("stored") | F.isnull("incoming"), F.coalesce("stored", "incoming"))
-        .when(when, changed("incoming", {**update, **combine, **stays_put}))
+        F.when(F.isnull("stored"), F.col("incoming"))
+        .when(when, changed("incoming", {**update, **combine, CREATED_IN: stored(CREATED_IN)}))
         .otherwise(changed("stored", combine))
     )

@@ -1,6 +1,8 @@
 """The landing area: the file format of each feed, and publishing and listing single files."""
 
 import uuid
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from courtside.schemas import STATS_TABLES
+from courtside.session import materialize_measured
 from courtside.sources import files
 from courtside.sources.folders import arrow_location
 
@@ -22,7 +25,13 @@ _FORMATS = {
 # Stats files name their fields in upper case, and these two differently from the tables.
 _STATS_FIELDS = {"mins": "MIN", "season_rank": "RANK"}
 
-_BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]*\.(crc|partial|courtside))\z|(\A|/)_temporary/"
+DRAFTS = r"(\A|/)\.[0-9a-f]{32}\.partial\z"
+"""The paths of the files that :func:`publish_files` is still writing."""
+
+BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]*\.(crc|partial|courtside))\z|(\A|/)_temporary/"
+"""Those, and the markers, checksums and unfinished output that Spark's writers leave."""
+
+_FILES_AT_ONCE = 64
 
 
 def field_name(feed: str, column: str) -> str:
@@ -69,34 +78,52 @@ def publish_files(objects: DataFrame, landing: str) -> None:
     objects.select("object_key", "body").mapInArrow(write, "object_key string").count()
 
 
-def list_landing_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The ``path``, ``size_bytes`` and ``modified_at`` (UTC) of every file under ``landing``.
+def _spread(paths: DataFrame) -> DataFrame:
+    """``paths`` over a stated number of tasks, since adaptive execution can't see the work behind each."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+
 
-    Empty files are listed, which Spark's own file sources skip. The top folders are shared out to tasks.
+def list_landing_files(spark: SparkSession, landing: str, hidden: str = BOOKKEEPING) -> DataFrame:
+    """The ``path``, ``size_bytes`` and ``modified_at`` (UTC) of each file under ``landing`` that isn't ``hidden``.
+
+    Empty files are listed, which Spark's own file sources skip. The tree is listed level by level, with each
+    level's folders shared out to tasks, so a task never holds more than the entries of one folder.
     """
     location = arrow_location(spark, landing)
     entry = pa.struct(
         {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
     )
 
-    def opened(listing: DataFrame, recursive: bool) -> DataFrame:
-        """``listing`` with each folder replaced by what it holds."""
-
-        def expand(batches):
-            store, root = fs.FileSystem.from_uri(location)
-            for item in (item for batch in batches for item in batch.to_pylist()):
-                found = [tuple(item.values())]
-                if item["is_folder"]:
-                    selector = fs.FileSelector(f"{root}/{item['path']}", allow_not_found=True, recursive=recursive)
-                    found = [
-                        (it.path.removeprefix(f"{root}/"), not it.is_file, it.size, it.mtime)
-                        for it in store.get_file_info(selector)
-                    ]
+    def expand(batches):
+        store, root = fs.FileSystem.from_uri(location)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            for part in batched(store.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)), 10_000):
+                found = [(it.path.removeprefix(f"{root}/"), not it.is_file, it.size, it.mtime) for it in part]
                 yield pa.RecordBatch.from_struct_array(pa.array(found, entry))
 
-        return listing.mapInArrow(expand, listing.schema.toNullable())
+    levels, folders, remaining = [], spark.sql("SELECT '' AS path"), 1
+    while remaining:
+        found = folders.mapInArrow(expand, "path string, is_folder boolean, size_bytes long, modified_at timestamp_ntz")
+        level, measured = materialize_measured(found, folders=F.count_if("is_folder"))
+        folders, remaining = _spread(level.where("is_folder").select("path")), measured["folders"]
+        levels.append(level)
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder") & ~F.col("path").rlike(hidden)).drop("is_folder")
+
+
+def with_contents(listing: DataFrame, landing: str) -> DataFrame:
+    """Add the bytes of each file, by its ``path`` under ``landing``, as ``content``."""
+    location = arrow_location(listing.sparkSession, landing)
+
+    def read(batches):
+        store, root = fs.FileSystem.from_uri(location)
+
+        def content(path: str) -> bytes:
+            with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                return stream.read()
+
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                part = batch.slice(start, _FILES_AT_ONCE)
+                yield part.append_column("content", pa.array(map(content, part["path"].to_pylist()), pa.binary()))
 
-    start = spark.sql("SELECT '' path, true is_folder, 0L size_bytes, NULL::timestamp_ntz modified_at")
-    top = opened(start, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
-    everything = opened(top, recursive=True)
-    return everything.where(~F.col("is_folder") & ~F.col("path").rlike(_BOOKKEEPING)).drop("is_folder")
+    return _spread(listing).mapInArrow(read, f"{listing.schema.toNullable().toDDL()}, content binary")

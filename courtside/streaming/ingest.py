@@ -18,7 +18,8 @@ from courtside.streaming.runner import drain, fetch_log
 def incremental_ingest(landing: str, feed: str, warehouse: Warehouse, checkpoint: str) -> None:
     """Append the files that landed under ``<landing>/<feed>``, at any depth, once each.
 
-    Files are remembered by path, so every delivery needs a name or a folder of its own.
+    Files are remembered by path, so every delivery needs a name or a folder of its own. For files that are
+    overwritten under fixed names, see :func:`courtside.plans.changed_files.load_changed_files`.
     """
     warehouse.create_raw_tables([feed])
     reader = warehouse.spark.readStream.option("recursiveFileLookup", "true")

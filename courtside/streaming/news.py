@@ -13,7 +13,7 @@ from courtside.session import cached, materialize
 from courtside.settings import NEWS_KEYWORD, NEWS_LANGUAGE
 from courtside.sources.batches import write_batch
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import KeyedTable, period_of
+from courtside.sources.keyed import KeyedTable
 from courtside.sources.payloads import NEWS_SERVICE, entries, unreadable
 from courtside.streaming.runner import SeenOnce, drain
 
@@ -51,9 +51,7 @@ def window_counts(
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .select("window_start", "news_source", "window_end", "articles", "top_popularity")
     )
-    table = KeyedTable(
-        archive.sparkSession, f"{folder}/windows", ["window_start", "news_source"], period_of("window_start")
-    )
+    table = KeyedTable(archive.sparkSession, f"{folder}/windows", ["window_start", "news_source"])
     drain(counts, f"{folder}/checkpoint", table.merge, output_mode="update")
     return table.read().select(*counts.columns)
 
@@ -64,7 +62,7 @@ def leader_alerts(archive: DataFrame, watch_list: DataFrame, folder: str) -> Dat
     ``watch_list`` has ``player_id``, ``player`` and ``position``. A story is a url, and alerts once per player.
     """
     watched = materialize(watch_list.withColumn("phrase", as_phrase(F.col("player"))))
-    alerts = SeenOnce(archive.sparkSession, f"{folder}/alerts", ["url", "player_id"])
+    alerts = SeenOnce(archive.sparkSession, f"{folder}/alerts", ["url", "player_id"], F.hash("url"))
 
     def alert(rows: DataFrame, batch: str) -> None:
         named = find_phrases(rows, ["article_id"], watched, NAME_WORDS).join(watched, "phrase")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.operators.games import FINAL, flatten_games
 from courtside.session import materialize, run_together
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import CHANGED_IN, KeyedTable, greater, lesser, period_of, stored, summed
+from courtside.sources.keyed import CHANGED_IN, KeyedTable, greater, lesser, stored, summed
 from courtside.sources.payloads import ENTRY_ORDER, SCOREBOARD_SERVICE, entries
 from courtside.streaming.runner import drain, fetch_log
 
@@ -28,16 +28,15 @@ def summarise_polls(answers: DataFrame) -> DataFrame:
     )
 
 
-def live_scoreboard(payloads: DataFrame, folder: str, period: str = "month") -> DataFrame:
+def live_scoreboard(payloads: DataFrame, folder: str) -> DataFrame:
     """Merge streamed scoreboard answers into the board stored in ``folder``, and return the board.
 
     Polls may come in any order and any number of times: every figure is a maximum, a minimum or a count
-    of fetches not seen before. A batch rewrites only the sections, one per ``period``, that hold its games.
+    of fetches not seen before. A batch looks up and writes only its own games.
     """
     spark = payloads.sparkSession
     fetches = fetch_log(spark, f"{folder}/fetch_log")
-    section = period_of("latest.fetched_at", period)
-    board = KeyedTable(spark, f"{folder}/board", ["game_id"], section, section_by_key=False)
+    board = KeyedTable(spark, f"{folder}/board", ["game_id"])
     combined = {
         **{name: greater(name) for name in ("latest", "home_best_lead", "away_best_lead")},
         "first_final_at": lesser("first_final_at"),

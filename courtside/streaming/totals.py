@@ -17,11 +17,9 @@ from courtside.operators.ranking import top_k
 from courtside.operators.seasons import filter_history, leader_order
 from courtside.settings import DEFAULT_SCOPE, Scope
 from courtside.sources.folders import Versions
-from courtside.sources.keyed import CHANGED_IN, KeyedTable, is_newer, period_of, stored, summed
+from courtside.sources.keyed import CHANGED_IN, KeyedTable, is_newer, stored, summed
 from courtside.streaming.runner import drain
 
-_CAREER_SECTIONS = 8
-
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -40,9 +38,9 @@ class RunningTotals:
         newest = latest_per_key(rows, self.latest.keys).withColumn("replaced", F.when(F.lit(False), fields))
         # A row keeps the one that it replaced, so the batch's effect can be read off the table, on a replay too.
         old_row = F.struct(*(stored(name).alias(name) for name in rows.columns))
-        self.latest.merge(newest, batch, when=is_newer("fetched_at"), update={"replaced": old_row})
+        merged = self.latest.merge(newest, batch, when=is_newer("fetched_at"), update={"replaced": old_row})
 
-        changed = self.latest.read().where(F.col(CHANGED_IN) == batch)
+        changed = merged.where(F.col(CHANGED_IN) == batch)
         signed = changed.select(F.stack(F.lit(2), F.lit(1), fields, F.lit(-1), "replaced").alias("sign", "row"))
         parts = self.contributions(signed.where(F.isnotnull("row")).select("sign", "row.*"))
         amounts = [name for name in parts.columns if name not in (*self.totals.keys, "sign")]
@@ -71,15 +69,12 @@ def _game_contributions(games: DataFrame) -> DataFrame:
     )
 
 
-def live_standings(snapshots: DataFrame, folder: str, period: str = "month") -> DataFrame:
-    """Apply streamed game snapshots to the standings stored in ``folder``, and return the standings.
-
-    The games behind them are kept in one section per ``period``.
-    """
+def live_standings(snapshots: DataFrame, folder: str) -> DataFrame:
+    """Apply streamed game snapshots to the standings stored in ``folder``, and return the standings."""
     spark = snapshots.sparkSession
     running = RunningTotals(
-        latest=KeyedTable(spark, f"{folder}/games", ["game_id"], period_of("game_date", period), section_by_key=False),
-        totals=KeyedTable(spark, f"{folder}/standings", ["season", "team"], F.col("season")),
+        latest=KeyedTable(spark, f"{folder}/games", ["game_id"]),
+        totals=KeyedTable(spark, f"{folder}/standings", ["season", "team"]),
         contributions=_game_contributions,
     )
     games = snapshots.where(F.isnotnull("game_id")).select("game_id", *RESULT_COLUMNS, "fetched_at")
@@ -104,8 +99,8 @@ def live_career_leaders(seasons: DataFrame, folder: str, scope: Scope = DEFAULT_
     """
     spark = seasons.sparkSession
     running = RunningTotals(
-        latest=KeyedTable(spark, f"{folder}/lines", ["player_id", "season"], F.col("season")),
-        totals=KeyedTable(spark, f"{folder}/careers", ["player_id"], F.pmod(F.hash("player_id"), _CAREER_SECTIONS)),
+        latest=KeyedTable(spark, f"{folder}/lines", ["season", "player_id"]),
+        totals=KeyedTable(spark, f"{folder}/careers", ["player_id"]),
         contributions=_line_contributions,
     )
     published = Versions(spark, f"{folder}/published")

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtside.operators.games import flatten_games
@@ -16,7 +17,7 @@ from courtside.plans.uploads import publish_newest_uploads
 from courtside.schemas import NEWS, PLAYER_STATS, SCORES, TOP_100
 from courtside.sources import files
 from courtside.sources.inputs import read_input
-from courtside.sources.landing import list_landing_files, publish_files, read_landed
+from courtside.sources.landing import DRAFTS, list_landing_files, publish_files, read_landed
 from courtside.sources.payloads import scan_news_articles, scan_scoreboard
 from tests.compare import assert_rows
 from tests.rows import csv_body, csv_line, game, line, table, upload
@@ -126,6 +127,14 @@ def test_the_listing_leaves_out_bookkeeping_files(spark, tmp_path):
     assert [row.path[:22] for row in list_landing_files(spark, str(tmp_path)).collect()] == ["stats/today/part-00000"]
 
 
+def test_every_published_key_is_listed_at_any_depth(spark, tmp_path):
+    keys = ["_temporary/x.csv", "a/_SUCCESS", "a/.b.crc", *(f"scores/desks/{n}/today.json" for n in range(20))]
+    publish_files(spark.createDataFrame([(key, "") for key in keys], ["object_key", "body"]), str(tmp_path))
+    listing = list_landing_files(spark, str(tmp_path), hidden=DRAFTS).select("path", F.spark_partition_id()).collect()
+    assert sorted(path for path, _ in listing) == sorted(keys)
+    assert len({task for path, task in listing if path.startswith("scores/")}) > 1
+
+
 def test_the_export_is_in_order_across_its_files(spark, data_dirs, tmp_path, as_if_large):
     seasons = read_input(spark, data_dirs["awkward"], "player_seasons")
     export_season_ratios(seasons.limit(5), str(tmp_path))

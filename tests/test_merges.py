@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from courtside.analytics.news import distinct_stories, store_url_sketches
 from courtside.plans import sql
+from courtside.plans.changed_files import load_changed_files, run_report
+from courtside.plans.models import build_models
 from courtside.plans.uploads import DeskSnapshots, combine_stats_uploads, load_uploads, update_load_history
 from courtside.plans.upserts import CurrentArticles, CurrentGames, CurrentSeasonLines, StoredCareers
+from courtside.sources.folders import Versions
 from courtside.sources.keyed import KeyedTable, incoming, is_newer, merge_action, stored
+from courtside.sources.uploads import check_uploads
+from courtside.sources.warehouse import Warehouse
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import answer, csv_body, csv_line, game, june, line, news, scoreboard, snapshot, table, upload
@@ -30,7 +35,7 @@ def overlapping_batches(spark, name: str):
 
 @pytest.fixture
 def shelves(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), ["id"], F.col("shelf"), section_by_key=False)
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
     keyed.merge(rows_of(spark, (1, "a", 1), (2, "a", 5), (3, "b/c", 1), (4, None, 1)), "start")
     return keyed
 
@@ -44,14 +49,32 @@ def test_a_merge_inserts_updates_and_keeps(spark, shelves):
     )
 
 
-def test_a_merge_rewrites_only_the_sections_that_it_touches(spark, shelves):
-    before = shelves.read()
-    shelves.merge(rows_of(spark, (3, "b/c", 2)), "next")
-    assert len(set(before.inputFiles()) - set(shelves.read().inputFiles())) == 1
-    assert before.where("id = 3").first().version == 1
+def bytes_read(spark) -> int:
+    return sum(it.getBytesRead() for it in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
-def test_a_section_can_lose_its_last_row(spark, shelves):
+def test_a_small_merge_reads_and_writes_little_of_a_large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    keyed.merge(spark.range(1_000_000).withColumn("text", F.md5(F.col("id").cast("string"))), "start")
+    files, size, read_before = set(keyed.read().inputFiles()), keyed.versions.folder.size(), bytes_read(spark)
+    keyed.merge(spark.range(50).union(spark.range(999_975, 1_000_025)).withColumn("text", F.lit("new")), "next")
+    assert bytes_read(spark) - read_before < size / 5
+    assert spark.read.parquet(*set(keyed.read().inputFiles()) - files).count() == 100
+    assert keyed.read().agg(F.count("*"), F.count_if(F.col("text") == "new")).first() == (1_000_025, 100)
+
+
+def test_runs_are_compacted_without_bringing_back_a_removed_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("courtside.sources.keyed._MOST_RUNS", 3)
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    keyed.merge(spark.range(50_000).selectExpr("int(id)", "'a' AS shelf", "1 AS version"), "start")
+    oldest = set(keyed.read().inputFiles())
+    for version in range(4):
+        keyed.merge(rows_of(spark, (version, "b", version)), str(version), keep=F.col("version") > 0)
+    assert len(keyed.versions.current().parts) == 3 and oldest < set(keyed.read().inputFiles())
+    assert_rows(keyed.read().where("id < 5").select("id", "shelf"), [(1, "b"), (2, "b"), (3, "b"), (4, "a")])
+
+
+def test_a_merge_can_remove_a_row(spark, shelves):
     total = {"version": stored("version") + incoming("version")}
     shelves.merge(rows_of(spark, (3, "b/c", -1)), "next", update=total, keep=F.col("version") > 0)
     assert sorted(row.id for row in shelves.read().collect()) == [1, 2, 4]
@@ -93,22 +116,24 @@ def test_season_lines_merge_alike_in_any_split(spark, data_dirs, tmp_path, as_if
     assert spark.read.parquet(f"{tmp_path}/quarantine").select("player_id").distinct().collect() == [(None,)]
 
 
-def test_desk_snapshots_end_alike_in_any_split(spark, data_dirs, tmp_path):
-    snapshots = DeskSnapshots(spark, str(tmp_path))
+def test_desk_snapshots_end_alike_in_any_split(spark, data_dirs, warehouse):
+    snapshots = DeskSnapshots(warehouse)
     for uploads, batch in overlapping_batches(spark, "landed_files"):
         snapshots.apply(uploads, batch)
     assert_matches_sql(snapshots.status(), sql.STATS_SNAPSHOT_REPLACE, data_dirs["awkward"])
 
 
-def test_a_refused_upload_leaves_a_desks_snapshot_and_a_usable_one_replaces_only_its_own(spark, tmp_path):
-    snapshots = DeskSnapshots(spark, str(tmp_path), sections=1)
+def test_a_refused_upload_leaves_a_desks_snapshot_and_a_usable_one_replaces_only_its_own(spark, warehouse):
+    snapshots = DeskSnapshots(warehouse)
     first = [upload(n, "player_stats", csv_body(csv_line(pts=n)), desk) for n, desk in enumerate("abc")]
     # The upload of desk "a" is deliberately faulty, made up for the test.
     changes = [(3, "a", "x"), (4, "b", 9)]
     later = [upload(n, "player_stats", csv_body(csv_line(pts=pts)), desk, day=2) for n, desk, pts in changes]
     for batch, uploads in (("first", first), ("later", later)):
         snapshots.apply(table(spark, "landed_files", uploads), batch)
-    assert_rows(snapshots.rows().select("file_id", "pts"), [(0, 0), (4, 9), (2, 2)])
+    assert_rows(warehouse.scan_table("player_stats").select("_source_id", "pts"), [(0, 0), (4, 9), (2, 2)])
+    build_models(warehouse, ["player_stats"])
+    assert warehouse.scan_table("transformed_player_stats").first().pts == 11
 
 
 def test_the_load_history_ends_alike_in_any_split(spark, data_dirs, tmp_path):
@@ -152,3 +177,51 @@ def test_combining_by_header_leaves_out_bad_lines_alone(spark, tmp_path):
     uploads = table(spark, "landed_files", [upload(1, "player_stats", "pts,Min\r\n5,3\r\nx,3\r\n7\r\n")])
     assert combine_stats_uploads(uploads, str(tmp_path)).select("pts", "mins", "gp").collect() == [(5, 3, None)]
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [(1, "bad_number", "x,3"), (1, "wrong_width", "7")])
+
+
+def test_a_failed_merge_leaves_no_sighting_behind(spark, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("power cut")
+
+    def merge(day: int) -> tuple:
+        articles = CurrentArticles(spark, str(tmp_path))
+        articles.merge_answers(table(spark, "news_payloads", [news(day, {"url": "u"}, day=day)]), str(day))
+        return articles.read().select("fetches", F.day("last_run_date")).first()
+
+    merge(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Versions, "commit", fail)
+        merge(2)
+    assert [merge(1), merge(2)] == [(1, 1), (2, 2)]
+
+
+def test_a_late_payload_adds_to_its_days_sketch(spark, tmp_path):
+    for fetch_id, urls in ((1, "abc"), (2, "cd"), (2, "cd")):
+        payloads = table(spark, "news_payloads", [news(fetch_id, *({"url": url} for url in urls))])
+        sketches = store_url_sketches(payloads, str(tmp_path), str(fetch_id))
+    assert distinct_stories(sketches).select("entries", "urls_day").collect() == [(5, 4)]
+
+
+def test_broken_json_cannot_borrow_from_its_next_line(spark):
+    # Deliberately corrupted for the test.
+    bodies = ['[{"game_id":"1"}],"x":1', '{"game_id":"1"},{"game_id":"2"\n"home_score":3}']
+    uploads = table(spark, "landed_files", [upload(n, "scores", body) for n, body in enumerate(bodies)])
+    assert [row.status for row in check_uploads(uploads).collect()] == ["invalid_json"] * 2
+
+
+def test_a_changed_file_loads_once_even_if_its_run_stopped_and_it_was_overwritten(warehouse, tmp_path, monkeypatch):
+    def run(points: int) -> None:
+        (tmp_path / "player_stats.csv").write_text(csv_body(csv_line(pts=points)))
+        load_changed_files(str(tmp_path), warehouse)
+
+    def load_and_fail(*arguments):
+        Warehouse.load_append(warehouse, *arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(warehouse, "load_append", load_and_fail)
+        run(1)
+    run(2)
+    run(2)
+    report = run_report(warehouse).select("run_no", "action", "total")
+    assert_rows(report, [(1, "loaded", 1), (2, "loaded", 3), (3, "skipped", 3)])
