@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from courtside.session import materialize, materialize_measured
 
-# The number of tasks grows with the square root of the number of points, from one task for this many.
-_POINTS_FOR_ONE_TASK = 5_000
+POINTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -26,6 +25,11 @@ class Clusters:
         return self.model.transform(points) if self.model else points.withColumn("cluster", F.lit(0))
 
 
+def lay_out(points: DataFrame, key: str, count: int) -> DataFrame:
+    """The ``count`` points in partitions of about :data:`POINTS_PER_TASK`, placed and ordered by ``key`` alone."""
+    return materialize(points.repartition(math.ceil(count / POINTS_PER_TASK), key).sortWithinPartitions(key))
+
+
 def fit_clusters(points: DataFrame, key: str, k: int, seed: int = 0) -> Clusters:
     """Fit ``k`` centres to the ``features`` of points with a unique ``key``, or one per point if there are fewer.
 
@@ -38,8 +42,6 @@ def fit_clusters(points: DataFrame, key: str, k: int, seed: int = 0) -> Clusters
     if measured["rows"] <= 1:
         return Clusters(np.array([point.features.toArray() for point in distinct.collect()]), None)
 
-    tasks = math.ceil(math.sqrt(measured["rows"] / _POINTS_FOR_ONE_TASK))
     kmeans = KMeans(seed=seed, initSteps=5, maxIter=30, tol=0.01, weightCol="weight", predictionCol="cluster")
-    laid_out = materialize(distinct.repartition(tasks, key).sortWithinPartitions(key))
-    model = kmeans.setK(min(k, measured["rows"])).fit(laid_out)
+    model = kmeans.setK(min(k, measured["rows"])).fit(lay_out(distinct, key, measured["rows"]))
     return Clusters(np.array(model.clusterCenters()), model)

@@ -1,7 +1,7 @@
 """Forecasts of a player's scoring, of a home win and of an article's readership.
 
-Each is a regularised linear model that MLlib fits on the past alone. Where the past is too thin to learn
-from, a plain default takes its place, so that every row gets a forecast.
+Each is a regularised linear model that MLlib fits on the past alone. Only where the past has no example, or
+games with just one kind of outcome, does a plain default take its place, so that every row gets a forecast.
 """
 
 from datetime import date
@@ -23,8 +23,6 @@ from courtside.schemas import SIDES
 from courtside.session import materialize, materialize_measured
 from courtside.settings import LAST_YEAR
 
-_FEWEST_EXAMPLES = 20
-
 # A mean over few games is shrunk as if this many average games had been played as well.
 _PRIOR_GAMES = 10
 
@@ -54,7 +52,7 @@ def next_season_ppg(seasons: DataFrame, last_year: int = LAST_YEAR) -> DataFrame
     lines, measured = materialize_measured(lines, examples=F.count_if(is_example))
     lines = lines.withColumn("features", array_to_vector(F.col("features")))
     players = lines.where(F.col("season") == season_name(last_year))
-    if measured["examples"] < _FEWEST_EXAMPLES:
+    if not measured["examples"]:
         forecast = players.withColumn("prediction", F.col("last_ppg"))
     else:
         regression = LinearRegression(labelCol="actual_ppg", regParam=0.001, solver="normal")
@@ -91,7 +89,7 @@ def home_win_chances(snapshots: DataFrame, first_day: date) -> DataFrame:
     )
     edge = array_to_vector(F.zip_with("home_form", "away_form", lambda home, away: home - away))
     games = games.withColumns({"features": edge, "label": F.col("home_won").cast("double")})
-    if measured["examples"] < _FEWEST_EXAMPLES or measured["wins"] in (0, measured["examples"]):
+    if measured["wins"] in (0, measured["examples"]):
         chance = F.lit((measured["wins"] + 1) / (measured["examples"] + 2))
     else:
         games = LogisticRegression(regParam=0.01, tol=1e-4).fit(games.where(is_example)).transform(games)
@@ -121,7 +119,7 @@ def article_popularity(archive: DataFrame, first_day: date, hashed_features: int
     )
 
     fresh = articles.where("fresh")
-    if measured["examples"] < _FEWEST_EXAMPLES:
+    if not measured["examples"]:
         forecast = fresh.withColumn("prediction", F.lit(measured["mean"]))
     else:
         regression = LinearRegression(regParam=0.06, elasticNetParam=0.3, solver="l-bfgs", maxIter=20)

@@ -1,62 +1,46 @@
 """Discovering the subjects of the news."""
 
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.learning.clustering import fit_clusters
+from courtside.operators.joins import join_back
 from courtside.operators.news import TEXT_FIELDS
-from courtside.session import materialize, materialize_measured
+from courtside.operators.ranking import top_k_per_group
+from courtside.session import materialize, materialize_measured, run_together
 
-_LANGUAGES = ("english", "spanish", "german", "french")
+_STOP_WORD_LANGUAGES = ("english", "spanish", "german", "french")
 
-# A subject term occurs in a share of the articles within these bounds, and often enough in lower case.
-_RAREST, _COMMONEST = 0.002, 0.4
+# A subject term occurs in at most this share of its language's articles, and often enough in lower case.
+_COMMONEST = 0.4
 _LOWER_CASE_SHARE = 0.1
 
 _SAME_SUBJECT_COSINE = 0.5
 _LABEL_TERMS = 4
 
 
-class Term(NamedTuple):
-    """A word, with the number of articles and of headlines that use it."""
-
-    word: str
-    articles: int
-    headlines: int
-
-
-def tag_topics(archive: DataFrame, most_topics: int = 16, vocabulary: int = 5000) -> DataFrame:
+def tag_topics(archive: DataFrame, most_topics: int = 16, hashed_features: int = 2**14) -> DataFrame:
     """Tag every article with a ``topic``, numbered from the largest, and a ``label`` of its headline words.
 
-    Articles are clustered by their TF-IDF vectors into ``most_topics`` groups, and groups that turn out to
-    be alike are joined, so the data decides the number of topics. An article without any subject term,
-    such as a withdrawn one, gets nulls.
+    The articles of each language are clustered by their hashed TF-IDF vectors into ``most_topics`` groups, and
+    groups that turn out to be alike are joined, so the data decides the number of topics. Any word that two
+    articles share can name a subject. An article without such a word, such as a withdrawn one, gets nulls.
     """
-    whole_text = F.concat_ws(" ", *TEXT_FIELDS)
-    articles, measured = materialize_measured(
-        archive.select("article_id", _spellings(whole_text).alias("text"), _spellings("title").alias("title")),
-        total=F.count("*"),
-    )
-    terms = _subject_terms(articles, measured["total"], vocabulary)
-    if not terms:
-        return articles.selectExpr("article_id", "int(NULL) AS topic", "string(NULL) AS label")
-
-    vectors = materialize(_tf_idf(articles, terms, measured["total"]))
-    clusters = fit_clusters(vectors.where("has_terms"), "article_id", most_topics)
-    cluster = F.col("cluster")
-    tagged, measured = materialize_measured(
-        clusters.assign(vectors).select("article_id", F.when(F.col("has_terms"), cluster).alias("cluster")),
-        sizes=F.array(*(F.count_if(cluster == number) for number in range(len(clusters.centres)))),
-    )
-    subjects = _subjects(clusters.centres, np.array(measured["sizes"]), terms)
-    topic, label = (F.get(F.lit(list(values)), cluster) for values in zip(*subjects))
-    return tagged.select("article_id", topic.alias("topic"), label.alias("label"))
+    terms, measured = materialize_measured(_subject_terms(archive), languages=F.collect_set("language"))
+    if not measured["languages"]:
+        return archive.selectExpr("article_id", "int(NULL) AS topic", "string(NULL) AS label")
+
+    by_language = (terms.where(F.col("language") == language) for language in measured["languages"])
+    fits = (partial(_with_subject, articles, most_topics, hashed_features) for articles in by_language)
+    grouped = materialize(reduce(DataFrame.union, run_together(archive.sparkSession, *fits)))
+    # At most ``most_topics`` rows for each two-letter language code.
+    tagged = grouped.join(F.broadcast(_numbered_and_labelled(grouped)), ["language", "subject"])
+    return archive.select("article_id").join(tagged.select("article_id", "topic", "label"), "article_id", "left")
 
 
 def _spellings(text: Column | str) -> Column:
@@ -64,57 +48,64 @@ def _spellings(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
 
 
-def _subject_terms(articles: DataFrame, total: int, size: int) -> list[Term]:
-    """The ``size`` commonest words that can tell subjects apart.
+def _subject_terms(archive: DataFrame) -> DataFrame:
+    """Each article's ``language`` and the ``terms`` that can tell subjects apart, with their ``weight`` in a label.
 
     Words that are nearly always capitalised are left out, so that topics don't form around players or clubs.
     """
-
-    def uses(field: str, name: str) -> DataFrame:
-        return articles.select(F.explode(field).alias("spelling")).groupBy("spelling").agg(F.count("*").alias(name))
-
-    lowered = F.lower("spelling")
-    words = (
-        uses("text", "articles")
-        .unionByName(uses("title", "headlines"), allowMissingColumns=True)
-        .groupBy(lowered.alias("word"))
-        .agg(
-            F.sum("articles").alias("articles"),
-            F.zeroifnull(F.sum("headlines")).alias("headlines"),
-            F.sum(F.when(lowered == F.col("spelling"), F.col("articles"))).alias("lower_case"),
+    language = F.regexp_extract(F.lower(F.concat_ws("", "lang")), "[a-z]{2}", 0).alias("language")
+    headline = _spellings(F.lower(F.concat_ws("", "title"))).alias("headline")
+    articles = archive.select("article_id", language, headline, _spellings(F.concat_ws(" ", *TEXT_FIELDS)).alias("all"))
+    word = F.lower("spelling")
+    stop_words = {it for name in _STOP_WORD_LANGUAGES for it in StopWordsRemover.loadDefaultStopWords(name)}
+    uses = materialize(
+        articles.withColumn("spelling", F.explode("all"))
+        .where(~word.isin(*stop_words))
+        .select(
+            "article_id",
+            "language",
+            word.alias("word"),
+            (word == F.col("spelling")).alias("is_lower"),
+            F.array_contains("headline", word).alias("in_headline"),
         )
-        .where(F.col("articles").between(max(2, _RAREST * total), _COMMONEST * total))
-        .where(F.col("lower_case") >= _LOWER_CASE_SHARE * F.col("articles"))
     )
-    stop_words = {word for language in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)}
-    commonest = words.orderBy(F.desc("articles"), "word").select(*Term._fields).limit(size + len(stop_words))
-    return [Term(*row) for row in commonest.collect() if row.word not in stop_words][:size]
+
+    count, totals = F.col("count"), archive.groupBy(language).agg(F.count("*").alias("total"))
+    telling = (
+        uses.groupBy("language", "word")
+        .agg(F.count("*").alias("count"), *(F.count_if(flag).alias(flag) for flag in ("is_lower", "in_headline")))
+        .join(F.broadcast(totals), "language")
+        .where(count.between(2, _COMMONEST * F.col("total")) & (F.col("is_lower") >= _LOWER_CASE_SHARE * count))
+        .withColumn("weight", F.log(F.col("total") / count) * (F.col("in_headline") + 1) / (count + 1))
+    )
+    kept = join_back(uses, telling.select("language", "word", "weight", "count"), ["language", "word"])
+    return kept.groupBy("language", "article_id").agg(F.collect_set(F.struct("word", "weight")).alias("terms"))
 
 
-def _tf_idf(articles: DataFrame, terms: list[Term], total: int) -> DataFrame:
-    """Per article: its ``features`` at unit length, and whether it ``has_terms`` at all."""
-    rarity = Vectors.dense([np.log(total / term.articles) for term in terms])
+def _with_subject(articles: DataFrame, most_topics: int, hashed_features: int) -> DataFrame:
+    """Add each article's ``subject``: its cluster, after joining the clusters whose centres are alike."""
     steps = [
-        CountVectorizerModel.from_vocabulary([term.word for term in terms], "words", "present", binary=True),
-        ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="weighted"),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=hashed_features, binary=True),
+        IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    words = articles.withColumn("words", F.split(F.lower(F.array_join("text", " ")), " "))
-    has_terms = (F.size(F.unwrap_udt("present")["values"]) > 0).alias("has_terms")
-    return PipelineModel(steps).transform(words).select("article_id", "features", has_terms)
-
-
-def _subjects(centres: np.ndarray, sizes: np.ndarray, terms: list[Term]) -> list[tuple[int, str]]:
-    """The topic number and label of each cluster, after joining the clusters whose centres are alike."""
-    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    group = np.arange(len(centres))
-    for first, second in np.argwhere(directions @ directions.T >= _SAME_SUBJECT_COSINE):
+    words = articles.withColumn("words", F.col("terms.word"))
+    vectors = Pipeline(stages=steps).fit(words).transform(words)
+    clusters = fit_clusters(vectors, "article_id", most_topics)
+
+    lengths = np.linalg.norm(clusters.centres, axis=1)
+    group = np.arange(len(lengths))
+    alike = clusters.centres @ clusters.centres.T > _SAME_SUBJECT_COSINE * np.outer(lengths, lengths)
+    for first, second in np.argwhere(alike):
         group[group == group[second]] = group[first]
+    return clusters.assign(vectors).select(*articles.columns, F.get(F.lit(group.tolist()), "cluster").alias("subject"))
+
 
-    headline_share = np.array([(term.headlines + 1) / (term.articles + 1) for term in terms])
-    subjects = {}
-    for number, joined in enumerate(sorted(np.unique(group), key=lambda it: -sizes[group == it].sum())):
-        weights = sizes[group == joined] @ centres[group == joined] * headline_share
-        telling = np.argsort(-weights.round(6), kind="stable")[:_LABEL_TERMS]
-        subjects[joined] = number, ", ".join(terms[index].word for index in telling if weights[index] > 0)
-    return [subjects[joined] for joined in group]
+def _numbered_and_labelled(grouped: DataFrame) -> DataFrame:
+    """Each subject's ``topic`` number, by falling size, and its ``label``, the words that weigh most in it."""
+    subject = ["language", "subject"]
+    weights = grouped.select(*subject, F.inline("terms")).groupBy(*subject, "word").agg(F.sum("weight").alias("weight"))
+    best = top_k_per_group(weights, subject, [F.round("weight", 6).desc(), "word"], _LABEL_TERMS)
+    label = F.array_join(F.array_sort(F.collect_list(F.struct("position", "word")))["word"], ", ")
+    labelled = grouped.groupBy(*subject).count().join(best.groupBy(*subject).agg(label.alias("label")), subject)
+    return labelled.withColumn("topic", F.row_number().over(Window.orderBy(F.desc("count"), *subject)) - 1)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.learning.clustering import POINTS_PER_TASK, lay_out
 from courtside.learning.forecasts import article_popularity, home_win_chances, next_season_ppg
 from courtside.learning.profiles import archetypes, career_profiles
 from courtside.learning.topics import tag_topics
@@ -87,3 +88,35 @@ def test_topics_tell_injuries_trades_drafts_business_and_games_apart(spark, data
         assert usual is not None and topics.count(usual) >= 0.9 * len(topics)
         usual_topics.add(usual)
     assert len(usual_topics) == len(subjects)
+
+
+def test_a_forecast_learns_from_five_examples(spark):
+    def doubling(player: int, seasons: tuple[str, str]) -> list[dict]:
+        return [line(player, season, gp=10, pts=10 * player * factor) for factor, season in enumerate(seasons, 1)]
+
+    past = [row for player in (2, 5, 9, 14, 20) for row in doubling(player, ("2019-20", "2020-21"))]
+    judged = [row for player in (4, 12, 17) for row in doubling(player, ("2022-23", "2023-24"))]
+    forecasts = next_season_ppg(table(spark, "player_seasons", past + judged)).collect()
+    assert [row.predicted_ppg for row in forecasts] == pytest.approx([row.actual_ppg for row in forecasts], abs=0.1)
+
+
+def test_points_per_task_do_not_grow_with_the_input(spark):
+    count = 20 * POINTS_PER_TASK
+    sizes = lay_out(spark.range(count), "id", count).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 1.1 * POINTS_PER_TASK
+
+
+def test_topics_keep_a_rare_subject_and_tell_subjects_apart_in_a_second_language(spark):
+    subjects = {
+        ("en", "ankle sprain surgery"): 1000,
+        ("en", "contract salary trade"): 1000,
+        ("en", "arena sponsor ticket"): 997,
+        ("en", "costume mascot parade"): 3,
+        ("es", "lesión rodilla tobillo"): 30,
+        ("ES", "contrato salario traspaso"): 30,
+        ("es", "derrota triple victoria"): 30,
+    }
+    written = [subject for subject, count in subjects.items() for _ in range(count)]
+    archive = table(spark, "article_index", [article(n, title, lang=lang) for n, (lang, title) in enumerate(written)])
+    labels = tag_topics(archive).groupBy("label").count()
+    assert_rows(labels, [(title.replace(" ", ", "), count) for (_, title), count in subjects.items()])
