@@ -7,7 +7,7 @@ from courtside.analytics.leaders import current_scorers
 from courtside.functions.dates import season_of
 from courtside.functions.text import as_phrase
 from courtside.operators.games import FINAL, game_results, game_sides, latest_games
-from courtside.operators.joins import broadcast_if_small, prefilter
+from courtside.operators.joins import broadcast_if_small, many_to_many_join, prefilter
 from courtside.operators.news import TEXT_FIELDS
 from courtside.operators.phrases import find_phrases
 from courtside.operators.seasons import filter_season, season_lines
@@ -29,12 +29,12 @@ def player_mentions(archive: DataFrame, seasons: DataFrame, season: str = CURREN
     players = materialize(lines.select("player_id", as_phrase(F.col("player")).alias("phrase")))
     texts = archive.unpivot("article_id", list(TEXT_FIELDS), "field", "text")
     flags = {f"in_{field}": F.bool_or(F.col("field") == field) for field in TEXT_FIELDS}
-    named = (
+    named = materialize(
         find_phrases(texts, ["article_id", "field"], players, NAME_WORDS)
         .groupBy("article_id", "phrase")
         .agg(*(flag.alias(name) for name, flag in flags.items()))
     )
-    return named.join(players, "phrase").select("article_id", "player_id", *flags)
+    return many_to_many_join(named, players, "phrase").select("article_id", "player_id", *flags)
 
 
 def leader_spotlight(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.dates import season_name, season_start_year
-from courtside.operators.ranking import top_k, top_k_per_group, with_position
+from courtside.operators.ranking import rank_from_counts, top_k, top_k_per_group
 from courtside.operators.seasons import filter_history, filter_season, leader_order, season_lines
 from courtside.operators.sequences import look_back
 from courtside.schemas import COUNTERS
@@ -55,21 +55,35 @@ def all_time_leaders_by_season(seasons: DataFrame, scope: Scope = DEFAULT_SCOPE)
     )
 
 
+def _positions(members: DataFrame, players: DataFrame, points: str) -> DataFrame:
+    """Where each of a short list of ``members`` stands among all ``players``, by counting those ahead of them."""
+    counts = players.where(F.isnotnull(points)).groupBy(points).count()
+    ranks = counts.select(points, rank_from_counts([], points).alias("rank"))
+    ranked = members.select(F.col("player_id").alias("member"), points).join(ranks, points)
+    wins_the_tie = F.col("player_id").cast("string") < F.col("member").cast("string")
+    tied = players.join(F.broadcast(ranked), points)
+    return tied.groupBy("member").agg(F.min("rank") + F.count_if(wins_the_tie))
+
+
 def list_membership(seasons: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Everyone on the career or the season list, their position on both, and why they miss the other."""
     past, current = filter_history(seasons, scope.first_year, scope.last_year), filter_season(seasons, scope.season)
     points = F.zeroifnull("pts")
-    players = (
+    players = materialize(
         season_lines(past, "pts")
         .select("player_id", points.alias("career_pts"))
         .unionByName(season_lines(current, "pts").select("player_id", points.alias("season_pts")), True)
         .groupBy("player_id")
         .agg(F.sum("career_pts").alias("career_pts"), F.sum("season_pts").alias("season_pts"))
     )
+    career_list, season_list = (
+        players.where(F.isnotnull(points)).orderBy(*leader_order(points)).limit(length)
+        for points, length in (("career_pts", scope.career_list_length), ("season_pts", scope.season_list_length))
+    )
+    listed = members = materialize(career_list.union(season_list).distinct())
     for name in ("career", "season"):
-        position = f"{name}_position"
-        numbered = with_position(players, leader_order(f"{name}_pts"), position)
-        players = numbered.withColumn(position, F.when(F.isnotnull(f"{name}_pts"), F.col(position)))
+        positions = _positions(members, players, f"{name}_pts").toDF("player_id", f"{name}_position")
+        listed = listed.join(F.broadcast(positions), "player_id", "left")
 
     on_career_list = F.col("career_position") <= scope.career_list_length
     on_season_list = F.col("season_position") <= scope.season_list_length
@@ -80,7 +94,7 @@ def list_membership(seasons: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
         .when(F.isnull("season_pts"), "inactive")
         .otherwise("career_only")
     )
-    return players.where(on_career_list | on_season_list).select(
+    return listed.select(
         "player_id", "career_pts", "career_position", "season_pts", "season_position", status.alias("status")
     )
 

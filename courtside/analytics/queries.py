@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.analytics import coverage, leaders, news, players, ratings, squads, teams
+from courtside.analytics import coverage, games, leaders, news, players, ratings, squads, teams
 from courtside.operators.seasons import filter_history
 from courtside.session import work_folder
 from courtside.settings import NEWS_DAY, NEWS_KEYWORD, NEWS_LANGUAGE
@@ -170,3 +170,13 @@ def leader_spotlight(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines about each side of every decided game."""
     return coverage.game_coverage(_snapshots(spark, data_dir), _archive(spark, data_dir))
+
+
+def game_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What held for each game when, with the results that were amended, overturned or voided."""
+    return games.result_history(_snapshots(spark, data_dir))
+
+
+def best_player_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side of every final game with its club's code and its best player's id."""
+    return games.link_best_players(_snapshots(spark, data_dir), _seasons(spark, data_dir))

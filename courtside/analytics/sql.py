@@ -10,6 +10,7 @@ from courtside.sql_fragments import (
     CLEAN_PLAYER,
     CLEAN_TEAM,
     COUNTERS,
+    GAME_SEASON,
     HISTORY,
     LATEST_GAMES,
     LEAGUE_ARTICLES,
@@ -264,3 +265,37 @@ GAME_NEWS_COVERAGE = f"""
     FROM {named(SIDES, "team", 1)}
     JOIN {HEADLINES} ON published_at::DATE BETWEEN game_date AND game_date + 1 AND contains(headline, needle)
     GROUP BY game_id, side, team, won"""
+
+_GAME_STATE = "home_team, away_team, home_score, away_score, game_status"
+
+GAME_RESULT_HISTORY = f"""
+    WITH changes AS (
+        SELECT *, CASE WHEN game_status = 3 AND home_team <> away_team AND home_score <> away_score
+            THEN if(home_score > away_score, home_team, away_team) END AS winner
+        FROM (SELECT DISTINCT game_id, fetched_at, {_GAME_STATE} FROM game_snapshots WHERE game_id IS NOT NULL)
+        QUALIFY json_array({_GAME_STATE})::VARCHAR
+            IS DISTINCT FROM lag(json_array({_GAME_STATE})::VARCHAR) OVER (PARTITION BY game_id ORDER BY fetched_at))
+    SELECT game_id, (row_number() OVER game)::INT AS version, fetched_at AS valid_from,
+        lead(fetched_at) OVER game AS valid_to, {_GAME_STATE}, winner,
+        CASE WHEN winner IS NULL THEN if(lag(winner) OVER game IS NULL, 'open', 'voided')
+            WHEN lag(winner) OVER game IS NULL THEN 'decided'
+            WHEN lag(winner) OVER game = winner THEN 'amended' ELSE 'overturned' END AS change_kind
+    FROM changes WINDOW game AS (PARTITION BY game_id ORDER BY fetched_at)"""
+
+BEST_PLAYER_LINKAGE = f"""
+    WITH sides AS (
+        SELECT game_id, unnest(['home', 'away']) AS side, {GAME_SEASON} AS season,
+            unnest([home_team, away_team]) AS team, unnest([home_best_player_name, away_best_player_name]) AS player
+        FROM {LATEST_GAMES} WHERE game_status = 3),
+    matches AS (
+        SELECT sides.*, line.player_id, line.team AS code,
+            count(line.player_id) OVER (PARTITION BY game_id, side) AS candidates
+        FROM sides LEFT JOIN {LINES} AS line
+        ON line.season = sides.season AND lower(trim(line.player, ' ')) = nullif(lower(trim(sides.player, ' ')), '')),
+    codes AS (
+        SELECT team, code AS team_code FROM matches WHERE candidates = 1 AND code NOT IN ('', 'NULL', 'null')
+        GROUP BY team, code QUALIFY row_number() OVER (PARTITION BY team ORDER BY count(*) DESC, code) = 1)
+    SELECT game_id, side, season, team, player, candidates, team_code,
+        CASE WHEN candidates = 1 THEN min(player_id)
+            WHEN count(*) FILTER (code = team_code) = 1 THEN min(player_id) FILTER (code = team_code) END AS player_id
+    FROM matches LEFT JOIN codes USING (team) GROUP BY game_id, side, season, team, player, candidates, team_code"""

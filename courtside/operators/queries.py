@@ -10,7 +10,7 @@ from courtside.functions.dates import season_of
 from courtside.functions.ratios import per_game_rates, recompute_ratios
 from courtside.operators import careers, charts, games, news, seasons
 from courtside.schemas import NEWS
-from courtside.settings import NEWS_DAY
+from courtside.settings import CURRENT_SEASON, NEWS_DAY
 from courtside.sources.inputs import read_input, use_all_cores
 from courtside.sources.payloads import NEWS_SERVICE, SCOREBOARD_SERVICE, entries
 
@@ -42,8 +42,9 @@ def tag_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past seasons stacked with the current one."""
-    return seasons.union_seasons(_history(spark, data_dir), _current(spark, data_dir))
+    """The lines of all past seasons stacked with the rest, of every season type."""
+    lines, is_past = _seasons(spark, data_dir), F.col("season") < CURRENT_SEASON
+    return seasons.union_seasons(lines.where(is_past), lines.where(~is_past))
 
 
 def project_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +148,8 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season dashboard's columns for every row of the current season."""
-    return charts.dashboard_dataset(recompute_ratios(_current(spark, data_dir)), "season")
+    """The season dashboard's columns for every season line."""
+    return charts.dashboard_dataset(recompute_ratios(_seasons(spark, data_dir)), "season")
 
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,13 +168,13 @@ def ppg_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebounds against assists for every row of the current season."""
-    return charts.scatter_points(_current(spark, data_dir))
+    """Rebounds against assists for every season line."""
+    return charts.scatter_points(_seasons(spark, data_dir))
 
 
 def bubble_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bubble, coloured by club, for every row of the current season."""
-    return charts.bubble_points(_current(spark, data_dir), "team")
+    """A bubble, coloured by club, for every season line."""
+    return charts.bubble_points(_seasons(spark, data_dir), "team")
 
 
 def filter_players(spark: SparkSession, data_dir: str) -> DataFrame:

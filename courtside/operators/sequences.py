@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtside.operators.ranking import number_rows
+from courtside.operators.ranking import Order, number_rows
 
 SERIAL = "_serial"
 """Column that rises by one from each row of a group to the next."""
@@ -17,7 +17,7 @@ _MOST_BLOCKS = 65_536
 def look_back(
     rows: DataFrame,
     group: str,
-    order: Sequence[str],
+    order: Order,
     derive: Callable[[WindowSpec], Mapping[str, Column]],
     *,
     reach: int = 1,

@@ -65,7 +65,7 @@ FILTER_SEASON = f"SELECT * FROM {CURRENT}"
 
 TAG_SEASON = f"SELECT *, {GAME_SEASON} AS season FROM game_snapshots"
 
-UNION_SEASONS = f"SELECT * FROM {HISTORY} UNION ALL SELECT * FROM {CURRENT}"
+UNION_SEASONS = "SELECT * FROM player_seasons"
 
 PROJECT_STATS = f"SELECT player_id::VARCHAR AS player_id, player, team, {COUNTERS} FROM player_seasons"
 
@@ -119,7 +119,7 @@ PREVIEW_ROWS = f"""
 
 DASHBOARD_DATASET = f"""
     SELECT player_id, player, team, pts, ppg, fg_percent, fg3_percent, reb, ast, mins
-    FROM (SELECT *, {RATIOS} FROM {CURRENT})"""
+    FROM (SELECT *, {RATIOS} FROM player_seasons)"""
 
 TOP_SCORERS = f"SELECT * FROM {CURRENT} ORDER BY {BY_LINE} LIMIT 10"
 
@@ -127,9 +127,9 @@ TOP_SCORER_BARS = f"SELECT * FROM {bars(f'({TOP_SCORERS})')}"
 
 PPG_HISTOGRAM = f"SELECT * EXCLUDE (grouped_by) FROM {histogram(f'(SELECT {RATES} FROM player_seasons)')}"
 
-SCATTER_POINTS = f"SELECT reb, ast FROM {CURRENT}"
+SCATTER_POINTS = "SELECT reb, ast FROM player_seasons"
 
-BUBBLE_POINTS = f"SELECT player, team AS series, pts, ast, reb FROM {CURRENT}"
+BUBBLE_POINTS = "SELECT player, team AS series, pts, ast, reb FROM player_seasons"
 
 FILTER_PLAYERS = f"SELECT * FROM player_seasons WHERE player IN (SELECT player FROM {TOP_100})"
 

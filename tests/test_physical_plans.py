@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.catalog import all_queries
+from courtside.operators.joins import many_to_many_join
 from courtside.plans import models
 from courtside.sources.inputs import read_input
 from courtside.sources.uploads import accepted_rows, check_uploads
@@ -50,8 +52,8 @@ def test_nothing_is_compared_pair_by_pair_or_in_python(plan_of, name):
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
-    assert "EqualTo(season,2023-24)" in plan_of("scatter_points")
-    assert "struct<season:string,season_type:string,reb:bigint,ast:bigint>" in plan_of("scatter_points")
+    assert "EqualTo(season,2023-24)" in plan_of("filter_season")
+    assert "struct<reb:bigint,ast:bigint>" in plan_of("scatter_points")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(published_at.*EqualTo\(lang,en\)", plan_of("filter_news"))
 
 
@@ -70,3 +72,23 @@ def test_uploads_are_parsed_in_one_place_and_judged_without_a_shuffle(spark, dat
     plan = final_plan(accepted_rows(checked, "scores"))
     operators = plan.split("+- ")
     assert sum("from_json" in operator for operator in operators) == 1 and shuffles(plan) == 0
+
+
+def test_list_members_are_placed_without_sorting_all_players(spark, plan_of, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noting_the_plan(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting_the_plan)
+    plans.append(plan_of("leader_list_membership"))
+    assert "TakeOrderedAndProject(limit=500" in "".join(plans) and "rangepartitioning" not in "".join(plans)
+
+
+def test_the_pairs_of_a_common_name_are_made_by_many_tasks(spark, as_if_large):
+    articles, players = (spark.range(300).selectExpr(f"id AS {side}", "greatest(id, 199) AS name") for side in "ap")
+    pairs = many_to_many_join(articles, players, "name", pairs_per_task=500)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 200 * 200 + 100 and max(per_task) < sum(per_task) / 3
