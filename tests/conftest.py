@@ -10,6 +10,8 @@ from tests.rows import deliver
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.compare")
 
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -50,7 +52,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Make small data take the paths of large data: many partitions, and nothing small enough to broadcast."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture
@@ -62,7 +64,9 @@ def warehouse(spark):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: three sizes of the sample tables, the awkward tables and empty ones."""
+    """Data folders by name: three sizes of the sample tables, their odd copy, the awkward tables and empty ones."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     samples, built = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("data")
     for name, rows in awkward.TABLES.items():
         deliver(built / "empty", name, [])
@@ -72,6 +76,7 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
         "small": str(samples / "sf0.001"),
         "medium": str(samples / "sf0.01"),
         "large": str(samples / "sf0.1"),
+        "odd": str(samples / "odd"),
         "awkward": str(built / "awkward"),
         "empty": str(built / "empty"),
     }

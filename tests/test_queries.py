@@ -1,7 +1,8 @@
-"""Every ready-made query against its SQL statement, or else against brute force, on three sets of tables."""
+"""Every ready-made query against its SQL statement, or else against brute force, on four sets of tables."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
@@ -9,6 +10,7 @@ from pyspark import inheritable_thread_target
 from courtside.catalog import all_queries
 from tests import brute_force
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
 QUERIES = all_queries()
 
@@ -24,18 +26,26 @@ def check(spark, name: str, data_dir: str) -> None:
 
 @pytest.fixture(scope="module")
 def checks(request, spark, data_dirs):
-    """The selected checks, run several at a time since each keeps few cores busy."""
+    """The selected checks, run several at a time since each keeps few cores busy.
+
+    The odd tables go through a session that broadcasts nothing, and so take the paths of large data.
+    """
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
-    in_session = inheritable_thread_target(spark)(check)
+    in_session, sessions = inheritable_thread_target(spark)(check), {"odd": spark.newSession()}
+    for setting, value in AS_IF_LARGE.items():
+        sessions["odd"].conf.set(setting, value)
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {
-            (case["name"], case["tables"]): pool.submit(in_session, spark, case["name"], data_dirs[case["tables"]])
-            for case in selected
+            (name, tables): pool.submit(in_session, sessions.get(tables, spark), name, data_dirs[tables])
+            for name, tables in ((case["name"], case["tables"]) for case in selected)
+            if tables != "odd" or Path(data_dirs[tables]).exists()
         }
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["medium", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name, tables):
+    if (name, tables) not in checks:
+        pytest.skip("The sample folder has no odd tables.")
     checks[name, tables].result()
