@@ -21,7 +21,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     ids. Texts and words of any length are encoded whole, in constant working memory. Every row, repeated or
     not, gives one row, and its other columns pass through, except that an earlier ``ids`` is replaced.
     """
-    return derive(docs, text_of(text), pa.field("ids", pa.binary()), lambda: Encoder(vocabulary).encode, drop=[text])
+    ids = pa.field("ids", pa.binary())
+    return derive(docs, text_of(text), ids, lambda: Encoder(vocabulary).encode_all, drop=[text], by_list=True)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", *, readable: bool = False) -> DataFrame:

@@ -1,10 +1,10 @@
 """Formatting conversations for training, assembled from token ids so that no text can pass for a turn marker."""
 
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import replace
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched, groupby, tee
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from courtside.llm.vocabulary import ID_TYPE, Vocabulary
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+_TURNS_AT_ONCE = 256
 _FORMATTED = pa.schema(
     {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int32(), "ids": pa.binary(), "loss_mask": pa.binary()}
 )
@@ -24,6 +25,14 @@ _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 _READING = pa.struct({"formatted": pa.string(), "turns": pa.list_(_TURN), "loss_text": pa.string()})
 
 
+class EncodedTurn(NamedTuple):
+    """A turn's role, and the ids of its two segments."""
+
+    role: str
+    role_ids: bytes
+    text_ids: bytes
+
+
 class ChatTemplate:
     """Writes a turn as ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break.
 
@@ -37,9 +46,9 @@ class ChatTemplate:
         for marker in (TURN_START, TURN_END):
             specials.setdefault(marker, max(*vocabulary.tokens, *specials.values()) + 1)
         self._start_id, self._end_id = specials[TURN_START], specials[TURN_END]
-        self._encode = Encoder(vocabulary, match_specials=False).encode
+        self._encode = Encoder(vocabulary, match_specials=False).encode_all
         self._decode = Decoder(replace(vocabulary, specials=specials)).decode
-        self._line_break = self._encode("\n")
+        self._line_break = self._encode(["\n"])[0]
         controls = [(re.escape(control[0]), re.escape(control[1:])) for control in specials]
         self._control = re.compile("|".join(rf"{first}(?=\\*{rest})" for first, rest in controls))
         self._escaped = re.compile("|".join(rf"{first}\\(?=\\*{rest})" for first, rest in controls))
@@ -52,14 +61,20 @@ class ChatTemplate:
         """The inverse of :meth:`escape`."""
         return self._escaped.sub(lambda found: found[0][0], text)
 
-    def assemble(self, turns: Sequence[tuple[str, str]], trained_roles: Collection[str]) -> tuple[bytes, bytes]:
-        """The ids of (role, text) ``turns``, and a mask with a byte per id: 1 on the texts of ``trained_roles``."""
+    def encode_turns(self, turns: Iterable[tuple[str, str]]) -> Iterator[EncodedTurn]:
+        """Escape and encode the role and the text of each turn, each on its own."""
+        for group in batched(turns, _TURNS_AT_ONCE):
+            roles, texts = zip(*group)
+            names = [self.escape(role.replace("\\", "\\\\").replace("\n", "\\n")) for role in roles]
+            yield from map(EncodedTurn, roles, self._encode(names), self._encode(list(map(self.escape, texts))))
+
+    def assemble(self, turns: Iterable[EncodedTurn], trained_roles: Collection[str]) -> tuple[bytes, bytes]:
+        """The spliced ids of ``turns``, and a mask with a byte per id: 1 on the texts of ``trained_roles``."""
         start, end = pack_ids([self._start_id]), pack_ids([self._end_id]) + self._line_break
         segments, trained = [], []
-        for role, text in turns:
-            name = self.escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
-            segments += [start + self._encode(name) + self._line_break, self._encode(self.escape(text)), end]
-            trained += [False, role in trained_roles, False]
+        for turn in turns:
+            segments += [start + turn.role_ids + self._line_break, turn.text_ids, end]
+            trained += [False, turn.role in trained_roles, False]
 
         sizes = np.array([len(segment) // ID_TYPE.itemsize for segment in segments])
         ends, steps = np.cumsum(sizes), np.zeros(sizes.sum(), np.int8)
@@ -101,11 +116,11 @@ def format_conversations(
         raise ValueError("Conversations need a vocabulary that gives back every text unchanged.")
 
     def assemble_sections(rows: Iterator[tuple]) -> Iterator[tuple]:
-        template = None
-        for key, section in groupby(rows, itemgetter(0, 1)):
-            template = template or ChatTemplate(vocabulary)
+        template, (keyed, spoken) = ChatTemplate(vocabulary), tee(rows)
+        encoded = zip(keyed, template.encode_turns(row[2:] for row in spoken))
+        for key, section in groupby(encoded, lambda pair: pair[0][:2]):
             for number, part in enumerate(batched(section, section_turns)):
-                yield *key, number, *template.assemble([row[2:] for row in part], trained_roles)
+                yield *key, number, *template.assemble([turn for _, turn in part], trained_roles)
 
     sections = turns.select(
         F.col("conv_id").cast("long"),

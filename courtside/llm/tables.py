@@ -77,10 +77,13 @@ def derive(
     result: pa.Field,
     prepare: Callable[[], Callable[[Any], Any]],
     drop: Sequence[str] = (),
+    *,
+    by_list: bool = False,
 ) -> DataFrame:
     """``rows`` with the column ``result``, which replaces any of that name, and without those in ``drop``.
 
-    Each task calls ``prepare`` once for the function that turns a value of ``source`` into a result.
+    Each task calls ``prepare`` once for the function that turns a value of ``source`` into a result or,
+    if ``by_list``, a list of values into a list of results.
     """
     kept = rows.drop(result.name, *drop).columns
     given = rows.select(*columns_of(rows, but=[result.name, *drop]), source)
@@ -91,7 +94,8 @@ def derive(
         function = None
         for part in slices(batches):
             function = function or prepare()
-            values = [function(value) for value in part[last.name].to_pylist()]
+            sources = part[last.name].to_pylist()
+            values = function(sources) if by_list else list(map(function, sources))
             yield part.set_column(len(passed), last.name, pa.array(values, result.type))
 
     schema = StructType([*passed, StructField(last.name, from_arrow_type(result.type))])

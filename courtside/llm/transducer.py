@@ -4,16 +4,20 @@ import codecs
 import re
 import struct
 import unicodedata
-from collections.abc import Callable
-from itertools import batched, pairwise, repeat
+from collections.abc import Sequence
+from itertools import batched, repeat
 
 import numpy as np
+import pandas as pd
 from tokenizers import normalizers
 
 from courtside.llm.vocabulary import ID_TYPE, Vocabulary, byte_alphabet
 
-_PIECE = 2**16
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 2**19, 48
+_PIECE, _PIECES_AT_ONCE = 2**13, 512
+_WINDOW_LOOKAHEADS = 8
+_NO_MERGE, _UNRANKED = 2**32 - 1, 2**32 - 2
+_MEMO_BYTES, _ENTRY_BYTES = 2**26, 96
+_LONGEST_HELD_WORD = 48
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 # Later text can regroup only the words that reach into the last two characters, as "'l" does before another "l".
@@ -25,71 +29,74 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Memo(dict):
-    """The ids of a bounded number of short words."""
-
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word = encode_word
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
-        if len(word) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+def _non_overlapping(places: np.ndarray) -> np.ndarray:
+    """Of neighbouring ``places``, as in a run of one letter, every other from the left."""
+    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+    return places[(places - run_starts) % 2 == 0]
 
 
 class WordTransducer:
-    """Merges the bytes of one word after another, holding a few lookaheads of bytes however long a word is."""
+    """Merges the bytes of words through a window of a few lookaheads, however long a word is.
+
+    A word's state is its window: the bytes whose tokens aren't certain yet.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         ids = {token: token_id for token_id, token in vocabulary.tokens.items()}
-        self._inner_ids = [ids[char] for char in byte_alphabet()]
-        self._last_ids = [ids[char + vocabulary.word_end] for char in byte_alphabet()]
-        left, right, self._merged = vocabulary.merges.T.tolist()
-        self._ranks = {pair: rank for rank, pair in enumerate(zip(left, right))}
+        self._inner_ids = np.array([ids[char] for char in byte_alphabet()], ID_TYPE)
+        self._last_ids = np.array([ids[char + vocabulary.word_end] for char in byte_alphabet()], ID_TYPE)
+        left, right, self._merged = vocabulary.merges.T
+        self._pairs = pd.Index(left.astype(np.int64) << 32 | right)
         self._tokens, self._lookahead = vocabulary.tokens, vocabulary.lookahead
-        self.pending = b""
-
-    def _merge(self, symbols: list[int]) -> list[int]:
-        """Apply the earliest merge, leftmost first, until none applies."""
-        rank_of, merged, never = self._ranks.get, self._merged, len(self._merged)
-        ranks = [*map(rank_of, pairwise(symbols), repeat(never)), never]
-        while (rank := min(ranks)) < never:
-            place = ranks.index(rank)
-            symbols[place] = token = merged[rank]
-            del symbols[place + 1], ranks[place]
-            if place:
-                ranks[place - 1] = rank_of((symbols[place - 1], token), never)
-            if place + 1 < len(symbols):
-                ranks[place] = rank_of((token, symbols[place + 1]), never)
-        return symbols
-
-    def _take_stable(self) -> list[int]:
-        stable, used = [], 0
-        for token in self._merge([self._inner_ids[byte] for byte in self.pending]):
-            size = len(self._tokens[token])
-            if used + size + self._lookahead > len(self.pending):
+
+    def _ranks(self, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The rank of the merge of the symbol at each of ``places`` with the next of the same window."""
+        following = np.minimum(places + 1, len(symbols) - 1)
+        ranks = self._pairs.get_indexer(symbols[places].astype(np.int64) << 32 | symbols[following]).astype(np.uint32)
+        return np.where((owners[places] == owners[following]) & (places < following), ranks, _NO_MERGE)
+
+    def _merge(self, symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In all windows at once, apply the earliest merge until none applies. ``owners`` numbers the windows."""
+        ranks, settled = self._ranks(symbols, owners, np.arange(len(symbols))), []
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            earliest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(owners)))
+            stays = earliest != _NO_MERGE
+            settled.append((symbols[~stays], owners[~stays]))
+            places = _non_overlapping(np.flatnonzero(stays & (ranks == earliest)))
+            symbols[places], stays[places + 1] = self._merged[ranks[places]], False
+            ranks[places] = ranks[places - 1] = _UNRANKED
+            remaining = np.flatnonzero(stays)
+            symbols, owners, ranks = symbols[remaining], owners[remaining], ranks[remaining]
+            changed = np.flatnonzero(ranks == _UNRANKED)
+            ranks[changed] = self._ranks(symbols, owners, changed)
+        tokens, owners = map(np.concatenate, zip(*settled))
+        order = np.argsort(owners, kind="stable")
+        return tokens[order], owners[order]
+
+    def advance(self, data: bytes) -> tuple[bytes, bytes]:
+        """For what is known of a word: the ids that a whole lookahead follows, and the window that remains."""
+        ids, start, lookahead = [], 0, self._lookahead
+        while len(data) - start > 2 * lookahead:
+            window = np.frombuffer(data[start : start + _WINDOW_LOOKAHEADS * lookahead], np.uint8)
+            tokens, _ = self._merge(self._inner_ids[window], np.zeros(len(window), np.int32))
+            ends = np.cumsum([len(self._tokens[token]) for token in tokens.tolist()])
+            stable = np.searchsorted(ends, len(window) - lookahead, side="right")
+            if not stable:
                 break
-            stable.append(token)
-            used += size
-        self.pending = self.pending[used:]
-        return stable
-
-    def feed(self, text: str, final: bool = True) -> bytes:
-        """Take more of the current word, or the rest of it if ``final``, and give the ids that are now certain."""
-        data, tokens, step = text.encode(), [], self._lookahead
-        for start in range(0, len(data), step):
-            self.pending += data[start : start + step]
-            if len(self.pending) > 2 * step:
-                tokens += self._take_stable()
-        if final and self.pending:
-            symbols = list(map(self._inner_ids.__getitem__, self.pending))
-            symbols[-1] = self._last_ids[self.pending[-1]]
-            tokens += self._merge(symbols)
-            self.pending = b""
-        return pack_ids(tokens)
+            ids.append(tokens[:stable].tobytes())
+            start += int(ends[stable - 1])
+        return b"".join(ids), data[start:]
+
+    def finish(self, words: Sequence[bytes]) -> list[bytes]:
+        """The ids of ``words`` that have ended, which makes all of their tokens certain."""
+        stable, windows = zip(*map(self.advance, words))
+        sizes, data = np.fromiter(map(len, windows), np.int64), np.frombuffer(b"".join(windows), np.uint8)
+        symbols, lasts = self._inner_ids[data], np.cumsum(sizes) - 1
+        symbols[lasts] = self._last_ids[data[lasts]]
+        tokens, owners = self._merge(symbols, np.repeat(np.arange(len(words), dtype=np.int32), sizes))
+        rest, ends = tokens.tobytes(), (np.cumsum(np.bincount(owners)) * ID_TYPE.itemsize).tolist()
+        return [ids + rest[start:end] for ids, start, end in zip(stable, [0, *ends], ends)]
 
 
 class Encoder:
@@ -107,29 +114,60 @@ class Encoder:
         self._irregular_capital = re.compile(vocabulary.irregular_capitals)
         self._basic_word, self._word = re.compile(vocabulary.basic_word_pattern), re.compile(vocabulary.word_pattern)
         self._transducer = WordTransducer(vocabulary)
-        self._memo = _Memo(self._transducer.feed)
+        self._memo, self._memo_bytes = {}, 0
+        self._window = b""
         self._unmatched = self._uncomposed = self._unsplit = ""
 
     @property
     def held(self) -> int:
         """How many characters and bytes are waiting for more text."""
-        return sum(map(len, (self._unmatched, self._uncomposed, self._unsplit, self._transducer.pending)))
+        return sum(map(len, (self._unmatched, self._uncomposed, self._unsplit, self._window)))
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of whole texts. Their pieces go through a few at a time, so that new words are merged together."""
+        pieces = (
+            (number, self._words(text[start : start + _PIECE], final=start + _PIECE >= len(text)))
+            for number, text in enumerate(texts)
+            for start in range(0, len(text), _PIECE)
+        )
+        ids = [[] for _ in texts]
+        for group in batched(pieces, _PIECES_AT_ONCE):
+            numbers, words = zip(*group)
+            for number, part in zip(numbers, self._ids(words)):
+                ids[number].append(part)
+        return [b"".join(parts) for parts in ids]
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        starts = range(0, len(text), _PIECE)
-        return b"".join(self.feed(text[start : start + _PIECE], start == starts[-1]) for start in starts)
+        return self.encode_all([text])[0]
 
     def feed(self, text: str, final: bool = False) -> bytes:
         """Take the next piece of a text and give the ids that are now certain. After ``final`` a new text starts."""
+        return self._ids([self._words(text, final)])[0]
+
+    def _ids(self, pieces: Sequence[list[str | bytes]]) -> list[bytes]:
+        """The ids of each piece's words. A word goes through the transducer unless the bounded memo has it."""
+        if self._memo_bytes > _MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        unknown = set().union(*pieces).difference(self._memo)
+        words = [word for word in unknown if isinstance(word, str)]
+        merged = self._transducer.finish([word.encode() for word in words]) if words else []
+        ready = [ids for ids in unknown if isinstance(ids, bytes)]
+        self._memo.update(zip(words + ready, merged + ready))
+        self._memo_bytes += sum(map(len, merged + ready)) + _ENTRY_BYTES * len(unknown)
+        return [b"".join(map(self._memo.__getitem__, piece)) for piece in pieces]
+
+    def _words(self, text: str, final: bool) -> list[str | bytes]:
+        """The words that a piece completes. Special tokens, and parts of a word that spans pieces, come as ids."""
         text = self._unmatched + text
         *parts, rest = self._special.split(text) if self._special else [text]
-        ids = []
+        words = []
         for plain, special in batched(parts, 2):
-            ids += [self._split(self._normalize(plain, True), True), pack_ids([self._vocabulary.specials[special]])]
+            words += self._split(self._normalize(plain, True), True)
+            words.append(pack_ids([self._vocabulary.specials[special]]))
         cut = len(rest) if final else max(0, len(rest) - self._special_context)
         self._unmatched = rest[cut:]
-        return b"".join([*ids, self._split(self._normalize(rest[:cut], final), final)])
+        return words + self._split(self._normalize(rest[:cut], final), final)
 
     def _normalize(self, text: str, final: bool) -> str:
         if self._vocabulary.composes:
@@ -146,7 +184,7 @@ class Encoder:
             return normalizers.Lowercase().normalize_str(text)
         return text.lower()
 
-    def _split(self, text: str, final: bool) -> bytes:
+    def _split(self, text: str, final: bool) -> list[str | bytes]:
         text = self._unsplit + text
         is_basic = text.isascii() or not _BEYOND_BASIC_PLANE.search(text)
         words = (self._basic_word if is_basic else self._word).findall(text)
@@ -154,13 +192,13 @@ class Encoder:
         while not final and words and len(tail) < _WORD_CONTEXT and text.endswith(words[-1] + tail):
             tail, unsure = words.pop() + tail, unsure + 1
 
-        ids = self._transducer.feed(words.pop(0)) if words and self._transducer.pending else b""
-        ids += b"".join(map(self._memo.__getitem__, words))
-        if unsure == 1 and len(tail) > _REMEMBERED_LENGTH:
-            ids += self._transducer.feed(tail[:-_WORD_CONTEXT], final=False)
-            tail = tail[-_WORD_CONTEXT:]
+        if words and self._window:
+            words[:1], self._window = self._transducer.finish([self._window + words[0].encode()]), b""
+        if unsure == 1 and len(tail) > _LONGEST_HELD_WORD:
+            ids, self._window = self._transducer.advance(self._window + tail[:-_WORD_CONTEXT].encode())
+            words, tail = [*words, ids], tail[-_WORD_CONTEXT:]
         self._unsplit = tail
-        return ids
+        return words
 
 
 class Decoder:

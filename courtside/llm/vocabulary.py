@@ -38,7 +38,7 @@ class Vocabulary:
     composes: bool
     lowercases: bool
     irregular_capitals: str
-    """A pattern for the characters that ``str.lower`` treats differently from the ``tokenizers`` library."""
+    """A pattern for the characters that ``str.lower`` may treat differently from the ``tokenizers`` library."""
     basic_word_pattern: str
     """``word_pattern`` for text within the basic multilingual plane, where it runs several times faster."""
     word_pattern: str
@@ -94,11 +94,12 @@ def _for_python(pattern: str, limit: int) -> str:
 
 @functools.cache
 def _irregular_capitals() -> str:
-    characters = _characters(2 * _BASIC_PLANE).replace(" ", "")
+    characters = _characters(_BASIC_PLANE).replace(" ", "")
     lowered = normalizers.Lowercase().normalize_str(" ".join(characters)).split(" ")
     differing = "".join(char for char, lower in zip(characters, lowered, strict=True) if char.lower() != lower)
-    # Python alone gives sigma a form of its own at the end of a word.
-    return f"[Σ{differing}]"
+    # Python alone gives sigma a form of its own at the end of a word. One range for the higher planes is faster
+    # to match than a list of their exceptions.
+    return f"[Σ{differing}\U00010000-\U0010ffff]"
 
 
 def _word_pattern(pre_tokenizer: dict | None) -> str:

@@ -30,7 +30,7 @@ def template(vocabulary):
 def test_segments_are_spliced_with_reserved_ids(template, library_tokenizer):
     library = library_tokenizer(queries.CHAT_VOCABULARY)
     user, assistant, hi, yes, line = (library.encode(text).ids for text in ("user", "assistant", "\nhi", "yes", "\n"))
-    ids, mask = template.assemble([("user", "\nhi"), ("assistant", "yes")], ["assistant"])
+    ids, mask = template.assemble(template.encode_turns([("user", "\nhi"), ("assistant", "yes")]), ["assistant"])
     prompt = [50257, *user, *line, *hi, 50258, *line, 50257, *assistant, *line]
     assert np.frombuffer(ids, ID_TYPE).tolist() == [*prompt, *yes, 50258, *line]
     assert list(mask) == [0] * len(prompt) + [1] * len(yes) + [0, 0]
@@ -39,7 +39,7 @@ def test_segments_are_spliced_with_reserved_ids(template, library_tokenizer):
 @settings(max_examples=300, deadline=None)
 @given(turns=st.lists(st.tuples(st.just("assistant") | TEXTS, TEXTS), min_size=1, max_size=4))
 def test_no_content_can_forge_a_turn(template, turns):
-    formatted, read, loss_text = template.read(*template.assemble(turns, ["assistant"]))
+    formatted, read, loss_text = template.read(*template.assemble(template.encode_turns(turns), ["assistant"]))
     assert read == turns
     assert loss_text == "".join(text for role, text in turns if role == "assistant")
     assert formatted.count(chat.TURN_START) == formatted.count(chat.TURN_END) == len(turns)
