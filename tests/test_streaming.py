@@ -92,7 +92,7 @@ def test_a_voided_result_is_taken_back_even_after_a_failure_between_two_tables(s
     def merge_only_games(keyed, *arguments, **options):
         if keyed.keys != ["game_id"]:
             raise OSError("power cut")
-        merge(keyed, *arguments, **options)
+        return merge(keyed, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(KeyedTable, "merge", merge_only_games)
