@@ -37,7 +37,7 @@ _RECORDS = pa.schema(
 
 @dataclass(frozen=True)
 class Compression:
-    """Each file has its own dictionary, trained on its first ``sample_bytes`` of records, and ends at ``file_bytes``."""
+    """A file has its own dictionary, trained on its first ``sample_bytes`` of records, and ends at ``file_bytes``."""
 
     level: int = 6
     dictionary_bytes: int = 112_640

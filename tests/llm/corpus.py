@@ -38,5 +38,5 @@ def sample_rows(data_dir: str, name: str) -> list[dict]:
 
 def prose(seed: int, words: int) -> str:
     """Made-up words that no other seed repeats in this order."""
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(["ka", "ro", "mi", "ten", "su", "val", "de", "pon"], k=3)) for _ in range(words))
+    draw, syllables = random.Random(seed), ["ka", "ro", "mi", "ten", "su", "val", "de", "pon"]
+    return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(words))

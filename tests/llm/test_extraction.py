@@ -23,7 +23,8 @@ def test_span_runs_from_the_surge_to_the_dive():
     [
         f"<header>{ASIDE}</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{FIRST}</aside><footer>x</footer>",
         f'<div id="cookieNotice">{FIRST}</div><div class=post>{BODY}</div><div class="comment-list"><p>{FIRST * 9}',
-        f"<div>{ASIDE}</div><div>{LINKS}</div><div>{BODY}</div><div><p>{ASIDE}</p><p>{ASIDE}</p></div><div>{ASIDE}</div>",
+        f"<div>{ASIDE}</div><div>{LINKS}</div><div>{BODY}</div>"
+        f"<div><p>{ASIDE}</p><p>{ASIDE}</p></div><div>{ASIDE}</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<td>{ASIDE}<tr><td>{ASIDE}</table>",
         f'<body class="has-sidebar"><form><div class="content-sidebar-wrap"><div>{BODY}</div></div></form>',
         f"<main><div>{BODY}</div><div><p>{ASIDE}</p></div></main>",

@@ -33,7 +33,8 @@ def test_empty_lexicon_matches_nothing():
 
 
 def test_score_follows_density_over_the_whole_text(spark):
-    texts = [None, "", prose(1, 5000) + " idiot moron", prose(1, 50) + " idiot moron", prose(1, 50_000) + " scum" * 2000]
+    texts = [None, "", prose(1, 5000) + " idiot moron", prose(1, 50) + " idiot moron"]
+    texts.append(prose(1, 50_000) + " scum" * 2000)
     docs = with_clashes(documents(spark, [*enumerate(texts), (None, texts[3]), (1, "")]), "score")
     scores = [row.score for row in toxicity.score(docs, toxicity.ToxicityModel()).collect()]
     assert 0 < scores[0] == scores[1] < scores[2] < 0.1 and 0.9 < scores[3] == scores[5] < scores[4] <= 1
