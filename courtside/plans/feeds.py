@@ -10,7 +10,6 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtside.functions.dates import season_name
