@@ -1,7 +1,7 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -19,6 +19,9 @@ from courtside.session import store
 
 _BLANK_SIZE = 1
 
+# A line's place among the written lines of its document, and its hash.
+Placed = tuple[int, int]
+
 
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
@@ -44,54 +47,112 @@ def _outlines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return store(outlines.dropDuplicates(["doc"]), "line-outlines")
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
-    """Pairs of a ``doc`` and an earlier ``partner``, the first holder of some of its lines: fewer than it has lines."""
-    lines = _distinct(F.filter(F.arrays_zip("hashes", "sizes"), lambda line: line["sizes"] > _BLANK_SIZE))
+def _postings(outlines: DataFrame, passage_bytes: int, min_block_bytes: int) -> DataFrame:
+    """Each ``doc`` under the ``hash`` of every line, and of the least block that every short line begins.
+
+    The first holder of a short line may lack its neighbours, but that of a block has something to delete. A line's
+    size is counted once in ``line_bytes`` and once in ``block_bytes``. A long line is a block by itself.
+    """
+
+    def posting(code: Column, line_bytes: Column | int, block_bytes: Column | int) -> Column:
+        sizes = F.lit(line_bytes).alias("line_bytes"), F.lit(block_bytes).alias("block_bytes")
+        return F.struct(code.alias("hash"), *sizes)
+
+    def extend(block: Column, line: Column) -> Column:
+        code, size = F.xxhash64(block["hashes"], line["hashes"]), block["sizes"] + line["sizes"]
+        longer = F.struct(code.alias("hashes"), size.alias("sizes"))
+        return F.when(block["sizes"] < min_block_bytes, longer).otherwise(block)
+
+    def finish(block: Column) -> Column:
+        return F.when(block["sizes"] >= min_block_bytes, block["hashes"])
+
+    def post(lines: Column) -> Column:
+        def post_line(line: Column, place: Column) -> Column:
+            code, size = line["hashes"], line["sizes"]
+            block = F.aggregate(F.slice(lines, place + 2, min_block_bytes // 2), line, extend, finish)
+            as_short = F.array(posting(code, size, 0), posting(block, 0, size))
+            return F.when(size < min_block_bytes, as_short).otherwise(F.array(posting(code, size, size)))
+
+        return F.filter(F.flatten(F.transform(lines, post_line)), lambda entry: F.isnotnull(entry["hash"]))
+
+    written = F.filter(F.arrays_zip("hashes", "sizes"), lambda line: line["sizes"] > _BLANK_SIZE)
     # All lines together count as a passage, so a copy finds its original whatever they are.
-    whole = F.struct(F.xxhash64("hashes").alias("hashes"), F.lit(passage_bytes).alias("sizes"))
-    postings = outlines.select("doc", F.inline(F.array_append(lines, whole))).toDF("doc", "hash", "size")
+    whole = posting(F.xxhash64("hashes"), passage_bytes, passage_bytes)
+    return outlines.select("doc", F.inline(F.array_append(_distinct(let(written, post)), whole)))
+
+
+def _overlapping_pairs(postings: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
+    """Pairs of a ``doc`` and an earlier ``partner``, the first holder of some of its hashes: at most one per hash."""
     holders = postings.groupBy("hash").agg(F.count("*").alias("count"), F.min("doc").alias("partner"))
     shared = holders.where(F.col("count") > 1).withColumn("is_rare", F.col("count") <= rare_holders)
     borrowed = join_back(postings, shared, ["hash"]).where(F.col("doc") != F.col("partner"))
-    overlaps = (F.bool_or("is_rare") | (F.sum("size") >= passage_bytes)).alias("overlaps")
+    is_passage = F.greatest(F.sum("line_bytes"), F.sum("block_bytes")) >= passage_bytes
+    overlaps = (F.bool_or("is_rare") | is_passage).alias("overlaps")
     return borrowed.groupBy("doc", "partner").agg(overlaps).where("overlaps").drop("overlaps")
 
 
+def _least_blocks(lines: Sequence[Placed], size_of: Mapping[int, int], min_block_bytes: int) -> Iterator[tuple]:
+    """The places and the hashes of the shortest run of adjacent ``lines``, from each on, that is large enough."""
+    for start, (first_place, _) in enumerate(lines):
+        end, size = start, 0
+        while end < len(lines) and abs(lines[end][0] - first_place) == end - start:
+            end, size = end + 1, size + size_of[lines[end][1]]
+            if size >= min_block_bytes:
+                yield tuple(zip(*lines[start:end]))
+                break
+
+
+def _moved_blocks(
+    ours: Sequence[Placed], theirs: Sequence[Placed], left: set[int], size_of: Mapping[int, int], min_block_bytes: int
+) -> Iterator[list[int]]:
+    """The runs of places, among those ``left`` by an alignment, that lie in a block which both sides have anywhere.
+
+    Least blocks, read forwards and backwards, cover every larger one, so this takes linear time and misses none.
+    """
+    moved = set()
+    for step in (1, -1):
+        known = {content for _, content in _least_blocks(theirs[::step], size_of, min_block_bytes)}
+        for places, content in _least_blocks(ours[::step], size_of, min_block_bytes):
+            if content in known:
+                moved.update(places)
+    return patience.common_blocks([(place, place) for place in sorted(moved & left)])
+
+
 def shared_lines(
     hashes: Sequence[int],
     sizes: Sequence[int],
     partners: Iterable[tuple[Sequence[int], Sequence[int]]],
     min_block_bytes: int,
-    passes: int,
 ) -> list[int]:
-    """The numbers of a document's lines that lie in blocks aligned with any of its ``partners`` (hashes, sizes)."""
+    """The numbers of a document's lines that lie in blocks shared with any of its ``partners`` (hashes, sizes)."""
     numbers = [number for number, size in enumerate(sizes) if size > _BLANK_SIZE]
-    places, shared = defaultdict(list), set()
+    places, size_of, shared = defaultdict(list), dict(zip(hashes, sizes)), set()
     for place, number in enumerate(numbers):
         places[hashes[number]].append(place)
 
+    def delete(block: Sequence[int]) -> None:
+        shared.update(range(numbers[block[0]], numbers[block[-1]] + 1))
+
     for partner in partners:
         written = (line for line, size in zip(*partner) if size > _BLANK_SIZE)
         # Lines that only one side has can't be aligned, so the work follows the overlap and not the document.
         theirs = [(place, line) for place, line in enumerate(written) if line in places]
         ours = sorted((place, line) for line in {line for _, line in theirs} for place in places[line])
-        for _ in range(passes):
-            aligned = patience.align([line for _, line in ours], [line for _, line in theirs])
-            for block in patience.common_blocks([(ours[left][0], theirs[right][0]) for left, right in aligned]):
-                if len(block) == len(numbers) or sum(sizes[numbers[place]] for place in block) >= min_block_bytes:
-                    shared.update(range(numbers[block[0]], numbers[block[-1]] + 1))
-            matched = {left for left, _ in aligned}
-            ours = [entry for left, entry in enumerate(ours) if left not in matched]
-            if not ours or not matched:
-                break
+        aligned = patience.align([line for _, line in ours], [line for _, line in theirs])
+        for block in patience.common_blocks([(ours[left][0], theirs[right][0]) for left, right in aligned]):
+            if len(block) == len(numbers) or sum(sizes[numbers[place]] for place in block) >= min_block_bytes:
+                delete(block)
+        if left := {place for place, _ in ours if numbers[place] not in shared}:
+            for block in _moved_blocks(ours, theirs, left, size_of, min_block_bytes):
+                delete(block)
     return list(range(len(sizes))) if shared and shared.issuperset(numbers) else sorted(shared)
 
 
-def _align_documents(rows: Iterator[tuple], min_block_bytes: int, passes: int) -> Iterator[tuple]:
+def _align_documents(rows: Iterator[tuple], min_block_bytes: int) -> Iterator[tuple]:
     """For rows sorted by document, its own outline first: which lines go. One partner is held at a time."""
     for doc, group in groupby(rows, itemgetter(0)):
         outlines = (row[1:] for row in group)
-        if removed := shared_lines(*next(outlines), outlines, min_block_bytes, passes):
+        if removed := shared_lines(*next(outlines), outlines, min_block_bytes):
             yield doc, removed
 
 
@@ -101,7 +162,6 @@ def remove_shared_blocks(
     rare_holders: int = 100,
     passage_bytes: int = 100,
     min_block_bytes: int = 30,
-    passes: int = 16,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -110,10 +170,11 @@ def remove_shared_blocks(
     A document is paired with the first holder of each of its rare lines, those that at most ``rare_holders``
     documents have. More frequent lines pair two documents only if they add up to ``passage_bytes``, as any 50
     words do, or make up a whole copy. So a widespread passage is found, while a stock phrase alone is no overlap.
+    A short line is also looked up together with those after it, so a block is found whoever had its lines first.
 
     Each pair is aligned by patience diff, and common blocks of at least ``min_block_bytes``, or of all its lines,
-    are deleted from the later document. Its unmatched lines are aligned again, in up to ``passes`` passes, to
-    find blocks that it moved or repeats. Lines are compared by 64-bit hashes, without the blanks around them.
+    are deleted from the later document. So are the blocks, however many, that it moved or repeats and that an
+    alignment therefore leaves over. Lines are compared by 64-bit hashes, without the blanks around them.
     Blank lines are skipped over, and go with a block that surrounds them. A whole copy is left with empty text.
 
     Earlier means a smaller id. Null ids come last, and different texts under one id go by their hashes. Repeated
@@ -121,13 +182,13 @@ def remove_shared_blocks(
     and its other columns pass through, except that an earlier ``removed_lines`` is replaced.
     """
     outlines = _outlines(docs, id_column, text)
-    pairs = _overlapping_pairs(outlines, rare_holders, passage_bytes)
+    pairs = _overlapping_pairs(_postings(outlines, passage_bytes, min_block_bytes), rare_holders, passage_bytes)
     needed = pairs.select("doc", F.explode(F.array("doc", "partner")).alias("source")).distinct()
     gathered = needed.join(outlines.withColumnRenamed("doc", "source").hint("merge"), "source")
     in_order = gathered.repartition("doc").sortWithinPartitions("doc", F.col("source") != F.col("doc"))
     removals = map_rows(
         in_order.select("doc", "hashes", "sizes"),
-        partial(_align_documents, min_block_bytes=min_block_bytes, passes=passes),
+        partial(_align_documents, min_block_bytes=min_block_bytes),
         pa.schema({"doc": to_arrow_type(outlines.schema["doc"].dataType), "removed": pa.list_(pa.int32())}),
     )
 

@@ -1,7 +1,7 @@
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courtside.llm import patience, queries
@@ -23,24 +23,50 @@ def test_alignment_anchors_on_unique_items_before_frequent_ones():
     assert patience.align("xAyxB", "xAxzB") == [(0, 0), (1, 1), (3, 2), (4, 4)]
 
 
+def outline(lines: str) -> tuple[list[str], list[int]]:
+    """One line per character: blank for a space, twenty bytes for a capital, four for a digit, else ten."""
+    return list(lines), [1 if line == " " else 20 if line.isupper() else 4 if line.isdigit() else 10 for line in lines]
+
+
 @pytest.mark.parametrize(
-    ("later", "earlier", "passes", "removed"),
+    ("later", "earlier", "removed"),
     [
-        ("xaby", "qabr", 1, [1, 2]),
-        ("xayb", "ab", 1, []),
-        ("xab", "aqb", 1, []),
-        ("xa b ", "ab", 1, [1, 2, 3]),
-        (" a ", "qa", 1, [0, 1, 2]),
-        ("dexabc", "abcde", 1, [3, 4, 5]),
-        ("dexabc", "abcde", 2, [0, 1, 3, 4, 5]),
-        ("pabxaby", "qabr", 2, [1, 2, 4, 5]),
+        ("xaby", "qabr", [1, 2]),
+        ("xayb", "ab", []),
+        ("xab", "aqb", []),
+        ("xa b ", "ab", [1, 2, 3]),
+        (" a ", "qa", [0, 1, 2]),
+        ("dexabc", "abcde", [0, 1, 3, 4, 5]),
+        ("D ExABC", "ABCDE", [0, 1, 2, 4, 5, 6]),
+        ("pabxaby", "qabr", [1, 2, 4, 5]),
     ],
 )
-def test_blocks_of_at_least_two_lines(later, earlier, passes, removed):
-    def outline(lines):
-        return list(lines), [1 if line == " " else 10 for line in lines]
+def test_blocks_of_at_least_twenty_bytes(later, earlier, removed):
+    assert shared_lines(*outline(later), [outline(earlier)], 20) == removed
+
+
+@settings(max_examples=500)
+@given(later=st.text("12abC", max_size=30), earlier=st.text("12abC", max_size=30))
+def test_exactly_the_lines_in_large_common_blocks_go(later, earlier):
+    lines, sizes = outline(f"{later}x")
+    spans = combinations(range(len(later) + 1), 2)
+    common = (range(start, end) for start, end in spans if later[start:end] in earlier and sum(sizes[start:end]) >= 20)
+    assert shared_lines(lines, sizes, [outline(earlier)], 20) == sorted(set().union(*common))
+
 
-    assert shared_lines(*outline(later), [outline(earlier)], 20, passes) == removed
+def test_any_number_of_repeated_or_moved_blocks_go():
+    assert shared_lines(*outline("abx" * 20_000), [outline("ab")], 20) == [n for n in range(60_000) if n % 3 < 2]
+    lines, sizes = list(range(50_000)), [20] * 50_000
+    assert shared_lines(lines, sizes, [(lines[:0:-1], sizes[1:])], 20) == lines[1:]
+
+
+@pytest.mark.parametrize("holders", [2, 12])
+def test_a_block_goes_though_each_of_its_lines_was_first_seen_elsewhere(spark, holders):
+    menu = [f"menu entry {number}" for number in range(12)]
+    docs = [[prose(key, 20), *lines] for key, lines in enumerate([*([line] for line in menu), *[menu] * holders])]
+    expected = [lines if key <= len(menu) else lines[:1] for key, lines in enumerate(docs)]
+    result = remove_shared_blocks(documents(spark, enumerate(map("\n".join, docs))), rare_holders=5)
+    assert_rows(result.drop("removed_lines"), enumerate(map("\n".join, expected)))
 
 
 def test_passages_go_however_common_and_stock_phrases_stay(spark, as_if_large):
