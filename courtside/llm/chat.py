@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.tables import derive, map_rows, text_of
@@ -16,6 +16,7 @@ from courtside.llm.transducer import Decoder, Encoder, pack_ids
 from courtside.llm.vocabulary import ID_TYPE, Vocabulary
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+SECTION_TURNS = 256
 
 _TURNS_AT_ONCE = 256
 _FORMATTED = pa.schema(
@@ -96,18 +97,24 @@ class ChatTemplate:
         return self._decode(ids), turns, "".join(between(*span) for span in batched(edges, 2))
 
 
+def section_of_turn(section_turns: int = SECTION_TURNS) -> Column:
+    """The section of its conversation that a row's ``turn`` belongs to."""
+    return F.floor(F.col("turn") / section_turns)
+
+
 def format_conversations(
     turns: DataFrame,
     vocabulary: Vocabulary,
     *,
     trained_roles: Collection[str] = ("assistant",),
-    section_turns: int = 256,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the ``ids`` and ``loss_mask`` of a :class:`ChatTemplate`.
 
     Most conversations give one row. A long one is shared among tasks in ``section``s of ``section_turns`` turn
     numbers, and a section with more rows than that is cut into ``part``s. Joined in that order, nulls last, a
-    conversation's rows are the whole of it: no turn and no text is shortened.
+    conversation's rows are the whole of it: no turn and no text is shortened. The parts of a section follow one
+    another in one partition.
 
     Turns go by number, nulls last, then by role and text, and repeated rows all stay. A null role or text counts
     as empty. Rows with a null ``conv_id`` are one conversation. Other columns are left out.
@@ -124,7 +131,7 @@ def format_conversations(
 
     sections = turns.select(
         F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / section_turns).alias("section"),
+        section_of_turn(section_turns).alias("section"),
         "turn",
         text_of("role").alias("role"),
         text_of("text").alias("text"),

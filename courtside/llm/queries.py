@@ -19,6 +19,7 @@ from courtside.llm.line_dedup import remove_shared_blocks
 from courtside.llm.tables import map_rows, read_table
 from courtside.llm.vectors import usable_vectors
 from courtside.llm.vocabulary import load_vocabulary
+from courtside.operators.joins import broadcast_if_small, join_null_safe
 from courtside.session import work_folder
 
 DOCUMENT_VOCABULARY, CHAT_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -124,13 +125,24 @@ def _digest_conversations(parts: Iterator[tuple]) -> Iterator[tuple]:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns``, read the tokens back, and give each conversation's sizes and digests.
 
-    A digest has to see a conversation's parts one after another, but holds only one of them at a time.
+    A digest has to see a conversation's parts one after another, but holds only one of them at a time. Only the
+    conversations that reach beyond their first section are spread over tasks, and need a shuffle for that.
     """
     vocabulary = load_vocabulary(CHAT_VOCABULARY)
-    parts = chat.read_conversations(chat.format_conversations(turns, vocabulary), vocabulary)
-    parts = parts.withColumn("formatted", F.length("formatted"))
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return map_rows(in_order.select("conv_id", "turns", "loss_text", "formatted"), _digest_conversations, _CHAT_DIGESTS)
+    spread = broadcast_if_small(turns.where(~chat.section_of_turn().eqNullSafe(0)).select("conv_id").distinct())
+
+    def read_back(how: str) -> DataFrame:
+        chosen = join_null_safe(turns.select("conv_id", "turn", "role", "text"), spread, ["conv_id"], how)
+        parts = chat.read_conversations(chat.format_conversations(chosen, vocabulary), vocabulary)
+        return parts.withColumn("formatted", F.length("formatted"))
+
+    def digest(parts: DataFrame) -> DataFrame:
+        texts = parts.select("conv_id", "turns", "loss_text", "formatted")
+        return map_rows(texts, _digest_conversations, _CHAT_DIGESTS)
+
+    regrouped = read_back("left_semi").repartition("conv_id")
+    in_order = regrouped.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return digest(read_back("left_anti")).union(digest(in_order))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

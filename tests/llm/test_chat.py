@@ -58,10 +58,13 @@ def test_odd_rows(spark, as_if_large):
     long, endless = prose(1, 30_000), [("assistant", f"reply {turn}") for turn in range(1000)]
     rows = [(1, None, "user", "last"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a"), (1, -5, None, None)]
     rows += [(None, 0, "assistant", long)] * 2 + [(2, turn, *endless[turn]) for turn in reversed(range(1000))]
+    rows += [(3, turn % 2, *endless[turn]) for turn in range(1000)] + [(4, 0, "user", "")]
     expected = [
         digests(1, [("", ""), ("assistant", "a"), ("assistant", "b"), ("user", "last")]),
         digests(None, [("assistant", long)] * 2),
         digests(2, endless),
+        digests(3, sorted(endless[::2]) + sorted(endless[1::2])),
+        digests(4, [("user", "")]),
     ]
     turns = with_clashes(table(spark, SCHEMAS["conversations"], rows), "section", "ids")
     assert_rows(queries.conversation_digests(turns), expected)
