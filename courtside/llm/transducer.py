@@ -5,10 +5,11 @@ import re
 import struct
 import unicodedata
 from collections.abc import Sequence
-from itertools import batched, repeat
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from tokenizers import normalizers
 
 from courtside.llm.vocabulary import ID_TYPE, Vocabulary, byte_alphabet
@@ -215,11 +216,13 @@ class Decoder:
             spellings = {key: token.replace(vocabulary.word_end, " ") for key, token in spellings.items()}
         if readable or vocabulary.decodes_bytes:
             to_byte, self._separator = {ord(char): byte for byte, char in enumerate(byte_alphabet())}, b""
-            self._bytes = {key: token.translate(to_byte).encode("latin-1") for key, token in spellings.items()}
+            spelled = {key: token.translate(to_byte).encode("latin-1") for key, token in spellings.items()}
         else:
             self._separator = b" "
-            self._bytes = {key: self._separator + token.encode() for key, token in spellings.items()}
-        self._bytes |= {key: self._separator + token.encode() for token, key in vocabulary.specials.items()}
+            spelled = {key: self._separator + token.encode() for key, token in spellings.items()}
+        spelled |= {key: self._separator + token.encode() for token, key in vocabulary.specials.items()}
+        self._unknown_id = max(spelled) + 1
+        self._bytes = pa.array([spelled.get(key, b"") for key in range(self._unknown_id + 1)], pa.binary())
         self._unfinished, self._at_start = b"", True
 
     def decode(self, ids: bytes) -> str:
@@ -229,7 +232,9 @@ class Decoder:
 
     def feed(self, ids: bytes, final: bool = False) -> str:
         """Take the next ids and give the characters that are now complete. After ``final`` a new text starts."""
-        data = b"".join(map(self._bytes.get, np.frombuffer(ids, ID_TYPE).tolist(), repeat(b"")))
+        tokens = self._bytes.take(np.minimum(np.frombuffer(ids, ID_TYPE), self._unknown_id))
+        # Arrow lays the values of a binary array end to end in its last buffer.
+        data = tokens.buffers()[-1][: tokens.total_values_length].to_pybytes()
         if data and self._at_start:
             data, self._at_start = data[len(self._separator) :], False
         data = self._unfinished + data
