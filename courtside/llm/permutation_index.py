@@ -115,7 +115,7 @@ def build_index(
             nearest = nearest_pivots(as_matrix(part["vector"], dimensions) - centre, pivots, posted_pivots)
             yield part.append_column("permutation", pa.array(list(nearest.astype(np.int32)), pa.list_(pa.int32())))
 
-    entries = vectors.mapInArrow(permute, "id long, vector array<double>, permutation array<int>")
+    entries = vectors.mapInArrow(permute, f"id long, vector {dict(vectors.dtypes)['vector']}, permutation array<int>")
     entries = entries.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     return PermutationIndex(store(entries, "permutation-index"), shards, centre, pivots)
 

@@ -42,6 +42,7 @@ def quantize(vectors: DataFrame, scale: int) -> DataFrame:
 
     A vector whose product with itself wouldn't fit in 64 bits has no defined scores, and takes no part.
     """
+    vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, component: total + (F.abs(component) * scale + 1) ** 2)
     whole = F.transform("vector", lambda component: F.floor(component * scale))
     return vectors.where(square < 2.0**63 * (1 - 1e-9)).withColumn("vector", whole)

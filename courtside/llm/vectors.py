@@ -16,21 +16,24 @@ QUERIES_PER_TASK = 16_384
 
 
 def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """The ``id`` and ``vector``, in doubles, of the rows that a search can use. Other columns are left out.
+    """The ``id`` and ``vector`` of the rows that a search can use. Other columns are left out.
 
     Rows with a null id, a null vector, or a component that is null or not finite take no part. Of the rows
-    that share an id, the one with the least vector stands for all.
+    that share an id, the one with the least vector stands for all. Floats stay floats, which halves what is
+    shuffled and stored, and other numbers become doubles. Searches calculate with either in double precision.
     """
-    vectors = rows.select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")
-    )
+    vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    if vectors.schema["vector"].dataType.simpleString() != "array<float>":
+        vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     return vectors.where(F.isnotnull("id") & is_finite).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """A column of vectors as the rows of a matrix, padded with zeros or cut to ``dimensions``."""
+    """A column of vectors as the rows of a matrix, padded with zeros or cut to ``dimensions``, floats as doubles."""
     lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    if values.dtype == np.float32:
+        values = values.astype(np.float64)
     if (lengths == dimensions).all():
         return values.reshape(len(lengths), dimensions)
     matrix = np.zeros((len(lengths), max(dimensions, lengths.max())), values.dtype)

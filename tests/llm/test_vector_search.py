@@ -85,6 +85,16 @@ def test_approximate_search_of_odd_rows(spark, rows, expected):
     assert_rows(found, expected)
 
 
+def test_floats_are_stored_as_floats_and_scored_in_double_precision(spark):
+    matrix = uneven_vectors(200).astype(np.float32).astype(np.float64)
+    floats = embeddings(spark, enumerate(matrix)).selectExpr("vec_id", "cast(embedding AS array<float>) AS embedding")
+    rows = usable_vectors(floats)
+    index = permutation_index.build_index(rows)
+    assert dict(index.entries.dtypes)["vector"] == "array<float>"
+    assert_recall(permutation_index.search(index, rows.where("id % 20 = 0"), 10).collect(), matrix, 10)
+    assert_rows(pivot_index.quantize(rows, 10**7), enumerate(np.floor(matrix * 10**7).astype(np.int64).tolist()))
+
+
 @pytest.mark.parametrize("scale", [4, 2**25])
 def test_exact_search_over_several_shards_pages_and_blocks(spark, monkeypatch, scale):
     monkeypatch.setattr(vectors, "QUERIES_PER_TASK", 100)
