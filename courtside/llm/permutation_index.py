@@ -73,8 +73,15 @@ def _by_promise(distances: np.ndarray, farthest: int, radii: np.ndarray) -> np.n
     return np.argsort(((1 - promise) * np.iinfo(np.uint16).max).astype(np.uint16), kind="stable")
 
 
-def _rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Score ``candidates`` exactly, in rounds that double the depth, until a whole round improves nothing."""
+def _share_of_shard(k: int, shards: int) -> int:
+    """How many of a query's ``k`` neighbours one of the randomly dealt shards may hold: three deviations over par."""
+    return min(k, math.ceil(k / shards + 3 * math.sqrt(k / shards)))
+
+
+def _rerank(
+    query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: int, share: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best ``candidates``, scored in rounds that double the depth until one leaves the top ``share`` be."""
     best, scores, done = candidates[:0], np.zeros(0), 0
     while done < len(candidates):
         fresh = candidates[done : max(2 * done, _FIRST_ROUND * k)]
@@ -83,9 +90,10 @@ def _rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: i
         contenders = products >= scores[-1] if len(scores) == k else slice(None)
         pool, pool_scores = np.append(best, fresh[contenders]), np.append(scores, products[contenders])
         chosen = np.lexsort((pool, -pool_scores))[:k]
-        if chosen.max() < len(best):
-            break
+        is_settled = chosen[:share].max() < len(best)
         best, scores, done = pool[chosen], pool_scores[chosen], done + len(fresh)
+        if is_settled:
+            break
     return best, scores
 
 
@@ -124,13 +132,14 @@ def search(index: PermutationIndex, queries: DataFrame, k: int, *, probed_pivots
     """The ``k`` largest inner products found for each query: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
 
     In every shard a query reads the inverted files of its ``probed_pivots`` nearest pivots, ranks the members by
-    footrule distance, and reranks them in that order for as long as that finds better ones.
+    footrule distance, and reranks them in that order for as long as that improves the shard's likely share of the
+    ``k``. The more shards there are, the smaller that share, and the fewer of their members are scored.
 
     ``queries`` come from :func:`usable_vectors`. Zero vectors get no rows, and no query finds its own id. With
     fewer than ``k`` candidates all are returned, and with none there are no rows. Ties go to the smaller id, and
     a vector that is shorter than others counts as padded with zeros.
     """
-    centre, pivots = index.centre, index.pivots
+    centre, pivots, share = index.centre, index.pivots, _share_of_shard(k, index.shards)
 
     def search_shard(members: pa.Table, block: pa.Table) -> pa.Table:
         members = members.sort_by("id")
@@ -146,7 +155,7 @@ def search(index: PermutationIndex, queries: DataFrame, k: int, *, probed_pivots
             permutations = nearest_pivots(probes, pivots, max(probed_pivots, posted))
             for query_id, probe, permutation in zip(part["id"].to_pylist(), probes, permutations):
                 candidates = _by_promise(*files.footrule(permutation), radii)
-                best, scores = _rerank(probe, vectors, candidates[ids[candidates] != query_id], k)
+                best, scores = _rerank(probe, vectors, candidates[ids[candidates] != query_id], k, share)
                 found.append((np.full(len(best), query_id), ids[best], scores))
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 

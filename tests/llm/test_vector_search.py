@@ -69,6 +69,13 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch):
     assert_recall(permutation_index.search(index, rows.where("id % 20 = 0"), 10).collect(), matrix, 10)
 
 
+def test_recall_when_each_of_many_shards_holds_few_of_the_neighbours(spark):
+    matrix = np.random.default_rng(4).normal(0, 1, (10_000, 32))
+    rows = usable_vectors(embeddings(spark, enumerate(matrix)))
+    index = permutation_index.build_index(rows, shard_rows=1000)
+    assert_recall(permutation_index.search(index, rows.where("id % 20 = 0"), 5).collect(), matrix, 5)
+
+
 def test_recall_on_sample_embeddings(spark, data_dirs):
     rows = sorted(sample_rows(data_dirs["large"], "embeddings"), key=lambda row: row["vec_id"])
     found = queries.approximate_neighbours(spark, data_dirs["large"])
