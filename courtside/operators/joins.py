@@ -14,8 +14,10 @@ _FIELD_BYTES = 8
 # A key is hot if this many keys of its size would fill a task.
 _HOT_KEYS_PER_TASK = 4
 
-# A Bloom filter of this many 64-bit words passes about one stray row in a hundred at four million keys.
-_FILTER_WORDS = 2**20
+# Where in a key's hash the numbers of its three bits in a Bloom filter start.
+_FILTER_SHIFTS = (40, 46, 52)
+# A filter with more of its bits set passes over half of the stray rows, and isn't worth probing.
+_FULL_FILTER = 0.8
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -66,14 +68,21 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Without shuffling ``rows``, drop most of those whose key isn't a row of ``wanted``, and none of the others.
 
-    The keys are folded into a Bloom filter, whose size is bounded however many of them there are.
+    The keys are folded into a Bloom filter as large as the session lets a broadcast be: 10 MB pass about two stray
+    rows in a hundred at four million keys. If broadcasts are off, or the keys fill the filter, all ``rows`` stay.
     """
+    size = _broadcast_limit(rows.sparkSession) // (2 * _FIELD_BYTES)
+    if size < 1:
+        return rows
     # Equal values hash alike only if they are of one type.
     keys = (f"try_cast(`{key}` AS {data_type})" for key, data_type in rows.select(*wanted.columns).dtypes)
     code = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({code}, {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (40, 46, 52)))
+    word = F.expr(f"pmod({code}, {size})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in _FILTER_SHIFTS))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words, measured = materialize_measured(words, bits=F.zeroifnull(F.sum(F.bit_count("_bits"))))
+    if measured["bits"] > _FULL_FILTER * 64 * size:
+        return rows
     is_possible = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return rows.join(F.broadcast(words), is_possible, "left_semi")
 

@@ -83,7 +83,14 @@ def test_a_prefilter_keeps_every_wanted_row_and_few_others_without_a_shuffle_of_
     assert "BroadcastHashJoin" in final_plan(passed.limit(1))
 
 
-@pytest.mark.parametrize("limit", ["10m", "-1"])
+@pytest.mark.parametrize("limit", ["1k", "-1"])
+def test_a_prefilter_is_left_out_if_the_broadcast_limit_has_no_room_for_its_keys(spark, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    rows = spark.range(200_000)
+    assert prefilter(rows, rows.where("id % 4 = 0")) is rows
+
+
+@pytest.mark.parametrize("limit", ["10m", "64b", "-1"])
 def test_a_selective_join_equals_a_plain_one(skewed, configure, limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     other = skewed.where("club < 9 OR club IS NULL").groupBy("club").count()
