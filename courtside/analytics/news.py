@@ -11,7 +11,7 @@ from courtside.operators.latest import latest_per_key
 from courtside.operators.news import UNKNOWN_SOURCE, filter_news, league_articles, popularity_order
 from courtside.operators.ranking import top_k_per_group, with_position
 from courtside.schemas import NEWS
-from courtside.session import materialize
+from courtside.session import cached, materialize
 from courtside.settings import NEWS_KEYWORD, NEWS_LANGUAGE, NEWS_PAGE_LENGTH
 from courtside.sources.inputs import use_all_cores
 from courtside.sources.keyed import KeyedTable
@@ -28,8 +28,9 @@ def search(
 ) -> DataFrame:
     """Every article that the daily news request of ``as_of`` finds, numbered from the most popular."""
     shown = ("title", "url", "news_source", "published_at", "popularity")
-    found = materialize(filter_news(archive, as_of, keyword, language).select("article_id", *shown))
-    return with_position(found, popularity_order()).select("article_id", "position", *shown)
+    # A range sort reads its input twice, the first time for a sample.
+    with cached(filter_news(archive, as_of, keyword, language).select("article_id", *shown)) as found:
+        return with_position(found, popularity_order()).select("article_id", "position", *shown)
 
 
 def daily_pages(

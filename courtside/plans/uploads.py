@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courtside.operators.joins import broadcast_if_small, selective_join
 from courtside.operators.latest import latest_per_key
 from courtside.operators.sequences import SERIAL, look_back
-from courtside.session import cached, materialize, run_together
+from courtside.session import cached, materialize, run_together, store
 from courtside.sources.batches import BATCH, read_batches, write_batch
 from courtside.sources.files import save_parquet, write_parquet
 from courtside.sources.keyed import KeyedTable, is_newer
@@ -48,7 +48,7 @@ def load_uploads(
 
     A file loads whole or not at all. Every verdict goes to the warehouse's upload log.
     """
-    checked = materialize(check_uploads(uploads, feeds))
+    checked = store(check_uploads(uploads, feeds), "checked-uploads")
     rejected = _set_aside(checked.where(~F.col("status").isin(*ACCEPTED)))
 
     def append(feed: str) -> None:
