@@ -32,8 +32,11 @@ class RunningTotals:
     totals: KeyedTable
     contributions: Callable[[DataFrame], DataFrame]
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        """Take in a batch. Applying the last batch again, also after a failure halfway, changes nothing more."""
+    def apply(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Take in a batch, and return the totals that it touched.
+
+        Applying the last batch again, also after a failure halfway, changes nothing more and returns the same.
+        """
         fields = F.struct(*rows.columns)
         newest = latest_per_key(rows, self.latest.keys).withColumn("replaced", F.when(F.lit(False), fields))
         # A row keeps the one that it replaced, so the batch's effect can be read off the table, on a replay too.
@@ -47,7 +50,7 @@ class RunningTotals:
         change = parts.groupBy(*self.totals.keys).agg(
             F.sum("sign").alias("rows"), *(F.sum(F.col("sign") * F.col(name)).alias(name) for name in amounts)
         )
-        self.totals.merge(
+        return self.totals.merge(
             change,
             batch,
             when=stored(CHANGED_IN) != batch,
@@ -92,10 +95,31 @@ def _line_contributions(lines: DataFrame) -> DataFrame:
     )
 
 
+def _careers(totals: DataFrame) -> DataFrame:
+    sums = (F.when(F.col(f"{stat}_lines") > 0, F.col(stat)).alias(stat) for stat in ("gp", "pts"))
+    return totals.select("player_id", F.col("rows").alias("seasons"), *sums)
+
+
+def _contenders(listed: DataFrame, changed: DataFrame, length: int) -> DataFrame | None:
+    """The ``listed`` and ``changed`` careers that reach the list's last place, or None if they don't fill a list.
+
+    Any other career was behind that place and still is, so it can't be among the first ``length``.
+    """
+    last = listed.where(F.col("position") == length).first()
+    if last is None:
+        return None
+    scores_more = F.isnotnull("pts") if last.pts is None else F.col("pts") > last.pts
+    wins_tie = F.col("pts").eqNullSafe(last.pts) & (F.col("player_id").cast("string") <= str(last.player_id))
+    unchanged = listed.join(changed, "player_id", "left_anti").select(*changed.columns)
+    contenders = changed.union(unchanged).where(scores_more | wins_tie)
+    return contenders if contenders.count() >= length else None
+
+
 def live_career_leaders(seasons: DataFrame, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Apply streamed season lines to the careers stored in ``folder``, publishing the top list after each batch.
 
-    Returns the list that was published last.
+    A list is drawn from the one before and the careers that the batch changed. All careers are read only if those
+    leave a place open, as when a correction drops a player from the list. Returns the list that was published last.
     """
     spark = seasons.sparkSession
     running = RunningTotals(
@@ -106,9 +130,11 @@ def live_career_leaders(seasons: DataFrame, folder: str, scope: Scope = DEFAULT_
     published = Versions(spark, f"{folder}/published")
 
     def update(rows: DataFrame, batch: str) -> None:
-        running.apply(rows, batch)
-        sums = (F.when(F.col(f"{stat}_lines") > 0, F.col(stat)).alias(stat) for stat in ("gp", "pts"))
-        careers = running.totals.read().select("player_id", F.col("rows").alias("seasons"), *sums)
+        changed, careers = _careers(running.apply(rows, batch)), None
+        if earlier := published.current():
+            careers = _contenders(spark.read.parquet(earlier.parts["leaders"]), changed, scope.career_list_length)
+        if careers is None:
+            careers = _careers(running.totals.read())
         leaders = top_k(careers, leader_order(), scope.career_list_length).select(
             "player_id", "position", "seasons", "gp", "pts", F.try_divide("pts", "gp").alias("ppg")
         )

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from courtside.analytics.leaders import current_scorers
 from courtside.plans.uploads import daily_upload_figures
 from courtside.schemas import SCORES
+from courtside.settings import Scope
 from courtside.sources.inputs import stream_input
 from courtside.sources.keyed import KeyedTable
 from courtside.sources.warehouse import Warehouse
 from courtside.streaming import ingest, news, runner, scoreboard, sql, totals
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import csv_body, csv_line, deliver, june, snapshot, table
+from tests.rows import csv_body, csv_line, deliver, june, line, snapshot, table
 
 
 def warehouse_in(stream, folder: str) -> Warehouse:
@@ -100,6 +101,23 @@ def test_a_voided_result_is_taken_back_even_after_a_failure_between_two_tables(s
     assert_rows(standings().select("team", "wins", "losses"), [("A", 1, 0), ("C", 0, 1)])
 
 
+def test_all_careers_are_read_only_when_a_place_on_the_list_falls_open(spark, tmp_path, monkeypatch):
+    read, full_reads = KeyedTable.read, []
+    monkeypatch.setattr(KeyedTable, "read", lambda keyed: full_reads.append(keyed) or read(keyed))
+
+    def leaders_after(day: int, points: dict) -> tuple[list[int], int]:
+        deliver(tmp_path, "player_seasons", [line(key, pts=pts, fetched_at=june(day)) for key, pts in points.items()])
+        stream = stream_input(spark, str(tmp_path), "player_seasons")
+        leaders = totals.live_career_leaders(stream, str(tmp_path / "state"), Scope(career_list_length=2))
+        return [row.player_id for row in leaders.orderBy("position").collect()], len(full_reads)
+
+    assert leaders_after(1, {1: 50, 2: None, 3: None, 4: None}) == ([1, 2], 1)
+    assert leaders_after(2, {3: 30, 4: 20}) == ([1, 3], 1)
+    assert leaders_after(3, {10: 30, 5: 30}) == ([1, 10], 1)
+    assert leaders_after(4, {1: 25}) == ([10, 3], 2)
+    assert leaders_after(1, {3: 99}) == ([10, 3], 2)
+
+
 def test_a_stream_without_any_file_yet_has_an_empty_table(spark, tmp_path):
     (tmp_path / "game_snapshots.parquet").mkdir()
     stream = stream_input(spark, str(tmp_path), "game_snapshots")
