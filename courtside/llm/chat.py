@@ -48,7 +48,7 @@ class ChatTemplate:
             specials.setdefault(marker, max(*vocabulary.tokens, *specials.values()) + 1)
         self._start_id, self._end_id = specials[TURN_START], specials[TURN_END]
         self._encode = Encoder(vocabulary, match_specials=False).encode_all
-        self._decode = Decoder(replace(vocabulary, specials=specials)).decode
+        self._spell = Decoder(replace(vocabulary, specials=specials)).spell
         self._line_break = self._encode(["\n"])[0]
         controls = [(re.escape(control[0]), re.escape(control[1:])) for control in specials]
         self._control = re.compile("|".join(rf"{first}(?=\\*{rest})" for first, rest in controls))
@@ -66,8 +66,9 @@ class ChatTemplate:
         """Escape and encode the role and the text of each turn, each on its own."""
         for group in batched(turns, _TURNS_AT_ONCE):
             roles, texts = zip(*group)
-            names = [self.escape(role.replace("\\", "\\\\").replace("\n", "\\n")) for role in roles]
-            yield from map(EncodedTurn, roles, self._encode(names), self._encode(list(map(self.escape, texts))))
+            names = {role: self.escape(role.replace("\\", "\\\\").replace("\n", "\\n")) for role in set(roles)}
+            role_ids = dict(zip(names, self._encode(list(names.values()))))
+            yield from map(EncodedTurn, roles, map(role_ids.get, roles), self._encode(list(map(self.escape, texts))))
 
     def assemble(self, turns: Iterable[EncodedTurn], trained_roles: Collection[str]) -> tuple[bytes, bytes]:
         """The spliced ids of ``turns``, and a mask with a byte per id: 1 on the texts of ``trained_roles``."""
@@ -86,15 +87,16 @@ class ChatTemplate:
     def read(self, ids: bytes, loss_mask: bytes) -> tuple[str, list[tuple[str, str]], str]:
         """The formatted text of assembled ``ids``, their turns, and the unescaped text under the mask."""
         tokens, turns = np.frombuffer(ids, ID_TYPE), []
+        data, offsets = self._spell(ids)
 
         def between(start: int, end: int) -> str:
-            return self.unescape(self._decode(tokens[start:end].tobytes()))
+            return self.unescape(data[offsets[start] : offsets[end]].decode(errors="replace"))
 
         for start, end in zip(np.flatnonzero(tokens == self._start_id), np.flatnonzero(tokens == self._end_id)):
             name, _, text = between(start + 1, end).partition("\n")
             turns.append((re.sub(r"\\([\\n])", lambda found: found[1].replace("n", "\n"), name), text))
         edges = np.flatnonzero(np.diff(np.frombuffer(loss_mask, np.int8), prepend=0, append=0))
-        return self._decode(ids), turns, "".join(between(*span) for span in batched(edges, 2))
+        return data.decode(errors="replace"), turns, "".join(between(*span) for span in batched(edges, 2))
 
 
 def section_of_turn(section_turns: int = SECTION_TURNS) -> Column:

@@ -230,11 +230,16 @@ class Decoder:
         starts = range(0, len(ids), _PIECE)
         return "".join(self.feed(ids[start : start + _PIECE], start == starts[-1]) for start in starts)
 
+    def spell(self, ids: bytes) -> tuple[bytes, np.ndarray]:
+        """The bytes that ``ids`` stand for, and the offsets at which each token starts and the last one ends."""
+        tokens = self._bytes.take(np.minimum(np.frombuffer(ids, ID_TYPE), self._unknown_id))
+        # Arrow keeps a binary array as just these two: its offsets, and its values end to end.
+        _, offsets, values = tokens.buffers()
+        return values[: tokens.total_values_length].to_pybytes(), np.frombuffer(offsets, np.int32, len(tokens) + 1)
+
     def feed(self, ids: bytes, final: bool = False) -> str:
         """Take the next ids and give the characters that are now complete. After ``final`` a new text starts."""
-        tokens = self._bytes.take(np.minimum(np.frombuffer(ids, ID_TYPE), self._unknown_id))
-        # Arrow lays the values of a binary array end to end in its last buffer.
-        data = tokens.buffers()[-1][: tokens.total_values_length].to_pybytes()
+        data, _ = self.spell(ids)
         if data and self._at_start:
             data, self._at_start = data[len(self._separator) :], False
         data = self._unfinished + data
