@@ -76,13 +76,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with its columns unchanged, of each of the :func:`near_duplicate_groups`: that with the least id.
 
-    Null ids come last. Of rows with the same id, and of repeated rows, just one stays.
+    Null ids come last. Of rows with the same id, and of repeated rows, just one stays. The texts are joined only
+    with the keys of rows that go or repeat, so they aren't shuffled while those are few enough to broadcast.
     """
     key = document_key(id_column, text).alias("member")
     grouped = _with_first_member(docs.select(key, F.col(text).alias("text")), shingle_words, max_distance)
-    firsts = grouped.where(F.col("member") == F.col("first")).groupBy("member").count()
-    firsts, measured = materialize_measured(firsts, size=total_bytes(firsts), most=F.max("count"))
+    members = grouped.groupBy("member", (F.col("member") == F.col("first")).alias("is_first")).count()
+    surplus = members.where(~F.col("is_first") | (F.col("count") > 1)).drop("count")
+    surplus, measured = materialize_measured(surplus, size=total_bytes(surplus), repeated=F.count_if("is_first"))
     rows = docs.select(key, F.struct("*").alias("row"))
-    if (measured["most"] or 0) > 1:
-        rows = rows.dropDuplicates(["member"])
-    return rows.join(broadcast_within_limit(firsts, measured["size"]), "member", "left_semi").select("row.*")
+    kept = rows.join(broadcast_within_limit(surplus, measured["size"]), "member", "left_anti")
+    if measured["repeated"]:
+        repeated = broadcast_within_limit(surplus.where("is_first"), measured["size"])
+        kept = kept.union(rows.join(repeated, "member", "left_semi").dropDuplicates(["member"]))
+    return kept.select("row.*")

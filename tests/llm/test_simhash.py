@@ -73,6 +73,14 @@ def test_odd_rows(spark, as_if_large):
     assert_rows(kept.select("doc_id", "text"), [rows[1], rows[3], rows[5], rows[6]])
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_of_many(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    rows = [(key, prose(key, 40)) for key in range(100)]
+    kept = simhash.drop_near_duplicates(documents(spark, [*rows, (100, rows[0][1]), (None, rows[1][1])]))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert_rows(kept.select("doc_id", "text"), rows)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
