@@ -47,48 +47,48 @@ def _outlines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return store(outlines.dropDuplicates(["doc"]), "line-outlines")
 
 
-def _postings(outlines: DataFrame, passage_bytes: int, min_block_bytes: int) -> DataFrame:
-    """Each ``doc`` under the ``hash`` of every line, and of the least block that every short line begins.
+def _postings(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+    """Each ``doc`` under the ``hash`` of the runs that each of its lines begins, up to the least block.
 
-    The first holder of a short line may lack its neighbours, but that of a block has something to delete. A line's
-    size is counted once in ``line_bytes`` and once in ``block_bytes``. A long line is a block by itself.
+    A run ``is_block`` if it could be deleted: it has ``min_block_bytes``, or is the whole document. The first holder
+    of a short line may lack its neighbours, but that of a block has something to delete.
     """
 
-    def posting(code: Column, line_bytes: Column | int, block_bytes: Column | int) -> Column:
-        sizes = F.lit(line_bytes).alias("line_bytes"), F.lit(block_bytes).alias("block_bytes")
-        return F.struct(code.alias("hash"), *sizes)
+    def runs(lines: Column) -> Column:
+        def extend(found: Column, line: Column) -> Column:
+            last = F.element_at(found, -1)
+            code, size = F.xxhash64(last["hashes"], line["hashes"]), last["sizes"] + line["sizes"]
+            longer = F.struct(code.alias("hashes"), size.alias("sizes"))
+            return F.when(last["sizes"] < min_block_bytes, F.array_append(found, longer)).otherwise(found)
 
-    def extend(block: Column, line: Column) -> Column:
-        code, size = F.xxhash64(block["hashes"], line["hashes"]), block["sizes"] + line["sizes"]
-        longer = F.struct(code.alias("hashes"), size.alias("sizes"))
-        return F.when(block["sizes"] < min_block_bytes, longer).otherwise(block)
+        def begun_by(line: Column, place: Column) -> Column:
+            extended = F.aggregate(F.slice(lines, place + 2, min_block_bytes // 2), F.array(line), extend)
+            return F.when(line["sizes"] < min_block_bytes, extended).otherwise(F.array(line))
 
-    def finish(block: Column) -> Column:
-        return F.when(block["sizes"] >= min_block_bytes, block["hashes"])
+        return F.flatten(F.transform(lines, begun_by))
 
     def post(lines: Column) -> Column:
-        def post_line(line: Column, place: Column) -> Column:
-            code, size = line["hashes"], line["sizes"]
-            block = F.aggregate(F.slice(lines, place + 2, min_block_bytes // 2), line, extend, finish)
-            as_short = F.array(posting(code, size, 0), posting(block, 0, size))
-            return F.when(size < min_block_bytes, as_short).otherwise(F.array(posting(code, size, size)))
+        def marked(least: Column) -> Column:
+            return F.transform(
+                posted, lambda run: F.struct(run["hashes"].alias("hash"), (run["sizes"] >= least).alias("is_block"))
+            )
 
-        return F.filter(F.flatten(F.transform(lines, post_line)), lambda entry: F.isnotnull(entry["hash"]))
+        posted = runs(lines)
+        whole = F.aggregate(lines, F.lit(0), lambda size, line: size + line["sizes"])
+        return let(F.least(whole, F.lit(min_block_bytes)), marked)
 
     written = F.filter(F.arrays_zip("hashes", "sizes"), lambda line: line["sizes"] > _BLANK_SIZE)
-    # All lines together count as a passage, so a copy finds its original whatever they are.
-    whole = posting(F.xxhash64("hashes"), passage_bytes, passage_bytes)
-    return outlines.select("doc", F.inline(F.array_append(_distinct(let(written, post)), whole)))
+    return outlines.select("doc", F.inline(_distinct(let(written, post))))
 
 
-def _overlapping_pairs(postings: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
-    """Pairs of a ``doc`` and an earlier ``partner``, the first holder of some of its hashes: at most one per hash."""
-    holders = postings.groupBy("hash").agg(F.count("*").alias("count"), F.min("doc").alias("partner"))
-    shared = holders.where(F.col("count") > 1).withColumn("is_rare", F.col("count") <= rare_holders)
-    borrowed = join_back(postings, shared, ["hash"]).where(F.col("doc") != F.col("partner"))
-    is_passage = F.greatest(F.sum("line_bytes"), F.sum("block_bytes")) >= passage_bytes
-    overlaps = (F.bool_or("is_rare") | is_passage).alias("overlaps")
-    return borrowed.groupBy("doc", "partner").agg(overlaps).where("overlaps").drop("overlaps")
+def _overlapping_pairs(postings: DataFrame) -> DataFrame:
+    """Pairs of a ``doc`` and an earlier ``partner``, the first holder of one of its blocks: at most one per hash."""
+    holders = postings.groupBy("hash").agg(
+        F.count("*").alias("holders"), F.count_if("is_block").alias("count"), F.min("doc").alias("partner")
+    )
+    shared = holders.where((F.col("holders") > 1) & (F.col("count") > 0)).drop("holders")
+    borrowed = join_back(postings.where("is_block"), shared, ["hash"]).where(F.col("doc") != F.col("partner"))
+    return borrowed.select("doc", "partner").distinct()
 
 
 def _least_blocks(lines: Sequence[Placed], size_of: Mapping[int, int], min_block_bytes: int) -> Iterator[tuple]:
@@ -159,17 +159,14 @@ def _align_documents(rows: Iterator[tuple], min_block_bytes: int) -> Iterator[tu
 def remove_shared_blocks(
     docs: DataFrame,
     *,
-    rare_holders: int = 100,
-    passage_bytes: int = 100,
     min_block_bytes: int = 30,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """``docs`` without the blocks of lines that earlier documents have, and the numbers of those ``removed_lines``.
 
-    A document is paired with the first holder of each of its rare lines, those that at most ``rare_holders``
-    documents have. More frequent lines pair two documents only if they add up to ``passage_bytes``, as any 50
-    words do, or make up a whole copy. So a widespread passage is found, while a stock phrase alone is no overlap.
+    A document is paired with the first holder of each of its lines of at least ``min_block_bytes``, however many
+    documents have that line. A document smaller than that is paired with the first that has all its lines in a row.
     A short line is also looked up together with those after it, so a block is found whoever had its lines first.
 
     Each pair is aligned by patience diff, and common blocks of at least ``min_block_bytes``, or of all its lines,
@@ -182,7 +179,7 @@ def remove_shared_blocks(
     and its other columns pass through, except that an earlier ``removed_lines`` is replaced.
     """
     outlines = _outlines(docs, id_column, text)
-    pairs = _overlapping_pairs(_postings(outlines, passage_bytes, min_block_bytes), rare_holders, passage_bytes)
+    pairs = _overlapping_pairs(_postings(outlines, min_block_bytes))
     needed = pairs.select("doc", F.explode(F.array("doc", "partner")).alias("source")).distinct()
     gathered = needed.join(outlines.withColumnRenamed("doc", "source").hint("merge"), "source")
     in_order = gathered.repartition("doc").sortWithinPartitions("doc", F.col("source") != F.col("doc"))

@@ -65,24 +65,31 @@ def test_a_block_goes_though_each_of_its_lines_was_first_seen_elsewhere(spark, h
     menu = [f"menu entry {number}" for number in range(12)]
     docs = [[prose(key, 20), *lines] for key, lines in enumerate([*([line] for line in menu), *[menu] * holders])]
     expected = [lines if key <= len(menu) else lines[:1] for key, lines in enumerate(docs)]
-    result = remove_shared_blocks(documents(spark, enumerate(map("\n".join, docs))), rare_holders=5)
+    result = remove_shared_blocks(documents(spark, enumerate(map("\n".join, docs))))
     assert_rows(result.drop("removed_lines"), enumerate(map("\n".join, expected)))
 
 
-def test_passages_go_however_common_and_stock_phrases_stay(spark, as_if_large):
+def test_passages_and_phrases_go_however_common_and_short_lines_stay(spark, as_if_large):
     passage, phrase, quote = [prose(-n, 4) for n in range(1, 14)], prose(-20, 6), prose(-21, 6)
     own = [prose(1000 + key, 20) for key in range(60)]
     docs = [[phrase, own[key], *passage] if key % 2 else [phrase, own[key]] for key in range(60)]
     docs[2].append(quote)
     docs[4] += [quote, "Unique.", "Of."]
     docs[0].append("Of.")
-    # The phrase goes only from documents that overlap with an earlier one in something else too.
-    expected = [[own[key]] if key % 2 and key > 1 else docs[key] for key in range(60)]
+    expected = [docs[0], docs[1][1:], docs[2][1:], *([line] for line in own[3:])]
     expected[4] = [own[4], "Unique.", "Of."]
-    result = remove_shared_blocks(documents(spark, enumerate(map("\n".join, docs))), rare_holders=5)
+    result = remove_shared_blocks(documents(spark, enumerate(map("\n".join, docs))))
     assert_rows(result.drop("removed_lines"), enumerate(map("\n".join, expected)))
 
 
+@pytest.mark.parametrize("holders", [100, 101])
+def test_a_block_stays_only_with_its_first_holder_however_many_there_are(spark, holders):
+    line, block = "a line that is a block by itself", ["two shorter lines", "that make a block"]
+    docs = [[line, prose(key, 20), *block] for key in range(holders)]
+    result = remove_shared_blocks(documents(spark, enumerate(map("\n".join, docs))))
+    assert_rows(result.drop("removed_lines"), enumerate(["\n".join(docs[0]), *(lines[1] for lines in docs[1:])]))
+
+
 def test_odd_rows(spark):
     line, long = prose(-1, 20), "\n".join(f"line number {number} of a very long text" for number in range(20_000))
     cases = [
@@ -98,7 +105,7 @@ def test_odd_rows(spark):
         *(((key, "Hi"), "", [0]) for key in range(8, 20)),
     ]
     docs = with_clashes(documents(spark, [row for row, _, _ in cases]), "removed_lines")
-    result = remove_shared_blocks(docs, rare_holders=5)
+    result = remove_shared_blocks(docs)
     assert result.columns == docs.columns
     assert_rows(result.select("doc_id", "text", "removed_lines"), [(row[0], *after) for row, *after in cases])
     assert remove_shared_blocks(documents(spark, [])).collect() == []
