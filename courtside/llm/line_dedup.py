@@ -51,13 +51,14 @@ def _postings(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
     """Each ``doc`` under the ``hash`` of the runs that each of its lines begins, up to the least block.
 
     A run ``is_block`` if it could be deleted: it has ``min_block_bytes``, or is the whole document. The first holder
-    of a short line may lack its neighbours, but that of a block has something to delete.
+    of a short line may lack its neighbours, but that of a block has something to delete. The least block that each
+    line ends is posted too, since the last lines of a shared passage may be too short to begin one.
     """
 
-    def runs(lines: Column) -> Column:
+    def runs(lines: Column, step: int) -> Column:
         def extend(found: Column, line: Column) -> Column:
             last = F.element_at(found, -1)
-            code, size = F.xxhash64(last["hashes"], line["hashes"]), last["sizes"] + line["sizes"]
+            code, size = F.xxhash64(last["hashes"], line["hashes"], F.lit(step)), last["sizes"] + line["sizes"]
             longer = F.struct(code.alias("hashes"), size.alias("sizes"))
             return F.when(last["sizes"] < min_block_bytes, F.array_append(found, longer)).otherwise(found)
 
@@ -73,7 +74,8 @@ def _postings(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
                 posted, lambda run: F.struct(run["hashes"].alias("hash"), (run["sizes"] >= least).alias("is_block"))
             )
 
-        posted = runs(lines)
+        backwards = let(F.reverse(lines), lambda turned: runs(turned, -1))
+        posted = F.concat(runs(lines, 1), F.filter(backwards, lambda run: run["sizes"] >= min_block_bytes))
         whole = F.aggregate(lines, F.lit(0), lambda size, line: size + line["sizes"])
         return let(F.least(whole, F.lit(min_block_bytes)), marked)
 
@@ -129,6 +131,7 @@ def shared_lines(
     places, size_of, shared = defaultdict(list), dict(zip(hashes, sizes)), set()
     for place, number in enumerate(numbers):
         places[hashes[number]].append(place)
+    least = min(min_block_bytes, sum(sizes[number] for number in numbers))
 
     def delete(block: Sequence[int]) -> None:
         shared.update(range(numbers[block[0]], numbers[block[-1]] + 1))
@@ -140,10 +143,10 @@ def shared_lines(
         ours = sorted((place, line) for line in {line for _, line in theirs} for place in places[line])
         aligned = patience.align([line for _, line in ours], [line for _, line in theirs])
         for block in patience.common_blocks([(ours[left][0], theirs[right][0]) for left, right in aligned]):
-            if len(block) == len(numbers) or sum(sizes[numbers[place]] for place in block) >= min_block_bytes:
+            if sum(sizes[numbers[place]] for place in block) >= least:
                 delete(block)
         if left := {place for place, _ in ours if numbers[place] not in shared}:
-            for block in _moved_blocks(ours, theirs, left, size_of, min_block_bytes):
+            for block in _moved_blocks(ours, theirs, left, size_of, least):
                 delete(block)
     return list(range(len(sizes))) if shared and shared.issuperset(numbers) else sorted(shared)
 
@@ -167,7 +170,7 @@ def remove_shared_blocks(
 
     A document is paired with the first holder of each of its lines of at least ``min_block_bytes``, however many
     documents have that line. A document smaller than that is paired with the first that has all its lines in a row.
-    A short line is also looked up together with those after it, so a block is found whoever had its lines first.
+    A short line is looked up with those after it and before it, so a block is found whoever had its lines first.
 
     Each pair is aligned by patience diff, and common blocks of at least ``min_block_bytes``, or of all its lines,
     are deleted from the later document. So are the blocks, however many, that it moved or repeats and that an

@@ -1,3 +1,4 @@
+import random
 from itertools import combinations, pairwise
 
 import pytest
@@ -90,6 +91,28 @@ def test_a_block_stays_only_with_its_first_holder_however_many_there_are(spark,
     assert_rows(result.drop("removed_lines"), enumerate(["\n".join(docs[0]), *(lines[1] for lines in docs[1:])]))
 
 
+def test_a_common_passage_goes_whole_though_each_line_has_another_first_holder(spark):
+    passage = [*(f"line {number} of the passage ".ljust(60, "x") for number in range(6)), "The end."]
+    docs = [[prose(key, 20), *lines] for key, lines in enumerate([*([line] for line in passage), *[passage] * 120])]
+    first = len(passage)
+    expected = [*docs[:first], [docs[first][0], "The end."], *(lines[:1] for lines in docs[first + 1 :])]
+    result = remove_shared_blocks(documents(spark, enumerate(map("\n".join, docs))))
+    assert_rows(result.drop("removed_lines"), enumerate(map("\n".join, expected)))
+
+
+def test_the_same_lines_go_as_by_comparing_every_run_with_all_earlier_ones(spark, as_if_large):
+    draw, pool = random.Random(0), [letter * size for letter in "abc" for size in (1, 4, 9, 14, 28, 29, 60)]
+    docs = [tuple(draw.choices(pool, k=draw.randint(1, 9))) for _ in range(800)]
+    seen, expected = set(), []
+    for lines in docs:
+        runs = {range(start, end): lines[start:end] for start, end in combinations(range(len(lines) + 1), 2)}
+        blocks = (span for span, run in runs.items() if run == lines or sum(len(line) + 1 for line in run) >= 30)
+        expected.append(sorted({number for span in blocks if runs[span] in seen for number in span}))
+        seen.update(runs.values())
+    result = remove_shared_blocks(documents(spark, enumerate(map("\n".join, docs))))
+    assert_rows(result.select("doc_id", "removed_lines"), enumerate(expected))
+
+
 def test_odd_rows(spark):
     line, long = prose(-1, 20), "\n".join(f"line number {number} of a very long text" for number in range(20_000))
     cases = [
