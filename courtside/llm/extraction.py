@@ -11,26 +11,30 @@ from courtside.llm.markup import strip_markup
 from courtside.llm.tables import derive, text_of
 
 
-def main_span(weights: Sequence[int], window: int, surge_share: float) -> slice:
+def main_span(weights: Sequence[int], window: int, surge_share: float, emphases: Sequence[int] | int = 1) -> slice:
     """The lines from the surge to the dive, given the weighted text length of every line.
 
     Lengths are summed over a sliding ``window`` of lines. The surge is the foot of the first rise that reaches
-    ``surge_share`` of the page's highest sum, and the dive is where the last such rise has fallen back to zero.
+    ``surge_share`` of the page's highest sum, with each line multiplied by its emphasis. It takes less to go on
+    than to start: the dive is where the last rise has fallen back to zero that reaches that, or half that share
+    without ``emphases``.
     """
     if not any(weights):
         return slice(0, 0)
     # sums[i] covers the window that ends with line i.
-    sums = np.convolve(weights, np.ones(window, dtype=np.int64))
-    high, empty = np.flatnonzero(sums >= surge_share * sums.max()), np.flatnonzero(sums == 0)
+    ones = np.ones(window, dtype=np.int64)
+    sums, stressed = np.convolve(weights, ones), np.convolve(np.multiply(weights, emphases), ones)
+    high, empty = np.flatnonzero(stressed >= surge_share * stressed.max()), np.flatnonzero(sums == 0)
+    last = max(high[-1], np.flatnonzero(sums >= surge_share / 2 * sums.max())[-1])
     surge = empty[empty < high[0]].max(initial=-1) + 1
-    dive = empty[empty > high[-1]].min(initial=len(weights))
+    dive = empty[empty > last].min(initial=len(weights))
     return slice(int(surge), int(dive))
 
 
 def main_text(html: str, window: int = 3, surge_share: float = 0.5) -> str:
     """The blocks of one page between its surge and its dive, joined by single spaces."""
     lines = strip_markup(html, gap_lines=window)
-    span = main_span([line.weight for line in lines], window, surge_share)
+    span = main_span([line.weight for line in lines], window, surge_share, [line.emphasis for line in lines])
     return " ".join(line.text for line in lines[span] if line.text)
 
 

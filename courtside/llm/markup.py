@@ -61,10 +61,14 @@ _MENU_LINK_SHARE = 2 / 3
 
 
 class Line(NamedTuple):
-    """The text of one block, and how much it speaks for being main text: its length outside links, weighted."""
+    """The text of one block, and how much it speaks for being main text: its length outside links, weighted.
+
+    Under the page's headline, ``emphasis`` says how much more it speaks for being the start of the main text.
+    """
 
     text: str
     weight: int
+    emphasis: int = 1
 
 
 @dataclass(slots=True)
@@ -75,6 +79,8 @@ class _Element:
     is_box: bool = False
     holds_blocks: bool = False
     after_paragraph: int | None = None
+    names: frozenset[str] = frozenset()
+    first_parts: dict[tuple, int] | None = None
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
@@ -95,6 +101,9 @@ class _Page:
         self.lines: list[Line] = []
         self.gaps: list[int] = []
         self.headlines: set[int] = set()
+        self.joined: dict[int, int] = {}
+        self._headings: set[int] = set()
+        self._last_prose = -1
         self._open = [_Element("", 0)]
         self._depths: dict[str, list[int]] = {}
         self._skipped: list[_Element] = []
@@ -119,6 +128,10 @@ class _Page:
             weight = round(len(text) * (1 - link_share))
             if link_share > _MENU_LINK_SHARE and not self._depth("p"):
                 text, weight = "", 0
+            if self._depth(*_HEADINGS):
+                self._headings.add(len(self.lines))
+            elif text:
+                self._last_prose = len(self.lines)
             if self._depth("h1"):
                 self.headlines.add(len(self.lines))
             if self._depth("article", "main"):
@@ -159,6 +172,7 @@ class _Page:
         if not self._skipped or self._skipped[-1].may_wrap_page:
             words = _name_words(attributes) if attributes else set()
             element.may_wrap_page = tag == "form" or bool(words & _LAYOUT_WORDS)
+            element.names = frozenset(words)
             element.is_box = tag in _BOXES and "header" not in words
             if self._is_furniture(tag, words) or (tag not in ("html", "body") and _is_hidden(attributes)):
                 self._skipped.append(element)
@@ -190,18 +204,33 @@ class _Page:
             if closed.first_line - 1 not in self.headlines:
                 self.gaps.append(closed.first_line)
             self.gaps.append(len(self.lines))
+            self._join_parts(closed, parent)
         elif closed.tag in _PARAGRAPHS and parent.is_box:
             # Whatever lies between two paragraphs of one box belongs to their flow.
             if parent.after_paragraph is not None:
                 del self.gaps[parent.after_paragraph :]
             parent.after_paragraph = len(self.gaps)
 
+    def _join_parts(self, closed: _Element, parent: _Element) -> None:
+        """Note the lines of siblings that form one text: sections of the main element, or like boxes with headings."""
+        is_headed = closed.first_line in self._headings and self._last_prose > closed.first_line
+        if closed.tag == "section" and (is_headed or self._depth("main")):
+            kind = ("section",)
+        elif closed.tag == "div" and is_headed:
+            kind = ("div", closed.names)
+        else:
+            return
+        parent.first_parts = parent.first_parts or {}
+        if (first := parent.first_parts.setdefault(kind, closed.first_line)) < closed.first_line:
+            self.joined[first] = len(self.lines)
+
 
 def strip_markup(html: str, gap_lines: int) -> list[Line]:
     """One line per block of text, in page order, with ``gap_lines`` blank lines around each box of blocks.
 
     Scripts, styles, hidden elements and whatever the markup itself calls a menu, header, footer, sidebar,
-    notice, advert, form or reader comment leave no text. Unclosed and stray tags are tolerated.
+    notice, advert, form or reader comment leave no text. Unclosed and stray tags are tolerated. Boxes that are
+    parts of one text have no blank lines between them.
     """
     page, position = _Page(), 1 if html.startswith("\ufeff") else 0
     for match in _MARKUP.finditer(html):
@@ -215,12 +244,13 @@ def strip_markup(html: str, gap_lines: int) -> list[Line]:
     page.text(html[position:])
     page.close_from(0)
 
-    lines, gaps, emphasis = [], set(page.gaps), 1
-    for number, (text, weight) in enumerate(page.lines):
-        if number in gaps:
+    lines, gaps, emphasis, joined_until = [], set(page.gaps), 1, 0
+    for number, (text, weight, _) in enumerate(page.lines):
+        if number in gaps and number >= joined_until:
             lines += [Line("", 0)] * gap_lines
             emphasis = 1
+        joined_until = max(joined_until, page.joined.get(number, 0))
         if number in page.headlines:
             emphasis = _HEADLINE_WEIGHT
-        lines.append(Line(text, weight * emphasis))
+        lines.append(Line(text, weight, emphasis))
     return lines

@@ -37,6 +37,26 @@ def test_layouts(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("outer", ["main", "div"])
+@pytest.mark.parametrize("box", ["section", "div"])
+@pytest.mark.parametrize(
+    ("later", "text"),
+    [
+        ([f"<p>{SECOND}</p>"], SECOND),
+        ([f"<h2>More</h2><p>{SECOND}</p>", "<div><h2>Last</h2><p>End.</p></div>"], f"More {SECOND} Last End."),
+    ],
+    ids=["plain", "headed"],
+)
+def test_an_article_in_several_boxes_is_read_whole(outer, box, later, text):
+    parts = "".join(f"<{box}>{part}</{box}>" for part in [f"<h1>Title</h1><p>{FIRST}</p>", *later])
+    assert main_text(f"<{outer}>{parts}</{outer}><div><p>{ASIDE}</p></div>") == f"Title {FIRST} {text}"
+
+
+def test_a_section_of_the_main_element_is_kept_however_short():
+    page = f"<main><section><h1>Title</h1><p>{FIRST}<p>{SECOND}</section><section><p>End.</section></main>"
+    assert main_text(page) == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
