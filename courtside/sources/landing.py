@@ -1,6 +1,8 @@
 """The landing area: the file format of each feed, and publishing and listing single files."""
 
+import os
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from courtside.schemas import STATS_TABLES
-from courtside.session import materialize_measured
+from courtside.session import materialize, materialize_measured
 from courtside.sources import files
 from courtside.sources.folders import arrow_location
 
@@ -83,23 +85,49 @@ def _spread(paths: DataFrame) -> DataFrame:
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
 
 
+def _names(root: str, folder: str) -> Iterator[tuple]:
+    """The entries of a mounted folder, one by one as they are read, and as yet without sizes and times."""
+    try:
+        entries = os.scandir(f"{root}/{folder}")
+    except FileNotFoundError:
+        return
+    with entries:
+        yield from ((it.path.removeprefix(f"{root}/"), it.is_dir(), None, None) for it in entries)
+
+
+def _described(root: str, infos: list[fs.FileInfo]) -> Iterator[tuple]:
+    present = (it for it in infos if it.type != fs.FileType.NotFound)
+    return ((it.path.removeprefix(f"{root}/"), not it.is_file, it.size, it.mtime) for it in present)
+
+
 def list_landing_files(spark: SparkSession, landing: str, hidden: str = BOOKKEEPING) -> DataFrame:
     """The ``path``, ``size_bytes`` and ``modified_at`` (UTC) of each file under ``landing`` that isn't ``hidden``.
 
     Empty files are listed, which Spark's own file sources skip. The tree is listed level by level, with each
-    level's folders shared out to tasks, so a task never holds more than the entries of one folder.
+    level's folders shared out to tasks. In a mounted file system, a folder's names are streamed in pages and its
+    files are then looked up by all tasks. Other stores hand a folder's entries to one task all at once.
     """
     location = arrow_location(spark, landing)
+    is_mounted = location.startswith("/")
     entry = pa.struct(
         {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
     )
 
+    def pages(found):
+        return (pa.RecordBatch.from_struct_array(pa.array(part, entry)) for part in batched(found, 10_000))
+
     def expand(batches):
         store, root = fs.FileSystem.from_uri(location)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            for part in batched(store.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)), 10_000):
-                found = [(it.path.removeprefix(f"{root}/"), not it.is_file, it.size, it.mtime) for it in part]
-                yield pa.RecordBatch.from_struct_array(pa.array(found, entry))
+            selector = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
+            found = _names(root, folder) if is_mounted else _described(root, store.get_file_info(selector))
+            yield from pages(found)
+
+    def look_up(batches):
+        store, root = fs.FileSystem.from_uri(location)
+        for batch in batches:
+            infos = store.get_file_info([f"{root}/{path}" for path in batch["path"].to_pylist()])
+            yield from pages(_described(root, infos))
 
     levels, folders, remaining = [], spark.sql("SELECT '' AS path"), 1
     while remaining:
@@ -107,7 +135,10 @@ def list_landing_files(spark: SparkSession, landing: str, hidden: str = BOOKKEEP
         level, measured = materialize_measured(found, folders=F.count_if("is_folder"))
         folders, remaining = _spread(level.where("is_folder").select("path")), measured["folders"]
         levels.append(level)
-    return reduce(DataFrame.union, levels).where(~F.col("is_folder") & ~F.col("path").rlike(hidden)).drop("is_folder")
+    listing = reduce(DataFrame.union, levels).where(~F.col("is_folder") & ~F.col("path").rlike(hidden))
+    if is_mounted:
+        listing = materialize(_spread(listing).mapInArrow(look_up, listing.schema))
+    return listing.drop("is_folder")
 
 
 def with_contents(listing: DataFrame, landing: str) -> DataFrame:

@@ -135,6 +135,17 @@ def test_every_published_key_is_listed_at_any_depth(spark, tmp_path):
     assert len({task for path, task in listing if path.startswith("scores/")}) > 1
 
 
+def test_a_flat_folder_is_listed_whole_and_its_files_are_shared_out(spark, tmp_path):
+    sizes = {f"{number}.json": number % 3 for number in range(10_050)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("x" * size)
+    (tmp_path / "dangling").symlink_to(tmp_path / "absent")
+    listing = list_landing_files(spark, str(tmp_path))
+    assert_rows(listing.select("path", "size_bytes"), sizes.items())
+    assert listing.select(F.spark_partition_id()).distinct().count() > 1
+    assert list_landing_files(spark, str(tmp_path / "absent")).collect() == []
+
+
 def test_the_export_is_in_order_across_its_files(spark, data_dirs, tmp_path, as_if_large):
     seasons = read_input(spark, data_dirs["awkward"], "player_seasons")
     export_season_ratios(seasons.limit(5), str(tmp_path))
