season_stats_upsert: merge each batch from one pass over it

Symptom: Every merge of season lines scanned its input twice, read the whole sightings log twice and shuffled whole lines up to four times.
Evidence: For 1,555,989 input rows it read 11,279,500 rows in 30 stages and shuffled 685 MB. Spark doesn't push the log's range filter on a zoneless timestamp down to Parquet.
Fix: Read the batch once, join only keys and fetch times with the log, once, and shuffle whole lines once, straight into the merge. Log fetch times as intervals, which Parquet can skip by; older logs still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 915 -> 904 s, shuffle 6.48 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.34 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 454 -> 286 MB; at 6 GB of input CPU 3607 -> 3598 s, shuffle 46.63 -> 27.47 GB, spill 0.00 -> 0.00 GB, read 23.17 -> 15.20 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 872 -> 853 s, shuffle 6.50 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 454 -> 286 MB.

@@ -12,26 +12,39 @@ from courtside.operators.games import flatten_games
 from courtside.operators.latest import latest_per_key
 from courtside.operators.news import project_articles
 from courtside.schemas import COUNTERS, SCORES
-from courtside.session import cached, materialize, run_together
+from courtside.session import cached, materialize, materialize_measured, run_together
 from courtside.sources.batches import write_batch
 from courtside.sources.inputs import use_all_cores
-from courtside.sources.keyed import KeyedTable, among, greater, incoming, is_newer, lesser, stored, summed
+from courtside.sources.keyed import (
+    KeyedTable,
+    Ranges,
+    among,
+    greater,
+    incoming,
+    is_newer,
+    lesser,
+    stored,
+    summed,
+    value_ranges,
+)
 from courtside.sources.payloads import ENTRY_ORDER, NEWS_SERVICE, SCOREBOARD_SERVICE, entries, unreadable
 
 _SIGHTINGS = "sightings"
 
 
-def _marked_as_new(rows: DataFrame, table: KeyedTable, fetch: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _marked_as_new(
+    rows: DataFrame, table: KeyedTable, fetch: str, fetch_range: Ranges | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """``rows``, one per key and ``fetch``, with whether that pair ``is_new`` to ``table``, and the pairs to log.
 
     A key may be seen any number of times, so its sightings are kept in a log and not in its row. Each is logged
     once, in the same commit as the count it raises, and a batch reads only those in its own range of fetches.
     """
-    rows, pair = materialize(rows), [*table.keys, fetch]
+    pair = [*table.keys, fetch]
     seen = table.log(_SIGHTINGS, rows.select(*pair).schema).withColumn("is_new", F.lit(False))
     if table.exists():
-        seen = seen.where(among(rows.select(fetch)))
-    marked = rows.join(seen, pair, "left").fillna(True, ["is_new"])
+        seen = seen.where(among(rows.select(fetch), ranges=fetch_range))
+    marked = materialize(rows.join(seen, pair, "left").fillna(True, ["is_new"]))
     return marked, {_SIGHTINGS: marked.where("is_new").select(*pair).sortWithinPartitions(fetch)}
 
 
@@ -110,21 +123,30 @@ class CurrentSeasonLines:
 
     def merge_lines(self, seasons: DataFrame, batch: str) -> None:
         """Merge fetched lines, in any order. Those without a player id are set aside."""
-        # Rows of one key and fetch are copies of each other.
-        fetched = seasons.where(F.isnotnull("player_id")).select(*self._KEYS, *self._VALUES).distinct()
+        keys = self.table.keys
+        # Spark can't skip Parquet pages by a timestamp without a zone, so the log holds the time since 1970.
+        fetch = F.expr("fetched_at - TIMESTAMP_NTZ '1970-01-01'")
+        seasons, measured = materialize_measured(seasons, fetch_range=value_ranges(fetch))
+        lines = seasons.where(F.isnotnull("player_id"))
+        fetches = lines.select(*keys, fetch.alias("fetched_at")).distinct()
         _, (sightings, logs) = run_together(
             self.table.spark,
             lambda: write_batch(seasons.where(F.isnull("player_id")), f"{self.folder}/quarantine", batch),
-            lambda: _marked_as_new(fetched, self.table, "fetched_at"),
+            lambda: _marked_as_new(fetches, self.table, "fetched_at", measured["fetch_range"]),
         )
-        per_line = sightings.groupBy(*self._KEYS).agg(
-            F.max_by(F.struct(*self._VALUES), "fetched_at").alias("newest"),
-            F.min(F.struct("fetched_at", "pts")).alias("first_fetch"),
+        # Rows of one key and fetch are copies, which change neither the newest line nor the first. So whole lines
+        # are shuffled only for this aggregate, and the versions are counted from the sightings beside them.
+        whole = lines.select(*keys, F.struct(*self._VALUES).alias("line"))
+        together = whole.unionByName(sightings.select(*keys, "is_new"), allowMissingColumns=True)
+        per_line = together.groupBy(*keys).agg(
+            F.max_by("line", "line.fetched_at").alias("newest"),
+            F.min(F.when(F.isnotnull("line"), F.struct("line.fetched_at", "line.pts"))).alias("first_fetch"),
             F.count_if("is_new").alias("versions"),
         )
         combine = {"first_fetch": lesser("first_fetch"), "versions": summed("versions")}
         offered = per_line.select(*self._KEYS, "newest.*", *combine)
-        self.table.merge(offered, batch, when=is_newer("fetched_at"), combine=combine, logs=logs)
+        sighted = sightings.select(*keys).distinct()
+        self.table.merge(offered, batch, when=is_newer("fetched_at"), combine=combine, logs=logs, offered_keys=sighted)
 
     def read(self) -> DataFrame:
         """The current lines, with their number of ``versions`` and the ``pts_change`` since the first."""

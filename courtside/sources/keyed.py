@@ -20,6 +20,8 @@ _VERSION, _LIVE = "_version", "_live"
 _MOST_RUNS = 8
 _LISTED_KEYS = 1000
 
+Ranges = list[list[str | None]]
+
 
 def stored(name: str) -> Column:
     """In a merge: a column of the row that the table has."""
@@ -112,6 +114,7 @@ class KeyedTable:
         combine: Mapping[str, Column] | None = None,
         keep: Column | bool = True,
         logs: Mapping[str, DataFrame] | None = None,
+        offered_keys: DataFrame | None = None,
     ) -> DataFrame:
         """Merge in ``rows``, which have each key at most once, under the name ``batch``; return their keys' new rows.
 
@@ -124,17 +127,27 @@ class KeyedTable:
 
         Merged rows for which ``keep`` is not true leave the table. The rows of ``logs`` are added to the logs of
         those names in the same commit.
+
+        A caller that has the keys of all ``rows`` at hand can pass them as ``offered_keys``. The rows then go straight
+        into the merge, instead of being stored for the look-up and shuffled again.
         """
         merged = rows.withColumns({CREATED_IN: F.lit(batch), CHANGED_IN: F.lit(batch)})
         if self.exists():
-            offered, measured = materialize_measured(
-                merged, rows=F.count("*"), size=total_bytes(merged.select(*self.keys))
+            wanted, measured = materialize_measured(
+                merged if offered_keys is None else offered_keys,
+                rows=F.count("*"),
+                size=total_bytes(merged.select(*self.keys)),
+                ranges=value_ranges(*self.keys),
             )
+            offered = wanted if offered_keys is None else merged
             if not measured["rows"]:
                 return offered
             self._compact()
+            current = self._look_up(wanted.select(*self.keys), **measured).select(*offered.columns)
             row = _resolved(F.lit(when), update or {}, combine or {})
-            merged = self._paired(self._look_up(offered, **measured), offered).select(row.alias("row")).select("row.*")
+            # With the keys taken from the join, Spark knows that a merge join has sorted the run already.
+            columns = (name if name in self.keys else f"row.{name}" for name in offered.columns)
+            merged = self._paired(current, offered).withColumn("row", row).select(*columns)
 
         version = self.versions.begin()
         run = merged.withColumns({_VERSION: F.lit(version), _LIVE: F.lit(keep).eqNullSafe(True)})
@@ -143,14 +156,13 @@ class KeyedTable:
         self.versions.commit(version, run.schema.toNullable().jsonValue())
         return _live(self._scan(self._parts("rows")[-1:]))
 
-    def _look_up(self, offered: DataFrame, rows: int, size: int) -> DataFrame:
-        """The stored rows of the ``offered`` keys, which are ``rows`` in number and take ``size`` bytes."""
-        wanted = offered.select(*self.keys)
-        nearby = self._scan(self._parts("rows")).where(among(wanted, listed=rows <= _LISTED_KEYS))
+    def _look_up(self, wanted: DataFrame, rows: int, size: int, ranges: Ranges) -> DataFrame:
+        """The stored rows of the ``wanted`` keys, which number ``rows``, take ``size`` bytes and span ``ranges``."""
+        nearby = self._scan(self._parts("rows")).where(among(wanted, listed=rows <= _LISTED_KEYS, ranges=ranges))
         if not fits_broadcast(self.spark, size):
             nearby = prefilter(nearby, wanted)
         versions = nearby.join(broadcast_within_limit(wanted, size), self.keys, "left_semi")
-        return _live(latest_per_key(versions, self.keys, [_VERSION])).select(*offered.columns)
+        return _live(latest_per_key(versions, self.keys, [_VERSION]))
 
     def _paired(self, current: DataFrame, offered: DataFrame) -> DataFrame:
         row = F.struct(*current.columns)
@@ -172,10 +184,20 @@ class KeyedTable:
         self.versions.commit(version, self.versions.current().note, [run.rpartition("/")[2] for run in runs[first:]])
 
 
-def among(values: DataFrame, listed: bool = False) -> Column:
-    """A filter that Parquet can apply and that all rows of ``values`` pass: each column's range, or its values."""
-    summaries = (F.collect_set(name) if listed else F.array(F.min(name), F.max(name)) for name in values.columns)
-    found = values.agg(*(summary.cast("array<string>") for summary in summaries)).first()
+def value_ranges(*columns: Column | str) -> Column:
+    """An aggregate that gives the least and the greatest value of each of ``columns``, as text."""
+    return F.array(*(F.array(F.min(column), F.max(column)).cast("array<string>") for column in columns))
+
+
+def among(values: DataFrame, listed: bool = False, ranges: Ranges | None = None) -> Column:
+    """A filter that Parquet can apply and that all rows of ``values`` pass: each column's range, or its values.
+
+    ``ranges`` that an earlier pass has measured with :func:`value_ranges` aren't measured again.
+    """
+    if listed:
+        found = values.agg(*(F.collect_set(name).cast("array<string>") for name in values.columns)).first()
+    else:
+        found = ranges or values.agg(value_ranges(*values.columns)).first()[0]
     tests = []
     for (name, data_type), texts in zip(values.dtypes, found):
         # As hexadecimal literals, keys need no quoting and are safe from Spark's ${...} substitution.

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -50,6 +51,18 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(actual, expected.fetchall())
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``rows``, and a counter that goes up each time a job reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the physical plan that adaptive execution settled on."""
     rows.collect()

@@ -1,5 +1,7 @@
 """Merged tables and the jobs on uploads: any split, any order and any repeat must give the same rows."""
 
+from datetime import datetime
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,11 +14,11 @@ from courtside.plans.models import build_models
 from courtside.plans.uploads import DeskSnapshots, combine_stats_uploads, load_uploads, update_load_history
 from courtside.plans.upserts import CurrentArticles, CurrentGames, CurrentSeasonLines, StoredCareers
 from courtside.sources.folders import Versions
-from courtside.sources.keyed import KeyedTable, incoming, is_newer, merge_action, stored
+from courtside.sources.keyed import KeyedTable, among, incoming, is_newer, merge_action, stored
 from courtside.sources.uploads import check_uploads
 from courtside.sources.warehouse import Warehouse
 from tests import awkward
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, counted
 from tests.rows import answer, csv_body, csv_line, game, june, line, news, scoreboard, snapshot, table, upload
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
@@ -116,6 +118,48 @@ def test_season_lines_merge_alike_in_any_split(spark, data_dirs, tmp_path, as_if
     assert spark.read.parquet(f"{tmp_path}/quarantine").select("player_id").distinct().collect() == [(None,)]
 
 
+def test_a_batch_of_season_lines_is_read_once(spark, tmp_path):
+    for day in (1, 2):
+        seasons, reads = counted(table(spark, "player_seasons", [line(1, fetched_at=june(day)), line(None)]))
+        CurrentSeasonLines(spark, str(tmp_path)).merge_lines(seasons, str(day))
+        assert reads.value == 2
+
+
+def test_the_sightings_of_other_fetches_are_skipped_by_the_scan(spark, tmp_path):
+    lines = CurrentSeasonLines(spark, str(tmp_path))
+    for day in (1, 2):
+        lines.merge_lines(table(spark, "player_seasons", [line(1, fetched_at=june(day))]), str(day))
+    earlier, later = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("rows/*/sightings-*")))
+    nearby = earlier.where(among(later.select("fetched_at")))
+    assert nearby.collect() == []
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 0
+
+
+def test_sightings_that_were_logged_as_timestamps_still_count(spark, tmp_path):
+    seasons, lines = table(spark, "player_seasons", [line(1)]), CurrentSeasonLines(spark, str(tmp_path))
+    rows = seasons.selectExpr("*", "struct(fetched_at, pts) AS first_fetch", "1L AS versions")
+    lines.table.merge(rows, "start", logs={"sightings": seasons.select(*lines.table.keys, "fetched_at")})
+    for batch in ("next", "again"):
+        lines.merge_lines(table(spark, "player_seasons", [line(1), line(1, fetched_at=june(2))]), batch)
+        assert lines.read().first().versions == 2
+
+
+def test_season_lines_with_copies_nulls_and_empty_batches(spark, tmp_path):
+    # The first of these times doesn't exist in the session's zone, whose clocks go on to the second.
+    in_gap, after_gap = (line(2, pts=hour, fetched_at=datetime(2024, 3, 10, hour, 30)) for hour in (2, 3))
+    first = [line(1, pts=None), line(None), line(3, None)] * 2 + [in_gap, after_gap]
+    later = [line(1, pts=None), line(1, pts=8, team=None, fetched_at=june(2)), in_gap]
+    lines = CurrentSeasonLines(spark, str(tmp_path))
+    for batch, rows in enumerate(([], first, [], [line(None)], later)):
+        lines.merge_lines(table(spark, "player_seasons", rows), str(batch))
+    assert_rows(
+        lines.read().select("player_id", "season", "team", "pts", "versions", "pts_change"),
+        [(1, "2022-23", None, 8, 2, None), (2, "2022-23", "AAA", 3, 2, 1), (3, None, "AAA", 0, 1, 0)],
+    )
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("_batch"), [(1,), (1,), (3,)])
+
+
 def test_desk_snapshots_end_alike_in_any_split(spark, data_dirs, warehouse):
     snapshots = DeskSnapshots(warehouse)
     for uploads, batch in overlapping_batches(spark, "landed_files"):
