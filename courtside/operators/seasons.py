@@ -20,19 +20,28 @@ from courtside.settings import (
 )
 
 
+def in_season(season: str, season_type: str) -> Column:
+    """Whether a row is of this season and season type."""
+    return (F.col("season") == season) & (F.col("season_type") == season_type)
+
+
+def in_history(first: int, last: int, season_type: str) -> Column:
+    """Whether a row is of this season type and its season starts in the years ``first`` to ``last``."""
+    return F.col("season").between(season_name(first), season_name(last)) & (F.col("season_type") == season_type)
+
+
 def filter_season(
     seasons: DataFrame, season: str = CURRENT_SEASON, season_type: str = REGULAR_SEASON
 ) -> DataFrame:
     """The rows of one season and season type."""
-    return seasons.where((F.col("season") == season) & (F.col("season_type") == season_type))
+    return seasons.where(in_season(season, season_type))
 
 
 def filter_history(
     seasons: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR, season_type: str = REGULAR_SEASON
 ) -> DataFrame:
     """The rows of one season type whose season starts in the years ``first`` to ``last``."""
-    in_range = F.col("season").between(season_name(first), season_name(last))
-    return seasons.where(in_range & (F.col("season_type") == season_type))
+    return seasons.where(in_history(first, last, season_type))
 
 
 def season_lines(seasons: DataFrame, *columns: str) -> DataFrame:

@@ -53,7 +53,7 @@ class BatchFeed:
         offered = payloads.select("fetch_id", "run_date", "fetched_at", "payload")
         if run_dates is not None:
             offered = offered.where(F.col("run_date").isin(*run_dates))
-        self._land_new(offered, warehouse, f"{landing}/{self.table}/{uuid.uuid4().hex[:12]}")
+        self._land_new(offered, warehouse, f"{landing}/{self.table}/{uuid.uuid4().hex[:12]}", run_dates or ())
 
         waiting = {batch: note for batch, note in warehouse.loaded_batches(self.table).items() if not note["loaded"]}
         schema = StructType([*raw_schema(self.table), StructField(BATCH, StringType())])
@@ -63,9 +63,9 @@ class BatchFeed:
             warehouse.record_batches(self.table, {batch: {**note, "loaded": True} for batch, note in waiting.items()})
         return sorted(set(map(_day, waiting)))
 
-    def _land_new(self, offered: DataFrame, warehouse: Warehouse, folder: str) -> None:
+    def _land_new(self, offered: DataFrame, warehouse: Warehouse, folder: str, run_dates: Collection[date]) -> None:
         spark, recorded = warehouse.spark, warehouse.loaded_batches(self.table)
-        new, days = _not_yet_landed(offered, recorded)
+        new, days = _not_yet_landed(offered, recorded, run_dates)
         if not days:
             return
         earlier = Counter(map(_day, recorded))
@@ -92,27 +92,40 @@ class BatchFeed:
         warehouse.record_batches(self.table, dict.fromkeys(batches, note))
 
 
-def _not_yet_landed(offered: DataFrame, recorded: Mapping[str, dict]) -> tuple[DataFrame, list[date]]:
-    """The payloads that no batch has, and their dates. A fetch offered n times is due until n copies have landed."""
-    days = set(offered.agg(F.collect_set("run_date")).first()[0])
-    known = days & set(map(_day, recorded))
-    on_new_days = offered.where(F.col("run_date").isin(*days - known))
+def _days_of(rows: DataFrame) -> set[date]:
+    return set(rows.agg(F.collect_set("run_date")).first()[0])
+
+
+def _not_yet_landed(
+    offered: DataFrame, recorded: Mapping[str, dict], run_dates: Collection[date]
+) -> tuple[DataFrame, list[date]]:
+    """The payloads that no batch has, and their dates. A fetch offered n times is due until n copies have landed.
+
+    If ``offered`` is limited to ``run_dates`` and one of them has a batch, one pass finds both new and late days.
+    """
+    landed = set(map(_day, recorded))
+    known = landed.intersection(run_dates)
     if not known:
-        return on_new_days, sorted(days)
+        days = _days_of(offered)
+        known = days & landed
+        if not known:
+            return offered.where(F.col("run_date").isin(*days)), sorted(days)
 
     logs = sorted({note["fetches"] for batch, note in recorded.items() if _day(batch) in known})
-    fetches = offered.select("fetch_id", "run_date")
-    logged = offered.sparkSession.read.schema(fetches.schema).parquet(*logs)
+    is_known = F.col("run_date").isin(*known)
+    # All fetches of a new day are due, so they needn't be told apart.
+    fetches = offered.select(F.when(is_known, F.col("fetch_id")).alias("fetch_id"), "run_date")
+    logged = offered.sparkSession.read.schema(fetches.schema).parquet(*logs).where(is_known)
     balance = fetches.withColumn("copies", F.lit(1)).union(logged.withColumn("copies", F.lit(-1)))
-    due = balance.where(F.col("run_date").isin(*known)).groupBy(*fetches.columns).agg(F.sum("copies").alias("copies"))
-    due = due.where(F.col("copies") > 0)
-    late_days = due.agg(F.collect_set("run_date")).first()[0]
+    due = balance.groupBy(*fetches.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
+    days = _days_of(due)
+    on_new_days, late_days = offered.where(F.col("run_date").isin(*days - known)), days & known
     if not late_days:
-        return on_new_days, sorted(days - known)
+        return on_new_days, sorted(days)
 
     late = selective_join(offered.where(F.col("run_date").isin(*late_days)), due, fetches.columns)
     copies = late.dropDuplicates(["fetch_id"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return on_new_days.union(copies.select(*offered.columns)), sorted((days - known).union(late_days))
+    return on_new_days.union(copies.select(*offered.columns)), sorted(days)
 
 
 def _without_landed(rows: DataFrame, folders: Collection[str], days: Collection[date]) -> DataFrame:

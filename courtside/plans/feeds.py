@@ -5,18 +5,26 @@ replaces the one before, since appending them would count each season once per d
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtside.functions.dates import season_name
 from courtside.functions.text import NULL_TOKENS
 from courtside.operators.games import flatten_games
 from courtside.operators.news import clean_news
-from courtside.operators.seasons import filter_history, filter_season, project_stats, top_season_players
+from courtside.operators.seasons import (
+    filter_history,
+    filter_season,
+    in_history,
+    in_season,
+    project_stats,
+    top_season_players,
+)
 from courtside.plans.deliveries import BatchFeed
 from courtside.plans.models import career_leaders_etl, season_leaders_etl
 from courtside.schemas import COUNTERS, INPUT_TABLES, raw_schema
@@ -100,15 +108,33 @@ def load_snapshot(
     load_landed_snapshot(feed, warehouse, landing)
 
 
+def source_digests(seasons: DataFrame, scope: Scope = DEFAULT_SCOPE) -> dict[str, str | None]:
+    """For each stats feed, a digest of the rows that it reads, or None if there are none. One scan gives both."""
+    history = in_history(scope.first_year, scope.last_year, scope.season_type)
+    current = in_season(scope.season, scope.season_type)
+    # The hash skips nulls, so it is told where they are. A sum doesn't depend on the order of the rows.
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in seasons.columns)
+    hashed = seasons.where(history | current).withColumn("_hash", F.expr(f"xxhash64({values})::decimal(20)"))
+    digests = hashed.agg(
+        F.sum(F.when(history, F.col("_hash"))).cast("string").alias("player_stats"),
+        F.sum(F.when(current, F.col("_hash"))).cast("string").alias("top_100"),
+    )
+    return digests.first().asDict()
+
+
 def refresh_snapshot(
-    feed: str, seasons: DataFrame, warehouse: Warehouse, landing: str, scope: Scope = DEFAULT_SCOPE
+    feed: str,
+    seasons: DataFrame,
+    warehouse: Warehouse,
+    landing: str,
+    scope: Scope = DEFAULT_SCOPE,
+    digests: Mapping[str, str | None] | None = None,
 ) -> None:
-    """Run :func:`load_snapshot`, unless the scope and every row that the feed reads are as they were last time."""
-    lines = _source_rows(feed, seasons, scope)
-    # The hash skips nulls, so it is told where they are. A sum doesn't depend on the order of the rows.
-    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in lines.columns)
-    digest = lines.selectExpr(f"string(sum(xxhash64({values})::decimal(20)))").first()[0]
-    source = {"digest": digest, **asdict(scope)}
+    """Run :func:`load_snapshot`, unless the scope and every row that the feed reads are as they were last time.
+
+    A job that refreshes both feeds takes the :func:`source_digests` once and passes them as ``digests``.
+    """
+    source = {"digest": (digests or source_digests(seasons, scope))[feed], **asdict(scope)}
     if warehouse.loaded_batches(feed).get(SNAPSHOT) != source:
         load_snapshot(feed, seasons, warehouse, landing, scope)
         warehouse.record_batches(feed, {SNAPSHOT: source})

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans.feeds import load_news, load_scores, refresh_snapshot
+from courtside.plans.feeds import load_news, load_scores, refresh_snapshot, source_digests
 from courtside.plans.models import build_models
-from courtside.schemas import RAW_TABLES
+from courtside.schemas import RAW_TABLES, STATS_TABLES
 from courtside.session import run_together
 from courtside.settings import DEFAULT_SCOPE, Scope
 from courtside.sources.inputs import read_input
@@ -72,14 +72,22 @@ def daily_refresh(
     due = days if catch_up else days[-1:]
     warehouse.attach()
 
-    loads = {
-        "scores": partial(load_scores, feeds.scoreboards, warehouse, landing, due),
-        "news": partial(load_news, feeds.news, warehouse, landing, due),
-        "player_stats": partial(refresh_snapshot, "player_stats", feeds.seasons, warehouse, landing, scope),
-        "top_100": partial(refresh_snapshot, "top_100", feeds.seasons, warehouse, landing, scope),
-    }
     attempt = partial(_with_retries, retries=retries, delay=retry_delay)
-    run_together(warehouse.spark, *(partial(attempt, name, load) for name, load in loads.items()))
+
+    def load_stats() -> None:
+        digests = attempt("digests", partial(source_digests, feeds.seasons, scope))
+        loads = {
+            feed: partial(refresh_snapshot, feed, feeds.seasons, warehouse, landing, scope, digests)
+            for feed in STATS_TABLES
+        }
+        run_together(warehouse.spark, *(partial(attempt, name, load) for name, load in loads.items()))
+
+    run_together(
+        warehouse.spark,
+        partial(attempt, "scores", partial(load_scores, feeds.scoreboards, warehouse, landing, due)),
+        partial(attempt, "news", partial(load_news, feeds.news, warehouse, landing, due)),
+        load_stats,
+    )
 
     tables = list(RAW_TABLES)
     if models:

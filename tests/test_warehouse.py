@@ -10,14 +10,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from courtside.plans.deliveries import run_date_of_batch
-from courtside.plans.feeds import link_history, load_landed_snapshot, load_news, load_scores, load_snapshot
+from courtside.plans.feeds import (
+    link_history,
+    load_landed_snapshot,
+    load_news,
+    load_scores,
+    load_snapshot,
+    source_digests,
+)
 from courtside.plans.models import ANALYSIS_MODEL, build_models
 from courtside.plans.refresh import Feeds, backfill, daily_refresh
 from courtside.schemas import STATS_TABLES
 from courtside.settings import Scope, Variant
 from courtside.sources.inputs import input_path, read_input
 from courtside.sources.warehouse import Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, counted
 from tests.rows import answer, csv_body, csv_line, game, june, line, news, scoreboard, snapshot, table
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
@@ -108,6 +115,27 @@ def test_deliveries_for_one_day_add_up_whatever_the_source_still_holds(spark, wa
     assert warehouse.scan_table("scores").select(run_date_of_batch()).distinct().collect() == [(june(1).date(),)]
 
 
+def test_the_answers_of_a_loaded_day_are_read_once(spark, warehouse, tmp_path):
+    payloads = feeds_for(spark, 1).scoreboards
+    load_scores(payloads, warehouse, str(tmp_path))
+    payloads, reads = counted(payloads)
+    assert load_scores(payloads, warehouse, str(tmp_path), [june(1).date()]) == []
+    assert reads.value == 1
+
+
+def test_named_days_may_be_late_loaded_new_or_without_answers(spark, warehouse, tmp_path):
+    def deliver(*answers: dict) -> list[int]:
+        payloads, days = table(spark, "scoreboard_payloads", answers), [june(day).date() for day in range(1, 6)]
+        return [loaded.day for loaded in load_scores(payloads, warehouse, str(tmp_path), days)]
+
+    first, second, gone = (scoreboard(day, game(str(day)), day=day) for day in (1, 2, 3))
+    nameless, undated = scoreboard(None, game("4"), day=4), scoreboard(9, game("9"), run_date=None)
+    assert deliver(first, second, gone) == [1, 2, 3]
+    assert deliver(first, first, second, nameless, nameless, undated) == [1, 4]
+    assert deliver() == deliver(first, nameless, undated) == []
+    assert_rows(warehouse.scan_table("scores").select("game_id"), "112344")
+
+
 def test_news_stays_distinct_within_a_day_across_deliveries(spark, warehouse, tmp_path):
     first, respelled = ({"url": "u", "publishedAt": f"2024-06-01T00:00:00{zone}"} for zone in ("", "Z"))
     for answers in ([news(1, first)], [news(2, first, respelled, {"url": "v"}), news(3, first, day=2)]):
@@ -141,6 +169,35 @@ def test_a_corrected_line_reaches_the_models_and_reloads_only_its_own_snapshot(s
     assert warehouse.scan_table(ANALYSIS_MODEL).first().pts == 99
 
 
+def test_a_run_reads_unchanged_leaderboards_once(spark, warehouse, tmp_path):
+    feeds = feeds_for(spark)
+    daily_refresh(feeds, warehouse, str(tmp_path), models=False)
+    seasons, reads = counted(feeds.seasons)
+    daily_refresh(replace(feeds, seasons=seasons), warehouse, str(tmp_path), models=False)
+    assert reads.value == feeds.seasons.count()
+
+
+def test_a_digest_follows_every_row_of_its_feed_and_no_other(spark):
+    def changed(before: list[dict], after: list[dict], scope: Scope = Scope()) -> set[str]:
+        old, new = (source_digests(table(spark, "player_seasons", rows), scope) for rows in (before, after))
+        return {feed for feed in STATS_TABLES if old[feed] != new[feed]}
+
+    past, current = line(None), line(1, "2023-24")
+    assert source_digests(table(spark, "player_seasons", [])) == dict.fromkeys(STATS_TABLES)
+    assert changed([past, current], [current, past, line(1, None), line(1, season_type="Playoffs")]) == set()
+    assert changed([past], [past, past]) == changed([line(1, gp=None)], [line(1, mins=None)]) == {"player_stats"}
+    assert changed([past], [past, current]) == {"top_100"}
+    assert changed([past], [past, current], Scope(last_year=2023)) == set(STATS_TABLES)
+
+
+def test_unreadable_leaderboards_hold_up_neither_scores_nor_news(spark, warehouse, tmp_path, caplog):
+    feeds = feeds_for(spark, 1)
+    with pytest.raises(JOB_FAILURE):
+        daily_refresh(replace(feeds, seasons=feeds.seasons.select("pts").toDF("other")), warehouse, str(tmp_path))
+    assert "is tried again" in caplog.text
+    assert sizes(warehouse, "scores", "news") == [1, 1] and warehouse.model_versions.current() is None
+
+
 def test_a_model_is_written_only_for_new_and_reloaded_batches(spark, warehouse):
     def load(batch: str, game_id: str) -> set[str]:
         warehouse.load_append(table(spark, "game_snapshots", [snapshot(game_id, "A", "B")]), "scores", batch)
