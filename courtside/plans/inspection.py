@@ -10,6 +10,8 @@ from courtside.operators.charts import preview_rows
 from courtside.schemas import RAW_TABLES
 from courtside.sources.warehouse import Warehouse
 
+_VIEW_PREFIX = "staging_"
+
 
 def _measures(columns: list[str]) -> tuple[str, str, str]:
     """A table's key, the amount that is totalled, and the name that every row should have."""
@@ -23,7 +25,7 @@ def _measures(columns: list[str]) -> tuple[str, str, str]:
 def _kind(table: str) -> str:
     if table in RAW_TABLES:
         return "raw"
-    return "view" if table.startswith("staging_") else "model"
+    return "view" if table.startswith(_VIEW_PREFIX) else "model"
 
 
 def table_figures(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
@@ -38,29 +40,33 @@ def table_figures(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
         key, amount, name = _measures(rows.columns)
         ppg = "ppg" if "ppg" in rows.columns else "NULL"
         return rows.selectExpr(
-            f"'{table}' AS table_name",
+            f"'{table.removeprefix(_VIEW_PREFIX)}' AS table_name",
             f"{key} AS key",
             f"bigint({amount}) AS amount",
             f"{name} IS NOT NULL AS named",
             f"double({ppg}) AS ppg",
         )
 
-    tables = list(tables)
-    figures = (
-        reduce(DataFrame.union, map(measured_rows, tables))
-        .groupBy("table_name")
-        .agg(
+    def figures_of(kind: str) -> DataFrame:
+        rows = reduce(DataFrame.union, (measured_rows(table) for table in tables if _kind(table) == kind))
+        totals = rows.groupBy("table_name").agg(
             F.count("*").alias("row_count"),
             F.count_distinct("key").alias("distinct_keys"),
             F.sum("amount").alias("total"),
             F.count_if("named").alias("named_rows"),
             F.sum("ppg").alias("ppg_sum"),
         )
-    )
+        prefix = _VIEW_PREFIX if kind == "view" else ""
+        return totals.withColumn("table_name", F.concat(F.lit(prefix), "table_name"))
+
+    # Measured apart and under their raw tables' names, views that pass all rows on have the same plan as those
+    # tables, and Spark runs it once for both.
+    tables = list(tables)
+    figures = reduce(DataFrame.union, map(figures_of, sorted(set(map(_kind, tables)))))
     values = ", ".join(f"('{table}', '{_kind(table)}')" for table in tables)
     listed = warehouse.spark.sql(f"VALUES {values} AS listed(table_name, kind)")
     counts = ["row_count", "distinct_keys", "total", "named_rows"]
-    return listed.join(figures, "table_name", "left").fillna(0, counts)
+    return listed.join(F.broadcast(figures), "table_name", "left").fillna(0, counts)
 
 
 def raw_table_columns(warehouse: Warehouse) -> DataFrame:

@@ -18,13 +18,14 @@ from courtside.plans.feeds import (
     load_snapshot,
     source_digests,
 )
+from courtside.plans.inspection import table_figures
 from courtside.plans.models import ANALYSIS_MODEL, build_models
 from courtside.plans.refresh import Feeds, backfill, daily_refresh
 from courtside.schemas import STATS_TABLES
 from courtside.settings import Scope, Variant
 from courtside.sources.inputs import input_path, read_input
 from courtside.sources.warehouse import Warehouse
-from tests.compare import assert_rows, counted
+from tests.compare import assert_rows, counted, final_plan
 from tests.rows import answer, csv_body, csv_line, game, june, line, news, scoreboard, snapshot, table
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
@@ -292,6 +293,29 @@ def test_a_run_redoes_only_what_new_input_has_made_stale(spark, warehouse, tmp_p
     assert sizes(warehouse, "transformed_scores", "transformed_news") == [3, 2]
 
 
+def test_raw_tables_and_their_views_are_measured_in_one_scan(spark, warehouse, tmp_path):
+    run = daily_refresh(feeds_for(spark, 1), warehouse, str(tmp_path))
+    plan = final_plan(table_figures(warehouse, run.tables))
+    assert plan.count(f"FileScan parquet spark_catalog.{warehouse.raw_namespace}.") == 4
+
+
+def test_figures_count_copies_and_nulls_and_show_a_view_that_differs(spark, warehouse):
+    def figures():
+        tables = ["scores", "staging_scores", "news", "staging_news"]
+        return table_figures(warehouse, tables).drop("ppg_sum")
+
+    games = [snapshot("1", "A", "B"), snapshot("1", "A", "B"), snapshot(None, None, "B", (None, 1))]
+    warehouse.load_append(table(spark, "game_snapshots", games), "scores", "today")
+    warehouse.staging_views()
+    others = [("scores", "raw", 3, 1, 200, 2), ("news", "raw", 0, 0, 0, 0), ("staging_news", "view", 0, 0, 0, 0)]
+    assert_rows(figures(), [*others, ("staging_scores", "view", 3, 1, 200, 2)])
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {warehouse.model_namespace}.staging_scores AS "
+        f"SELECT * FROM {warehouse.raw_namespace}.scores WHERE game_id IS NULL"
+    )
+    assert_rows(figures(), [*others, ("staging_scores", "view", 1, 0, 0, 0)])
+
+
 def test_the_load_only_variant_takes_the_last_day_and_builds_nothing(spark, tmp_path):
     warehouse = Warehouse.fresh(spark, Variant.ETL)
     for _ in range(2):
