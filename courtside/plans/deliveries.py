@@ -76,6 +76,8 @@ class BatchFeed:
         # With more days than cores, keeping each day together makes for few files and still uses every core.
         together = ["run_date"] if len(days) > spark.sparkContext.defaultParallelism else []
         with cached(self.service.parse(use_all_cores(new, *together))) as answers:
+            # This write goes first and fills the cache. Writers that start together would each parse the answers.
+            answers.select("fetch_id", "run_date").write.parquet(fetch_log)
             flat = self.flatten(entries(answers).select("run_date", "entry"))
             flat = flat.select(*raw_schema(self.table).names, "run_date")
             landed_before = {note["files"] for name, note in recorded.items() if _day(name) in days}
@@ -86,7 +88,6 @@ class BatchFeed:
                 spark,
                 lambda: land(flat.withColumn(BATCH, batch).drop("run_date"), self.table, folder, by=BATCH),
                 lambda: write_batch(unreadable(answers).withColumn(BATCH, batch), quarantine),
-                lambda: answers.select("fetch_id", "run_date").write.parquet(fetch_log),
             )
         note = {"files": folder, "fetches": fetch_log, "loaded": False}
         warehouse.record_batches(self.table, dict.fromkeys(batches, note))

@@ -24,6 +24,7 @@ from courtside.plans.refresh import Feeds, backfill, daily_refresh
 from courtside.schemas import STATS_TABLES
 from courtside.settings import Scope, Variant
 from courtside.sources.inputs import input_path, read_input
+from courtside.sources.landing import land
 from courtside.sources.warehouse import Warehouse
 from tests.compare import assert_rows, counted, final_plan
 from tests.rows import answer, csv_body, csv_line, game, june, line, news, scoreboard, snapshot, table
@@ -99,6 +100,19 @@ def test_unreadable_answers_are_set_aside_and_their_day_counts_as_loaded(spark,
     assert_rows(set_aside.select("payload", "reason"), [(None, "no_payload"), ("<html>", "invalid_json")])
 
 
+def test_answers_are_parsed_before_their_writers_start_together(spark, warehouse, tmp_path, monkeypatch):
+    def land_from_cache(rows, *arguments, **options):
+        answers = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+        assert answers.cacheBuilder().isCachedColumnBuffersLoaded()
+        land(rows, *arguments, **options)
+
+    monkeypatch.setattr("courtside.plans.deliveries.land", land_from_cache)
+    payloads = table(spark, "scoreboard_payloads", [scoreboard(1, game("a"), game(None)), answer(2, None)] * 2)
+    load_scores(payloads, warehouse, str(tmp_path))
+    assert_rows(warehouse.scan_table("scores").select("game_id"), [("a",), (None,)] * 2)
+    assert_rows(spark.read.parquet(warehouse.quarantine_path("scores_payloads")).select("fetch_id"), [(2,)] * 2)
+
+
 def test_an_answer_that_arrives_late_adds_to_its_day_and_no_other(spark, warehouse, tmp_path):
     answers = [scoreboard(1, game("a")), scoreboard(2, game("b"), day=2), scoreboard(3, game("c"), fetched_at=june(9))]
     load_scores(table(spark, "scoreboard_payloads", answers[:2]), warehouse, str(tmp_path))
