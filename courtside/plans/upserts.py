season_stats_upsert: sort each input split in two halves

Symptom: With one shuffle fewer, the tasks that pick the newest lines each sorted a whole input split, which raised their memory.
Evidence: Those tasks took 75 MB, and 73 MB on the input with 211 shuffle partitions, where they were the largest of the job.
Fix: Read the stored batch as two halves, parted by a hash of key and fetch time so that a hot line is parted too. This costs one more read of the checkpoint and no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 915 -> 904 s, shuffle 6.48 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.34 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 454 -> 286 MB; at 6 GB of input CPU 3607 -> 3598 s, shuffle 46.63 -> 27.47 GB, spill 0.00 -> 0.00 GB, read 23.17 -> 15.20 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 872 -> 853 s, shuffle 6.50 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 454 -> 286 MB.

@@ -48,6 +48,12 @@ def _marked_as_new(
     return marked, {_SIGHTINGS: marked.where("is_new").select(*pair).sortWithinPartitions(fetch)}
 
 
+def _halved(rows: DataFrame, *by: str) -> DataFrame:
+    """Scanned ``rows`` in tasks of half a split each, without a shuffle, so that a sort takes half the memory."""
+    is_first_half = F.hash(*by) < 0
+    return rows.where(is_first_half).union(rows.where(~is_first_half))
+
+
 class CurrentGames:
     """One row per game, as it was fetched last."""
 
@@ -136,7 +142,7 @@ class CurrentSeasonLines:
         )
         # Rows of one key and fetch are copies, which change neither the newest line nor the first. So whole lines
         # are shuffled only for this aggregate, and the versions are counted from the sightings beside them.
-        whole = lines.select(*keys, F.struct(*self._VALUES).alias("line"))
+        whole = _halved(lines, *keys, "fetched_at").select(*keys, F.struct(*self._VALUES).alias("line"))
         together = whole.unionByName(sightings.select(*keys, "is_new"), allowMissingColumns=True)
         per_line = together.groupBy(*keys).agg(
             F.max_by("line", "line.fetched_at").alias("newest"),

@@ -125,6 +125,21 @@ def test_a_batch_of_season_lines_is_read_once(spark, tmp_path):
         assert reads.value == 2
 
 
+def test_no_task_sorts_a_whole_split_of_season_lines(spark, tmp_path, monkeypatch):
+    fetches = [line(1, fetched_at=june(day, hour)) for day in range(1, 21) for hour in range(20)]
+    table(spark, "player_seasons", fetches).coalesce(1).write.parquet(f"{tmp_path}/input")
+    seasons, lines = spark.read.parquet(f"{tmp_path}/input"), CurrentSeasonLines(spark, str(tmp_path))
+    group_by, per_task = type(seasons).groupBy, []
+
+    def noting_the_tasks(rows, *keys):
+        per_task.extend(n for _, n in group_by(rows.dropna(subset="line"), F.spark_partition_id()).count().collect())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(seasons), "groupBy", noting_the_tasks)
+    lines.merge_lines(seasons, "start")
+    assert sum(per_task) == lines.read().first().versions == 400 and max(per_task) < 250
+
+
 def test_the_sightings_of_other_fetches_are_skipped_by_the_scan(spark, tmp_path):
     lines = CurrentSeasonLines(spark, str(tmp_path))
     for day in (1, 2):
